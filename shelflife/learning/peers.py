@@ -54,13 +54,13 @@ def peer_groups(scorecard: DataFrame, n_groups: int = 5) -> DataFrame:
     # The seed repeats the starting centres only if the rows are laid out the same way each time.
     agencies = agencies.repartition(seen["n"] // AGENCIES_PER_PARTITION + 1, "agency").sortWithinPartitions("agency")
     points = _standardized(agencies, names).withColumn("features", array_to_vector(F.col("point")))
-    if seen["n"]:
+    if points.select("point").distinct().count() > n_groups:
         k_means = KMeans(k=n_groups, seed=SEED, maxIter=200, tol=1e-3, predictionCol="cluster")
         points = k_means.fit(points).transform(points)
     else:
         points = points.withColumn("cluster", F.lit(0))
 
-    # K-means may end with fewer groups than asked for; points are then split off until there are enough.
+    # Should there be too few groups, as k-means allows, points are split off until there are enough.
     clusters = _describe(points, len(names))
     while len(clusters) < n_groups and (spare := [c.separable_point for c in clusters if c.separable_point]):
         new_cluster = F.when(F.col("point") == F.lit(spare[0]), n_groups + len(clusters))

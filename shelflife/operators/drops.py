@@ -26,8 +26,8 @@ def row_count_drops(uploads: DataFrame) -> DataFrame:
         by=["uid"],
         order=["updated_at", "update_id"],
         position=(F.sum, F.lit(1)),
-        previous_rows=(F.last, size),
-    )
+        previous_rows=(F.max, F.struct("updated_at", "update_id", size)),
+    ).withColumn("previous_rows", previous["row_count"])
     is_drop = (previous >= MIN_ROWS_BEFORE_DROP) & (size <= F.shiftright(previous, 1))
     # The upload before a recovery is still too small, so only an upload that grows the dataset can be one.
     may_recover = (size > previous) & (size >= MIN_ROWS_BEFORE_DROP)

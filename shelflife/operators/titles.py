@@ -104,7 +104,8 @@ def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
     is_first_meeting = F.col("word") == F.get(F.array_intersect("rarest", "plan_rarest"), 0)
     n_shared = F.size(F.array_intersect("words", "plan_words"))
     n_words = F.size("words") + F.size("plan_words")
-    matches = candidates.where(is_first_meeting & (n_shared >= _least_shared(n_words))).select(
+    is_not_ordinary = F.greatest(F.size("words"), F.size("plan_words")) > MAX_ORDINARY_WORDS
+    matches = candidates.where(is_not_ordinary & is_first_meeting & (n_shared >= _least_shared(n_words))).select(
         "agency", F.col("plan_words").alias("words"), "asset", _similarity(n_shared, n_words), "n_matches"
     )
     best = _best_match(matches, "words")

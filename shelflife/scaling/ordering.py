@@ -28,7 +28,7 @@ def with_preceding(
         by: The group's columns.
         order: A total order within the group.
         columns: For each new column, an aggregate that can be applied to its own results (`F.sum`,
-            `F.min`, `F.max` or `F.last`) and the non-null value to aggregate.
+            `F.min` or `F.max`) and the value to aggregate.
     """
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -11,6 +11,7 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv")
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -18,7 +19,9 @@ _CSV = {
 
 def write_options(file_format: str) -> dict[str, str]:
     """In CSV a null is an empty field and the empty string is `""`; in JSON nulls are written out."""
-    return {"csv": _CSV, "json": {"ignoreNullFields": "false"}}.get(file_format, {})
+    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    options = {"csv": _CSV | microseconds, "json": {"ignoreNullFields": "false"} | microseconds}
+    return options.get(file_format, {})
 
 
 def read_options(file_format: str, line_separator: str | None = None) -> dict[str, str]:

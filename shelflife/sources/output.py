@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -100,9 +101,12 @@ class Edition:
         return self.spark.read.load(paths, table.file_format, schema, **options).select(*schema.names)
 
 
+@dataclass
 class Draft(Edition):
     """The next edition while it is written. It reads its own writes; nobody else sees them yet."""
 
+    _write_numbers: Iterator[int] = field(default_factory=count, compare=False, repr=False)
+
     def declare(self, name: str, schema: StructType) -> None:
         """Make sure that a table exists, empty if it is new."""
         self.tables.setdefault(name, _Table(schema.jsonValue()))
@@ -166,9 +170,9 @@ class Draft(Edition):
         return sum(SharedPath(self.spark, self._path(name, part)).size() for part in parts)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write to a new folder, whose name sorts after those of the table's patches."""
+        """Write to a new folder, whose name sorts after those of all earlier writes."""
         table = self.tables[name]
-        part = f"{_WRITE}={self.number:010d}-{len(table.patches):03d}-{uuid4().hex[:12]}"
+        part = f"{_WRITE}={self.number:010d}-{next(self._write_numbers):04d}-{uuid4().hex[:12]}"
         options = write_options(table.file_format)
         rows.write.save(self._path(name, part), table.file_format, partitionBy=partition_by, **options)
         return part

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,11 +93,42 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_as_defined(actual: DataFrame, query: str, data_dir: str) -> None:
-    """The result has the names, types and rows of the query's SQL definition."""
+def assert_as_defined(actual: DataFrame, query: str, data_dir: str) -> int:
+    """The result has the names, types and rows of the query's SQL definition. Returns their number."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_definition(query))
         columns = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
         wanted_columns = list(zip(expected.columns, map(str, expected.types)))
         assert columns == wanted_columns, f"got {columns}, expected {wanted_columns}"
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no Python step, no join without a key, and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan), plan
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Kill the job in the block at the first call of a method whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def interrupted(*args: object, **options: object) -> object:
+        if when(*args):
+            raise Stopped("stopped on purpose")
+        return original(*args, **options)
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
