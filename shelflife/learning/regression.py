@@ -1,19 +1,16 @@
-"""Two small models on Spark ML: the chance of an outcome, and the likeliest class."""
+"""The chance of an outcome, by logistic regression on Spark ML."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total
-from shelflife.scaling.joins import lookup, union_all
-from shelflife.session import run_together
+from shelflife.scaling.joins import lookup
 from shelflife.sources.scratch import materialize
 
 # A group's own record outweighs that of its stratum once it has more examples than this.
@@ -22,9 +19,6 @@ PRIOR_WEIGHT = 10
 # Weights are cut to this many decimals, which hides the order in which tasks happened to add up.
 WEIGHT_DECIMALS = 5
 
-N_FOLDS = 4
-N_TOKEN_BUCKETS = 2**14
-
 
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
@@ -72,40 +66,3 @@ def predict_chance(training: DataFrame, cases: DataFrame, features: Mapping[str,
     return scored.fillna(0, subset=["n_true", "n_all"]).select(
         *cases.columns, (1 / (1 + F.exp(-log_odds))).alias("chance")
     )
-
-
-def suggest_class(items: DataFrame, classes: Sequence[str], smoothing: float) -> DataFrame:
-    """Add the likeliest class as `suggested` and its chance as `confidence`, by multinomial naive Bayes.
-
-    Items are dealt into folds by a hash of their `uid`, and each fold is scored by a model trained on the
-    others, so no item's own label reaches its suggestion. Tokens are hashed, which bounds a model's size.
-    Both columns are null if no item has a label.
-
-    Args:
-        items: Rows with `uid`, an array of `tokens`, and a `label` that is one of `classes` or null.
-    """
-    classes = list(classes)
-    class_names = F.lit(classes).cast("array<string>")
-    table = materialize(items.withColumn("fold", F.pmod(F.xxhash64("uid"), F.lit(N_FOLDS))))
-    if table.where(F.isnotnull("label")).isEmpty():
-        nothing = {"suggested": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return table.withColumns(nothing).drop("fold")
-
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_TOKEN_BUCKETS)
-    labelled = table.where(F.isnotnull("label")).select("label", "tokens", "fold")
-    # One example without tokens per class keeps the classes' numbers when a fold has all of some class.
-    placeholders = items.sparkSession.range(1, numPartitions=1).select(
-        F.explode(class_names).alias("label"), F.array().cast("array<string>").alias("tokens")
-    )
-
-    def score(fold: int) -> DataFrame:
-        training = union_all(labelled.where(F.col("fold") != fold), placeholders)
-        training = training.withColumn("class_no", F.array_position(class_names, F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class_no", smoothing=smoothing).fit(hasher.transform(training))
-        return model.transform(hasher.transform(table.where(F.col("fold") == fold))).select(
-            *items.columns,
-            F.get(class_names, F.col("prediction").cast("int")).alias("suggested"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
-
-    return union_all(*run_together(items.sparkSession, (partial(score, fold) for fold in range(N_FOLDS))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import midnight
 from shelflife.functions.text import yes_no
-from shelflife.learning.models import predict_chance
+from shelflife.learning.regression import predict_chance
 from shelflife.operators.freshness import is_automated
 from shelflife.operators.history import in_next_pull
 from shelflife.operators.pulls import PullDays, in_sequence

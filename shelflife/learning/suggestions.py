@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total
 from shelflife.functions.text import title_words
-from shelflife.learning.models import suggest_class
+from shelflife.learning.naive_bayes import suggest_class
 from shelflife.operators.uploads import upload_calendars
 from shelflife.policy import NO_AGENCY
 from shelflife.sources.scratch import materialize_observing
@@ -35,7 +35,7 @@ def suggest_frequency(counted: DataFrame, uploads: DataFrame) -> DataFrame:
         .join(upload_calendars(uploads), "uid")
         .select("uid", F.nullif(frequency, F.lit("")).alias("label"), "n_upload_days", F.array(rhythm).alias("tokens"))
     )
-    return suggest_class(items, FREQUENCY_CLASSES, smoothing=0.001).select(
+    return suggest_class(items, FREQUENCY_CLASSES, select_tokens=False).select(
         "uid", F.col("label").alias("stated"), "n_upload_days", "suggested", "confidence"
     )
 
@@ -50,4 +50,4 @@ def suggest_agency(counted: DataFrame) -> DataFrame:
     items = titled.where(agency.isin(*classes, NO_AGENCY)).select(
         "uid", agency, F.nullif(agency, F.lit(NO_AGENCY)).alias("label"), title_words(F.col("name")).alias("tokens")
     )
-    return suggest_class(items, classes, smoothing=0.3).select("uid", "agency", "suggested", "confidence")
+    return suggest_class(items, classes, select_tokens=True).select("uid", "agency", "suggested", "confidence")

@@ -133,8 +133,8 @@ def test_suggested_agencies_far_outdo_always_naming_the_largest(spark, request,
     assert len(owned) < len(rows)
     assert all(row.suggested in sizes and 0 < row.confidence <= 1 for row in rows)
     accuracy = fmean(row.suggested == row.agency for row in owned)
-    print(accuracy, max(sizes.values()) / len(owned), fmean(row.confidence for row in owned))
-    assert accuracy > 2.2 * max(sizes.values()) / len(owned)
+    assert accuracy > 4 * max(sizes.values()) / len(owned)
+    assert fmean(row.confidence for row in owned) == pytest.approx(accuracy, abs=0.05)
 
 
 def test_an_assets_own_label_does_not_reach_its_suggestion(spark):
