@@ -98,7 +98,8 @@ class Commands:
 
     def refresh(self) -> None:
         """Follow an archive, and republish the reports when it has a newer valid pull."""
-        start_report_refresh(self.catalog, self.output, self.policy, self.args.format, self.args.every).awaitTermination()
+        stream = start_report_refresh(self.catalog, self.output, self.policy, self.args.format, self.args.every)
+        stream.awaitTermination()
 
     def ingest(self) -> None:
         """Load a raw pull into typed tables and a quarantine."""
@@ -155,10 +156,15 @@ class Commands:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
     def status(self) -> None:
-        """Print an output folder's current edition as JSON: its notes, and where each table's files are."""
+        """Print an output folder's current edition as JSON, and the folders that it no longer needs."""
         edition = self.output.current()
-        folders = {name: edition.folders(name) for name in edition.tables}
-        print(json.dumps({"edition": edition.number, "notes": edition.notes, "tables": folders}, indent=2))
+        status = {
+            "edition": edition.number,
+            "notes": edition.notes,
+            "tables": {name: edition.folders(name) for name in edition.tables},
+            "superseded": edition.superseded_folders(),
+        }
+        print(json.dumps(status, indent=2))
 
 
 def _parser() -> ArgumentParser:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflife.operators import profiling, reports
 from shelflife.policy import PRODUCTION, Policy
@@ -32,35 +32,50 @@ class PullRefused(Exception):
 
 def validate(pull: Pull) -> None:
     """Raise `PullRefused` if the pull has a blocking date."""
-    # A sorted limit is one parallel pass; a plain one would probe a clean pull in ever larger waves.
-    if examples := pull.blocking_dates().orderBy("source", "uid", "column_name").take(QUOTED_FAULTS):
+    with scratch_space(pull.inventory.sparkSession):
+        # A sorted limit is one parallel pass; a plain one would probe a clean pull in ever larger waves.
+        examples = pull.blocking_dates().orderBy("source", "uid", "column_name").take(QUOTED_FAULTS)
+    if examples:
         raise PullRefused(examples)
 
 
+def _report_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
+    tallies, detail = reports.agency_tallies(ledger), reports.dataset_detail(ledger, pull.policy)
+    return {
+        "citywide": reports.overall_summary(tallies),
+        "agency": reports.agency_scorecard(tallies),
+        "datasets": detail,
+        "datasets_not_released": reports.overdue_backlog(detail),
+        "dates": reports.source_recency(pull.inventory, pull.as_of, pull.policy),
+    }
+
+
+def _profile_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
+    counted = ledger.where("is_counted")
+    return {
+        "value_profiles": profiling.value_profiles(pull.entries(), counted, pull.tracker),
+        "unrecognized_frequencies": profiling.unrecognized_frequencies(counted, pull.rules, pull.policy),
+    }
+
+
 def publish(pull: Pull, output: OutputFolder, file_format: str = "parquet", **notes: Any) -> Edition:
     """Replace the `REPORT_TABLES`, and two profiles that show whether the rules still fit the data.
 
-    Readers go from the tables of the earlier run to these in one step.
+    The two sources are joined once, and all tables are drawn from the stored result side by side. Readers
+    go from the tables of the earlier run to these in one step.
 
     Raises:
         PullRefused: The pull has a blocking date. Nothing was written.
     """
     validate(pull)
-    spark, policy = output.spark, pull.policy
-    with scratch_space(spark), output.next_edition(as_of=str(pull.as_of), rules=policy.name, **notes) as draft:
+    notes.update(as_of=str(pull.as_of), rules=pull.policy.name)
+    with scratch_space(output.spark), output.next_edition(**notes) as draft:
         ledger = materialize(pull.ledger(texts=True))
-        counted = ledger.where("is_counted")
-        tallies, detail = reports.agency_tallies(ledger), reports.dataset_detail(ledger, policy)
-        tables = {
-            "citywide": lambda: reports.overall_summary(tallies),
-            "agency": lambda: reports.agency_scorecard(tallies),
-            "datasets": lambda: detail,
-            "datasets_not_released": lambda: reports.overdue_backlog(detail),
-            "dates": lambda: reports.source_recency(pull.inventory, pull.as_of, policy),
-            "value_profiles": lambda: profiling.value_profiles(pull.entries(), counted, pull.tracker),
-            "unrecognized_frequencies": lambda: profiling.unrecognized_frequencies(counted, pull.rules, policy),
-        }
-        run_together(spark, (lambda name=name: draft.replace(name, tables[name](), file_format) for name in tables))
+        writes = (
+            lambda: draft.replace_all(_report_tables(pull, ledger), file_format),
+            lambda: draft.replace_all(_profile_tables(pull, ledger), file_format),
+        )
+        run_together(output.spark, writes)
     return draft
 
 

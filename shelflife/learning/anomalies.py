@@ -12,32 +12,55 @@ from shelflife.operators.uploads import asset_calendar, closing_size, upload_day
 # Habits are learned only from datasets with at least this many upload days.
 MIN_UPLOAD_DAYS = 6
 
-# A measure is unusual this many robust standard deviations from the dataset's median.
+# A departure is reported from this score on.
 MIN_SCORE = 5.0
 
-# An unchanged size is unusual if at least this share of the dataset's upload days change it.
-MIN_CHANGING_SHARE = 0.8
+# Sizes are taken to vary by at least this share from one upload day to the next.
+MIN_GROWTH_SPREAD = 0.05
 
 # The median absolute deviation of normal data times this is its standard deviation.
 _MAD_TO_DEVIATION = 1.4826
 
 
-def _score(measure: str, least_spread: Column) -> Column:
-    """How far a measure is above the dataset's median. Very regular datasets get `least_spread` as leeway."""
+def _score(measure: str, value: Column, least_spread: Column) -> Column:
+    """How far a value is above the dataset's median of a measure. `least_spread` is leeway for regular ones."""
     spread = F.greatest(F.col(f"{measure}_deviation") * _MAD_TO_DEVIATION, least_spread)
-    return (F.col(measure) - F.col(f"usual_{measure}")) / spread
+    return (value - F.col(f"usual_{measure}")) / spread
 
 
-def _finding(pattern: str, found: Column, observed: Column, expected: Column, score: Column, day: Column) -> Column:
+def _finding(pattern: str, observed: Column, expected: Column, score: Column, day: Column | None = None) -> Column:
+    """A result row as a struct, or null if the score is too low."""
     figures = {"observed": observed, "expected": expected, "score": score}
-    return F.when(
-        found,
-        F.struct(
-            day.alias("day"),
-            F.lit(pattern).alias("pattern"),
-            *(value.cast("double").alias(name) for name, value in figures.items()),
-        ),
+    finding = F.struct(
+        F.col("day") if day is None else day.alias("day"),
+        F.lit(pattern).alias("pattern"),
+        *(value.cast("double").alias(name) for name, value in figures.items()),
     )
+    return F.when(score >= MIN_SCORE, finding)
+
+
+def _rhythm_findings(as_of: date) -> list[Column]:
+    gap, usual_gap, n_uploads, usual_uploads = map(F.col, ("gap", "usual_gap", "n_uploads", "usual_n_uploads"))
+    leeway = F.greatest(usual_gap / 4, F.lit(1.0))
+    silence = F.when(F.col("is_last"), F.datediff(F.lit(as_of), "day"))
+    return [
+        _finding("long_silence", gap, usual_gap, _score("gap", gap, leeway)),
+        _finding("gone_silent", silence, usual_gap, _score("gap", silence, leeway), day=F.lit(as_of)),
+        _finding("upload_storm", n_uploads, usual_uploads, _score("n_uploads", n_uploads, F.sqrt(usual_uploads))),
+    ]
+
+
+def _size_findings() -> list[Column]:
+    size, size_before, changing_share = map(F.col, ("size", "size_before", "changing_share"))
+    usual_size = F.expm1(F.log1p(size_before) + F.col("usual_growth"))
+    one_row = F.try_divide(F.lit(1), size_before + 1.0)
+    growth_score = _score("growth", F.col("growth"), F.greatest(F.lit(MIN_GROWTH_SPREAD), one_row))
+    odds_of_change = F.when(size == size_before, F.try_divide(changing_share, 1 - changing_share))
+    return [
+        _finding("size_jump", size, usual_size, growth_score),
+        _finding("size_fall", size, usual_size, -growth_score),
+        _finding("empty_upload", size, usual_size, odds_of_change),
+    ]
 
 
 def _with_habits(days: DataFrame) -> DataFrame:
@@ -89,25 +112,6 @@ def unusual_update_patterns(assets: DataFrame, uploads: DataFrame, as_of: date)
         .groupBy("uid", "day")
         .agg(F.count("*").alias("n_uploads"), closing_size())
     )
-    day, size, gap, usual_gap = F.col("day"), F.col("size"), F.col("gap"), F.col("usual_gap")
-    gap_leeway = F.greatest(usual_gap / 4, F.lit(1.0))
-    gap_score = _score("gap", gap_leeway)
-    silence = F.datediff(F.lit(as_of), day)
-    silence_score = (silence - usual_gap) / F.greatest(F.col("gap_deviation") * _MAD_TO_DEVIATION, gap_leeway)
-    storm_score = _score("n_uploads", F.sqrt("usual_n_uploads"))
-    growth_score = _score("growth", F.greatest(F.lit(0.05), F.try_divide(F.lit(1), F.col("size_before") + 1.0)))
-    usual_size = F.expm1(F.log1p("size_before") + F.col("usual_growth"))
-    share = F.col("changing_share")
-    is_empty = (size == F.col("size_before")) & (share >= MIN_CHANGING_SHARE)
-    is_silent = F.col("is_last") & (silence_score >= MIN_SCORE)
-
-    findings = F.array(
-        _finding("long_silence", gap_score >= MIN_SCORE, gap, usual_gap, gap_score, day),
-        _finding("gone_silent", is_silent, silence, usual_gap, silence_score, F.lit(as_of)),
-        _finding("upload_storm", storm_score >= MIN_SCORE, F.col("n_uploads"), F.col("usual_n_uploads"), storm_score, day),
-        _finding("size_jump", growth_score >= MIN_SCORE, size, usual_size, growth_score, day),
-        _finding("size_fall", -growth_score >= MIN_SCORE, size, usual_size, -growth_score, day),
-        _finding("empty_upload", is_empty, size, usual_size, F.try_divide(share, 1 - share), day),
-    )
+    findings = F.array(*_rhythm_findings(as_of), *_size_findings())
     found = _with_habits(days).select("uid", F.inline(findings)).where(F.isnotnull("pattern"))
     return assets.select("uid", "agency").join(found, "uid")

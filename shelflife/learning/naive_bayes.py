@@ -62,7 +62,8 @@ def _token_weights(examples: DataFrame, shares: Column, n_classes: int, select_t
     weight = F.log1p(n_uses / (IMAGINED_USES * share)).cast("float")
     by_class = F.map_from_entries(F.collect_list(F.struct("class_no", weight)))
     dense = F.transform(shares, lambda _, class_no: F.coalesce(F.col("by_class")[class_no], F.lit(0).cast("float")))
-    return cells.groupBy("token", "fold").agg(by_class.alias("by_class")).select("token", "fold", dense.alias("weights"))
+    sparse = cells.groupBy("token", "fold").agg(by_class.alias("by_class"))
+    return sparse.select("token", "fold", dense.alias("weights"))
 
 
 def suggest_class(items: DataFrame, classes: Sequence[str], *, select_tokens: bool) -> DataFrame:

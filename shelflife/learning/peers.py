@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelflife.sources.catalog import literal_table
 from shelflife.sources.scratch import materialize_observing
 
 SEED = 20
@@ -67,11 +68,9 @@ def peer_groups(scorecard: DataFrame, n_groups: int = 5) -> DataFrame:
         points = points.withColumn("cluster", F.coalesce(new_cluster, "cluster"))
         clusters = _describe(points, len(names))
 
-    number, mean = F.lit(None).cast("int"), F.lit(None).cast("array<double>")
-    for place, cluster in enumerate(clusters, start=1):
-        is_member = F.col("cluster") == cluster.cluster
-        number, mean = F.when(is_member, place).otherwise(number), F.when(is_member, F.lit(cluster.mean)).otherwise(mean)
+    numbered = ((cluster.cluster, number, cluster.mean) for number, cluster in enumerate(clusters, start=1))
+    groups = literal_table(scorecard.sparkSession, numbered, "cluster int, peer_group int, mean array<double>")
     squares = ((F.col("point")[axis] - F.col("mean")[axis]) ** 2 for axis in range(len(names)))
-    return points.withColumn("mean", mean).select(
-        "agency", number.alias("peer_group"), F.sqrt(sum(squares)).alias("distance")
+    return points.join(F.broadcast(groups), "cluster").select(
+        "agency", "peer_group", F.sqrt(sum(squares)).alias("distance")
     )

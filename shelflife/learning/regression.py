@@ -24,6 +24,16 @@ def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
+def _fit(cells: DataFrame, inputs: list[Column], n_examples: int) -> list[float]:
+    """The intercept and the inputs' weights, under a standard normal prior that fades as examples grow."""
+    examples = cells.select(
+        F.col("outcome").cast("double").alias("label"), "count", array_to_vector(F.array(inputs)).alias("features")
+    )
+    regression = LogisticRegression(weightCol="count", regParam=1 / n_examples, standardization=False, tol=1e-4)
+    model = regression.fit(examples)
+    return [round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients.toArray())]
+
+
 def predict_chance(training: DataFrame, cases: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Add `chance` to the cases: the probability of a true outcome, by logistic regression.
 
@@ -53,16 +63,12 @@ def predict_chance(training: DataFrame, cases: DataFrame, features: Mapping[str,
         shrunk = (trues + PRIOR_WEIGHT * prior) / (examples + PRIOR_WEIGHT)
         return [_log_odds(prior), _log_odds(shrunk) - _log_odds(prior), *map(F.col, values)]
 
-    examples = cells.join(groups, ["group", "stratum"]).select(
-        outcome.cast("double").alias("label"),
-        "count",
-        array_to_vector(F.array(inputs(F.col("n_true") - outcome.cast("int"), F.col("n_all") - 1))).alias("features"),
-    )
-    model = LogisticRegression(weightCol="count", regParam=1 / n_all, standardization=False, tol=1e-4).fit(examples)
-
-    scored = lookup(cases.withColumns(values), groups, ["group", "stratum"], spread_by=cases.columns)
-    terms = zip(model.coefficients.toArray().tolist(), inputs(F.col("n_true"), F.col("n_all")))
-    log_odds = sum((round(weight, WEIGHT_DECIMALS) * value for weight, value in terms), round(model.intercept, WEIGHT_DECIMALS))
-    return scored.fillna(0, subset=["n_true", "n_all"]).select(
-        *cases.columns, (1 / (1 + F.exp(-log_odds))).alias("chance")
+    leaving_out_itself = inputs(F.col("n_true") - outcome.cast("int"), F.col("n_all") - 1)
+    intercept, *weights = _fit(cells.join(groups, ["group", "stratum"]), leaving_out_itself, n_all)
+    terms = zip(weights, inputs(F.col("n_true"), F.col("n_all")))
+    log_odds = intercept + sum(weight * value for weight, value in terms)
+    return (
+        lookup(cases.withColumns(values), groups, on=["group", "stratum"], spread_by=cases.columns)
+        .fillna(0, subset=["n_true", "n_all"])
+        .select(*cases.columns, (1 / (1 + F.exp(-log_odds))).alias("chance"))
     )

@@ -76,7 +76,12 @@ def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     ).withColumn("group", F.col("agency"))
 
     log_limit = F.log1p(F.greatest("limit_days", F.lit(0)))
-    traits = {"any": F.lit(1), "automated": F.col("is_automated").cast("int"), "limit": log_limit, "limit2": log_limit**2}
+    traits = {
+        "any": F.lit(1),
+        "automated": F.col("is_automated").cast("int"),
+        "log_limit": log_limit,
+        "log_limit_squared": log_limit**2,
+    }
     features = {
         f"{name}_{trait}": F.when(F.col("stratum") == name, value).otherwise(0)
         for name in ("stale", "due")

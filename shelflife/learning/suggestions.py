@@ -47,7 +47,9 @@ def suggest_agency(counted: DataFrame) -> DataFrame:
     sizes, seen = materialize_observing(titled.groupBy(agency).count(), n_titled=total("count"))
     large = sizes.where((F.col("count") * MAX_AGENCY_CLASSES >= seen["n_titled"]) & (agency != NO_AGENCY))
     classes = sorted(row.agency for row in large.collect())
+    # Going through capitals also folds letters such as "ß", which have no capital of their own.
+    tokens = title_words(F.upper("name"))
     items = titled.where(agency.isin(*classes, NO_AGENCY)).select(
-        "uid", agency, F.nullif(agency, F.lit(NO_AGENCY)).alias("label"), title_words(F.col("name")).alias("tokens")
+        "uid", agency, F.nullif(agency, F.lit(NO_AGENCY)).alias("label"), tokens.alias("tokens")
     )
     return suggest_class(items, classes, select_tokens=True).select("uid", "agency", "suggested", "confidence")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.dates import date_state, read_day, read_moment
 from shelflife.functions.free_form_dates import recover_date
 from shelflife.functions.text import agency_label, is_blank, replace_values
-from shelflife.operators.pulls import scope_of
+from shelflife.operators.pulls import key_of, scope_of
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import lookup
 
@@ -25,41 +25,53 @@ def made_public_text(policy: Policy = PRODUCTION) -> Column:
     return replace_values(F.col("update_datemadepublic"), policy.date_repairs)
 
 
-def published_parent_ids(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """The candidates that a candidate view names as its parent, once each, as `parent_uid`.
+def is_candidate(policy: Policy = PRODUCTION) -> Column:
+    """Whether the inventory entry is of a type that may count as a dataset; null if it has no type."""
+    return F.col("type").isin(*policy.asset_types)
 
-    A candidate is an asset of a type that may count as a dataset.
-    """
-    scope = scope_of(inventory)
-    candidates = inventory.where(F.col("type").isin(*policy.asset_types))
-    named = candidates.where(F.col("derived_view")).select(*scope, "parent_uid").distinct()
-    listed = candidates.select(*scope, F.col("uid").alias("parent_uid"))
-    return named.join(listed, [*scope, "parent_uid"], "left_semi")
 
+def published_parent_ids(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+    """The candidates that a candidate view names as its parent, once each, as `parent_uid`."""
+    key = key_of(inventory, "parent_uid")
+    candidates = inventory.where(is_candidate(policy))
+    named = candidates.where("derived_view").select(*key).distinct()
+    return named.join(candidates.select(*key_of(inventory, "uid")).toDF(*key), key, "left_semi")
 
-def mark_counted(entries: DataFrame, inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """Add `is_candidate` and `is_counted` to some entries of an inventory.
+
+def mark_counted(entries: DataFrame, parent_ids: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+    """Add `is_candidate` and `is_counted` to inventory entries, given the `published_parent_ids`.
 
     A candidate counts unless its parent is a published parent, whose data it would count a second time.
     That also drops the siblings of a view that are not views themselves.
     """
-    parents = published_parent_ids(inventory, policy).withColumn("has_published_parent", F.lit(True))
-    is_candidate = F.col("type").isin(*policy.asset_types).eqNullSafe(True)
+    parents = parent_ids.withColumn("has_published_parent", F.lit(True))
     return (
-        lookup(entries, parents, on=[*scope_of(entries), "parent_uid"], spread_by=["uid"])
-        .withColumns(
-            {"is_candidate": is_candidate, "is_counted": is_candidate & F.isnull("has_published_parent")}
-        )
+        lookup(entries, parents, on=key_of(entries, "parent_uid"), spread_by=["uid"])
+        .withColumn("is_candidate", is_candidate(policy).eqNullSafe(True))
+        .withColumn("is_counted", F.col("is_candidate") & F.isnull("has_published_parent"))
         .drop("has_published_parent")
     )
 
 
+def families(inventory: DataFrame, parent_ids: DataFrame) -> DataFrame:
+    """The inventory entries that have one of the distinct `parent_uid`s as their id or as their parent.
+
+    Whether an asset counts depends only on its parent and its siblings, so a few assets can be judged on
+    their families alone. With few ids, this scans the inventory and does not shuffle it.
+    """
+    own_key = key_of(inventory, "uid")
+    own_ids = parent_ids.withColumnRenamed("parent_uid", "uid")
+    children = lookup(inventory, parent_ids, key_of(inventory, "parent_uid"), ["uid"], "inner")
+    parents = inventory.join(own_ids, own_key, "left_semi")
+    return parents.unionByName(children.join(own_ids, own_key, "left_anti"))
+
+
 def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
     """Every inventory entry, cleaned and marked by `mark_counted`.
 
     `agency` is the name to report under and `listed_agency` the raw one. Unreadable dates are null.
     """
-    return mark_counted(inventory, inventory, policy).select(
+    return mark_counted(inventory, published_parent_ids(inventory, policy), policy).select(
         *scope_of(inventory),
         "uid",
         agency_label(F.col("datasetinformation_agency")).alias("agency"),

@@ -11,11 +11,14 @@ from shelflife.functions.measures import total, totals
 from shelflife.functions.text import strip_white_space
 from shelflife.operators.assets import classify_assets
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.scaling.joins import top_rows
+from shelflife.scaling.joins import lookup, top_rows
 from shelflife.scaling.series import daily_levels, level_changes
 
 ASSET_COUNTS = ("n_datasets", "total_rows", "n_measurable", "n_fresh")
 
+# The rules are kept by hand and are a few dozen rows. Up to this size they are always broadcast.
+MAX_RULES_BYTES = 2**20
+
 
 def is_automated() -> Column:
     """Whether the asset is declared as automated; near misses such as "yes" are not."""
@@ -40,17 +43,22 @@ def age_limits(rules: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
     )
 
 
+def with_age_limits(assets: DataFrame, rules: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+    """Add the `age_limits` columns; they are null unless the frequency matches a rule, spaces included."""
+    return lookup(assets, age_limits(rules, policy), ["frequency"], ["uid"], max_broadcast_bytes=MAX_RULES_BYTES)
+
+
 def with_freshness(
     assets: DataFrame, rules: DataFrame, as_of: date | Column, policy: Policy = PRODUCTION
 ) -> DataFrame:
     """Add `cadence`, `limit_days`, `age_days` and `is_fresh` to classified assets.
 
-    Frequencies must match a rule exactly, spaces included. `is_fresh` is null unless `is_measurable`.
+    `is_fresh` is null unless `is_measurable`.
     """
     within_limit = F.coalesce(F.col("age_days") < F.col("limit_days"), F.lit(policy.undated_is_fresh))
     verdict = within_limit | is_automated() if policy.trust_automation else within_limit
     return (
-        assets.join(age_limits(rules, policy), "frequency", "left")
+        with_age_limits(assets, rules, policy)
         .withColumn("age_days", F.datediff(F.lit(as_of), "last_updated"))
         .withColumn("is_fresh", F.when(is_measurable(), verdict))
     )

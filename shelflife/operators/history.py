@@ -110,7 +110,8 @@ def status_flows(releases: DataFrame, pulls: PullDays) -> DataFrame:
     Args:
         releases: The earliest releases of the archived trackers.
     """
-    states = releases.where("has_id").select("snapshot_id", "u_id", F.struct("release_status", "plan_at").alias("state"))
+    state = F.struct("release_status", "plan_at").alias("state")
+    states = releases.where("has_id").select("snapshot_id", "u_id", state)
     return (
         _transitions(states, "u_id", pulls)
         .groupBy(

@@ -48,9 +48,9 @@ def unrecognized_frequencies(counted: DataFrame, rules: DataFrame, policy: Polic
     loose_form = F.lower(strip_white_space(F.col("frequency"))).alias("loose_form")
     near_labels = accepted.groupBy(loose_form).agg(F.min("frequency").alias("near_label"))
     return (
-        counted.join(accepted, "frequency", "left_anti")
-        .groupBy("frequency")
+        counted.groupBy("frequency")
         .agg(F.count("*").alias("n_assets"), F.count_distinct("agency").alias("n_agencies"))
+        .join(accepted, "frequency", "left_anti")
         .select("*", loose_form)
         .join(near_labels, "loose_form", "left")
         .drop("loose_form")

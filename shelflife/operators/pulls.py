@@ -16,24 +16,40 @@ from shelflife.sources.catalog import literal_table
 
 COMPLETE = "complete"
 
+# Over twenty years of hourly pulls. This bounds the list of pulls, and its broadcast, to some ten megabytes.
+MAX_PULLS = 200_000
+
 PullDays = Mapping[int, date]
 
 _SEQUENCE = "snapshot_id long, as_of date, pull_no int, previous_id long, next_id long, next_as_of date"
 
 
 def scope_of(rows: DataFrame) -> list[str]:
-    """The columns that say which pull a row is from; none for a single pull. They lead every key."""
+    """The columns that say which pull a row is from; none for a single pull."""
     return [name for name in ("snapshot_id", "as_of") if name in rows.columns]
 
 
+def key_of(rows: DataFrame, id_column: str) -> list[str]:
+    """An id within its pull. The id comes first, because Spark sorts fastest on a distinctive first column."""
+    return [id_column, *scope_of(rows)]
+
+
 def is_complete() -> Column:
     """Whether a manifest announces a pull that was saved in full."""
     return F.col("pull_status") == COMPLETE
 
 
 def complete_pulls(manifests: DataFrame) -> dict[int, date]:
-    """The day of each complete pull, oldest first."""
-    return dict(sorted(manifests.where(is_complete()).select("snapshot_id", "as_of").distinct().collect()))
+    """The day of each complete pull, oldest first.
+
+    Raises:
+        ValueError: There are more than `MAX_PULLS`, so this is no log of manifests.
+    """
+    complete = manifests.where(is_complete()).select("snapshot_id", "as_of").distinct()
+    pulls = complete.orderBy("snapshot_id").take(MAX_PULLS + 1)
+    if len(pulls) > MAX_PULLS:
+        raise ValueError(f"The manifests announce more than {MAX_PULLS} pulls.")
+    return dict(pulls)
 
 
 def pull_sequence(spark: SparkSession, pulls: PullDays) -> DataFrame:
@@ -49,7 +65,7 @@ def pull_sequence(spark: SparkSession, pulls: PullDays) -> DataFrame:
 def in_sequence(snapshots: DataFrame, pulls: PullDays) -> DataFrame:
     """The rows of the given pulls, with all columns of their `pull_sequence`."""
     wanted = snapshots.where(F.col("snapshot_id").isin(list(pulls)))
-    return wanted.join(pull_sequence(snapshots.sparkSession, pulls), "snapshot_id")
+    return wanted.join(F.broadcast(pull_sequence(snapshots.sparkSession, pulls)), "snapshot_id")
 
 
 def rows_of_pulls(snapshots: DataFrame, pulls: PullDays) -> DataFrame:
@@ -64,4 +80,4 @@ def rows_of_pull(snapshots: DataFrame, snapshot_id: int) -> DataFrame:
 
 def without_copies(assets: DataFrame) -> DataFrame:
     """One row per asset and pull. Retried writes leave identical copies in the archive."""
-    return assets.dropDuplicates([*scope_of(assets), "uid"])
+    return assets.dropDuplicates(key_of(assets, "uid"))

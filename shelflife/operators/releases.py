@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import elapsed_days, in_trailing_window, read_moment
 from shelflife.functions.json_text import first_link
-from shelflife.operators.pulls import scope_of
+from shelflife.operators.pulls import key_of, scope_of
 from shelflife.policy import PRODUCTION, RELEASED, SCHEDULED, Policy
 from shelflife.scaling.joins import first_row, union_all
 
@@ -59,10 +59,9 @@ def earliest_releases(tracker: DataFrame, policy: Policy = PRODUCTION, *, texts:
         texts: Also return `dataset`, `description` and `link`. They are most of the tracker's bytes and
             break ties last, so leaving them out of the scan and the shuffle changes no other column.
     """
-    scope = scope_of(tracker)
     text_columns = _TEXTS if texts else {}
     live = tracker.where(is_live(policy)).select(
-        *scope,
+        *scope_of(tracker),
         "u_id",
         F.col("agency").alias("planned_by"),
         "release_status",
@@ -73,7 +72,7 @@ def earliest_releases(tracker: DataFrame, policy: Policy = PRODUCTION, *, texts:
     # Rows without an id would all meet in one task. They bypass the shuffle, and `has_id` is a constant
     # on each side so that a later filter on it removes the other side from the plan.
     releases = union_all(
-        first_row(live.where(F.isnotnull("u_id")), [*scope, "u_id"], order).withColumn("has_id", F.lit(True)),
+        first_row(live.where(F.isnotnull("u_id")), key_of(live, "u_id"), order).withColumn("has_id", F.lit(True)),
         live.where(F.isnull("u_id")).withColumn("has_id", F.lit(False)),
     )
     if texts:
@@ -91,7 +90,7 @@ def match_assets(releases: DataFrame, assets: DataFrame, how: str = "left") -> D
     Args:
         how: "left", or "full" to keep the assets without a release as well.
     """
-    key = [*scope_of(releases), "u_id"]
+    key = key_of(releases, "u_id")
     matched = releases.where("has_id").join(assets.withColumn("u_id", F.col("uid")), key, how)
     return union_all(matched, releases.where(~F.col("has_id")))
 

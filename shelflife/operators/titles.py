@@ -58,21 +58,26 @@ def _with_subsets(titles: DataFrame) -> DataFrame:
 
 
 def _ordinary_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
+    key = ["subset", "agency", "n_dataset_words"]
     index = (
         _with_subsets(datasets)
-        .groupBy("agency", "subset", F.size("words").alias("n_dataset_words"))
+        .withColumn("n_dataset_words", F.size("words"))
+        .groupBy(*key)
         .agg(F.count("*").alias("n_datasets"), F.min("asset").alias("asset"))
     )
-    # The optimizer cannot know how many subsets there are, so its estimate must not allow a broadcast.
-    hits = salted_join(_with_subsets(plans), index.hint("merge"), ["agency", "subset"], ["dataset"], "inner")
     n_words, n_kept = F.size("words") + F.col("n_dataset_words"), F.col("n_kept")
     needed = _least_shared(n_words)
+    probes = (
+        _with_subsets(plans)
+        .withColumn("n_dataset_words", F.explode(F.sequence(n_kept, n_kept + 2)))
+        .where(n_kept >= needed)
+    )
+    # The optimizer cannot know how many subsets there are, so its estimate must not allow a broadcast.
+    hits = salted_join(probes, index.hint("merge"), key, spread_by=["dataset"], how="inner")
     # At these lengths a match shares the needed words or one more. One that shares one more is counted
     # under needed + 1 of the smaller subsets, and its single larger subset takes the surplus back.
-    weight = F.when(n_kept == needed, 1).otherwise(-needed)
-    return hits.where(n_kept >= needed).select(
-        "agency", "dataset", "asset", _similarity(n_kept, n_words), (weight * F.col("n_datasets")).alias("n_matches")
-    )
+    n_matches = F.when(n_kept == needed, 1).otherwise(-needed) * F.col("n_datasets")
+    return hits.select("agency", "dataset", "asset", _similarity(n_kept, n_words), n_matches.alias("n_matches"))
 
 
 def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:

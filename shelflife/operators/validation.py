@@ -11,40 +11,54 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import is_unreadable
 from shelflife.functions.measures import totals
-from shelflife.operators.assets import mark_counted
-from shelflife.operators.pulls import is_complete, scope_of, without_copies
+from shelflife.operators.assets import families, is_candidate, mark_counted, published_parent_ids
+from shelflife.operators.pulls import is_complete, key_of, scope_of, without_copies
 from shelflife.operators.releases import DATE_COLUMNS, is_live
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import union_all
+from shelflife.sources.scratch import materialize, materialize_observing
 
 GOOD = "good"
 
 
-def date_rejects(inventory: DataFrame, tracker: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """One row per unreadable date of last update, deadline or release, and whether it is `blocking`.
-
-    The date made public is typed by hand and decides nothing, so it is not checked.
-    """
-    scope = scope_of(inventory)
-    bad_entries = inventory.where(is_unreadable(F.col("last_data_updated_date")))
-    in_inventory = without_copies(mark_counted(bad_entries, inventory, policy)).select(
-        *scope,
+def _inventory_rejects(inventory: DataFrame, policy: Policy) -> DataFrame:
+    """Unreadable dates are rare, so only the families of the assets that have one are looked at."""
+    text = F.col("last_data_updated_date")
+    links = [*scope_of(inventory), "uid", "type", "derived_view", "parent_uid"]
+    suspects, seen = materialize_observing(
+        inventory.where(is_unreadable(text)).select(*links, text).distinct(),
+        n_in_doubt=F.count_if(is_candidate(policy) & F.isnotnull("parent_uid")),
+    )
+    parent_ids = suspects.where(is_candidate(policy)).select(*key_of(suspects, "parent_uid")).distinct()
+    relatives = materialize(families(inventory.select(*links), parent_ids)) if seen["n_in_doubt"] else suspects.limit(0)
+    return mark_counted(suspects, published_parent_ids(relatives, policy), policy).select(
+        *scope_of(inventory),
         F.lit("inventory").alias("source"),
         "uid",
         F.lit("last_data_updated_date").alias("column_name"),
-        F.col("last_data_updated_date").alias("bad_text"),
+        text.alias("bad_text"),
         F.col("is_counted").alias("blocking"),
     )
-    tracker_dates = tracker.unpivot([*scope, "u_id", "release_status"], [*DATE_COLUMNS], "column_name", "bad_text")
-    in_tracker = tracker_dates.where(is_unreadable(F.col("bad_text"))).select(
-        *scope,
+
+
+def _tracker_rejects(tracker: DataFrame, policy: Policy) -> DataFrame:
+    dates = tracker.unpivot([*key_of(tracker, "u_id"), "release_status"], [*DATE_COLUMNS], "column_name", "bad_text")
+    return dates.where(is_unreadable(F.col("bad_text"))).select(
+        *scope_of(tracker),
         F.lit("tracker").alias("source"),
         F.col("u_id").alias("uid"),
         "column_name",
         "bad_text",
         is_live(policy).eqNullSafe(True).alias("blocking"),
     )
-    return in_inventory.unionByName(in_tracker)
+
+
+def date_rejects(inventory: DataFrame, tracker: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+    """One row per unreadable date of last update, deadline or release, and whether it is `blocking`.
+
+    The date made public is typed by hand and decides nothing, so it is not checked.
+    """
+    return _inventory_rejects(inventory, policy).unionByName(_tracker_rejects(tracker, policy))
 
 
 def snapshot_gate(

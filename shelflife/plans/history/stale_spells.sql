@@ -2,7 +2,9 @@
 WITH judged AS (SELECT v.*, pull_no FROM verdicts v JOIN pulls USING (snapshot_id)),
 spells AS (
     SELECT uid, min(snapshot_id) AS first_snapshot_id, max(pull_no) AS last_no, count(*)::INT AS n_snapshots
-    FROM (SELECT *, pull_no - row_number() OVER (PARTITION BY uid ORDER BY pull_no) AS run FROM judged WHERE fresh = 'No')
+    FROM (
+        SELECT *, pull_no - row_number() OVER (PARTITION BY uid ORDER BY pull_no) AS run FROM judged WHERE fresh = 'No'
+    )
     GROUP BY uid, run
 )
 SELECT s.uid, first_snapshot_id, l.snapshot_id AS last_snapshot_id, n_snapshots, l.agency, l.age_days AS last_age_days,

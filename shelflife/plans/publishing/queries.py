@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from shelflife import DEV, Catalog, Pull
 from shelflife.jobs import ingest, sheets
 from shelflife.jobs.publish import REPORT_TABLES, PullRefused, run_reports
 from shelflife.operators import display, reports
-from shelflife.plans import REPORT_DAY, output_folder
+from shelflife.plans import EXPORT_DAY, REPORT_DAY, output_folder
 from shelflife.scaling.joins import union_all
 from shelflife.sources.catalog import literal_table
 from shelflife.sources.output import Edition
@@ -24,45 +25,48 @@ _RECEIPT = "table_name string, published boolean, n_rows long"
 _SCORECARD = "agency string, n_datasets long, total_rows long, fresh_ratio double, on_time_ratio double, n_overdue long"
 
 
-def _receipt(edition: Edition) -> DataFrame:
+def _unless_refused(run: Callable[[], Edition]) -> Edition | None:
+    try:
+        return run()
+    except PullRefused as refusal:
+        logger.warning("%s", refusal)
+        return None
+
+
+def _receipt(spark: SparkSession, edition: Edition | None) -> DataFrame:
+    if edition is None:
+        return literal_table(spark, [(name, False, None) for name in REPORT_TABLES], _RECEIPT)
     counts = (edition.read(name).agg(F.lit(name), F.lit(True), F.count("*")) for name in REPORT_TABLES)
     return union_all(*(count.toDF("table_name", "published", "n_rows") for count in counts))
 
 
-def _refused(spark: SparkSession, refusal: PullRefused, schema: str) -> DataFrame:
-    logger.warning("%s", refusal)
-    return literal_table(spark, [(name, False) for name in REPORT_TABLES if schema == _RECEIPT], schema)
+def _published_scorecard(spark: SparkSession, edition: Edition | None) -> DataFrame:
+    return edition.read("agency") if edition and "agency" in edition else literal_table(spark, [], _SCORECARD)
 
 
 def publish_reports(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Make the production run, and say for each of the five tables whether it was published and its size."""
-    try:
-        return _receipt(run_reports(spark, data_dir, output_folder(spark, output_dir).root, as_of))
-    except PullRefused as refusal:
-        return _refused(spark, refusal, _RECEIPT)
+    root = output_folder(spark, output_dir).root
+    return _receipt(spark, _unless_refused(lambda: run_reports(spark, data_dir, root, as_of)))
 
 
 def publish_dev_reports(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Make the same run under the dev rules, to the dev target, and return its scorecard unless refused."""
-    try:
-        return run_reports(spark, data_dir, output_folder(spark, output_dir).root, as_of, policy=DEV).read("agency")
-    except PullRefused as refusal:
-        return _refused(spark, refusal, _SCORECARD)
+    root = output_folder(spark, output_dir).root
+    edition = _unless_refused(lambda: run_reports(spark, data_dir, root, as_of, policy=DEV, target="dev"))
+    return _published_scorecard(spark, edition)
 
 
 def reports_from_exports(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 26), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Load the raw pull taken on `as_of`, publish its reports, and return its scorecard unless refused."""
-    try:
-        edition = ingest.reports_from_exports(Catalog(spark, data_dir), output_folder(spark, output_dir), as_of)
-    except PullRefused as refusal:
-        return _refused(spark, refusal, _SCORECARD)
-    return edition.read("agency")
+    raw, output = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    return _published_scorecard(spark, _unless_refused(lambda: ingest.reports_from_exports(raw, output, as_of)))
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,8 +74,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     archive, output = Catalog(spark, data_dir), output_folder(spark, output_dir)
     start_report_refresh(archive, output).awaitTermination()
     edition = output.current()
-    scorecard = edition.read("agency") if "agency" in edition else literal_table(spark, [], _SCORECARD)
-    return scorecard.select(
+    return _published_scorecard(spark, edition).select(
         F.lit(edition.notes.get("snapshot_id")).cast("long").alias("snapshot_id"),
         F.lit(edition.notes.get("as_of")).cast("date").alias("as_of"),
         "*",
@@ -82,11 +85,8 @@ def publish_sheets(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Export all five reports as the display's sheets, and say whether each was written and its size."""
-    pull = Pull.current(Catalog(spark, data_dir), as_of)
-    try:
-        return _receipt(sheets.export_sheets(pull, output_folder(spark, output_dir)))
-    except PullRefused as refusal:
-        return _refused(spark, refusal, _RECEIPT)
+    pull, output = Pull.current(Catalog(spark, data_dir), as_of), output_folder(spark, output_dir)
+    return _receipt(spark, _unless_refused(lambda: sheets.export_sheets(pull, output)))
 
 
 def _exported(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- needs: datasets
-WITH dated AS (SELECT *, date_trunc('month', made_public)::DATE AS month_start FROM datasets WHERE made_public <= as_of),
-months AS (
+WITH dated AS (
+    SELECT *, date_trunc('month', made_public)::DATE AS month_start FROM datasets WHERE made_public <= as_of
+), months AS (
     SELECT agency, unnest(generate_series(min(month_start), DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated GROUP BY agency
 )

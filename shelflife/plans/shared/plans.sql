@@ -4,7 +4,8 @@ SELECT snapshot_id, as_of, u_id, agency, dataset, dataset_description AS descrip
     o.moment AS original_at, p.moment AS plan_at, r.moment AS released_at,
     floor(date_diff('microsecond', p.moment, r.moment) / 86400e6)::INT AS delay_days,
     coalesce(delay_days < 14, false) AS on_time,
-    CASE WHEN NOT json_valid(url1) THEN 'NA' WHEN len(json_keys(url1)) > 0 THEN (url1 ->> '$.*')[1] ELSE 'NA' END AS url,
+    CASE WHEN NOT json_valid(url1) THEN 'NA'
+        WHEN len(json_keys(url1)) > 0 THEN (url1 ->> '$.*')[1] ELSE 'NA' END AS url,
     coalesce(nullif(agency, ''), 'Not filled out') AS planner
 FROM tracker
 LEFT JOIN moments o ON o.text = original_plan_date

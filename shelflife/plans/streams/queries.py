@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife import Catalog
-from shelflife.plans import REPORT_DAY, output_folder
+from shelflife.plans import FEED_END_DAY, REPORT_DAY, output_folder
 from shelflife.streaming import ingest, inventory, uploads, watches
 
 
@@ -29,7 +29,7 @@ def stream_inventory_upserts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_agency_metrics(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 7, 14), output_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = FEED_END_DAY, output_dir: str | None = None
 ) -> DataFrame:
     """Each agency's size and freshness counts, kept current from the change feed, retractions included."""
     output = output_folder(spark, output_dir)

@@ -21,7 +21,7 @@ from shelflife.sources.catalog import Catalog
 class Pull:
     """An inventory and a tracker as seen on one day, and the rules to judge them by.
 
-    All methods only build plans. `as_of` is fixed here, so that every report of a run agrees on the day.
+    `as_of` is fixed here, so that every report of a run agrees on the day.
     """
 
     inventory: DataFrame

@@ -20,10 +20,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the optimizer's size estimate is within `max_bytes`, by default the session's own threshold."""
+    if max_bytes is None:
+        max_bytes = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
 def salted_join(
@@ -44,10 +45,15 @@ def salted_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key: by broadcast if it fits, else by `salted_join`."""
-    if fits_broadcast(table):
+    if fits_broadcast(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, spread_by, how)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.scaling.joins import union_all
-from shelflife.sources.scratch import materialize
+from shelflife.sources.scratch import materialize_observing
 
 Aggregate = Callable[[str], Column]
 
@@ -30,19 +30,26 @@ def with_preceding(
         columns: For each new column, an aggregate that can be applied to its own results (`F.sum`,
             `F.min` or `F.max`) and the value to aggregate.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumns({name: value for name, (_, value) in columns.items()})
+    sliced, seen = materialize_observing(
+        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), last=F.max(_SLICE)
+    )
+    sliced = sliced.withColumns({name: value for name, (_, value) in columns.items()})
 
     def over_earlier_rows(frame: DataFrame, group: Sequence[str], sort: Sequence[Column | str]) -> DataFrame:
         earlier = Window.partitionBy(*group).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in columns.items()})
 
-    per_slice = sliced.groupBy(*by, _SLICE).agg(*(fold(name).alias(name) for name, (fold, _) in columns.items()))
-    carries = over_earlier_rows(per_slice, by, [_SLICE]).dropna("all", subset=list(columns))
-    both = union_all(sliced.withColumn(_IS_CARRY, F.lit(False)), carries.withColumn(_IS_CARRY, F.lit(True)))
+    n_slices = (seen["last"] or 0) + 1
+    if n_slices == 1:
+        return over_earlier_rows(sliced, [*by, _SLICE], order).drop(_SLICE)
+
+    slice_totals = (fold(name).alias(name) for name, (fold, _) in columns.items())
+    carries = over_earlier_rows(sliced.groupBy(*by, _SLICE).agg(*slice_totals), by, [_SLICE])
+    both = union_all(sliced, carries.dropna("all", subset=list(columns)).withColumn(_IS_CARRY, F.lit(True)))
+    # Each slice gets a task of its own; by hash, two of them could land in one.
+    both = both.repartitionById(n_slices, _SLICE)
     return (
-        over_earlier_rows(both, [*by, _SLICE], [F.desc(_IS_CARRY), *order])
-        .where(~F.col(_IS_CARRY))
+        over_earlier_rows(both, [*by, _SLICE], [F.asc_nulls_last(_IS_CARRY), *order])
+        .where(F.isnull(_IS_CARRY))
         .drop(_SLICE, _IS_CARRY)
     )

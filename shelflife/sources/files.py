@@ -25,6 +25,10 @@ class SharedPath:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly in this folder, if it exists."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+
     def last_match(self) -> str | None:
         """Take the path as a glob pattern and return the match that sorts last."""
         matches = self._fs.globStatus(self._path)

@@ -1,4 +1,4 @@
-"""Reader and writer options under which every text value survives a round trip."""
+"""Reader and writer options under which every text value reads back as it was written."""
 
 from __future__ import annotations
 

@@ -7,9 +7,9 @@ created last, names the folders that make up the current *edition*:
     <root>/_editions/0000000002.json
     <root>/<table>/write_id=0000000002-<unique>/part-*.parquet
 
-A job that stops halfway leaves only unreferenced folders. Nothing is ever overwritten or deleted; folders
-that `Edition.folders` no longer lists may be expired by the storage's own retention rules. One job at a
-time may write to a root.
+A job that stops halfway leaves only folders that no edition names. Nothing is ever overwritten or deleted;
+`Edition.superseded_folders` lists what may be expired once its readers are done. One job at a time may
+write to a root.
 """
 
 from __future__ import annotations
@@ -68,6 +68,16 @@ class Edition:
         table = self.tables[name]
         return [self._path(name, part) for part in table.parts + table.patches]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier editions and stopped jobs have left, and that this edition does not use."""
+        superseded = []
+        for name, table in self.tables.items():
+            in_use = {part.partition("/")[0] for part in table.parts + table.patches}
+            written = SharedPath(self.spark, self._path(name)).names()
+            finished = (part for part in written if f"{_WRITE}=" < part < f"{_WRITE}={self.number + 1:010d}")
+            superseded += [self._path(name, part) for part in finished if part not in in_use]
+        return sorted(superseded)
+
     def read(self, name: str) -> DataFrame:
         """A table with the schema it was written with."""
         table = self.tables[name]

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.functions.measures import totals
+from shelflife.operators.assets import families
 from shelflife.operators.changes import last_changes
 from shelflife.operators.freshness import ASSET_COUNTS, assess_assets, asset_counts
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.scaling.joins import lookup, union_all
+from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Draft, OutputFolder
@@ -48,17 +49,15 @@ def start_inventory_upserts(catalog: Catalog, output: OutputFolder, every: str |
     return start_editions(last_changes(catalog.stream("inventory_changes")), output, _update_inventory, every)
 
 
-def _families(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored assets that a batch touches, with their children and their old and new parents and siblings.
+def _touched_families(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored assets that a batch touches, their children, and their old and new parents and siblings.
 
-    Whether an asset counts depends only on itself, its parent and its siblings. So every asset whose verdict
-    the batch can alter is here with all that decides it, and any other that is here is judged the same way
-    before and after.
+    Every asset whose verdict the batch can alter is here with all that decides it. Any other that is here
+    is judged the same way before and after, and cancels out.
     """
     touched = union_all(winners, stored.join(winners, "uid", "left_semi"))
-    ids = materialize(touched.select(F.explode(F.array("uid", "parent_uid")).alias("uid")).dropna().distinct())
-    children = lookup(stored, ids.toDF("parent_uid"), on=["parent_uid"], spread_by=["uid"], how="inner")
-    return stored.join(ids, "uid", "left_semi").unionByName(children.join(ids, "uid", "left_anti"))
+    ids = touched.select(F.explode(F.array("uid", "parent_uid")).alias("parent_uid"))
+    return families(stored, materialize(ids.dropna().distinct()))
 
 
 def start_agency_figures(
@@ -79,7 +78,7 @@ def start_agency_figures(
         return counted.groupBy("agency").agg(*asset_counts())
 
     def update_figures(winners: DataFrame, stored: DataFrame, draft: Draft) -> None:
-        before = materialize(_families(stored, winners))
+        before = materialize(_touched_families(stored, winners))
         after = materialize(before.join(winners, "uid", "left_anti").unionByName(_changed_rows(winners)))
         taken_back = figures(before).withColumns({name: -F.col(name) for name in ASSET_COUNTS})
         summed = union_all(draft.read(FIGURES), taken_back, figures(after)).groupBy("agency")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelflife.functions.measures import totals
 from shelflife.operators.assets import counted_assets
-from shelflife.operators.freshness import age_limits
+from shelflife.operators.freshness import is_measurable, with_age_limits
 from shelflife.operators.uploads import upload_calendars, upload_day
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import union_all
@@ -32,8 +32,12 @@ BURSTS = "bursts"
 LATE_AFTER = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=30)
 
-_DAILY_SCHEMA = "agency string, upload_day date, n_uploads long, n_assets long, n_late long, last_updated_at timestamp_ntz"
-_RUN_SCHEMA = "uid string, started_at timestamp_ntz, ended_at timestamp_ntz, n_uploads long, min_rows long, max_rows long"
+_DAILY_SCHEMA = """
+    agency string, upload_day date, n_uploads long, n_assets long, n_late long, last_updated_at timestamp_ntz
+"""
+_RUN_SCHEMA = """
+    uid string, started_at timestamp_ntz, ended_at timestamp_ntz, n_uploads long, min_rows long, max_rows long
+"""
 
 
 def _stored_near(draft: Draft, name: str, batch: DataFrame, column: str) -> DataFrame:
@@ -104,7 +108,8 @@ def start_daily_uploads(
         )
         run_together(output.spark, writes)
 
-    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=lambda batch: batch.distinct())
+    uploads = catalog.stream("asset_updates")
+    return start_editions(uploads, output, update, every, prepare=lambda batch: batch.distinct())
 
 
 def _missed_deadlines(calendars: DataFrame, limits: DataFrame) -> DataFrame:
@@ -131,8 +136,8 @@ def start_missed_updates(
     calendars = upload_calendars(catalog.stream("asset_updates")).select("uid", "days")
     with output.next_edition() as first:
         if "limits" not in first:
-            measurable = counted_assets(catalog.inventory, policy).join(age_limits(catalog.rules, policy), "frequency")
-            first.replace("limits", measurable.select("uid", "agency", "limit_days"))
+            assets = with_age_limits(counted_assets(catalog.inventory, policy), catalog.rules, policy)
+            first.replace("limits", assets.where(is_measurable()).select("uid", "agency", "limit_days"))
             first.declare(UPDATE_ALERTS, _missed_deadlines(calendars, first.read("limits")).schema)
 
     def update(batch: DataFrame, draft: Draft) -> None:
@@ -208,4 +213,5 @@ def start_update_bursts(catalog: Catalog, output: OutputFolder, every: str | Non
 
         run_together(output.spark, (lambda name=name: store(name) for name in tables))
 
-    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=lambda batch: batch.distinct())
+    uploads = catalog.stream("asset_updates")
+    return start_editions(uploads, output, update, every, prepare=lambda batch: batch.distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.functions.dates import elapsed_days
+from shelflife.operators.assets import is_candidate
 from shelflife.operators.releases import earliest_releases, is_scheduled
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import lookup
@@ -102,7 +103,7 @@ def start_release_arrivals(
 
     first_seen = (
         catalog.stream("inventory_changes")
-        .where(~F.col("is_deleted") & F.col("type").isin(*policy.asset_types))
+        .where(~F.col("is_deleted") & is_candidate(policy))
         .groupBy(F.col("uid").alias("u_id"))
         .agg(F.min("changed_at").alias("arrived_at"))
     )

@@ -11,13 +11,13 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from shelflife.sources.schemas import INVENTORY_COLUMNS
+from shelflife.sources.schemas import INVENTORY_COLUMNS, SCHEMAS
 
 TODAY = datetime(2024, 6, 30)
 
 AGENCIES = ["Parks"] * 6 + ["parks", " Parks  ", "Wäter", "Zoo", "Ｚoo", "😀", "Not filled out", " ", "", None]
 TYPES = ["dataset"] * 6 + ["filter", "map", "href", "Dataset", "", None]
-STATUSES = ["Released"] * 4 + ["Scheduled for release"] * 4 + ["Under Review", "Removed from the portal", "released", None]
+STATUSES = ["Released", "Scheduled for release"] * 4 + ["Under Review", "Removed from the portal", "released", None]
 SIZES = [None, -5, 0, 1, 49, 50, 51, 99, 100, 100, 101, 200, 201, 5000, 5000, 2**40]
 TEXTS = [None, "", " ", "plain", ' "quoted", \\N ', "\\N", "two\nlines\r\n", "tab\t\\", "#naïve 😀", '"', ","]
 WORDS = ["bus", "Bus", "stop", "fares", "café", "cafe", "2020", "by", "ward"]
@@ -35,6 +35,13 @@ FREQUENCIES = [label for label, _, _ in RULES] + [
 ]
 
 
+def _csv_field(value: object) -> str:
+    if value is None:
+        return ""
+    text = str(value)
+    return text if text.isalnum() else '"' + text.replace('"', '""') + '"'
+
+
 class _Inventor(Random):
     def __init__(self, seed: int, n_assets: int) -> None:
         super().__init__(seed)
@@ -96,7 +103,8 @@ class _Inventor(Random):
         """The row with a few values of another; junk dates stay on rows that the reports exclude."""
         if self.random() < 0.1:
             return other
-        return {name: other[name] if "date" not in name[-4:] and name not in ("type", "release_status") and self.random() < 0.04 else value for name, value in row.items()}
+        free = (name for name in row if not name.endswith("date") and name not in ("type", "release_status"))
+        return row | {name: other[name] for name in free if self.random() < 0.04}
 
     def archive(self, inventory: list[dict], tracker: list[dict]) -> dict[str, list[dict]]:
         """Pull 3 failed, 4 has no manifest, 5 and 9 have a blocking date, and 7 has no rows."""
@@ -135,8 +143,8 @@ class _Inventor(Random):
             row["derived_view"] = self.choice(["TRUE", "false", "false", "yes", 1])
         file_format = self.choice(["json"] * 10 + ["csv"] * 10 + ["JSON"])
         if file_format == "csv":
-            fields = ["" if value is None else '"' + str(value).replace('"', '""') + '"' for value in row.values()]
-            body = ",".join(self.choice([[f[1:-1] if f[1:-1].isalnum() else f for f in fields]] * 19 + [INVENTORY_COLUMNS]))
+            fields = map(_csv_field, row.values())
+            body = ",".join(INVENTORY_COLUMNS if self.random() < 0.05 else fields)
         else:
             extras = self.choice([{}, {}, {"Row_Count": 1}, {"owner": {"uid": "inner"}}, {"name": [1, {"b": "é"}]}])
             members = {name: value for name, value in row.items() if value is not None or self.random() < 0.5}
@@ -145,7 +153,8 @@ class _Inventor(Random):
         return {"record_id": record_id, "file_name": file_name, "file_format": file_format, "body": self.damaged(body)}
 
     def fetch(self, fetch_id: int) -> dict:
-        entries = [self.plan() | {"url1": self.choice([{"z": "1", "url": "2"}, {}, None])} for _ in range(self.randint(0, 6))]
+        links = [{"z": "1", "url": "2"}, {}, None]
+        entries = [self.plan() | {"url1": self.choice(links)} for _ in range(self.randint(0, 6))]
         return {
             "fetch_id": fetch_id,
             "page_no": self.choice([1, self.randint(2, 30), self.randint(2, 30)]),
@@ -159,7 +168,7 @@ class _Inventor(Random):
         changed_at = TODAY + timedelta(self.randint(0, 14))
         novelty = self.choice([{}, {}, {}, {"type": "story"}, {"update_updatefrequency": self.choice(["story", " "])}])
         row = {"uid": uid} if is_deleted else self.asset(uid) | novelty
-        return row | {"change_id": change_id, "changed_at": changed_at, "received_at": changed_at, "is_deleted": is_deleted}
+        return dict(row, change_id=change_id, changed_at=changed_at, received_at=changed_at, is_deleted=is_deleted)
 
     def upload(self, update_id: int) -> dict:
         days_ago = self.choice([self.randint(-2, 4), self.randint(0, 125)])
@@ -183,7 +192,7 @@ def awkward_tables(seed: int, n_assets: int = 150) -> dict[str, list[dict]]:
     return {
         "asset_inventory": inventory,
         "release_tracker": tracker,
-        "cadence_rules": [dict(zip(("frequency_label", "prod_limit_hours", "dev_limit_hours"), rule)) for rule in RULES],
+        "cadence_rules": [dict(zip(SCHEMAS["cadence_rules"].names, rule)) for rule in RULES],
         **invent.archive(inventory, tracker),
         "inventory_export": [invent.raw_record(number) for number in range(3 * n_assets)],
         "tracker_pages": [invent.fetch(number) for number in range(n_assets // 2)],

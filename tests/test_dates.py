@@ -26,7 +26,7 @@ READABLE = {
 }
 IMPOSSIBLE = ["1677-12-31", "2262-01-01", "2/29/1900", "13/1/2021", "2024-06-29T24:00:00", "2024-06-29 08:15:60"]
 OTHER_TIMES = ["2024-06-29T08:15", "2024-06-29T08:15:00Z", "2024-06-29T08:15:00.", "2024-06-29 08:15:00.1234567"]
-OTHER_DAYS = ["2024", "2024-6-29", "6/29/24", "Sept 5, 2021", "May 5 2021", "2024-06-29\n", "\t2024-06-29", "٢٠٢٤-06-29"]
+OTHER_DAYS = ["2024", "2024-6-29", "6/29/24", "Sept 5, 2021", "May 5 2021", "6/1/2024\n", "\t6/1/2024", "٦/1/2024"]
 
 
 def test_strict_reading(spark):
@@ -50,7 +50,7 @@ def test_elapsed_days_are_floored(spark):
 
 def _recovered(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "text string")
-    return {text: found and tuple(found) for text, found in rows.select("text", recover_date(rows.text, 2025)).collect()}
+    return dict(rows.select("text", recover_date(rows.text, latest_year=2025)).collect())
 
 
 def test_lenient_reading_round_trips_many_ways_to_write_a_day(spark):

@@ -41,7 +41,8 @@ def tangle_dir(tmp_path_factory):
         for uid, parent in parents.items()
     ]
     rules = [{"frequency_label": "Daily", "prod_limit_hours": 25}]
-    return write_tables(tmp_path_factory.mktemp("tangle"), asset_inventory=assets, release_tracker=[], cadence_rules=rules)
+    folder = tmp_path_factory.mktemp("tangle")
+    return write_tables(folder, asset_inventory=assets, release_tracker=[], cadence_rules=rules)
 
 
 @pytest.mark.parametrize("name", ["lineage_roots", "lineage_impact", "stale_upstream", "inherited_agency"])

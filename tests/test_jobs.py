@@ -175,7 +175,7 @@ def test_the_stored_scorecard_ends_up_as_todays(spark, awkward_dir, output):
 
 def test_a_snapshot_is_announced_only_when_stored_and_only_once(spark, awkward_dir, output):
     source = Catalog(spark, awkward_dir)
-    with stopping_at(Draft, "replace_partitions", lambda _, name, rows, column, ids: (name, ids) == ("tracker_snapshots", [10])):
+    with stopping_at(Draft, "replace_partitions", lambda *args: (args[1], args[-1]) == ("tracker_snapshots", [10])):
         archive.archive_pull(source, output, AS_OF)
     assert Catalog(spark, output.root).manifests.where("snapshot_id = 10").isEmpty()
     older_files = _files(f"{output.root}/inventory_snapshots") | _files(f"{output.root}/tracker_snapshots")

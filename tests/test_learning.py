@@ -55,7 +55,8 @@ def test_late_release_risk_beats_the_agencies_past_rates(spark, large_dir):
 
     scored = queries.late_release_risk(spark, large_dir).collect()
     assert len(scored) == len(plans) - len(training)
-    assert all(0 < row.p_late < 1 and (row.was_late is None) == (row.plan_at >= datetime(2024, 6, 16)) for row in scored)
+    assert all(0 < row.p_late < 1 for row in scored)
+    assert all((row.was_late is None) == (row.plan_at >= datetime(2024, 6, 16)) for row in scored)
     known = [row for row in scored if row.was_late is not None]
     baseline = _squared_error(((n_late[r.agency] + 10 * overall) / (n_all[r.agency] + 10), r.was_late) for r in known)
     assert _squared_error((row.p_late, row.was_late) for row in known) < baseline - 0.01
@@ -110,7 +111,8 @@ def test_stale_risk_knows_nothing_of_the_newest_pull_but_its_day(spark, medium_d
 def test_suggested_frequencies_match_a_lookup_by_upload_days(spark, large_dir):
     rows = queries.suggest_frequency(spark, large_dir).collect()
     with connect(large_dir) as connection:
-        days = dict(connection.sql("SELECT uid, count(DISTINCT updated_at::DATE) FROM asset_updates GROUP BY 1").fetchall())
+        counts = connection.sql("SELECT uid, count(DISTINCT updated_at::DATE) FROM asset_updates GROUP BY uid")
+        days = dict(counts.fetchall())
     datasets = counted_assets(Catalog(spark, large_dir).inventory).select("uid", "frequency").collect()
     eligible = (None, "", *suggestions.FREQUENCY_CLASSES)
     expected = [(uid, label or None, days[uid]) for uid, label in datasets if uid in days and label in eligible]

@@ -47,18 +47,20 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
 
 def test_with_preceding_carries_across_slices(cluster):
     random = Random(2)
-    groups = {key: [random.randint(-50, 50) for _ in range(size)] for key, size in (("hot", 900), (None, 200), ("a", 1))}
+    sizes = {"hot": 900, None: 200, "lone": 1}
+    groups = {key: [random.randint(-50, 50) for _ in range(size)] for key, size in sizes.items()}
     expected = [
         (key, place, *figures)
         for key, values in groups.items()
         for place, figures in enumerate(zip(values, [None, *accumulate(values)], [None, *accumulate(values, max)]))
     ]
-    rows = frame(cluster, random.sample([row[:3] for row in expected], len(expected)), "key string, place int, value int")
+    shuffled = random.sample([row[:3] for row in expected], len(expected))
+    rows = frame(cluster, shuffled, "key string, place int, value int")
     with settings(cluster, MANY_PARTITIONS):
         value = F.col("value")
         result = with_preceding(rows, ["key"], ["place"], total=(F.sum, value), highest=(F.max, value))
         assert_rows(result, expected)
-        assert _largest_task_share(result.where("key = 'hot' AND highest IS NOT NULL")) < 0.4
+        assert _largest_task_share(result.where("key = 'hot' AND highest IS NOT NULL")) < 0.15
 
 
 def test_daily_levels_fill_the_days_between_steps(spark):
@@ -102,7 +104,7 @@ def test_a_long_chain_takes_a_logarithmic_number_of_passes(spark, monkeypatch):
         return write_pass(rows, **metrics)
 
     monkeypatch.setattr(graphs, "materialize_observing", counting)
-    walks = graphs.follow_links(spark.range(1, 4000).select(F.col("id").alias("node"), (F.col("id") - 1).alias("target")))
+    walks = graphs.follow_links(spark.range(1, 4000).selectExpr("id AS node", "id - 1 AS target"))
     assert_rows(walks.ended, [(node, 0, node) for node in range(1, 4000)])
     assert len(passes) <= 13
 

@@ -74,7 +74,8 @@ def test_the_standard_rules_are_those_of_the_sample_tables(spark, small_dir):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_any_text_survives_a_stored_table(spark, output, file_format):
     # Made-up strings of the characters that text formats trip over.
-    random, pieces = Random(9), ['"', '"', ",", "\n", "\r", "\r\n", "\\", "\\N", " ", "\t", "#", "\0", "﻿", "é", "😀"]
+    random = Random(9)
+    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", "\\N", " ", "\t", "#", "\0", "\ufeff", "é", "😀"]
 
     def text():
         return random.choice([None, *["".join(random.choices(pieces, k=random.randint(0, 5)))] * 9])
@@ -106,6 +107,8 @@ def test_tables_change_together_and_only_on_success(spark, output):
     assert_rows(output.read("a"), [(1, "new")])
     assert_rows(output.read("b"), [(1, "old")])
     assert_rows(held.read("a"), [(1, "old")])
+    assert_rows(spark.read.parquet(*output.current().superseded_folders()), [(1, "old"), (1, "half")])
+    assert held.superseded_folders() == []
 
 
 def test_the_slower_of_two_writers_fails(spark, output):
