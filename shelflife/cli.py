@@ -19,6 +19,7 @@ from shelflife.operators.reports import agency_scorecard
 from shelflife.plans.directory import all_queries
 from shelflife.policy import POLICIES, PRODUCTION
 from shelflife.session import build_session
+from shelflife.sources.catalog import MissingColumns
 from shelflife.sources.formats import FILE_FORMATS
 from shelflife.sources.scratch import scratch_space
 from shelflife.streaming import inventory, uploads, watches
@@ -27,6 +28,7 @@ from shelflife.streaming.refresh import start_report_refresh
 
 logger = logging.getLogger(__name__)
 
+EXIT_BAD_INPUT = 2
 EXIT_REFUSED = 3
 
 STREAMS = {
@@ -199,11 +201,14 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns the exit status, which is `EXIT_REFUSED` if a pull fails validation."""
+    """Run one command. Returns the exit status: 0, `EXIT_BAD_INPUT` or `EXIT_REFUSED`."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
     try:
         args.run(Commands(args))
+    except (FileNotFoundError, MissingColumns) as fault:
+        logger.error("%s", fault)
+        return EXIT_BAD_INPUT
     except publish.PullRefused as refusal:
         logger.error("%s", refusal)
         return EXIT_REFUSED

@@ -19,7 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, not sorting, when the shuffle has shown every partition of one side to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The jobs share many stages; the default of 100 would compile them again and again.
+    # Jobs and loops repeat many stages. Keep their compiled code, and reuse it wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,20 @@ class MissingColumns(ValueError):
     """An input lacks columns of its declared schema."""
 
 
-def _json_keys_among(spark: SparkSession, path: str, names: list[str]) -> list[str]:
-    """Which of the names is a key of any record. Exports leave nulls out, so one record cannot tell."""
+def _lacking_in_parquet(rows: DataFrame) -> list[str]:
+    """The columns that are neither in the footer of the scan's first file nor among its partition folders."""
+    files = rows._jdf.inputFiles()
+    if not files:
+        return []
+    stored = SharedPath(rows.sparkSession, unquote(files[0])).parquet_columns()
+    return [name for name in rows.columns if name not in stored and f"/{name}=" not in files[0]]
+
+
+def _lacking_in_json(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """The names that are a key of no record. Exports leave nulls out, so a single record cannot tell."""
     keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
     seen = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in names)).first()
-    return [name for name, found in zip(names, seen) if found is not False]
+    return [name for name, found in zip(names, seen) if found is False]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -39,13 +49,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType, file_format:
         MissingColumns: A declared column is absent. Spark alone would fill it with nulls.
     """
     reader = spark.read.format(file_format).options(**read_options(file_format))
-    if file_format == "json":
+    if file_format == "parquet":
+        rows = reader.schema(schema).load(path)
+        missing = _lacking_in_parquet(rows)
+    elif file_format == "json":
         rows = reader.schema(StructType([StructField(name, StringType()) for name in schema.names])).load(path)
-        present = _json_keys_among(spark, path, schema.names)
+        missing = _lacking_in_json(spark, path, schema.names)
     else:
         rows = reader.option("enforceSchema", "false").load(path)
-        present = rows.columns
-    if missing := [name for name in schema.names if name not in present]:
+        missing = [name for name in schema.names if name not in rows.columns]
+    if missing:
         raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
@@ -67,7 +80,7 @@ class Catalog:
     """A folder of input tables.
 
     A table is a file or folder called `<table>.parquet`, `.orc`, `.json` or `.csv`. The folder may also be
-    the output of another job, such as the archive or the merged inventory.
+    the output of another job, such as the archive or the merged inventory; its tables then come first.
 
     Args:
         max_files_per_batch: Makes streams work off a backlog in batches of at most this many files.

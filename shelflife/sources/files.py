@@ -34,6 +34,14 @@ class SharedPath:
         matches = self._fs.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def parquet_columns(self) -> list[str]:
+        """The top-level columns in a Parquet file's footer. Schema inference would run a job to find them."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(self._fs.getConf(), self._path)
+        try:
+            return [column.getName() for column in reader.getFileMetaData().getSchema().getFields().toArray()]
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from shelflife import OutputFolder
-from shelflife.cli import EXIT_REFUSED, STREAMS, main
+from shelflife.cli import EXIT_BAD_INPUT, EXIT_REFUSED, STREAMS, main
 from shelflife.plans.directory import all_queries
 from tests.example import DEV_SCORECARD, SCORECARD
 from tests.support import assert_rows, write_tables
@@ -31,6 +31,10 @@ def test_a_refused_pull_has_its_own_exit_status(tmp_path, output):
     assert main(["publish", "--input", data_dir, "--output", output.root]) == EXIT_REFUSED
 
 
+def test_a_missing_table_has_its_own_exit_status(tmp_path, output):
+    assert main(["publish", "--input", str(tmp_path), "--output", output.root]) == EXIT_BAD_INPUT
+
+
 def test_archive_then_refresh(example_dir, tmp_path, output):
     archive = str(tmp_path / "archive")
     main(["archive", "--input", example_dir, "--output", archive, *DAY])

@@ -42,6 +42,12 @@ def test_a_missing_column_is_an_error(spark, example_dir, tmp_path, file_format)
         catalog.table("asset_inventory")
 
 
+def test_a_column_may_be_a_partition_folder_and_a_path_may_need_escaping(spark, awkward_dir, tmp_path):
+    snapshots, folder = Catalog(spark, awkward_dir).tracker_snapshots, tmp_path / "100% of pulls+é"
+    snapshots.write.partitionBy("snapshot_id").parquet(f"{folder}/tracker_snapshots.parquet")
+    assert_rows(Catalog(spark, folder).tracker_snapshots, snapshots.collect())
+
+
 def test_a_missing_table_is_an_error(spark, example_dir):
     with pytest.raises(FileNotFoundError, match="asset_updates"):
         Catalog(spark, example_dir).table("asset_updates")
