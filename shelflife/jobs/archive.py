@@ -78,13 +78,11 @@ def archive_pull(source: Catalog, archive: OutputFolder, as_of: date, snapshot_i
     Raises:
         ValueError: The id is announced for another day.
     """
-    if all(name in source for name in ARCHIVE_TABLES):
-        earlier_ids = import_snapshots(source, archive)
-        announced = dict(_announced(archive).select("snapshot_id", "as_of").collect())
-    else:
-        earlier_ids = announced = dict(_announced(archive).select("snapshot_id", "as_of").collect())
+    brings_snapshots = all(name in source for name in ARCHIVE_TABLES)
+    imported_ids = import_snapshots(source, archive) if brings_snapshots else []
+    announced = dict(_announced(archive).select("snapshot_id", "as_of").collect())
     if snapshot_id is None:
-        snapshot_id = max(earlier_ids, default=0) + 1
+        snapshot_id = max(imported_ids if brings_snapshots else announced, default=0) + 1
 
     if snapshot_id not in announced:
         store_snapshot(archive, snapshot_id, source.inventory, source.tracker)

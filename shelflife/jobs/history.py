@@ -15,6 +15,7 @@ from shelflife.policy import PRODUCTION, Policy
 from shelflife.pull import Pull
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Edition, OutputFolder
+from shelflife.sources.scratch import scratch_space
 
 # A backfill saves its progress after this many snapshots, which are worked out together in one plan.
 SNAPSHOTS_PER_STEP = 16
@@ -25,11 +26,16 @@ MAX_PULLS_TO_ADD = 4
 
 def record_date_rejects(archive: Catalog, output: OutputFolder, policy: Policy = PRODUCTION) -> Edition:
     """Replace `date_rejects` with the unreadable dates of all archived pulls."""
-    with output.next_edition() as draft:
+    with scratch_space(output.spark), output.next_edition() as draft:
         draft.replace("date_rejects", date_rejects(archive.inventory_snapshots, archive.tracker_snapshots, policy))
     return draft
 
 
+def _refused_ids(pulls: Pull) -> set[int]:
+    with scratch_space(pulls.inventory.sparkSession):
+        return {row.snapshot_id for row in pulls.blocking_dates().select("snapshot_id").distinct().collect()}
+
+
 def backfill_scorecards(
     archive: Catalog, output: OutputFolder, policy: Policy = PRODUCTION, redo: Collection[int] = ()
 ) -> Edition:
@@ -43,10 +49,10 @@ def backfill_scorecards(
     refused = set(edition.notes.get("refused_ids", ())).difference(redo)
     pending = [number for number in pulls if number in redo or not (number in good or number in refused)]
 
+    # With nothing pending there is still one, empty, step: the table exists after every run.
     for start in range(0, max(len(pending), 1), SNAPSHOTS_PER_STEP):
         step = {number: pulls[number] for number in pending[start : start + SNAPSHOTS_PER_STEP]}
-        faults = Pull.side_by_side(archive, step, policy).blocking_dates()
-        refused.update(row.snapshot_id for row in faults.select("snapshot_id").distinct().collect())
+        refused |= _refused_ids(Pull.side_by_side(archive, step, policy))
         passed = {number: day for number, day in step.items() if number not in refused}
         good = {number: str(day) for number, day in (good | passed).items() if number not in refused}
         with output.next_edition(good_pulls=sorted(good.items()), refused_ids=sorted(refused)) as edition:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.jobs.publish import PullRefused, validate
 from shelflife.operators.changes import apply_changes, compare_tables
 from shelflife.operators.pulls import complete_pulls
 from shelflife.operators.reports import agency_scorecard
@@ -27,9 +30,9 @@ def seed_scorecard(archive: Catalog, output: OutputFolder, policy: Policy = PROD
         return
     for snapshot_id, as_of in reversed(complete_pulls(archive.manifests).items()):
         pull = Pull.archived(archive, snapshot_id, as_of, policy)
-        if not pull.blocking_dates().count():
-            with output.next_edition() as draft:
-                draft.replace("scorecard", agency_scorecard(pull.tallies()))
+        with suppress(PullRefused), output.next_edition() as draft:
+            validate(pull)
+            draft.replace("scorecard", agency_scorecard(pull.tallies()).drop("snapshot_id"))
             return
 
 

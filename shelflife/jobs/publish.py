@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflife.operators import profiling, reports
+from shelflife.operators.pulls import without_copies
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.pull import Pull
 from shelflife.session import run_together
@@ -39,7 +40,8 @@ def validate(pull: Pull) -> None:
         raise PullRefused(examples)
 
 
-def _report_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
+def report_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
+    """The `REPORT_TABLES` of a pull, given its ledger with texts."""
     tallies, detail = reports.agency_tallies(ledger), reports.dataset_detail(ledger, pull.policy)
     return {
         "citywide": reports.overall_summary(tallies),
@@ -53,7 +55,7 @@ def _report_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
 def _profile_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
     counted = ledger.where("is_counted")
     return {
-        "value_profiles": profiling.value_profiles(pull.entries(), counted, pull.tracker),
+        "value_profiles": profiling.value_profiles(without_copies(pull.inventory), counted, pull.tracker),
         "unrecognized_frequencies": profiling.unrecognized_frequencies(counted, pull.rules, pull.policy),
     }
 
@@ -70,9 +72,9 @@ def publish(pull: Pull, output: OutputFolder, file_format: str = "parquet", **no
     validate(pull)
     notes.update(as_of=str(pull.as_of), rules=pull.policy.name)
     with scratch_space(output.spark), output.next_edition(**notes) as draft:
-        ledger = materialize(pull.ledger(texts=True))
+        ledger = materialize(pull.ledger(texts=True).drop("snapshot_id"))
         writes = (
-            lambda: draft.replace_all(_report_tables(pull, ledger), file_format),
+            lambda: draft.replace_all(report_tables(pull, ledger), file_format),
             lambda: draft.replace_all(_profile_tables(pull, ledger), file_format),
         )
         run_together(output.spark, writes)

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from shelflife.jobs.publish import validate
-from shelflife.operators import display, reports
+from shelflife.jobs.publish import report_tables, validate
+from shelflife.operators import display
+from shelflife.operators.reports import agency_tallies
 from shelflife.pull import Pull
 from shelflife.sources.output import Edition, OutputFolder
 from shelflife.sources.scratch import materialize, scratch_space
@@ -34,12 +35,7 @@ def export_sheets(pull: Pull, output: OutputFolder) -> Edition:
     validate(pull)
     with scratch_space(output.spark):
         ledger = materialize(pull.ledger(texts=True))
-        tallies, detail = reports.agency_tallies(ledger), reports.dataset_detail(ledger, pull.policy)
-        sheets = {
-            "citywide": display.summary_sheet(tallies),
-            "agency": display.scorecard_sheet(tallies),
-            "datasets": display.as_text(detail),
-            "datasets_not_released": display.as_text(reports.overdue_backlog(detail)),
-            "dates": display.as_text(reports.source_recency(pull.inventory, pull.as_of, pull.policy)),
-        }
+        tallies = agency_tallies(ledger)
+        sheets = {name: display.as_text(rows) for name, rows in report_tables(pull, ledger).items()}
+        sheets.update(citywide=display.summary_sheet(tallies), agency=display.scorecard_sheet(tallies))
         return write_sheets(sheets, output)

@@ -16,22 +16,28 @@ from shelflife.sources.scratch import materialize
 # A group's own record outweighs that of its stratum once it has more examples than this.
 PRIOR_WEIGHT = 10
 
-# Weights are cut to this many decimals, which hides the order in which tasks happened to add up.
-WEIGHT_DECIMALS = 5
-
 
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
 def _fit(cells: DataFrame, inputs: list[Column], n_examples: int) -> list[float]:
-    """The intercept and the inputs' weights, under a standard normal prior that fades as examples grow."""
-    examples = cells.select(
-        F.col("outcome").cast("double").alias("label"), "count", array_to_vector(F.array(inputs)).alias("features")
+    """The intercept and the inputs' weights, under a standard normal prior that fades as examples grow.
+
+    To two decimals the inputs have a bounded number of combinations, however large the catalog. They are
+    counted in parallel, and the fit's many passes run over those counts in a fixed order.
+    """
+    combination = F.array(*(F.round(value, 2) for value in inputs)).alias("combination")
+    examples = (
+        cells.groupBy(F.col("outcome").cast("double").alias("label"), combination)
+        .agg(total("count").alias("count"))
+        .repartition(1)
+        .sortWithinPartitions("label", "combination")
+        .withColumn("features", array_to_vector(F.col("combination")))
     )
     regression = LogisticRegression(weightCol="count", regParam=1 / n_examples, standardization=False, tol=1e-4)
     model = regression.fit(examples)
-    return [round(float(weight), WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients.toArray())]
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
 def predict_chance(training: DataFrame, cases: DataFrame, features: Mapping[str, Column]) -> DataFrame:

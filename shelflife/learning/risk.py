@@ -66,7 +66,7 @@ def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     """
     verdicts = measurable.select(
         "snapshot_id", "uid", "agency", "limit_days", "age_days", "is_fresh", is_automated().alias("is_automated")
-    ).distinct()
+    )
     age_then = F.col("age_days") + F.datediff("next_as_of", "as_of")
     stratum = F.when(~F.col("is_fresh"), "stale").when(age_then >= F.col("limit_days"), "due").otherwise("safe")
     examples = materialize(

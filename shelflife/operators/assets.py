@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelflife.functions.dates import date_state, read_day, read_moment
 from shelflife.functions.free_form_dates import recover_date
 from shelflife.functions.text import agency_label, is_blank, replace_values
-from shelflife.operators.pulls import key_of, scope_of
+from shelflife.operators.pulls import is_archived, key_of, scope_of, without_copies
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.scaling.joins import lookup
+from shelflife.scaling.joins import fits_broadcast, lookup
 
 
 def is_view() -> Column:
@@ -30,44 +30,52 @@ def is_candidate(policy: Policy = PRODUCTION) -> Column:
     return F.col("type").isin(*policy.asset_types)
 
 
-def published_parent_ids(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """The candidates that a candidate view names as its parent, once each, as `parent_uid`."""
+def published_parent_ids(inventory: DataFrame, policy: Policy = PRODUCTION, of: DataFrame | None = None) -> DataFrame:
+    """The candidates that a candidate view names as its parent, once each, as `parent_uid`.
+
+    Each candidate mentions its own id and, if it is a view, its parent's. Grouping the mentions takes one
+    scan, and unlike a self-join it shrinks a hot parent or a much repeated row before the shuffle.
+
+    Args:
+        of: Entries whose parents are all that is needed. If they are few, nothing else is shuffled.
+    """
     key = key_of(inventory, "parent_uid")
-    candidates = inventory.where(is_candidate(policy))
-    named = candidates.where("derived_view").select(*key).distinct()
-    return named.join(candidates.select(*key_of(inventory, "uid")).toDF(*key), key, "left_semi")
+    ids = F.array("uid", F.when(F.col("derived_view"), F.col("parent_uid")))
+    mentions = (
+        inventory.where(is_candidate(policy))
+        .select(*scope_of(inventory), F.posexplode(ids).alias("role", "parent_uid"))
+        .where(F.isnotnull("parent_uid"))
+    )
+    if of is not None and fits_broadcast(of):
+        mentions = mentions.join(F.broadcast(of.select(*key).distinct()), key, "left_semi")
+    in_both_roles = (F.min("role") < F.max("role")).alias("in_both_roles")
+    return mentions.groupBy(*key).agg(in_both_roles).where("in_both_roles").select(*key)
 
 
 def mark_counted(entries: DataFrame, parent_ids: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """Add `is_candidate` and `is_counted` to inventory entries, given the `published_parent_ids`.
+    """Each inventory entry once, with `is_candidate` and `is_counted`, given the `published_parent_ids`.
 
     A candidate counts unless its parent is a published parent, whose data it would count a second time.
     That also drops the siblings of a view that are not views themselves.
     """
+    key = key_of(entries, "parent_uid")
     parents = parent_ids.withColumn("has_published_parent", F.lit(True))
+    if is_archived(entries):
+        # Removing the copies shuffles the rows by id anyway, so only their links travel by parent.
+        links = entries.select("uid", *key).dropna().distinct()
+        dropped = lookup(links, parents, key, spread_by=["uid"], how="inner").drop("parent_uid")
+        marked = without_copies(entries).join(dropped, key_of(entries, "uid"), "left")
+    else:
+        marked = lookup(entries, parents, key, spread_by=["uid"])
     return (
-        lookup(entries, parents, on=key_of(entries, "parent_uid"), spread_by=["uid"])
-        .withColumn("is_candidate", is_candidate(policy).eqNullSafe(True))
+        marked.withColumn("is_candidate", is_candidate(policy).eqNullSafe(True))
         .withColumn("is_counted", F.col("is_candidate") & F.isnull("has_published_parent"))
         .drop("has_published_parent")
     )
 
 
-def families(inventory: DataFrame, parent_ids: DataFrame) -> DataFrame:
-    """The inventory entries that have one of the distinct `parent_uid`s as their id or as their parent.
-
-    Whether an asset counts depends only on its parent and its siblings, so a few assets can be judged on
-    their families alone. With few ids, this scans the inventory and does not shuffle it.
-    """
-    own_key = key_of(inventory, "uid")
-    own_ids = parent_ids.withColumnRenamed("parent_uid", "uid")
-    children = lookup(inventory, parent_ids, key_of(inventory, "parent_uid"), ["uid"], "inner")
-    parents = inventory.join(own_ids, own_key, "left_semi")
-    return parents.unionByName(children.join(own_ids, own_key, "left_anti"))
-
-
 def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
-    """Every inventory entry, cleaned and marked by `mark_counted`.
+    """Every asset once, cleaned and marked by `mark_counted`.
 
     `agency` is the name to report under and `listed_agency` the raw one. Unreadable dates are null.
     """

@@ -170,7 +170,7 @@ def version_changes(versions: DataFrame, inventory: DataFrame, as_of: date) -> D
 
 
 def judge_each_pull(inventories: DataFrame, rules: DataFrame, pulls: PullDays) -> DataFrame:
-    """The measurable assets of each archived pull, judged on that pull's own day. Copies remain."""
+    """The measurable assets of each archived pull, judged on that pull's own day."""
     return measurable_assets(rows_of_pulls(inventories, pulls), rules, F.col("as_of"))
 
 
@@ -180,7 +180,7 @@ def stale_spells(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     Args:
         measurable: The result of `judge_each_pull`.
     """
-    verdicts = measurable.select("snapshot_id", "uid", "is_fresh", "agency", "cadence", "age_days").distinct()
+    verdicts = measurable.select("snapshot_id", "uid", "is_fresh", "agency", "cadence", "age_days")
     ended_by = (
         F.when(F.isnull("next_id"), "ongoing")
         .when(F.isnull("following"), "not_measured")

@@ -24,8 +24,13 @@ PullDays = Mapping[int, date]
 _SEQUENCE = "snapshot_id long, as_of date, pull_no int, previous_id long, next_id long, next_as_of date"
 
 
+def is_archived(rows: DataFrame) -> bool:
+    """Whether the rows come from the archive, where they carry the id of their pull."""
+    return "snapshot_id" in rows.columns
+
+
 def scope_of(rows: DataFrame) -> list[str]:
-    """The columns that say which pull a row is from; none for a single pull."""
+    """The columns that say which pull a row is from; none for the current one."""
     return [name for name in ("snapshot_id", "as_of") if name in rows.columns]
 
 
@@ -74,10 +79,10 @@ def rows_of_pulls(snapshots: DataFrame, pulls: PullDays) -> DataFrame:
 
 
 def rows_of_pull(snapshots: DataFrame, snapshot_id: int) -> DataFrame:
-    """The archived rows of one pull, in the shape of today's table."""
-    return snapshots.where(F.col("snapshot_id") == snapshot_id).drop("snapshot_id")
+    """The archived rows of one pull."""
+    return snapshots.where(F.col("snapshot_id") == snapshot_id)
 
 
-def without_copies(assets: DataFrame) -> DataFrame:
-    """One row per asset and pull. Retried writes leave identical copies in the archive."""
-    return assets.dropDuplicates(key_of(assets, "uid"))
+def without_copies(inventory: DataFrame) -> DataFrame:
+    """One row per asset and pull. Only the archive has copies, which retried writes leave there."""
+    return inventory.dropDuplicates(key_of(inventory, "uid")) if is_archived(inventory) else inventory

@@ -10,28 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import is_unreadable
-from shelflife.functions.measures import totals
-from shelflife.operators.assets import families, is_candidate, mark_counted, published_parent_ids
+from shelflife.operators.assets import mark_counted, published_parent_ids
 from shelflife.operators.pulls import is_complete, key_of, scope_of, without_copies
 from shelflife.operators.releases import DATE_COLUMNS, is_live
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import union_all
-from shelflife.sources.scratch import materialize, materialize_observing
+from shelflife.sources.scratch import materialize
 
-GOOD = "good"
+_GATE_COUNTS = {
+    "n_assets": "asset",
+    "n_plans": "plan",
+    "n_bad_inventory_dates": "inventory",
+    "n_bad_tracker_dates": "tracker",
+}
 
 
 def _inventory_rejects(inventory: DataFrame, policy: Policy) -> DataFrame:
-    """Unreadable dates are rare, so only the families of the assets that have one are looked at."""
+    """Unreadable dates are rare, so they are found first, and only their assets' parents are looked up."""
     text = F.col("last_data_updated_date")
-    links = [*scope_of(inventory), "uid", "type", "derived_view", "parent_uid"]
-    suspects, seen = materialize_observing(
-        inventory.where(is_unreadable(text)).select(*links, text).distinct(),
-        n_in_doubt=F.count_if(is_candidate(policy) & F.isnotnull("parent_uid")),
+    suspects = materialize(
+        inventory.where(is_unreadable(text)).select(*key_of(inventory, "uid"), "type", "parent_uid", text)
     )
-    parent_ids = suspects.where(is_candidate(policy)).select(*key_of(suspects, "parent_uid")).distinct()
-    relatives = materialize(families(inventory.select(*links), parent_ids)) if seen["n_in_doubt"] else suspects.limit(0)
-    return mark_counted(suspects, published_parent_ids(relatives, policy), policy).select(
+    return mark_counted(suspects, published_parent_ids(inventory, policy, of=suspects), policy).select(
         *scope_of(inventory),
         F.lit("inventory").alias("source"),
         "uid",
@@ -66,21 +66,22 @@ def snapshot_gate(
 ) -> DataFrame:
     """Each announced pull's size, its blocking dates, and the verdict "failed", "refused" or "good"."""
     blocking = date_rejects(inventories, trackers, policy).where("blocking")
-    counted = {
-        "n_assets": without_copies(inventories),
-        "n_plans": trackers,
-        "n_bad_inventory_dates": blocking.where(F.col("source") == "inventory"),
-        "n_bad_tracker_dates": blocking.where(F.col("source") == "tracker"),
-    }
-    marks = union_all(*(rows.select("snapshot_id", F.lit(1).alias(name)) for name, rows in counted.items()))
+    marks = union_all(
+        without_copies(inventories).select("snapshot_id", F.lit("asset").alias("source")),
+        trackers.select("snapshot_id", F.lit("plan").alias("source")),
+        blocking.select("snapshot_id", "source"),
+    )
+    counts = marks.groupBy("snapshot_id").agg(
+        *(F.count_if(F.col("source") == source).alias(name) for name, source in _GATE_COUNTS.items())
+    )
     verdict = (
         F.when(~is_complete(), "failed")
         .when(F.col("n_bad_inventory_dates") + F.col("n_bad_tracker_dates") > 0, "refused")
-        .otherwise(GOOD)
+        .otherwise("good")
     )
     return (
         manifests.dropDuplicates(["snapshot_id"])
-        .join(marks.groupBy("snapshot_id").agg(*totals(*counted)), "snapshot_id", "left")
-        .fillna(0, subset=list(counted))
-        .select("snapshot_id", "as_of", *counted, verdict.alias("verdict"))
+        .join(counts, "snapshot_id", "left")
+        .fillna(0, subset=list(_GATE_COUNTS))
+        .select("snapshot_id", "as_of", *_GATE_COUNTS, verdict.alias("verdict"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.freshness import assess_assets
-from shelflife.operators.pulls import rows_of_pull, rows_of_pulls, without_copies
+from shelflife.operators.pulls import rows_of_pull, rows_of_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_tallies, build_ledger
 from shelflife.operators.validation import date_rejects
@@ -29,7 +29,6 @@ class Pull:
     rules: DataFrame
     as_of: date | Column
     policy: Policy = PRODUCTION
-    has_copies: bool = False
 
     @classmethod
     def current(cls, catalog: Catalog, as_of: date, policy: Policy = PRODUCTION) -> Pull:
@@ -38,31 +37,23 @@ class Pull:
 
     @classmethod
     def archived(cls, catalog: Catalog, snapshot_id: int, as_of: date, policy: Policy = PRODUCTION) -> Pull:
-        """One snapshot of the catalog's archive."""
+        """One snapshot of the catalog's archive. Results carry its `snapshot_id`."""
         inventory = rows_of_pull(catalog.inventory_snapshots, snapshot_id)
         tracker = rows_of_pull(catalog.tracker_snapshots, snapshot_id)
-        return cls(inventory, tracker, catalog.rules, as_of, policy, has_copies=True)
+        return cls(inventory, tracker, catalog.rules, as_of, policy)
 
     @classmethod
     def side_by_side(cls, catalog: Catalog, days: dict[int, date], policy: Policy = PRODUCTION) -> Pull:
         """Several snapshots, given with their days, in one plan. Results carry `snapshot_id` and `as_of`."""
         inventory = rows_of_pulls(catalog.inventory_snapshots, days)
         tracker = rows_of_pulls(catalog.tracker_snapshots, days)
-        return cls(inventory, tracker, catalog.rules, F.col("as_of"), policy, has_copies=True)
-
-    def entries(self) -> DataFrame:
-        """The raw inventory with one row per asset."""
-        return without_copies(self.inventory) if self.has_copies else self.inventory
-
-    def assets(self) -> DataFrame:
-        """Every asset once, classified and judged. Copies sway no verdict, so they are removed last."""
-        assessed = assess_assets(self.inventory, self.rules, self.as_of, self.policy)
-        return without_copies(assessed) if self.has_copies else assessed
+        return cls(inventory, tracker, catalog.rules, F.col("as_of"), policy)
 
     def ledger(self, *, texts: bool = False) -> DataFrame:
         """The datasets paired with their due releases; the per-dataset reports need `texts`."""
+        assets = assess_assets(self.inventory, self.rules, self.as_of, self.policy)
         releases = earliest_releases(self.tracker, self.policy, texts=texts)
-        return build_ledger(self.assets(), releases, self.as_of, self.policy)
+        return build_ledger(assets, releases, self.as_of, self.policy)
 
     def tallies(self) -> DataFrame:
         """The counts per agency that the scorecard and the summary are made from."""

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.functions.measures import totals
-from shelflife.operators.assets import families
 from shelflife.operators.changes import last_changes
 from shelflife.operators.freshness import ASSET_COUNTS, assess_assets, asset_counts
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.scaling.joins import union_all
+from shelflife.scaling.joins import lookup, union_all
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Draft, OutputFolder
@@ -52,12 +51,13 @@ def start_inventory_upserts(catalog: Catalog, output: OutputFolder, every: str |
 def _touched_families(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored assets that a batch touches, their children, and their old and new parents and siblings.
 
-    Every asset whose verdict the batch can alter is here with all that decides it. Any other that is here
-    is judged the same way before and after, and cancels out.
+    Whether an asset counts depends only on its parent and its siblings. So every asset whose verdict the
+    batch can alter is here with all that decides it; any other is judged alike before and after.
     """
     touched = union_all(winners, stored.join(winners, "uid", "left_semi"))
-    ids = touched.select(F.explode(F.array("uid", "parent_uid")).alias("parent_uid"))
-    return families(stored, materialize(ids.dropna().distinct()))
+    ids = materialize(touched.select(F.explode(F.array("uid", "parent_uid")).alias("uid")).dropna().distinct())
+    children = lookup(stored, ids.toDF("parent_uid"), on=["parent_uid"], spread_by=["uid"], how="inner")
+    return stored.join(ids, "uid", "left_semi").unionByName(children.join(ids, "uid", "left_anti"))
 
 
 def start_agency_figures(

@@ -7,6 +7,7 @@ feed that fills much of the log does not fill one task.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,17 +41,18 @@ _RUN_SCHEMA = """
 """
 
 
-def _stored_near(draft: Draft, name: str, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of a stored table that lie within the batch's range of a time column.
+def _stored_near(draft: Draft, name: str, batch: DataFrame, column: str, margin: timedelta | None = None) -> DataFrame:
+    """The rows of a stored table from the batch's earliest value of a time column on, less a margin.
 
     Batches arrive roughly in time order, so the scan can skip most files by their statistics.
     """
     stored = draft.read(name)
     if not draft.folders(name):
         return stored
-    # The bounds travel as text: Python's datetime would come back as a timestamp with a zone.
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*(F.lit(b).cast(batch.schema[column].dataType) for b in bounds)))
+    # The bound travels as text: Python's datetime would come back as a timestamp with a zone.
+    (earliest,) = batch.agg(F.min(column).cast("string")).first()
+    since = F.lit(earliest).cast(batch.schema[column].dataType)
+    return stored.where(F.col(column) >= (since - margin if margin else since))
 
 
 def _first_deliveries(batch: DataFrame, draft: Draft) -> DataFrame:
@@ -185,6 +187,14 @@ def _join_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _runs_within_reach(runs: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The stored runs that the uploads could extend or join."""
+    reach = uploads.groupBy(F.col("uid").alias("asset")).agg(
+        (F.min("updated_at") - BURST_GAP).alias("since"), (F.max("updated_at") + BURST_GAP).alias("until")
+    )
+    return runs.join(reach, F.expr("uid = asset AND ended_at >= since AND started_at <= until"), "left_semi")
+
+
 def start_update_bursts(catalog: Catalog, output: OutputFolder, every: str | None = None) -> StreamingQuery:
     """Keep `bursts`: the runs of two or more uploads of an asset that follow each other within `BURST_GAP`.
 
@@ -197,21 +207,15 @@ def start_update_bursts(catalog: Catalog, output: OutputFolder, every: str | Non
             first.declare(name, StructType.fromDDL(_RUN_SCHEMA))
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        reach = batch.groupBy(F.col("uid").alias("asset")).agg(
-            (F.min("updated_at") - BURST_GAP).alias("since"), (F.max("updated_at") + BURST_GAP).alias("until")
-        )
-        in_reach = (
-            (F.col("uid") == F.col("asset"))
-            & (F.col("ended_at") >= F.col("since"))
-            & (F.col("started_at") <= F.col("until"))
-        )
-        nearby = union_all(*map(draft.read, tables)).join(reach, in_reach, "left_semi")
+        times = batch.select("uid", F.col("updated_at").alias("ended_at"))
+        recent = union_all(*(_stored_near(draft, name, times, "ended_at", BURST_GAP) for name in tables))
+        nearby = _runs_within_reach(recent, batch)
         runs = materialize(_join_runs(union_all(nearby, _slots(_first_deliveries(batch, draft)))))
-
-        def store(name: str) -> None:
-            draft.upsert(name, ["uid", "started_at"], runs.where(tables[name]), nearby.where(tables[name]))
-
-        run_together(output.spark, (lambda name=name: store(name) for name in tables))
+        writes = (
+            partial(draft.upsert, name, ["uid", "started_at"], runs.where(belongs), removed=nearby.where(belongs))
+            for name, belongs in tables.items()
+        )
+        run_together(output.spark, writes)
 
     uploads = catalog.stream("asset_updates")
     return start_editions(uploads, output, update, every, prepare=lambda batch: batch.distinct())

@@ -188,8 +188,8 @@ def test_a_snapshot_is_announced_only_when_stored_and_only_once(spark, awkward_d
 
     stored = Catalog(spark, output.root)
     assert_as_defined(archive.archive_contents(stored), "archive_current_pull", awkward_dir)
-    assert_rows(Pull.archived(stored, 10, AS_OF).inventory, source.inventory.collect())
-    assert_rows(Pull.archived(stored, 10, AS_OF).tracker, source.tracker.collect())
+    assert_rows(Pull.archived(stored, 10, AS_OF).inventory, [(10, *row) for row in source.inventory.collect()])
+    assert_rows(Pull.archived(stored, 10, AS_OF).tracker, [(10, *row) for row in source.tracker.collect()])
     with pytest.raises(ValueError, match="already"):
         archive.archive_pull(source, output, AS_OF + timedelta(1))
 
