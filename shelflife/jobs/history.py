@@ -31,11 +31,6 @@ def record_date_rejects(archive: Catalog, output: OutputFolder, policy: Policy =
     return draft
 
 
-def _refused_ids(pulls: Pull) -> set[int]:
-    with scratch_space(pulls.inventory.sparkSession):
-        return {row.snapshot_id for row in pulls.blocking_dates().select("snapshot_id").distinct().collect()}
-
-
 def backfill_scorecards(
     archive: Catalog, output: OutputFolder, policy: Policy = PRODUCTION, redo: Collection[int] = ()
 ) -> Edition:
@@ -52,7 +47,7 @@ def backfill_scorecards(
     # With nothing pending there is still one, empty, step: the table exists after every run.
     for start in range(0, max(len(pending), 1), SNAPSHOTS_PER_STEP):
         step = {number: pulls[number] for number in pending[start : start + SNAPSHOTS_PER_STEP]}
-        refused |= _refused_ids(Pull.side_by_side(archive, step, policy))
+        refused |= Pull.side_by_side(archive, step, policy).refused_ids()
         passed = {number: day for number, day in step.items() if number not in refused}
         good = {number: str(day) for number, day in (good | passed).items() if number not in refused}
         with output.next_edition(good_pulls=sorted(good.items()), refused_ids=sorted(refused)) as edition:

@@ -203,6 +203,37 @@ def stale_spells(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     )
 
 
+def freshness_movements(measurable: DataFrame, pulls: PullDays) -> DataFrame:
+    """Per pull, agency and cause: how many fresh datasets the agency gained and lost since the pull before.
+
+    Gains less losses are the change in its number of fresh datasets. Only "updated" and "aged" reflect
+    work done or left undone; the other causes move the figure by bookkeeping alone.
+
+    Args:
+        measurable: The result of `judge_each_pull`.
+    """
+    state = F.struct("agency", "is_fresh", "cadence", "last_updated").alias("state")
+    before, after = F.col("before"), F.col("after")
+    lost_by, gained_by = (F.when(side["is_fresh"], side["agency"]) for side in (before, after))
+    cause = (
+        F.when(before.isNull() | after.isNull(), "coverage_changed")
+        .when(before["agency"] != after["agency"], "owner_changed")
+        .when(before["cadence"] != after["cadence"], "frequency_changed")
+        .when(before["last_updated"].isNull() | after["last_updated"].isNull(), "date_lost_or_found")
+        .when(after["is_fresh"], "updated")
+        .otherwise("aged")
+    )
+    sides = F.stack(F.lit(2), gained_by, F.lit(True), lost_by, F.lit(False)).alias("agency", "is_gain")
+    return (
+        _transitions(measurable.select("snapshot_id", "uid", state), "uid", pulls)
+        .where(~lost_by.eqNullSafe(gained_by))
+        .select("snapshot_id", cause.alias("cause"), sides)
+        .where(F.isnotnull("agency"))
+        .groupBy("snapshot_id", "agency", "cause")
+        .agg(F.count_if("is_gain").alias("n_gained"), F.count_if(~F.col("is_gain")).alias("n_lost"))
+    )
+
+
 def with_scorecard_changes(scorecards: DataFrame, pulls: PullDays) -> DataFrame:
     """Add each agency's change in fresh ratio and in overdue releases since the pull before, if it was in it."""
     timeline = Window.partitionBy("agency").orderBy("snapshot_id")

@@ -89,15 +89,21 @@ def agency_scorecard(tallies: DataFrame) -> DataFrame:
     return _with_ratios(named).select(*scope_of(tallies), "agency", *SCORECARD_FIGURES)
 
 
+def merge_agencies(tallies: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The tallies summed under each name's `canonical_agency`; a name that `aliases` lacks stays as it is."""
+    named = tallies.join(aliases.select("agency", "canonical_agency"), "agency", "left")
+    return named.groupBy(F.coalesce("canonical_agency", "agency").alias("agency")).agg(*totals(*TALLIES))
+
+
 def overall_tallies(tallies: DataFrame) -> DataFrame:
-    """The `TALLIES` of the whole catalog in exactly one row, releases without an agency included."""
-    return tallies.agg(F.lit(WHOLE_CATALOG).alias("scope"), *totals(*TALLIES))
+    """The `TALLIES` of the whole catalog in one row per pull, releases without an agency included."""
+    return tallies.groupBy(*scope_of(tallies)).agg(F.lit(WHOLE_CATALOG).alias("scope"), *totals(*TALLIES))
 
 
 def overall_summary(tallies: DataFrame) -> DataFrame:
     """The headline row. Its ratios are over all datasets and releases, not means of agency ratios."""
     return _with_ratios(overall_tallies(tallies)).select(
-        "scope", "total_rows", "n_datasets", "fresh_ratio", "on_time_ratio", "n_overdue"
+        *scope_of(tallies), "scope", "total_rows", "n_datasets", "fresh_ratio", "on_time_ratio", "n_overdue"
     )
 
 

@@ -13,7 +13,7 @@ from shelflife.operators import history, validation
 from shelflife.operators.profiling import column_profile
 from shelflife.operators.pulls import complete_pulls
 from shelflife.operators.releases import earliest_releases
-from shelflife.operators.reports import agency_scorecard
+from shelflife.operators.reports import agency_scorecard, overall_summary
 from shelflife.plans import REPORT_DAY, output_folder
 
 
@@ -48,6 +48,15 @@ def backfill_scorecards(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored.read_scorecard_history(edition)
 
 
+def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row of every good pull, whose ratios cannot be had from the agencies' scorecards."""
+    catalog = Catalog(spark, data_dir)
+    pulls = complete_pulls(catalog.manifests)
+    refused = Pull.side_by_side(catalog, pulls).refused_ids()
+    good = {snapshot_id: day for snapshot_id, day in pulls.items() if snapshot_id not in refused}
+    return overall_summary(Pull.side_by_side(catalog, good).tallies())
+
+
 def upsert_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +86,14 @@ def stale_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stale_spells(history.judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls)
 
 
+def freshness_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each agency's number of fresh datasets rose or fell from one pull to the next."""
+    catalog = Catalog(spark, data_dir)
+    pulls = complete_pulls(catalog.manifests)
+    judged = history.judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls)
+    return history.freshness_movements(judged, pulls)
+
+
 def release_status_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plans went from each status to each between pulls, and how many were put off."""
     catalog = Catalog(spark, data_dir)

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife import PRODUCTION, Catalog, Policy
+from shelflife import PRODUCTION, Catalog, Policy, Pull
 from shelflife.operators import profiling, reconciliation, titles
 from shelflife.operators.assets import counted_assets, inventory_dates, recovered_dates
 from shelflife.operators.releases import earliest_releases
+from shelflife.operators.reports import agency_scorecard, merge_agencies
 from shelflife.plans import REPORT_DAY
 
 
@@ -61,6 +62,12 @@ def agency_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.alias_groups(catalog.inventory, catalog.tracker, _owner_pairs(catalog))
 
 
+def merged_agency_scorecard(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The scorecard with all spellings, short forms and former names of an agency counted as one."""
+    tallies = Pull.current(Catalog(spark, data_dir), as_of).tallies()
+    return agency_scorecard(merge_agencies(tallies, agency_alias_groups(spark, data_dir)))
+
+
 def link_unmatched_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled plans without an asset id whose title nearly equals that of a published dataset."""
     catalog = Catalog(spark, data_dir)

@@ -15,6 +15,7 @@ from shelflife.operators.reports import agency_tallies, build_ledger
 from shelflife.operators.validation import date_rejects
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.sources.catalog import Catalog
+from shelflife.sources.scratch import scratch_space
 
 
 @dataclass(frozen=True)
@@ -62,3 +63,8 @@ class Pull:
     def blocking_dates(self) -> DataFrame:
         """The unreadable dates that forbid publishing from this pull."""
         return date_rejects(self.inventory, self.tracker, self.policy).where("blocking")
+
+    def refused_ids(self) -> set[int]:
+        """Of archived snapshots, those that have a blocking date."""
+        with scratch_space(self.inventory.sparkSession):
+            return {row.snapshot_id for row in self.blocking_dates().select("snapshot_id").distinct().collect()}

@@ -29,11 +29,6 @@ class SharedPath:
         """The names of the files and folders directly in this folder, if it exists."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def last_match(self) -> str | None:
-        """Take the path as a glob pattern and return the match that sorts last."""
-        matches = self._fs.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def parquet_columns(self) -> list[str]:
         """The top-level columns in a Parquet file's footer. Schema inference would run a job to find them."""
         reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(self._fs.getConf(), self._path)

@@ -7,15 +7,16 @@ created last, names the folders that make up the current *edition*:
     <root>/_editions/0000000002.json
     <root>/<table>/write_id=0000000002-<unique>/part-*.parquet
 
-A job that stops halfway leaves only folders that no edition names. Nothing is ever overwritten or deleted;
-`Edition.superseded_folders` lists what may be expired once its readers are done. One job at a time may
-write to a root.
+A job that stops halfway leaves only folders that no edition names. Nothing is ever overwritten or deleted.
+`Edition.superseded_folders` lists what may be expired once its readers are done; the records in `_editions`
+must stay. One job at a time may write to a root.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -31,9 +32,9 @@ from shelflife.session import run_together
 from shelflife.sources.files import SharedPath
 from shelflife.sources.formats import read_options, write_options
 
-# Appends or patches are folded together when a table has this many, so that reads stay cheap. Patches are
-# folded into the table itself once they amount to this share of it.
-MAX_FOLDERS = 16
+# So that a stream's small writes do not pile up, every 16 are folded into one, every 16 of those into one,
+# and so on. Patches are folded into the table itself once they amount to a fifth of it.
+WRITES_PER_FOLD = 16
 MAX_PATCH_SHARE = 0.2
 
 _WRITE, _REMOVED = "write_id", "_removed"
@@ -48,6 +49,7 @@ class _Table:
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    n_additions: int = 0
 
 
 @dataclass
@@ -85,16 +87,15 @@ class Edition:
         if not table.patches:
             return rows
         untouched = rows.join(self._load(name, table.patches), table.key, "left_anti")
-        patched = self._newest_patches(name).where(~F.col(_REMOVED)).drop(_REMOVED)
+        patched = self._newest_patches(name, table.patches).where(~F.col(_REMOVED)).drop(_REMOVED)
         return patched.unionByName(untouched)
 
-    def _newest_patches(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        patches = self._load(name, table.patches, **{_REMOVED: BooleanType(), _WRITE: StringType()})
-        if len(table.patches) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_WRITE))
-            patches = patches.withColumn(_WRITE, F.rank().over(newest_first)).where(F.col(_WRITE) == 1)
-        return patches.drop(_WRITE)
+    def _newest_patches(self, name: str, patches: Sequence[str]) -> DataFrame:
+        rows = self._load(name, patches, **{_REMOVED: BooleanType(), _WRITE: StringType()})
+        if len(patches) > 1:
+            newest_first = Window.partitionBy(*self.tables[name].key).orderBy(F.desc(_WRITE))
+            rows = rows.withColumn(_WRITE, F.rank().over(newest_first)).where(F.col(_WRITE) == 1)
+        return rows.drop(_WRITE)
 
     def _path(self, name: str, part: str = "") -> str:
         return f"{self.root}/{name}/{part}"
@@ -133,12 +134,7 @@ class Draft(Edition):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which need not exist."""
         self.declare(name, rows.schema)
-        table = self.tables[name]
-        table.parts.append(self._write(name, rows))
-        if len(table.parts) >= MAX_FOLDERS:
-            by_size = sorted(table.parts, key=lambda part: self._size(name, [part]))
-            small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            table.parts = [*large, self._write(name, self._load(name, small))]
+        self._add(name, self.tables[name].parts, rows, fold=self._load)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[int]) -> None:
         """Store the rows with these values of an integer column, a folder for each; leave all others."""
@@ -168,13 +164,18 @@ class Draft(Edition):
             patch = patch.unionByName(tombstones, allowMissingColumns=True)
         table = self.tables[name]
         table.key = key
-        table.patches.append(self._write(name, patch))
-        if len(table.patches) < MAX_FOLDERS:
-            return
-        if self._size(name, table.patches) >= MAX_PATCH_SHARE * self._size(name, table.parts):
+        self._add(name, table.patches, patch, fold=self._newest_patches)
+        just_folded = table.n_additions % WRITES_PER_FOLD == 0
+        if just_folded and self._size(name, table.patches) >= MAX_PATCH_SHARE * self._size(name, table.parts):
             self.replace(name, self.read(name), table.file_format)
-        else:
-            table.patches = [self._write(name, self._newest_patches(name))]
+
+    def _add(self, name: str, parts: list[str], rows: DataFrame, fold: Callable[[str, list[str]], DataFrame]) -> None:
+        parts.append(self._write(name, rows))
+        self.tables[name].n_additions += 1
+        n_writes = self.tables[name].n_additions
+        while n_writes % WRITES_PER_FOLD == 0:
+            parts[-WRITES_PER_FOLD:] = [self._write(name, fold(name, parts[-WRITES_PER_FOLD:]))]
+            n_writes //= WRITES_PER_FOLD
 
     def _size(self, name: str, parts: Iterable[str]) -> int:
         return sum(SharedPath(self.spark, self._path(name, part)).size() for part in parts)
@@ -201,12 +202,14 @@ class OutputFolder:
 
     def current(self) -> Edition:
         """The newest complete edition. Read tables that must agree from the same one."""
-        newest = SharedPath(self.spark, f"{self.root}/_editions/*.json").last_match()
-        if newest is None:
+        # Records are numbered without gaps, so the last is found without listing what may be millions.
+        beyond = next(number for number in (2**power for power in count()) if not self._record(number).exists())
+        number = bisect_left(range(1, beyond), True, key=lambda number: not self._record(number).exists())
+        if number == 0:
             return Edition(self.spark, self.root)
-        record = json.loads(SharedPath(self.spark, newest).read_text())
+        record = json.loads(self._record(number).read_text())
         tables = {name: _Table(**table) for name, table in record["tables"].items()}
-        return Edition(self.spark, self.root, record["number"], record["notes"], tables)
+        return Edition(self.spark, self.root, number, record["notes"], tables)
 
     def read(self, name: str) -> DataFrame:
         """One table of the current edition."""
@@ -218,9 +221,8 @@ class OutputFolder:
         current = self.current()
         draft = Draft(self.spark, self.root, current.number + 1, current.notes | notes, current.tables)
         yield draft
-        record = {
-            "number": draft.number,
-            "notes": draft.notes,
-            "tables": {name: asdict(table) for name, table in sorted(draft.tables.items())},
-        }
-        SharedPath(self.spark, f"{self.root}/_editions/{draft.number:010d}.json").create(json.dumps(record))
+        tables = {name: asdict(table) for name, table in sorted(draft.tables.items())}
+        self._record(draft.number).create(json.dumps({"notes": draft.notes, "tables": tables}))
+
+    def _record(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_editions/{number:010d}.json")

@@ -125,7 +125,7 @@ def test_the_slower_of_two_writers_fails(spark, output):
 
 @pytest.mark.parametrize("patch_share", [0, 1000])
 def test_upserts_and_appends_stay_right_while_they_are_folded(spark, output, monkeypatch, patch_share):
-    monkeypatch.setattr(output_module, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(output_module, "WRITES_PER_FOLD", 2)
     monkeypatch.setattr(output_module, "MAX_PATCH_SHARE", patch_share)
     random, keyed, log = Random(10), [], []
     for step in range(5):
