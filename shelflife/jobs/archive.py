@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import totals
-from shelflife.operators.pulls import COMPLETE
+from shelflife.operators.pulls import COMPLETE, without_copies
 from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog, literal_table
@@ -64,7 +64,7 @@ def import_snapshots(source: Catalog, archive: OutputFolder) -> list[int]:
     every_id = union_all(*(source.table(name).select("snapshot_id") for name in ARCHIVE_TABLES)).distinct()
     ids = sorted(row.snapshot_id for row in every_id.collect())
     if missing := sorted(set(ids) - _stored_ids(archive)):
-        _store(archive, missing, source.inventory_snapshots.distinct(), source.tracker_snapshots)
+        _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
     _announce(archive, source.manifests)
     return ids
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.operators.uploads import asset_calendar, closing_size, upload_day
+from shelflife.operators.uploads import asset_calendar, closing_size, upload_day, without_redeliveries
 
 # Habits are learned only from datasets with at least this many upload days.
 MIN_UPLOAD_DAYS = 6
@@ -106,10 +106,8 @@ def unusual_update_patterns(assets: DataFrame, uploads: DataFrame, as_of: date)
     score is in robust standard deviations; for an empty upload it is the odds that a day changes the size.
     """
     days = (
-        uploads.select("update_id", "uid", "updated_at", "row_count", upload_day())
-        .where(F.col("day") <= as_of)
-        .distinct()
-        .groupBy("uid", "day")
+        without_redeliveries(uploads.where(upload_day() <= as_of))
+        .groupBy("uid", upload_day())
         .agg(F.count("*").alias("n_uploads"), closing_size())
     )
     findings = F.array(*_rhythm_findings(as_of), *_size_findings())

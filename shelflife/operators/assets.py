@@ -26,8 +26,8 @@ def made_public_text(policy: Policy = PRODUCTION) -> Column:
 
 
 def is_candidate(policy: Policy = PRODUCTION) -> Column:
-    """Whether the inventory entry is of a type that may count as a dataset; null if it has no type."""
-    return F.col("type").isin(*policy.asset_types)
+    """Whether the inventory entry is of a type that may count as a dataset."""
+    return F.isnotnull("type") & F.col("type").isin(*policy.asset_types)
 
 
 def published_parent_ids(inventory: DataFrame, policy: Policy = PRODUCTION, of: DataFrame | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def mark_counted(entries: DataFrame, parent_ids: DataFrame, policy: Policy = PRO
     else:
         marked = lookup(entries, parents, key, spread_by=["uid"])
     return (
-        marked.withColumn("is_candidate", is_candidate(policy).eqNullSafe(True))
+        marked.withColumn("is_candidate", is_candidate(policy))
         .withColumn("is_counted", F.col("is_candidate") & F.isnull("has_published_parent"))
         .drop("has_published_parent")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.operators.uploads import without_redeliveries
 from shelflife.scaling.ordering import with_preceding
 from shelflife.scaling.search import first_reaching
 from shelflife.sources.scratch import materialize_observing
@@ -20,7 +21,7 @@ def row_count_drops(uploads: DataFrame) -> DataFrame:
     ahead are therefore done in ways that split a busy asset's uploads over many tasks.
     """
     size, previous = F.col("row_count"), F.col("previous_rows")
-    sized = uploads.where(size.isNotNull()).select("update_id", "uid", "updated_at", "row_count").distinct()
+    sized = without_redeliveries(uploads.where(size.isNotNull())).select("update_id", "uid", "updated_at", size)
     ordered = with_preceding(
         sized,
         by=["uid"],

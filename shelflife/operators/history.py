@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflife.operators.freshness import measurable_assets
-from shelflife.operators.pulls import PullDays, in_sequence, rows_of_pulls
+from shelflife.operators.pulls import PullDays, in_sequence, rows_of_pulls, without_copies
 from shelflife.sources.schemas import INVENTORY_COLUMNS
 
 ABSENT = "absent"
@@ -88,7 +88,7 @@ def _runs(rows: DataFrame, state: str, pulls: PullDays) -> DataFrame:
 def inventory_diff(inventories: DataFrame, pulls: PullDays) -> DataFrame:
     """The assets added, removed or changed by each pull, with the names of the columns that changed."""
     compared = sorted(set(INVENTORY_COLUMNS) - {"uid"})
-    states = inventories.distinct().select("snapshot_id", "uid", F.struct(*compared).alias("state"))
+    states = without_copies(inventories).select("snapshot_id", "uid", F.struct(*compared).alias("state"))
     before, after = F.col("before"), F.col("after")
     differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in compared))
     return (
@@ -136,7 +136,7 @@ def asset_versions(inventories: DataFrame, pulls: PullDays) -> DataFrame:
     A version is valid from the day of its first pull until that of the pull after its last; the current
     one has no end. A return after an absence starts a new version.
     """
-    states = inventories.select("snapshot_id", "uid", _versioned_state()).distinct()
+    states = without_copies(inventories).select("snapshot_id", "uid", _versioned_state())
     return _runs(states, "state", pulls).select(
         "uid",
         F.col("run_no").alias("version_no"),
@@ -161,7 +161,7 @@ def version_changes(versions: DataFrame, inventory: DataFrame, as_of: date) -> D
         F.lit(None).alias("valid_to"),
     )
     return (
-        newest.join(inventory.select("uid", _versioned_state()).dropDuplicates(["uid"]), "uid", "full")
+        newest.join(without_copies(inventory).select("uid", _versioned_state()), "uid", "full")
         .where(~was.eqNullSafe(F.col("state")))
         .select("uid", F.inline(F.array(F.when(was.isNotNull(), closed), F.when(F.isnotnull("state"), opened))))
         .where(F.isnotnull("version_no"))

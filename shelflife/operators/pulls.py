@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.scaling.joins import one_copy
 from shelflife.sources.catalog import literal_table
 
 COMPLETE = "complete"
@@ -85,4 +86,4 @@ def rows_of_pull(snapshots: DataFrame, snapshot_id: int) -> DataFrame:
 
 def without_copies(inventory: DataFrame) -> DataFrame:
     """One row per asset and pull. Only the archive has copies, which retried writes leave there."""
-    return inventory.dropDuplicates(key_of(inventory, "uid")) if is_archived(inventory) else inventory
+    return one_copy(inventory, key_of(inventory, "uid")) if is_archived(inventory) else inventory

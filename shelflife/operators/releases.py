@@ -31,7 +31,7 @@ def is_scheduled() -> Column:
 
 def is_live(policy: Policy = PRODUCTION) -> Column:
     """Whether the row's status takes part in compliance; removed plans do not."""
-    return F.col("release_status").isin(*policy.live_statuses)
+    return F.isnotnull("release_status") & F.col("release_status").isin(*policy.live_statuses)
 
 
 def is_in_window(as_of: date | Column, policy: Policy = PRODUCTION) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total, totals
 from shelflife.functions.text import agency_label
-from shelflife.scaling.joins import top_rows, union_all
+from shelflife.operators.pulls import without_copies
+from shelflife.scaling.joins import one_copy, top_rows, union_all
 from shelflife.scaling.series import daily_levels, level_changes
 from shelflife.sources.scratch import materialize
 
@@ -24,7 +25,13 @@ NOT_YET_LISTED = "Not yet listed"
 MIN_GROWTH_POINTS = 3
 
 
+def without_redeliveries(uploads: DataFrame) -> DataFrame:
+    """Each upload once."""
+    return one_copy(uploads, ["update_id"])
+
+
 def upload_day() -> Column:
+    """The day on which an upload happened, whenever it arrived."""
     return F.to_date("updated_at").alias("day")
 
 
@@ -133,7 +140,7 @@ def busiest_assets(counted: DataFrame, uploads: DataFrame, one_in: int = 50) ->
     Redeliveries must be removed for the agency's exact total anyway, which leaves the count per dataset
     exact too. No agency has more than `one_in` such datasets, so only its top ones meet the total.
     """
-    per_asset = uploads.select("update_id", "uid").distinct().groupBy("uid").agg(F.count("*").alias("est_uploads"))
+    per_asset = without_redeliveries(uploads).groupBy("uid").agg(F.count("*").alias("est_uploads"))
     owned = materialize(counted.select("uid", "agency").join(per_asset, "uid"))
     per_agency = owned.groupBy("agency").agg(F.sum("est_uploads").alias("agency_uploads"))
     return (
@@ -152,9 +159,9 @@ def uploads_by_owner(uploads: DataFrame, inventories: DataFrame) -> DataFrame:
     Args:
         inventories: Archived inventory rows with their pull's `as_of`.
     """
-    days = uploads.select("update_id", "uid", upload_day()).distinct().groupBy("uid", "day").count()
+    days = without_redeliveries(uploads).groupBy("uid", upload_day()).count()
     owner = F.struct("snapshot_id", agency_label(F.col("datasetinformation_agency")).alias("agency"))
-    listings = inventories.select("uid", F.col("as_of").alias("day"), owner.alias("owner")).distinct()
+    listings = without_copies(inventories).select("uid", F.col("as_of").alias("day"), owner.alias("owner"))
     owner_then = F.coalesce(F.max("owner").over(asset_calendar())["agency"], F.lit(NOT_YET_LISTED))
     return (
         union_all(days, listings)

@@ -49,7 +49,7 @@ def _tracker_rejects(tracker: DataFrame, policy: Policy) -> DataFrame:
         F.col("u_id").alias("uid"),
         "column_name",
         "bad_text",
-        is_live(policy).eqNullSafe(True).alias("blocking"),
+        is_live(policy).alias("blocking"),
     )
 
 

@@ -73,3 +73,11 @@ def top_rows(
 def first_row(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key."""
     return top_rows(rows, key, order, 1, "_place").drop("_place")
+
+
+def one_copy(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of each key, where rows that share a key are copies.
+
+    With mostly unique keys this beats `distinct` and `dropDuplicates`, and unread columns are still pruned.
+    """
+    return first_row(rows, key, [F.asc(key[0])])

@@ -117,7 +117,8 @@ class Catalog:
         if SharedPath(self.spark, path).is_file():
             # The file source takes a folder or a pattern, but not the plain path of a file.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a file is ignored if it is dated over a week before the newest, as a late delivery may be.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(path)

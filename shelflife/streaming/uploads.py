@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shelflife.functions.measures import totals
 from shelflife.operators.assets import counted_assets
 from shelflife.operators.freshness import is_measurable, with_age_limits
-from shelflife.operators.uploads import upload_calendars, upload_day
+from shelflife.operators.uploads import upload_calendars, upload_day, without_redeliveries
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
@@ -110,8 +110,7 @@ def start_daily_uploads(
         )
         run_together(output.spark, writes)
 
-    uploads = catalog.stream("asset_updates")
-    return start_editions(uploads, output, update, every, prepare=lambda batch: batch.distinct())
+    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=without_redeliveries)
 
 
 def _missed_deadlines(calendars: DataFrame, limits: DataFrame) -> DataFrame:
@@ -217,5 +216,4 @@ def start_update_bursts(catalog: Catalog, output: OutputFolder, every: str | Non
         )
         run_together(output.spark, writes)
 
-    uploads = catalog.stream("asset_updates")
-    return start_editions(uploads, output, update, every, prepare=lambda batch: batch.distinct())
+    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=without_redeliveries)

@@ -7,6 +7,7 @@ import pytest
 from shelflife import Catalog, Pull
 from shelflife.jobs.archive import archive_pull
 from shelflife.operators.exports import accepted_records, parse_records
+from shelflife.plans.quantity.queries import counted_assets
 from shelflife.plans.reports.queries import agency_scorecard, source_recency
 from tests.example import AS_OF
 from tests.support import physical_plan, settings
@@ -32,6 +33,11 @@ def test_the_scorecard_reads_each_tracker_row_once_and_joins_the_two_sources_onc
     assert plan.count("FullOuter") == 1
 
 
+def test_assets_of_other_types_are_filtered_where_their_values_are_read(cluster, small_dir):
+    scans = re.findall(r"PushedFilters: .*row_count", physical_plan(counted_assets(cluster, small_dir)))
+    assert scans and all("In(type, [dataset,filter,map])" in scan for scan in scans)
+
+
 def test_the_recency_report_pushes_its_ids_into_the_scan(spark, small_dir):
     assert "In(uid, [meta-inv1,meta-trk1])" in physical_plan(source_recency(spark, small_dir))
 

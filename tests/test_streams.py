@@ -1,5 +1,6 @@
 """The streams give their batch definitions' results, whatever the batching and wherever they are stopped."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -89,6 +90,7 @@ def test_silence_raises_an_alert_and_a_late_upload_withdraws_it(spark, tmp_path,
     )
 
     write_table(tmp_path, "asset_updates", [_upload(2, datetime(2024, 6, 8, 23))], part=1)
+    os.utime(tmp_path / "asset_updates.parquet" / "part-1.parquet", (1e9, 1e9))
     uploads.start_missed_updates(Catalog(spark, tmp_path), output).awaitTermination()
     assert_rows(uploads.read_alerts(output.current(), date(2024, 6, 14)), [])
 
