@@ -46,6 +46,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "folder of output tables"},
     "--save-to": {"help": "output folder to store the result in, instead of printing its first rows"},
+    "--work-dir": {"help": "where a query that writes tables keeps them, so that it can resume"},
     "--as-of": {"type": date.fromisoformat, "help": "the report day as yyyy-mm-dd (default: today)"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the output files"},
     "--rules": {"choices": list(POLICIES), "default": PRODUCTION.name, "help": "the set of reporting rules"},
@@ -144,8 +145,11 @@ class Commands:
     def query(self) -> None:
         """Run a named query."""
         query = all_queries()[self.args.name]
+        options = self._options_for(query)
+        if "output_dir" in inspect.signature(query).parameters:
+            options["output_dir"] = self.args.work_dir
         with scratch_space(self.spark):
-            result = query(self.spark, self.args.input, **self._options_for(query))
+            result = query(self.spark, self.args.input, **options)
             if self.args.save_to:
                 with OutputFolder(self.spark, self.args.save_to).next_edition(as_of=str(self.as_of)) as draft:
                     draft.replace(self.args.name, result, self.args.format)
@@ -193,7 +197,7 @@ def _parser() -> ArgumentParser:
     add(Commands.merge_changes, *folders)
     add(Commands.upsert_scorecard, *folders, "--as-of", *rules)
     add(Commands.stream, *folders, "--as-of", *rules, *schedule).add_argument("name", choices=list(STREAMS))
-    query = add(Commands.query, "--input", "--save-to", "--format", "--as-of", *rules)
+    query = add(Commands.query, "--input", "--save-to", "--format", "--work-dir", "--as-of", *rules)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the command queries")
     add(Commands.queries)
     add(Commands.status, "--output")

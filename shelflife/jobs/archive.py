@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import totals
-from shelflife.operators.pulls import COMPLETE, without_copies
+from shelflife.operators.pulls import COMPLETE, collect_pulls, without_copies
 from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog, literal_table
@@ -61,8 +61,8 @@ def store_snapshot(archive: OutputFolder, snapshot_id: int, inventory: DataFrame
 
 def import_snapshots(source: Catalog, archive: OutputFolder) -> list[int]:
     """Copy the snapshots and manifests of `source` that the archive lacks. Returns all of its snapshot ids."""
-    every_id = union_all(*(source.table(name).select("snapshot_id") for name in ARCHIVE_TABLES)).distinct()
-    ids = sorted(row.snapshot_id for row in every_id.collect())
+    every_id = union_all(*(source.table(name).select("snapshot_id") for name in ARCHIVE_TABLES))
+    ids = [pull.snapshot_id for pull in collect_pulls(every_id)]
     if missing := sorted(set(ids) - _stored_ids(archive)):
         _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
     _announce(archive, source.manifests)
@@ -80,7 +80,7 @@ def archive_pull(source: Catalog, archive: OutputFolder, as_of: date, snapshot_i
     """
     brings_snapshots = all(name in source for name in ARCHIVE_TABLES)
     imported_ids = import_snapshots(source, archive) if brings_snapshots else []
-    announced = dict(_announced(archive).select("snapshot_id", "as_of").collect())
+    announced = dict(collect_pulls(_announced(archive), "as_of"))
     if snapshot_id is None:
         snapshot_id = max(imported_ids if brings_snapshots else announced, default=0) + 1
 

@@ -36,23 +36,24 @@ def backfill_scorecards(
 ) -> Edition:
     """Store the scorecard of every good pull in `scorecards`, a folder per snapshot.
 
-    Pulls that an earlier run has stored or refused are skipped, unless their id is in `redo`.
+    Pulls that an earlier run under the same rules has stored or refused are skipped, unless they are in `redo`.
     """
     pulls = complete_pulls(archive.manifests)
     edition = output.current()
-    good = dict(edition.notes.get("good_pulls", ()))
-    refused = set(edition.notes.get("refused_ids", ())).difference(redo)
-    pending = [number for number in pulls if number in redo or not (number in good or number in refused)]
-
-    # With nothing pending there is still one, empty, step: the table exists after every run.
-    for start in range(0, max(len(pending), 1), SNAPSHOTS_PER_STEP):
-        step = {number: pulls[number] for number in pending[start : start + SNAPSHOTS_PER_STEP]}
-        refused |= Pull.side_by_side(archive, step, policy).refused_ids()
-        passed = {number: day for number, day in step.items() if number not in refused}
-        good = {number: str(day) for number, day in (good | passed).items() if number not in refused}
-        with output.next_edition(good_pulls=sorted(good.items()), refused_ids=sorted(refused)) as edition:
-            scorecards = agency_scorecard(Pull.side_by_side(archive, passed, policy).tallies())
-            edition.replace_partitions("scorecards", scorecards, "snapshot_id", list(step))
+    # The day of each pull that is done, or None if it was refused.
+    done = dict(edition.notes["pulls"]) if edition.notes.get("rules") == policy.name else {}
+    pending = [snapshot_id for snapshot_id in pulls if snapshot_id in redo or snapshot_id not in done]
+    steps = [pending[start : start + SNAPSHOTS_PER_STEP] for start in range(0, len(pending), SNAPSHOTS_PER_STEP)]
+
+    # A first run makes the table even if it has nothing to put in it.
+    for step in steps if steps or done else [[]]:
+        days = {snapshot_id: pulls[snapshot_id] for snapshot_id in step}
+        refused = Pull.side_by_side(archive, days, policy).refused_ids()
+        good = {snapshot_id: day for snapshot_id, day in days.items() if snapshot_id not in refused}
+        done |= dict.fromkeys(refused) | {snapshot_id: str(day) for snapshot_id, day in good.items()}
+        with output.next_edition(pulls=sorted(done.items()), rules=policy.name) as edition:
+            scorecards = agency_scorecard(Pull.side_by_side(archive, good, policy).tallies())
+            edition.replace_partitions("scorecards", scorecards, "snapshot_id", step)
     return edition
 
 
@@ -61,7 +62,7 @@ def read_scorecard_history(edition: Edition) -> DataFrame:
 
     The changes are worked out on reading, so that replacing one snapshot cannot leave the next one wrong.
     """
-    pulls = {number: date.fromisoformat(day) for number, day in edition.notes["good_pulls"]}
+    pulls = {snapshot_id: date.fromisoformat(day) for snapshot_id, day in edition.notes["pulls"] if day}
     return history.with_scorecard_changes(edition.read("scorecards"), pulls)
 
 

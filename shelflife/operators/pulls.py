@@ -45,17 +45,21 @@ def is_complete() -> Column:
     return F.col("pull_status") == COMPLETE
 
 
-def complete_pulls(manifests: DataFrame) -> dict[int, date]:
-    """The day of each complete pull, oldest first.
+def collect_pulls(rows: DataFrame, *columns: str) -> list[Row]:
+    """The distinct `snapshot_id`s of the rows in order, each with further columns that describe its pull.
 
     Raises:
-        ValueError: There are more than `MAX_PULLS`, so this is no log of manifests.
+        ValueError: There are more than `MAX_PULLS`, so the ids cannot be those of pulls.
     """
-    complete = manifests.where(is_complete()).select("snapshot_id", "as_of").distinct()
-    pulls = complete.orderBy("snapshot_id").take(MAX_PULLS + 1)
+    pulls = rows.select("snapshot_id", *columns).distinct().orderBy("snapshot_id").take(MAX_PULLS + 1)
     if len(pulls) > MAX_PULLS:
-        raise ValueError(f"The manifests announce more than {MAX_PULLS} pulls.")
-    return dict(pulls)
+        raise ValueError(f"There are more than {MAX_PULLS} snapshot ids.")
+    return pulls
+
+
+def complete_pulls(manifests: DataFrame) -> dict[int, date]:
+    """The day of each complete pull, oldest first."""
+    return dict(collect_pulls(manifests.where(is_complete()), "as_of"))
 
 
 def pull_sequence(spark: SparkSession, pulls: PullDays) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.measures import total
 from shelflife.operators.assets import is_view
 from shelflife.scaling.ordering import with_preceding
+from shelflife.sources.catalog import literal_table
 
 
 def quantity_by_agency(assets: DataFrame) -> DataFrame:
@@ -45,8 +46,9 @@ def published_parents(assets: DataFrame) -> DataFrame:
 
 def monthly_growth(counted: DataFrame, as_of: date) -> DataFrame:
     """Each agency's new and accumulated datasets and rows, for every month from its first to `as_of`."""
+    month = F.when(F.col("made_public") <= as_of, F.trunc("made_public", "month"))
     active_months = (
-        counted.groupBy("agency", F.when(F.col("made_public") <= as_of, F.trunc("made_public", "month")).alias("month"))
+        counted.groupBy("agency", month.alias("month"))
         .agg(F.count("*").alias("n_new"), total("row_count").alias("new_rows"))
         .where(F.isnotnull("month"))
     )
@@ -78,28 +80,36 @@ def dominant_datasets(counted: DataFrame, share: Fraction = Fraction(9, 10)) ->
     sized = counted.where(F.col("row_count") > 0).select(
         "uid", "agency", "row_count", F.length(F.bin("row_count")).alias("magnitude")
     )
-    bands = sized.groupBy("magnitude").agg(F.count("*").alias("n"), F.sum("row_count").alias("size")).collect()
-    all_rows = sum(band.size for band in bands)
+    bands = sized.groupBy("magnitude").agg(F.count("*"), F.sum("row_count"), F.min("row_count")).collect()
+    all_rows = sum(band_rows for _, _, band_rows, _ in bands)
     mark = ceil(share * all_rows)
-    n_above = [sum(band.n for band in bands if band.magnitude > magnitude) for magnitude in range(64)]
-    rows_above = [sum(band.size for band in bands if band.magnitude > magnitude) for magnitude in range(64)]
-    least_magnitude = sum(above >= mark for above in rows_above)
 
-    ordered = with_preceding(
-        sized.where(F.col("row_count") > 2 ** (least_magnitude - 1) - 1),
+    offsets, n_above, rows_above, smallest = [], 0, 0, 0
+    for magnitude, n_datasets, band_rows, band_smallest in sorted(bands, reverse=True):
+        if rows_above >= mark:
+            break
+        offsets.append((magnitude, n_above, rows_above))
+        n_above, rows_above, smallest = n_above + n_datasets, rows_above + band_rows, band_smallest
+
+    within_bands = with_preceding(
+        sized.where(F.col("row_count") >= smallest),
         by=["magnitude"],
         order=[F.desc("row_count"), "uid"],
         n_before=(F.sum, F.lit(1)),
         rows_before=(F.sum, F.col("row_count")),
     ).fillna(0, subset=["n_before", "rows_before"])
-    n_before = F.get(F.lit(n_above), "magnitude") + F.col("n_before")
-    rows_before = F.get(F.lit(rows_above), "magnitude") + F.col("rows_before")
+    above = literal_table(counted.sparkSession, offsets, "magnitude int, n_above long, rows_above long")
+    rows_before = F.col("rows_above") + F.col("rows_before")
     running_rows = rows_before + F.col("row_count")
-    return ordered.where(rows_before < mark).select(
-        (n_before + 1).alias("list_no"),
-        "uid",
-        "agency",
-        "row_count",
-        running_rows.alias("running_rows"),
-        F.try_divide(running_rows, F.lit(all_rows)).alias("running_share"),
+    return (
+        within_bands.join(F.broadcast(above), "magnitude")
+        .where(rows_before < mark)
+        .select(
+            (F.col("n_above") + F.col("n_before") + 1).alias("list_no"),
+            "uid",
+            "agency",
+            "row_count",
+            running_rows.alias("running_rows"),
+            F.try_divide(running_rows, F.lit(all_rows)).alias("running_share"),
+        )
     )

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from shelflife.functions.binding import once
 from shelflife.functions.text import title_words
 from shelflife.operators.releases import is_scheduled
-from shelflife.scaling.joins import lookup, salted_join, union_all
+from shelflife.scaling.joins import salted_join, union_all
 from shelflife.sources.scratch import materialize, materialize_observing
 
 # A match may lack one word in five. So a title of up to 14 words shares all but at most two with its
 # match, and a longer one can only match titles of 12 words or more.
 WORDS_PER_MISS = 5
 MAX_ORDINARY_WORDS = 14
+MAX_ORDINARY_MISSES = 2
 MIN_LONG_MATCH_WORDS = 12
 
 
@@ -41,8 +42,14 @@ def _similarity(n_shared: Column, n_words: Column) -> Column:
     return (n_shared / (n_words - n_shared)).alias("similarity")
 
 
+def _join_expanded(rows: DataFrame, table: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+    """An inner join of exploded titles. They are far larger than they are estimated, so neither is broadcast."""
+    return salted_join(rows.hint("merge"), table.hint("merge"), on, [spread_by], "inner")
+
+
 def _with_subsets(titles: DataFrame) -> DataFrame:
     """One row for each way to leave out up to `_spare_words` words, with what remains as `subset`."""
+    # The words left out are chosen by position, the second before the first; position -1 holds no word.
     nothing = F.lit(-1)
     first_choices = F.sequence(nothing, F.when(_spare_words() >= 1, F.size("words") - 1).otherwise(nothing))
     second_choices = F.sequence(
@@ -58,6 +65,7 @@ def _with_subsets(titles: DataFrame) -> DataFrame:
 
 
 def _ordinary_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Partial results for `_best_match`, over the matches in which both titles are of ordinary length."""
     key = ["subset", "agency", "n_dataset_words"]
     index = (
         _with_subsets(datasets)
@@ -69,42 +77,48 @@ def _ordinary_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
     needed = _least_shared(n_words)
     probes = (
         _with_subsets(plans)
-        .withColumn("n_dataset_words", F.explode(F.sequence(n_kept, n_kept + 2)))
+        .withColumn("n_dataset_words", F.explode(F.sequence(n_kept, n_kept + MAX_ORDINARY_MISSES)))
         .where(n_kept >= needed)
     )
-    # The optimizer cannot know how many subsets there are, so its estimate must not allow a broadcast.
-    hits = salted_join(probes, index.hint("merge"), key, spread_by=["dataset"], how="inner")
+    hits = _join_expanded(probes, index, key, spread_by="dataset")
     # At these lengths a match shares the needed words or one more. One that shares one more is counted
     # under needed + 1 of the smaller subsets, and its single larger subset takes the surplus back.
     n_matches = F.when(n_kept == needed, 1).otherwise(-needed) * F.col("n_datasets")
     return hits.select("agency", "dataset", "asset", _similarity(n_kept, n_words), n_matches.alias("n_matches"))
 
 
-def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
-    is_long = F.size("words") >= MIN_LONG_MATCH_WORDS
-    # Equal word sets are compared once, however many plans and datasets have them.
+def _rare_word_postings(titles: DataFrame) -> DataFrame:
+    """One row per distinct word set of an agency and `word` among its `rarest`, of which a match has one.
+
+    Equal word sets are thus compared once, however many plans and datasets have them.
+    """
     word_sets = materialize(
-        union_all(plans.where(is_long), datasets.where(is_long))
-        .groupBy("agency", "words")
+        titles.groupBy("agency", "words")
         .agg(F.count("dataset").alias("n_plans"), F.count("asset").alias("n_matches"), F.min("asset").alias("asset"))
         .withColumn("set_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
     uses = word_sets.select("agency", "set_id", F.explode("words").alias("word"))
     rarest_first = (
-        lookup(uses, materialize(uses.groupBy("agency", "word").count()), ["agency", "word"], ["set_id"], "inner")
-        .groupBy("agency", "set_id")
+        _join_expanded(uses, uses.groupBy("word", "agency").count(), ["word", "agency"], spread_by="set_id")
+        .groupBy("set_id", "agency")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("by_rarity"))
     )
-    postings = materialize(
-        word_sets.join(rarest_first, ["agency", "set_id"])
+    return (
+        word_sets.join(rarest_first, ["set_id", "agency"])
         .withColumn("rarest", F.slice("by_rarity", 1, _spare_words() + 1))
         .withColumn("word", F.explode("rarest"))
         .drop("by_rarity")
     )
+
+
+def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Partial results for `_best_match`, over the matches in which either title is long."""
+    is_long = F.size("words") >= MIN_LONG_MATCH_WORDS
+    postings = materialize(_rare_word_postings(union_all(plans.where(is_long), datasets.where(is_long))))
     wanted = postings.where("n_plans > 0").select(
         "agency", "word", F.col("words").alias("plan_words"), F.col("rarest").alias("plan_rarest")
     )
-    candidates = lookup(postings.where("n_matches > 0"), wanted, ["agency", "word"], ["set_id"], "inner")
+    candidates = _join_expanded(postings.where("n_matches > 0"), wanted, ["word", "agency"], spread_by="set_id")
 
     is_first_meeting = F.col("word") == F.get(F.array_intersect("rarest", "plan_rarest"), 0)
     n_shared = F.size(F.array_intersect("words", "plan_words"))
@@ -114,10 +128,11 @@ def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
         "agency", F.col("plan_words").alias("words"), "asset", _similarity(n_shared, n_words), "n_matches"
     )
     best = _best_match(matches, "words")
-    return salted_join(plans.where(is_long), best, ["agency", "words"], ["dataset"], "inner").drop("words")
+    return _join_expanded(plans.where(is_long), best, ["agency", "words"], spread_by="dataset").drop("words")
 
 
 def _best_match(matches: DataFrame, plan: str) -> DataFrame:
+    """Per agency and value of the column `plan`: the most similar `asset`, and the sum of `n_matches`."""
     return matches.groupBy("agency", plan).agg(
         F.min(F.struct(-F.col("similarity"), "asset"))["asset"].alias("asset"),
         F.max("similarity").alias("similarity"),

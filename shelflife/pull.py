@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.freshness import assess_assets
-from shelflife.operators.pulls import rows_of_pull, rows_of_pulls
+from shelflife.operators.pulls import PullDays, collect_pulls, rows_of_pull, rows_of_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_tallies, build_ledger
 from shelflife.operators.validation import date_rejects
@@ -44,7 +44,7 @@ class Pull:
         return cls(inventory, tracker, catalog.rules, as_of, policy)
 
     @classmethod
-    def side_by_side(cls, catalog: Catalog, days: dict[int, date], policy: Policy = PRODUCTION) -> Pull:
+    def side_by_side(cls, catalog: Catalog, days: PullDays, policy: Policy = PRODUCTION) -> Pull:
         """Several snapshots, given with their days, in one plan. Results carry `snapshot_id` and `as_of`."""
         inventory = rows_of_pulls(catalog.inventory_snapshots, days)
         tracker = rows_of_pulls(catalog.tracker_snapshots, days)
@@ -67,4 +67,4 @@ class Pull:
     def refused_ids(self) -> set[int]:
         """Of archived snapshots, those that have a blocking date."""
         with scratch_space(self.inventory.sparkSession):
-            return {row.snapshot_id for row in self.blocking_dates().select("snapshot_id").distinct().collect()}
+            return {pull.snapshot_id for pull in collect_pulls(self.blocking_dates())}

@@ -82,6 +82,12 @@ def test_a_query_is_saved_under_overridden_rules(example_dir, tmp_path, output):
         main(["query", "lineage_roots", *options])
 
 
+def test_a_streaming_query_resumes_in_its_work_folder(small_dir, output):
+    for day in ("2024-05-01", "2024-06-30"):
+        main(["query", "stream_missed_updates", "--input", small_dir, "--work-dir", output.root, "--as-of", day])
+    assert len(output.current().folders("update_alerts")) == 1
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

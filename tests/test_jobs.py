@@ -213,6 +213,7 @@ def test_a_backfill_resumes_and_can_redo_one_snapshot(spark, awkward_dir, output
 
     resumed = set(history.backfill_scorecards(source, output).folders("scorecards"))
     assert first_step < resumed
+    assert history.backfill_scorecards(source, output) == output.current()
     redone = history.backfill_scorecards(source, output, redo=[2])
     assert len(set(redone.folders("scorecards")) - resumed) == 1
     assert_as_defined(history.read_scorecard_history(redone), "backfill_scorecards", awkward_dir)
