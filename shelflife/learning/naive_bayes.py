@@ -15,7 +15,6 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.binding import let
 from shelflife.scaling.joins import lookup
 from shelflife.sources.scratch import materialize
 
@@ -66,8 +65,31 @@ def _token_weights(examples: DataFrame, shares: Column, n_classes: int, select_t
     return sparse.select("token", "fold", dense.alias("weights"))
 
 
+def _score(cases: DataFrame, model: DataFrame, shares: Column) -> DataFrame:
+    """For each distinct `fold` and array of telling tokens, `clues`: the `best_no` class and its `confidence`."""
+    weighed = (
+        lookup(cases.withColumn("token", F.explode_outer("clues")), model, on=["token", "fold"], spread_by=["clues"])
+        .groupBy("clues", "fold")
+        .agg(F.sort_array(F.collect_list("weights")).alias("weights"))
+    )
+    log_shares = F.transform(shares, lambda share: F.log(share))
+    summed = F.aggregate("weights", log_shares, lambda sums, weights: F.zip_with(sums, weights, lambda a, b: a + b))
+    scores, best = F.col("scores"), F.col("best")
+    mass = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    return (
+        weighed.withColumn("scores", summed)
+        .withColumn("best", F.array_max(scores))
+        .select(
+            "clues",
+            "fold",
+            (F.array_position(scores, best) - 1).cast("int").alias("best_no"),
+            (1 / mass).alias("confidence"),
+        )
+    )
+
+
 def suggest_class(items: DataFrame, classes: Sequence[str], *, select_tokens: bool) -> DataFrame:
-    """Add the likeliest class as `suggested` and its chance as `confidence`; null if no item has a label.
+    """Replace the tokens by the likeliest class, `suggested`, and its `confidence`; null if no item has a label.
 
     Args:
         items: Rows with `uid`, an array of distinct `tokens`, and a `label` that is a class or null.
@@ -86,28 +108,20 @@ def suggest_class(items: DataFrame, classes: Sequence[str], *, select_tokens: bo
     examples = table.where(F.isnotnull("class_no"))
     sizes = examples.groupBy("fold", "class_no").count().collect()
     if not sizes:
-        return items.withColumns({"suggested": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        nothing = {"suggested": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return items.drop("tokens").withColumns(nothing)
 
     shares = _class_shares(sizes, len(classes))
     model = materialize(_token_weights(examples, shares, len(classes), select_tokens))
     uses = table.select("uid", "fold", F.explode("tokens").alias("token"))
     clues = (
-        lookup(uses, model, on=["token", "fold"], spread_by=["uid"], how="inner")
+        lookup(uses, model.drop("weights"), on=["token", "fold"], spread_by=["uid"], how="inner")
         .groupBy("uid")
-        .agg(F.sort_array(F.collect_list("weights")).alias("clues"))
-    )
-    before_clues = F.transform(shares, lambda share: F.log(share))
-    after_clues = F.aggregate("clues", before_clues, lambda sums, clue: F.zip_with(sums, clue, lambda a, b: a + b))
-    scores = F.col("scores")
-    confidence = let(
-        F.array_max(scores), lambda best: 1 / F.aggregate(scores, F.lit(0.0), lambda mass, s: mass + F.exp(s - best))
+        .agg(F.sort_array(F.collect_list("token")).alias("clues"))
     )
-    return (
-        table.join(clues, "uid", "left")
-        .withColumn("scores", F.coalesce(after_clues, before_clues))
-        .select(
-            *items.columns,
-            F.element_at(class_names, F.array_position(scores, F.array_max(scores)).cast("int")).alias("suggested"),
-            confidence.alias("confidence"),
-        )
+    cases = materialize(table.drop("tokens").join(clues, "uid", "left").withColumn("clues", F.nvl("clues", F.array())))
+    # Many items have the same clues, and weights for every class are wide, so each combination is scored once.
+    verdicts = _score(cases.select("clues", "fold").distinct(), model, shares)
+    return lookup(cases, materialize(verdicts), on=["clues", "fold"], spread_by=["uid"], how="inner").select(
+        *items.drop("tokens").columns, class_names[F.col("best_no")].alias("suggested"), "confidence"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from urllib.parse import unquote
@@ -22,43 +23,48 @@ class MissingColumns(ValueError):
     """An input lacks columns of its declared schema."""
 
 
-def _lacking_in_parquet(rows: DataFrame) -> list[str]:
-    """The columns that are neither in the footer of the scan's first file nor among its partition folders."""
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
+    """The rows, and the columns that the first file has in its footer or among its partition folders."""
+    rows = spark.read.schema(schema).parquet(path)
     files = rows._jdf.inputFiles()
     if not files:
-        return []
-    stored = SharedPath(rows.sparkSession, unquote(files[0])).parquet_columns()
-    return [name for name in rows.columns if name not in stored and f"/{name}=" not in files[0]]
+        return rows, schema.names
+    first_file = unquote(files[0])
+    return rows, SharedPath(spark, first_file).parquet_columns() + re.findall(r"/(\w+)=", first_file)
 
 
-def _lacking_in_json(spark: SparkSession, path: str, names: list[str]) -> list[str]:
-    """The names that are a key of no record. Exports leave nulls out, so a single record cannot tell."""
-    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
-    seen = keys.agg(*(F.bool_or(F.array_contains("keys", name)) for name in names)).first()
-    return [name for name, found in zip(names, seen) if found is False]
+def _read_json(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
+    """The rows as text, and the columns that occur as a key. Exports leave nulls out, so all lines are searched."""
+    lines, line = spark.read.text(path), F.col("value")
+    n_arrays, has_records, *has_key = lines.agg(
+        F.count_if(line.startswith("[")),
+        F.bool_or(line.contains("{")),
+        *(F.bool_or(line.contains(f'"{name}"')) for name in schema.names),
+    ).first()
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    one_array_per_file = n_arrays > 0 and n_arrays == len(lines._jdf.inputFiles())
+    rows = spark.read.load(path, "json", as_text, multiLine=one_array_per_file, **read_options("json"))
+    return rows, [name for name, found in zip(schema.names, has_key) if found or not has_records]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a file or folder into `schema`, by column name. Extra columns are ignored.
 
-    JSON (one record per line) and CSV (with a header) are read as text and then cast, so numbers and flags
-    may be native or quoted, and nested JSON keeps its written order. A damaged record fails the read; raw
-    exports that may hold some belong in `shelflife.jobs.ingest`.
+    JSON (a record per line, or an array per file) and CSV (with a header) are read as text and then cast, so
+    numbers and flags may be native or quoted, and nested JSON keeps its written order. A damaged record
+    fails the read; raw exports that may hold some belong in `shelflife.jobs.ingest`.
 
     Raises:
         MissingColumns: A declared column is absent. Spark alone would fill it with nulls.
     """
-    reader = spark.read.format(file_format).options(**read_options(file_format))
     if file_format == "parquet":
-        rows = reader.schema(schema).load(path)
-        missing = _lacking_in_parquet(rows)
+        rows, present = _read_parquet(spark, path, schema)
     elif file_format == "json":
-        rows = reader.schema(StructType([StructField(name, StringType()) for name in schema.names])).load(path)
-        missing = _lacking_in_json(spark, path, schema.names)
+        rows, present = _read_json(spark, path, schema)
     else:
-        rows = reader.option("enforceSchema", "false").load(path)
-        missing = [name for name in schema.names if name not in rows.columns]
-    if missing:
+        rows = spark.read.load(path, file_format, enforceSchema=False, **read_options(file_format))
+        present = rows.columns
+    if missing := [name for name in schema.names if name not in present]:
         raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 

@@ -53,14 +53,15 @@ def test_a_missing_table_is_an_error(spark, example_dir):
         Catalog(spark, example_dir).table("asset_updates")
 
 
-def test_json_values_may_be_quoted_nested_or_left_out(spark, tmp_path):
+@pytest.mark.parametrize("layout", ["{}\n{}\n{}", "[{}\n,{}\n,{}]\n", "[{},{},{}]", "[{},{}]\n[{}]"])
+def test_json_values_may_be_quoted_nested_or_left_out(spark, tmp_path, layout):
     nulls = ", ".join(f'"{name}": null' for name in INVENTORY_COLUMNS[1:])
     lines = [
         f'{{"uid": "a", {nulls}}}',
         '{"uid": "b", "row_count": "5000000000", "derived_view": "TRUE", "url": {"z":1,"a":2}}',
         '{"uid": "c", "row_count": 7, "derived_view": false}',
     ]
-    (tmp_path / "asset_inventory.json").write_text("\n".join(lines))
+    (tmp_path / "asset_inventory.json").write_text(layout.format(*lines))
     assert_rows(
         Catalog(spark, tmp_path).inventory.select("uid", "row_count", "derived_view", "url"),
         [("a", None, None, None), ("b", 5_000_000_000, True, '{"z":1,"a":2}'), ("c", 7, False, None)],
