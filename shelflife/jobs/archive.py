@@ -37,9 +37,11 @@ def _announced(archive: OutputFolder) -> DataFrame:
 
 
 def _announce(archive: OutputFolder, manifests: DataFrame) -> None:
-    new = manifests.dropDuplicates(["snapshot_id"]).join(_announced(archive), "snapshot_id", "left_anti")
-    if not new.isEmpty():
-        new.write.parquet(_manifest_log(archive), mode="append")
+    manifests.dropDuplicates(["snapshot_id"]).write.parquet(_manifest_log(archive), mode="append")
+
+
+def _ids(rows: DataFrame) -> set[int]:
+    return {pull.snapshot_id for pull in collect_pulls(rows)}
 
 
 def _stored_ids(archive: OutputFolder) -> set[int]:
@@ -59,13 +61,17 @@ def store_snapshot(archive: OutputFolder, snapshot_id: int, inventory: DataFrame
     _store(archive, [snapshot_id], inventory.select(label, "*"), tracker.select(label, "*"))
 
 
-def import_snapshots(source: Catalog, archive: OutputFolder) -> list[int]:
+def import_snapshots(source: Catalog, archive: OutputFolder) -> set[int]:
     """Copy the snapshots and manifests of `source` that the archive lacks. Returns all of its snapshot ids."""
-    every_id = union_all(*(source.table(name).select("snapshot_id") for name in ARCHIVE_TABLES))
-    ids = [pull.snapshot_id for pull in collect_pulls(every_id)]
-    if missing := sorted(set(ids) - _stored_ids(archive)):
+    # The manifests are listed first, so each that is copied has its rows in the listings that follow.
+    tables = (source.manifests, source.inventory_snapshots, source.tracker_snapshots)
+    ids = _ids(union_all(*(table.select("snapshot_id") for table in tables)))
+    # Rows that were copied before their manifest came may have been incomplete, and are copied again.
+    newly_announced = _ids(source.manifests) - _ids(_announced(archive))
+    if missing := sorted(ids - _stored_ids(archive) | newly_announced):
         _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
-    _announce(archive, source.manifests)
+    if newly_announced:
+        _announce(archive, source.manifests.where(F.col("snapshot_id").isin(*newly_announced)))
     return ids
 
 
@@ -79,7 +85,7 @@ def archive_pull(source: Catalog, archive: OutputFolder, as_of: date, snapshot_i
         ValueError: The id is announced for another day.
     """
     brings_snapshots = all(name in source for name in ARCHIVE_TABLES)
-    imported_ids = import_snapshots(source, archive) if brings_snapshots else []
+    imported_ids = import_snapshots(source, archive) if brings_snapshots else set()
     announced = dict(collect_pulls(_announced(archive), "as_of"))
     if snapshot_id is None:
         snapshot_id = max(imported_ids if brings_snapshots else announced, default=0) + 1
@@ -100,4 +106,4 @@ def archive_contents(archive: Catalog) -> DataFrame:
         archive.tracker_snapshots.select("snapshot_id", F.lit(1).alias("n_tracker_rows")),
     )
     sizes = marks.groupBy("snapshot_id").agg(*totals("n_inventory_rows", "n_tracker_rows"))
-    return archive.manifests.drop("received_at").join(sizes, "snapshot_id", "left").fillna(0)
+    return archive.manifests.drop("received_at").distinct().join(sizes, "snapshot_id", "left").fillna(0)

@@ -62,7 +62,7 @@ def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     come, which depends on the promised frequency, on automation and on the agency.
 
     Args:
-        measurable: The result of `judge_each_pull`.
+        measurable: The result of `assess_each_pull`.
     """
     verdicts = measurable.select(
         "snapshot_id", "uid", "agency", "limit_days", "age_days", "is_fresh", is_automated().alias("is_automated")

@@ -67,7 +67,7 @@ def with_freshness(
 def assess_assets(
     inventory: DataFrame, rules: DataFrame, as_of: date | Column, policy: Policy = PRODUCTION
 ) -> DataFrame:
-    """Every inventory entry, classified and judged for freshness."""
+    """Every inventory entry, classified and assessed for freshness."""
     return with_freshness(classify_assets(inventory, policy), rules, as_of, policy)
 
 

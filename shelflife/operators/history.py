@@ -169,8 +169,8 @@ def version_changes(versions: DataFrame, inventory: DataFrame, as_of: date) -> D
     )
 
 
-def judge_each_pull(inventories: DataFrame, rules: DataFrame, pulls: PullDays) -> DataFrame:
-    """The measurable assets of each archived pull, judged on that pull's own day."""
+def assess_each_pull(inventories: DataFrame, rules: DataFrame, pulls: PullDays) -> DataFrame:
+    """The measurable assets of each archived pull, assessed on that pull's own day."""
     return measurable_assets(rows_of_pulls(inventories, pulls), rules, F.col("as_of"))
 
 
@@ -178,7 +178,7 @@ def stale_spells(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     """One row per unbroken run of pulls in which a dataset was stale, and what ended it.
 
     Args:
-        measurable: The result of `judge_each_pull`.
+        measurable: The result of `assess_each_pull`.
     """
     verdicts = measurable.select("snapshot_id", "uid", "is_fresh", "agency", "cadence", "age_days")
     ended_by = (
@@ -210,7 +210,7 @@ def freshness_movements(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     work done or left undone; the other causes move the figure by bookkeeping alone.
 
     Args:
-        measurable: The result of `judge_each_pull`.
+        measurable: The result of `assess_each_pull`.
     """
     state = F.struct("agency", "is_fresh", "cadence", "last_updated").alias("state")
     before, after = F.col("before"), F.col("after")

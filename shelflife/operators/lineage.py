@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.measures import totals
 from shelflife.scaling.graphs import follow_links, resolve_loops
 from shelflife.scaling.joins import lookup, union_all
-from shelflife.scaling.ordering import with_preceding
-from shelflife.sources.scratch import materialize, materialize_observing
+from shelflife.sources.scratch import materialize
 
 
-def _parent_links(assets: DataFrame, *extra: str | Column) -> DataFrame:
+def parent_links(assets: DataFrame, *extra: str | Column) -> DataFrame:
+    """A link from each asset, as `node`, to the parent that it names, as `target`."""
     children = assets.where(F.isnotnull("parent_uid"))
     return children.select(F.col("uid").alias("node"), F.col("parent_uid").alias("target"), *extra)
 
@@ -33,7 +32,7 @@ def trace_roots(inventory: DataFrame) -> DataFrame:
     "rooted" and "broken" chains stop at an asset without a parent, or with an unknown one. For assets
     "in_loop" or "below_loop" the root is the loop's least uid, and there is no depth.
     """
-    links = materialize(_at_target(_parent_links(inventory), inventory, F.lit(True).alias("is_listed")))
+    links = materialize(_at_target(parent_links(inventory), inventory, F.lit(True).alias("is_listed")))
     broken = links.where(F.isnull("is_listed")).select(F.col("node").alias("uid"), F.lit("broken").alias("lineage"))
     parentless = inventory.where(F.isnull("parent_uid")).select("uid", F.lit("rooted").alias("lineage"))
     walks = follow_links(links.where("is_listed"))
@@ -53,7 +52,7 @@ def inherit_agencies(inventory: DataFrame) -> DataFrame:
     """For each asset without an agency: that of its nearest ancestor that has one, or nulls."""
     agency = F.col("datasetinformation_agency")
     unowned = inventory.where(agency.isNull() | (agency == ""))
-    walks = follow_links(_parent_links(unowned)).ended
+    walks = follow_links(parent_links(unowned)).ended
     sources = _at_target(walks, inventory.where(agency != ""), agency, how="inner").select(
         F.col("node").alias("uid"),
         agency.alias("agency"),
@@ -72,7 +71,7 @@ def stale_upstream(assessed: DataFrame) -> DataFrame:
         )
     )
     stale = assets.where(is_stale)
-    links = _at_target(_parent_links(assets), stale, F.lit(True).alias("ended")).fillna({"ended": False})
+    links = _at_target(parent_links(assets), stale, F.lit(True).alias("ended")).fillna({"ended": False})
     walks = follow_links(links).ended.where("node != target")
     sources = _at_target(walks, stale, "agency", "age_days", how="inner").select(
         F.col("node").alias("uid"),
@@ -82,109 +81,3 @@ def stale_upstream(assessed: DataFrame) -> DataFrame:
         F.col("age_days").alias("source_age_days"),
     )
     return sources.join(assets.select("uid", "is_counted"), "uid")
-
-
-def _impact_totals() -> list[Column]:
-    return [*totals("n_dependants", "n_direct", "n_counted"), F.max("max_depth").alias("max_depth")]
-
-
-def _dependants_by_agency(forest: DataFrame) -> DataFrame:
-    """The impact figures of each `node` of loop-free links, split by the dependants' agency.
-
-    Totals move up the trees, never pairs of assets. A node that knows what lies within `n` steps below it
-    hands that to its ancestor `n` steps up, which then knows what lies within `2n`.
-    """
-    known = materialize(
-        forest.groupBy(F.col("target").alias("node"), "agency").agg(
-            F.count("*").alias("n_dependants"),
-            F.count("*").alias("n_direct"),
-            F.count_if("is_counted").alias("n_counted"),
-            F.lit(1).alias("max_depth"),
-        )
-    )
-    contributions, distance = [known], 1
-    jumps = forest.select("node", "target").join(known.select("node").distinct(), "node", "left_semi")
-    while True:
-        jumps, seen = materialize_observing(jumps, n_jumps=F.count("*"))
-        if not seen["n_jumps"]:
-            return union_all(*contributions).groupBy("node", "agency").agg(*_impact_totals())
-        sending = lookup(known, jumps, on=["node"], spread_by=["agency", "max_depth"], how="inner")
-        handed_up = sending.withColumns(
-            {"node": F.col("target"), "n_direct": F.lit(0), "max_depth": F.col("max_depth") + distance}
-        )
-        # A node with no ancestor this far up has none further up either, so only senders are carried on.
-        known = materialize(
-            union_all(sending.withColumn("is_new", F.lit(False)), handed_up.withColumn("is_new", F.lit(True)))
-            .groupBy("node", "agency", "is_new")
-            .agg(*_impact_totals())
-        )
-        contributions.append(known.where("is_new"))
-        onward = jumps.select(F.col("node").alias("uid"), F.col("target").alias("further"))
-        jumps = _at_target(jumps, onward, "further", how="inner").select("node", F.col("further").alias("target"))
-        distance *= 2
-
-
-def _loop_impact(members: DataFrame, below: DataFrame) -> DataFrame:
-    """The impact of assets on a loop, each of which has all else on or below that loop as dependants."""
-    themselves = members.select(
-        "*",
-        F.lit(1).alias("n_dependants"),
-        F.col("is_counted").cast("int").alias("n_counted"),
-        F.lit(0).alias("max_depth"),
-        F.col("node").alias("member"),
-    )
-    hanging = lookup(below, members.select("node", "loop", "place"), ["node"], ["agency"], how="inner")
-    parts = materialize(union_all(themselves, hanging).withColumn("reach", F.col("max_depth") + F.col("place")))
-
-    loops = parts.groupBy("loop").agg(
-        F.sum("n_dependants").alias("n_assets"),
-        F.sum("n_counted").alias("n_datasets"),
-        F.count_distinct("agency").alias("n_agencies"),
-        F.max("place").alias("length"),
-        F.max("reach").alias("longest_reach"),
-    )
-    alone_in_agency = (
-        parts.where(F.isnotnull("agency"))
-        .groupBy("loop", "agency")
-        .agg(F.sum("n_dependants").alias("n_alone"), F.max("member").alias("node"))
-        .where("n_alone = 1 AND node IS NOT NULL")
-        .select("node", "n_alone")
-    )
-    # `reach` is the longest walk to the loop's least node that enters the loop at this member. Walks that
-    # enter nearer to that node than a member lies must pass it and go on around to come to the member.
-    nodes = with_preceding(
-        parts.groupBy("loop", "place", "node").agg(
-            *totals("n_direct"), F.max("reach").alias("reach"), F.bool_or("is_counted").alias("is_counted")
-        ),
-        by=["loop"],
-        order=["place"],
-        nearer_reach=(F.max, F.col("reach")),
-    ).join(alone_in_agency, "node", "left")
-    longest_walk = F.greatest("longest_reach", F.col("nearer_reach") + F.col("length")) - F.col("place")
-    return lookup(nodes, loops, on=["loop"], spread_by=["node"], how="inner").select(
-        "node",
-        (F.col("n_assets") - 1).alias("n_dependants"),
-        (F.col("n_direct") + (F.col("length") > 1).cast("int")).alias("n_direct"),
-        (F.col("n_datasets") - F.col("is_counted").cast("int")).alias("n_counted"),
-        (F.col("n_agencies") - F.coalesce("n_alone", F.lit(0))).alias("n_agencies"),
-        longest_walk.cast("int").alias("max_depth"),
-    )
-
-
-def measure_impact(assets: DataFrame) -> DataFrame:
-    """For each classified asset that others depend on: how many they are, of how many agencies, how deep."""
-    agency = F.nullif("listed_agency", F.lit("")).alias("agency")
-    links = materialize(_parent_links(assets, agency, "is_counted"))
-    on_loops = resolve_loops(follow_links(links).endless).where(F.isnotnull("place"))
-    links = materialize(links.join(on_loops, "node", "left"))
-    members = links.where(F.isnotnull("loop")).drop("target")
-    below = _dependants_by_agency(links.where(F.isnull("loop")))
-
-    in_trees = (
-        below.groupBy("node")
-        .agg(*_impact_totals(), F.count("agency").alias("n_agencies"))
-        .join(assets.select(F.col("uid").alias("node")), "node", "left_semi")
-        .join(members, "node", "left_anti")
-    )
-    impact = _loop_impact(members, below).where("n_dependants > 0").unionByName(in_trees)
-    return impact.withColumnRenamed("node", "uid")

@@ -22,10 +22,12 @@ _TEXTS = {"dataset": "dataset", "dataset_description": "description", "url1": "l
 
 
 def is_released() -> Column:
+    """Whether the tracker says that the dataset is out."""
     return F.col("release_status") == RELEASED
 
 
 def is_scheduled() -> Column:
+    """Whether the release is still only planned, which makes it overdue once it is due."""
     return F.col("release_status") == SCHEDULED
 
 

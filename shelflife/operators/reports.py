@@ -170,12 +170,12 @@ def verdict_changes(
     The two verdicts are named after the policies, as in `prod_status`.
     """
     scheduled = releases.where(F.col("has_id") & is_scheduled() & is_in_window(as_of, old))
-    judged = counted.join(scheduled.select(F.col("u_id").alias("uid"), "release_status"), "uid", "left")
+    assessed = counted.join(scheduled.select(F.col("u_id").alias("uid"), "release_status"), "uid", "left")
     for policy in (old, new):
-        judged = with_freshness(judged, rules, as_of, policy).select(
-            *judged.columns, update_status(policy).alias(f"{policy.name}_status")
+        assessed = with_freshness(assessed, rules, as_of, policy).select(
+            *assessed.columns, update_status(policy).alias(f"{policy.name}_status")
         )
-    before, after = judged.columns[-2:]
-    return judged.where(F.col(before) != F.col(after)).select(
+    before, after = assessed.columns[-2:]
+    return assessed.where(F.col(before) != F.col(after)).select(
         "uid", "agency", "frequency", "automation", before, after
     )

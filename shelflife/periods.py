@@ -17,8 +17,10 @@ def month_ends(as_of: date, count: int = 12) -> list[date]:
 
 
 def quarter_start(day: date) -> date:
+    """The first day of the quarter that holds `day`."""
     return month_start(day, -((day.month - 1) % 3))
 
 
 def next_quarter_end(day: date) -> date:
+    """The last day of the quarter after the one that holds `day`."""
     return month_start(quarter_start(day), 6) - timedelta(1)

@@ -83,15 +83,15 @@ def stale_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of pulls in which a dataset was stale, and whether an upload or something else ended it."""
     catalog = Catalog(spark, data_dir)
     pulls = complete_pulls(catalog.manifests)
-    return history.stale_spells(history.judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls)
+    return history.stale_spells(history.assess_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls)
 
 
 def freshness_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each agency's number of fresh datasets rose or fell from one pull to the next."""
     catalog = Catalog(spark, data_dir)
     pulls = complete_pulls(catalog.manifests)
-    judged = history.judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls)
-    return history.freshness_movements(judged, pulls)
+    assessed = history.assess_each_pull(catalog.inventory_snapshots, catalog.rules, pulls)
+    return history.freshness_movements(assessed, pulls)
 
 
 def release_status_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflife import Catalog, Pull
 from shelflife.learning import anomalies, peers, risk, suggestions
 from shelflife.operators.assets import counted_assets
-from shelflife.operators.history import judge_each_pull
+from shelflife.operators.history import assess_each_pull
 from shelflife.operators.pulls import complete_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_scorecard
@@ -27,11 +27,11 @@ def stale_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each dataset is stale one pull later, beside what the newest pull then showed."""
     catalog = Catalog(spark, data_dir)
     pulls = complete_pulls(catalog.manifests)
-    return risk.stale_risk(judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls)
+    return risk.stale_risk(assess_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls)
 
 
 def suggest_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update frequency that each dataset's uploads suggest, so that unlabelled ones can be judged."""
+    """The update frequency that each dataset's uploads suggest, so that unlabelled ones can be assessed."""
     catalog = Catalog(spark, data_dir)
     return suggestions.suggest_frequency(counted_assets(catalog.inventory), catalog.uploads)
 

@@ -10,6 +10,7 @@ from shelflife import Catalog
 from shelflife.operators import lineage
 from shelflife.operators.assets import classify_assets
 from shelflife.operators.freshness import assess_assets
+from shelflife.operators.impact import measure_impact
 from shelflife.plans import REPORT_DAY
 
 
@@ -20,7 +21,7 @@ def lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many assets, datasets and agencies a change to each asset would reach."""
-    return lineage.measure_impact(classify_assets(Catalog(spark, data_dir).inventory))
+    return measure_impact(classify_assets(Catalog(spark, data_dir).inventory))
 
 
 def stale_upstream(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

@@ -1,4 +1,4 @@
--- The measurable datasets of each pull, judged by the production rules.
+-- The measurable datasets of each pull, assessed by the production rules.
 -- needs: datasets
 SELECT d.* REPLACE (regexp_replace(frequency, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS frequency),
     prod_limit_hours AS limit_hours, (as_of - last_updated)::INT AS age_days,

@@ -20,7 +20,7 @@ from shelflife.sources.scratch import scratch_space
 
 @dataclass(frozen=True)
 class Pull:
-    """An inventory and a tracker as seen on one day, and the rules to judge them by.
+    """An inventory and a tracker as seen on one day, and the rules to assess them by.
 
     `as_of` is fixed here, so that every report of a run agrees on the day.
     """

@@ -52,7 +52,7 @@ def _touched_families(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored assets that a batch touches, their children, and their old and new parents and siblings.
 
     Whether an asset counts depends only on its parent and its siblings. So every asset whose verdict the
-    batch can alter is here with all that decides it; any other is judged alike before and after.
+    batch can alter is here with all that decides it; any other is assessed alike before and after.
     """
     touched = union_all(winners, stored.join(winners, "uid", "left_semi"))
     ids = materialize(touched.select(F.explode(F.array("uid", "parent_uid")).alias("uid")).dropna().distinct())

@@ -65,14 +65,15 @@ def start_editions(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        applied = output.current().notes.get("batch_id", -1)
-        if batch_id < applied:
-            raise RuntimeError(f"The checkpoint in {output.root} is older than its tables.")
+        notes, stream_id = output.current().notes, output.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        applied = notes.get("batch_id", -1)
+        if batch_id < applied or notes.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"The checkpoint in {output.root} does not belong to its tables.")
         if batch_id == applied:
             # The stream's own state advances only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_space(output.spark), output.next_edition(batch_id=batch_id) as draft:
+        with scratch_space(output.spark), output.next_edition(stream_id=stream_id, batch_id=batch_id) as draft:
             # Stateful streams switch adaptive execution off in their session; the caller's has it.
             apply_batch(materialize(prepare(batch), reader=output.spark), draft)
 

@@ -64,7 +64,7 @@ def start_vocabulary_alerts(catalog: Catalog, output: OutputFolder, every: str |
     return start_editions(used, output, update, every, prepare=lambda batch: batch.distinct())
 
 
-def _judge_arrivals(plans: DataFrame, policy: Policy) -> DataFrame:
+def _assess_arrivals(plans: DataFrame, policy: Policy) -> DataFrame:
     outcome = (
         F.when(F.isnull("arrived_at"), "waiting")
         .when(F.isnull("plan_at"), "undated")
@@ -95,11 +95,11 @@ def start_release_arrivals(
                 .join(catalog.inventory, F.col("u_id") == F.col("uid"), "left_anti")
                 .withColumns({"agency": F.col("planned_by"), "arrived_at": F.lit(None).cast("timestamp_ntz")})
             )
-            first.replace(RELEASE_OUTCOMES, _judge_arrivals(awaited, policy))
+            first.replace(RELEASE_OUTCOMES, _assess_arrivals(awaited, policy))
 
     def update(arrivals: DataFrame, draft: Draft) -> None:
         arrived = draft.read(RELEASE_OUTCOMES).drop("arrived_at").join(arrivals, "u_id")
-        draft.upsert(RELEASE_OUTCOMES, ["u_id"], _judge_arrivals(arrived, policy))
+        draft.upsert(RELEASE_OUTCOMES, ["u_id"], _assess_arrivals(arrived, policy))
 
     first_seen = (
         catalog.stream("inventory_changes")

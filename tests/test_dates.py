@@ -53,7 +53,7 @@ def _recovered(spark, texts):
     return dict(rows.select("text", recover_date(rows.text, latest_year=2025)).collect())
 
 
-def test_lenient_reading_round_trips_many_ways_to_write_a_day(spark):
+def test_lenient_reading_recovers_many_ways_to_write_a_day(spark):
     numeric = ["%Y/%m/%d", "%Y.%m.%d", "%Y%m%d", "%m-%d-%Y", "%m/%d/%y", "%m.%d.%Y 10:30 PM", "%Y-%m-%dT23:59:59-05:00"]
     named = ["%d %B %Y", "%d-%b-%y", "%d%b%Y", "%b. %d %Y", "%A, %B %d, %Y", "%Y %b %d", "%a %b %d 08:15:00 %Y"]
     days = [date(1999, 1, 1) + timedelta(97 * step) for step in range(90)]

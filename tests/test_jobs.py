@@ -204,6 +204,17 @@ def test_an_archive_can_start_from_nothing_and_have_one_snapshot_replaced(spark,
     )
 
 
+def test_a_snapshot_that_was_imported_half_written_is_completed_before_it_is_announced(spark, tmp_path, output):
+    folder, rows = tmp_path / "input", [row | {"snapshot_id": 1} for row in INVENTORY]
+    write_tables(folder, pull_manifests=[], inventory_snapshots=rows[:5], tracker_snapshots=[])
+    archive.import_snapshots(Catalog(spark, folder), output)
+
+    write_table(folder, "inventory_snapshots", rows[5:], part=1)
+    write_table(folder, "pull_manifests", [{"snapshot_id": 1, "as_of": AS_OF, "pull_status": "complete"}], part=1)
+    archive.import_snapshots(Catalog(spark, folder), output)
+    assert_rows(archive.archive_contents(Catalog(spark, output.root)), [(1, AS_OF, "complete", len(rows), 0)])
+
+
 def test_a_backfill_resumes_and_can_redo_one_snapshot(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(history, "SNAPSHOTS_PER_STEP", 4)
     source = Catalog(spark, awkward_dir)

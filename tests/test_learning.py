@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelflife import Catalog
 from shelflife.learning import peers, risk, suggestions
 from shelflife.operators.assets import counted_assets
-from shelflife.operators.history import judge_each_pull
+from shelflife.operators.history import assess_each_pull
 from shelflife.operators.pulls import complete_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.plans import REPORT_DAY
@@ -74,16 +74,16 @@ def test_late_release_risk_with_nothing_to_learn_from(spark, example_dir):
     assert_rows(risk.late_release_risk(releases, date(2000, 1, 1), REPORT_DAY).select("p_late").distinct(), [(0.5,)])
 
 
-def _judged(spark, data_dir):
+def _assessed(spark, data_dir):
     catalog = Catalog(spark, data_dir)
     pulls = complete_pulls(catalog.manifests)
-    return judge_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls
+    return assess_each_pull(catalog.inventory_snapshots, catalog.rules, pulls), pulls
 
 
 def test_stale_risk_beats_the_rate_by_frequency_and_verdict(spark, large_dir):
-    judged, pulls = _judged(spark, large_dir)
+    assessed, pulls = _assessed(spark, large_dir)
     ids = sorted(pulls)
-    states = {row[:2]: row[2:] for row in judged.select("snapshot_id", "uid", "cadence", "is_fresh").collect()}
+    states = {row[:2]: row[2:] for row in assessed.select("snapshot_id", "uid", "cadence", "is_fresh").collect()}
     outcomes = {
         (ids[ids.index(pull) - 1], uid): not is_fresh for (pull, uid), (_, is_fresh) in states.items() if pull > ids[0]
     }
@@ -102,9 +102,9 @@ def test_stale_risk_beats_the_rate_by_frequency_and_verdict(spark, large_dir):
 
 
 def test_stale_risk_knows_nothing_of_the_newest_pull_but_its_day(spark, medium_dir):
-    judged, pulls = _judged(spark, medium_dir)
-    blind = judged.where(F.col("snapshot_id") < max(pulls))
-    scores = [risk.stale_risk(rows, pulls).drop("stale_next") for rows in (judged, blind)]
+    assessed, pulls = _assessed(spark, medium_dir)
+    blind = assessed.where(F.col("snapshot_id") < max(pulls))
+    scores = [risk.stale_risk(rows, pulls).drop("stale_next") for rows in (assessed, blind)]
     assert Counter(scores[0].collect()) == Counter(scores[1].collect())
 
 
@@ -186,7 +186,7 @@ def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
         "steady": steady,
         "never_changing": [(day, 500) for day in days],
         "without_sizes": [(day, None) for day in days],
-        "too_short_to_judge": [(days[0], 10), (days[1], 10_000), (days[20], 5)],
+        "too_short_to_assess": [(days[0], 10), (days[1], 10_000), (days[20], 5)],
         "long_silence": steady[:5] + steady[15:],
         "gone_silent": steady[:15],
         "upload_storm": steady + steady[15:16] * 9,

@@ -60,10 +60,11 @@ def test_a_stream_that_has_seen_no_file_has_empty_tables(spark, tmp_path, output
     assert_rows(output.read(uploads.BURSTS), [])
 
 
-def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, awkward_dir, output):
-    with output.next_edition(batch_id=5):
+@pytest.mark.parametrize("notes", [{"batch_id": 5}, {"batch_id": 0, "stream_id": "of a lost checkpoint"}])
+def test_a_checkpoint_that_does_not_fit_the_tables_stops_the_stream(spark, awkward_dir, output, notes):
+    with output.next_edition(**notes):
         pass
-    with pytest.raises(Exception, match="older than its tables"):
+    with pytest.raises(Exception, match="does not belong to its tables"):
         uploads.start_update_bursts(Catalog(spark, awkward_dir), output).awaitTermination()
 
 
@@ -75,8 +76,9 @@ def test_a_late_upload_joins_two_bursts_within_one_run(spark, tmp_path, output):
     times = [datetime(2024, 6, 1, 23) + timedelta(minutes=30 * step) for step in range(5)]
     for part, steps in enumerate([(0, 1), (3, 4), (2, 4)]):
         write_table(tmp_path, "asset_updates", [_upload(step, times[step]) for step in steps], part)
-    uploads.start_update_bursts(Catalog(spark, tmp_path, max_files_per_batch=1), output).awaitTermination()
-    assert output.current().notes["batch_id"] == 2
+    stream = uploads.start_update_bursts(Catalog(spark, tmp_path, max_files_per_batch=1), output)
+    stream.awaitTermination()
+    assert output.current().notes == {"stream_id": str(stream.id), "batch_id": 2}
     assert_rows(output.read(uploads.BURSTS), [("a", times[0], times[4], 5, None, None)])
 
 
