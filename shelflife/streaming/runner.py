@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflife.sources.output import Draft, OutputFolder
@@ -19,6 +21,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the `STATE_SETTINGS`. A query copies its session's settings when it starts."""
+    with _settings_lock:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
 
 def start_batches(
     stream: DataFrame, output: OutputFolder, handle: Callable[[DataFrame, int], None], every: str | None
@@ -34,17 +52,8 @@ def start_batches(
         .option("checkpointLocation", f"{output.root}/_checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-    # A query copies the session's settings when it starts, so they are only lent.
-    conf = output.spark.conf
-    lent = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    for name in lent:
-        conf.set(name, STATE_SETTINGS[name])
-    try:
+    with _state_settings(output.spark):
         return writer.start()
-    finally:
-        for name in lent:
-            conf.unset(name)
 
 
 def start_editions(

@@ -24,6 +24,7 @@ def session() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # This zone skips a midnight every year, which exposes any code that leans on the session's zone.
