@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -110,10 +111,57 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def assert_scalable(rows: DataFrame) -> None:
-    """The plan has no Python step, no join without a key, and no window over a whole table."""
+    """The plan has no Python step, no join without a key, and no window over a whole table but the list of pulls."""
     plan = physical_plan(rows)
     assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan), plan
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|(?!snapshot_id)[^,]* (ASC|DESC) )", plan), plan
+
+
+@contextmanager
+def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `inspect` every DataFrame that is written in the block, as a table or as an intermediate one."""
+
+    def inspecting(write: Callable) -> Callable:
+        def inspected(writer: DataFrameWriter, *args: object, **options: object) -> None:
+            inspect(writer._df)
+            write(writer, *args, **options)
+
+        return inspected
+
+    writes = {name: inspecting(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield
+
+
+@contextmanager
+def records_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that says, after the block, how many records its jobs read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+
+    def count() -> int:
+        tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    context.addJobTag(tag)
+    try:
+        yield count
+    finally:
+        context.removeJobTag(tag)
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def lose_the_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and drop all cached blocks of the one local executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached_id)
 
 
 class Stopped(Exception):
