@@ -1,7 +1,8 @@
 """Strict reading of JSON held in text columns.
 
 Values come out as text: strings unescaped, anything else as compact JSON with its members in written
-order. Keys match exactly, letter case included.
+order. Keys match exactly, letter case included. A fraction is spelled as a double, so 1.50 becomes 1.5, unless it
+has more digits or a greater exponent than a double is sure to hold; then it stays as it was written.
 """
 
 from __future__ import annotations
@@ -23,6 +24,23 @@ _STRICT = {
 _FENCE_KEY = "fence_5c1e0b7a94d3"
 _FENCE = f'{{"{_FENCE_KEY}":""}}'
 
+# The parser would round such a number, so it is passed through as a string between two marks.
+_LONG_NUMBER = r"-?(?=[\d.]{17}|[\d.]++[eE][-+]?\d{3})(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?!\s*:)"
+_BEFORE_LONG_NUMBER = rf'\G(?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++|(?!{_LONG_NUMBER})[-+.\deE]++)*+'
+_MARK = "number_8d41f6c2a07e"
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}(.*?){_MARK}"?', "$1")).otherwise(value)
+
+
+def _unmarked_members(members: Column) -> Column:
+    return F.transform_values(members, lambda _, value: _unmarked(value))
+
+
+def _unmarked_record(record: Column, keys: Sequence[str]) -> Column:
+    return F.when(record.isNotNull(), F.struct(*(_unmarked(record[key]).alias(key) for key in keys)))
+
 
 def _is_fence(item: Column) -> Column:
     return item[_FENCE_KEY].isNotNull()
@@ -42,7 +60,8 @@ def _parse_whole(
         sound = parsed["damaged"].isNull() & (F.size(parsed["items"]) == 3)
         return F.when(sound & is_fence(first) & is_fence(last), value)
 
-    document = F.concat(F.lit(f'{{"items":[{fence},'), text, F.lit(f",{fence}]}}"))
+    marked = F.regexp_replace(text, f"({_BEFORE_LONG_NUMBER})({_LONG_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+    document = F.concat(F.lit(f'{{"items":[{fence},'), marked, F.lit(f",{fence}]}}"))
     return let(F.from_json(document, f"items array<{data_type}>, damaged string", _STRICT), middle)
 
 
@@ -50,22 +69,31 @@ def _record_type(keys: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{key}`: string" for key in (*keys, _FENCE_KEY)) + ">"
 
 
+def _parse_objects(text: Column, object_type: str, unmark: Callable[[Column], Column]) -> Column:
+    """Parse text that is exactly one JSON array of nothing but objects; anything else gives null."""
+    parsed = _parse_whole(text, f"array<{object_type}>", f"[{_FENCE}]", lambda item: _is_fence(F.get(item, 0)))
+    return let(parsed, lambda objects: F.when(F.forall(objects, F.isnotnull), F.transform(objects, unmark)))
+
+
 def json_members(text: Column) -> Column:
     """One complete JSON object as a map in written order, repeated keys included; else null."""
-    return _parse_whole(text, "map<string,string>")
+    return _unmarked_members(_parse_whole(text, "map<string,string>"))
+
+
+def json_objects(text: Column) -> Column:
+    """One complete JSON object, or one array of only objects, as an array of `json_members`; else null."""
+    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    return _parse_objects(as_array, "map<string,string>", _unmarked_members)
 
 
 def json_record(text: Column, keys: Sequence[str]) -> Column:
     """One complete JSON object as a struct with a field per key; else null. A repeated key's last wins."""
-    return _parse_whole(text, _record_type(keys))
+    return let(_parse_whole(text, _record_type(keys)), lambda record: _unmarked_record(record, keys))
 
 
 def json_records(text: Column, keys: Sequence[str]) -> Column:
     """One complete JSON array that holds only objects, as an array of `json_record`s; else null."""
-    parsed = _parse_whole(
-        text, f"array<{_record_type(keys)}>", f"[{_FENCE}]", lambda item: _is_fence(F.get(item, 0))
-    )
-    return let(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
+    return _parse_objects(text, _record_type(keys), lambda record: _unmarked_record(record, keys))
 
 
 def first_link(text: Column) -> Column:

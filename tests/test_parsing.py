@@ -65,6 +65,17 @@ def test_json_record(spark):
         assert (record and record[:2]) == _record(_loaded(text)), text
 
 
+def test_numbers_that_no_double_holds_keep_their_digits(spark):
+    long = "12345678901234567890.123"
+    expected = {
+        f'{{"a":{long},"b":-1e400}}': (long, "-1e400"),
+        f'{{"a": {{"x": [{long}, 7, "{long}"]}}, "b": "\\" {long}"}}': (f'{{"x":[{long},7,"{long}"]}}', f'" {long}'),
+        '{"a":123456789012345678901234567890,"b":0.5}': ("123456789012345678901234567890", "0.5"),
+        **dict.fromkeys([f"{{{long}:1}}", f'{{"a":0{long}}}', f'{{"a":{long}.1}}']),
+    }
+    assert _apply(spark, expected, lambda text: json_record(text, KEYS)) == expected
+
+
 def test_json_records(spark):
     pages = ["[]", "[1]", "[{},null]", '[{},""]', "[[{}]]", OBJECTS[0], f"[{OBJECTS[0]},{OBJECTS[2]}]"]
     for text, records in _apply(spark, _json_texts(pages), lambda text: json_records(text, KEYS)).items():
