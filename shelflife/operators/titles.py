@@ -5,8 +5,8 @@ agency's plans are never compared with all of its datasets:
 
 * Titles of ordinary length match only if they are equal once a word or two are left out. Datasets are
   counted per such subset of their words, and plans look the counts up. No pairs are formed at all.
-* Long titles have too many subsets. Two of them can match only if they share one of their rarest words
-  (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006), and only those pairs are compared.
+* Long titles have too many subsets. Two of them can match only if they share several of their rarest words
+  (extended prefix filtering; Wang, Li and Feng, SIGMOD 2012), and only those pairs are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.binding import once
 from shelflife.functions.text import title_words
 from shelflife.operators.releases import is_scheduled
-from shelflife.scaling.joins import salted_join, union_all
+from shelflife.scaling.joins import lookup, salted_join, union_all
 from shelflife.sources.scratch import materialize, materialize_observing
 
 # A match may lack one word in five. So a title of up to 14 words shares all but at most two with its
@@ -27,6 +27,10 @@ MAX_ORDINARY_WORDS = 14
 MAX_ORDINARY_MISSES = 2
 MIN_LONG_MATCH_WORDS = 12
 
+# A long title's signatures have five words, and one fewer from each of these lengths on, to keep them few.
+MAX_SIGNATURE_WORDS = 5
+SHORTER_SIGNATURES_FROM = (25, 35, 60, 300)
+
 
 def _spare_words() -> Column:
     """How many of a title's words a match may lack."""
@@ -87,48 +91,70 @@ def _ordinary_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
     return hits.select("agency", "dataset", "asset", _similarity(n_kept, n_words), n_matches.alias("n_matches"))
 
 
-def _rare_word_postings(titles: DataFrame) -> DataFrame:
-    """One row per distinct word set of an agency and `word` among its `rarest`, of which a match has one.
+def long_word_sets(plans: DataFrame, datasets: DataFrame) -> DataFrame:
+    """One row per distinct set of `words` among an agency's longer titles, with them also sorted `by_rarity`.
 
-    Equal word sets are thus compared once, however many plans and datasets have them.
+    Equal word sets are thus compared once, however many plans (`n_plans`) and datasets (`n_matches`) have them.
     """
+    titles = union_all(plans, datasets).where(F.size("words") >= MIN_LONG_MATCH_WORDS)
     word_sets = materialize(
         titles.groupBy("agency", "words")
         .agg(F.count("dataset").alias("n_plans"), F.count("asset").alias("n_matches"), F.min("asset").alias("asset"))
-        .withColumn("set_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+        .withColumn("set_id", F.unhex(F.sha2(F.to_json(F.struct("agency", "words")), 224)))
     )
     uses = word_sets.select("agency", "set_id", F.explode("words").alias("word"))
     rarest_first = (
         _join_expanded(uses, uses.groupBy("word", "agency").count(), ["word", "agency"], spread_by="set_id")
-        .groupBy("set_id", "agency")
+        .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("by_rarity"))
     )
-    return (
-        word_sets.join(rarest_first, ["set_id", "agency"])
-        .withColumn("rarest", F.slice("by_rarity", 1, _spare_words() + 1))
-        .withColumn("word", F.explode("rarest"))
-        .drop("by_rarity")
-    )
+    return materialize(word_sets.join(rarest_first, "set_id"))
+
+
+def _signature_words(n_words: Column) -> Column:
+    return MAX_SIGNATURE_WORDS - sum((n_words >= length).cast("int") for length in SHORTER_SIGNATURES_FROM)
+
+
+def _signatures(word_sets: DataFrame) -> DataFrame:
+    """Each `set_id` with a `signature` for every choice of words that could be the rarest it shares with a match.
+
+    At most `_spare_words` of a title's words are not shared, so no more can be skipped on the way to these. A pair
+    meets on signatures of the size that suits the longer title.
+    """
+    n_words = F.size("words")
+    longest_match = F.floor(n_words * WORDS_PER_MISS / (WORDS_PER_MISS - 1))
+    sizes = F.sequence(_signature_words(longest_match), _signature_words(n_words))
+    rows = word_sets.withColumn("size", F.explode(sizes))
+    rows = rows.withColumns({"signature": F.xxhash64("agency"), "skipped": F.lit(0)})
+    for place in range(MAX_SIGNATURE_WORDS):
+        is_taken, skipped = F.col("size") > place, F.col("skipped")
+        choices = F.sequence(skipped, F.when(is_taken, _spare_words()).otherwise(skipped))
+        word = F.when(is_taken, F.get("by_rarity", skipped + place))
+        rows = rows.withColumn("skipped", F.explode(choices)).withColumn("signature", F.xxhash64("signature", word))
+    return rows.select("set_id", "signature")
+
+
+def candidate_pairs(word_sets: DataFrame) -> DataFrame:
+    """The `plan_set_id` and `set_id` of the `long_word_sets` that share a signature, among them all that match."""
+    wanted = _signatures(word_sets.where("n_plans > 0")).withColumnRenamed("set_id", "plan_set_id")
+    offered = materialize(_signatures(word_sets.where("n_matches > 0")))
+    return _join_expanded(offered, wanted, ["signature"], spread_by="set_id").drop("signature").distinct()
 
 
 def _long_matches(plans: DataFrame, datasets: DataFrame) -> DataFrame:
     """Partial results for `_best_match`, over the matches in which either title is long."""
-    is_long = F.size("words") >= MIN_LONG_MATCH_WORDS
-    postings = materialize(_rare_word_postings(union_all(plans.where(is_long), datasets.where(is_long))))
-    wanted = postings.where("n_plans > 0").select(
-        "agency", "word", F.col("words").alias("plan_words"), F.col("rarest").alias("plan_rarest")
-    )
-    candidates = _join_expanded(postings.where("n_matches > 0"), wanted, ["word", "agency"], spread_by="set_id")
+    word_sets = long_word_sets(plans, datasets)
+    plan_sets = word_sets.select(F.col("set_id").alias("plan_set_id"), F.col("words").alias("plan_words"))
+    candidates = candidate_pairs(word_sets).join(word_sets, "set_id").join(plan_sets, "plan_set_id")
 
-    is_first_meeting = F.col("word") == F.get(F.array_intersect("rarest", "plan_rarest"), 0)
     n_shared = F.size(F.array_intersect("words", "plan_words"))
     n_words = F.size("words") + F.size("plan_words")
     is_not_ordinary = F.greatest(F.size("words"), F.size("plan_words")) > MAX_ORDINARY_WORDS
-    matches = candidates.where(is_not_ordinary & is_first_meeting & (n_shared >= _least_shared(n_words))).select(
+    matches = candidates.where(is_not_ordinary & (n_shared >= _least_shared(n_words))).select(
         "agency", F.col("plan_words").alias("words"), "asset", _similarity(n_shared, n_words), "n_matches"
     )
-    best = _best_match(matches, "words")
-    return _join_expanded(plans.where(is_long), best, ["agency", "words"], spread_by="dataset").drop("words")
+    long_plans, best = plans.where(F.size("words") >= MIN_LONG_MATCH_WORDS), _best_match(matches, "words")
+    return _join_expanded(long_plans, best, ["agency", "words"], spread_by="dataset").drop("words")
 
 
 def _best_match(matches: DataFrame, plan: str) -> DataFrame:
@@ -153,7 +179,8 @@ def link_unmatched_releases(tracker: DataFrame, counted: DataFrame) -> DataFrame
         .where(F.size("words") > 0),
         n_long=F.count_if(F.size("words") >= MIN_LONG_MATCH_WORDS),
     )
-    datasets = counted.select(
+    planners = plans.select("agency").distinct()
+    datasets = lookup(counted.select("agency", "uid", "name"), planners, ["agency"], ["uid"], "inner").select(
         "agency", F.struct("uid", "name").alias("asset"), once(title_words(F.col("name"))).alias("words")
     )
     matches = _ordinary_matches(plans, datasets)

@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
+from shelflife.operators import titles
 from shelflife.plans.directory import all_queries
-from tests.support import assert_as_defined, write_tables
+from tests.support import assert_as_defined, frame, write_tables
 
 QUERIES = all_queries()
 
@@ -52,13 +53,13 @@ def test_lineage_through_long_loops_and_deep_chains(spark, tangle_dir, name):
 
 def test_titles_of_every_length_near_the_threshold(cluster, tmp_path):
     random = Random(6)
-    vocabulary = [f"w{number}" for number in range(45)]
+    vocabulary = [f"w{number}" for number in range(70)]
 
     def variant(words):
         kept = random.sample(words, len(words) - random.randint(0, len(words) // 6))
         return " ".join(kept + random.sample(vocabulary, random.randint(0, 1 + len(words) // 8)))
 
-    themes = [(random.choice("AAB"), random.sample(vocabulary, size)) for size in [*range(1, 19), 25, 40]]
+    themes = [(random.choice("AAB"), random.sample(vocabulary, size)) for size in [*range(1, 19), 25, 35, 40, 61]]
     assets = [
         {"uid": f"u{number}", "type": "map", "datasetinformation_agency": agency, "name": variant(words)}
         for number, (agency, words) in enumerate(themes * 25)
@@ -72,6 +73,18 @@ def test_titles_of_every_length_near_the_threshold(cluster, tmp_path):
     assert assert_as_defined(QUERIES[name](cluster, data_dir), name, data_dir) > 200
 
 
+@pytest.mark.parametrize("n_common", [0, 8])
+def test_unrelated_long_titles_are_hardly_ever_compared(spark, n_common):
+    random, n_titles = Random(11), 4000
+    vocabulary, common = [f"w{number}" for number in range(300)], [f"c{number}" for number in range(n_common)]
+
+    def side(column):
+        rows = [("A", str(n), sorted(common + random.sample(vocabulary, 15 - n_common))) for n in range(n_titles)]
+        return frame(spark, rows, f"agency string, {column} string, words array<string>")
+
+    assert titles.candidate_pairs(titles.long_word_sets(side("dataset"), side("asset"))).count() < n_titles
+
+
 def test_drops_of_a_live_feed_that_recover_much_later_or_never(cluster, tmp_path):
     random = Random(7)
     start, exponent, uploads = datetime(2024, 4, 1), 30.0, []
