@@ -1,4 +1,9 @@
-"""Upload days that depart from a dataset's own habits."""
+"""Upload days that depart from a dataset's own habits.
+
+A day is judged by the days before it, so that a lasting fault cannot make itself the norm. The first few days have
+too little before them and are judged by all the dataset's other days. If there are too few of those as well, a day
+must also depart from the pooled habits of the datasets with the same update frequency. Every dataset is judged.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflife.functions.binding import let, once
 from shelflife.operators.uploads import asset_calendar, closing_size, upload_day, without_redeliveries
+from shelflife.scaling.joins import lookup
+from shelflife.sources.scratch import materialize
+
+# Habits are those of the nearest upload days, up to this many; they stand on their own from the second number on.
+HABIT_DAYS = 30
+MIN_OWN_VALUES = 5
 
-# Habits are learned only from datasets with at least this many upload days.
-MIN_UPLOAD_DAYS = 6
+# A pool with fewer upload days says nothing. Datasets are then expected to upload once a day and keep their size.
+MIN_POOL_DAYS = 20
 
 # A departure is reported from this score on.
 MIN_SCORE = 5.0
@@ -18,14 +30,145 @@ MIN_SCORE = 5.0
 # Sizes are taken to vary by at least this share from one upload day to the next.
 MIN_GROWTH_SPREAD = 0.05
 
-# The median absolute deviation of normal data times this is its standard deviation.
-_MAD_TO_DEVIATION = 1.4826
+# So many upload days in a row with one size are also reported as one frozen stretch.
+MIN_FROZEN_DAYS = 3
+
+# The chance that a size stops changing starts from this guess, and a pool's chance counts as so many own days.
+_STALL_CHANCE = 0.02
+_PRIOR_DAYS = 2
+
+# For normal data: the standard deviation per median absolute deviation, and per distance between the outer deciles.
+_PER_MAD = 1.4826
+_PER_DECILE_RANGE = 0.3902
+
+_MEASURES = ("gap", "n_uploads", "growth")
+
+
+def _median(values: Column) -> Column:
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - back, 1)) for back in (1, 0))
+        return (lower + upper) / 2
+
+    return let(F.sort_array(values), middle)
+
+
+def _habit(values: Column) -> Column:
+    """The `usual` one among values, their robust `spread`, and their number `n`."""
+
+    def around(usual: Column) -> Column:
+        spread = _median(F.transform(values, lambda value: F.abs(value - usual))) * _PER_MAD
+        return F.struct(usual.alias("usual"), spread.alias("spread"), F.size(values).alias("n"))
+
+    return let(_median(values), around)
+
+
+def _measured_days(assets: DataFrame, uploads: DataFrame, as_of: date) -> DataFrame:
+    """One row per dataset and upload day, with the `_MEASURES`; `growth` is null unless the size `changes`.
+
+    A day `stalls` if it is the first of a stretch on which the size stays the same.
+    """
+    calendar, whole = asset_calendar(), Window.partitionBy("uid")
+    before = calendar.rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        without_redeliveries(uploads.where(upload_day() <= as_of))
+        .groupBy("uid", upload_day())
+        .agg(F.count("*").alias("n_uploads"), closing_size())
+        .join(assets.select("uid", "agency", F.coalesce("frequency", F.lit("")).alias("pool")), "uid")
+    )
+    return (
+        days.withColumns(
+            {
+                "gap": F.datediff("day", F.lag("day").over(calendar)),
+                "size_before": F.last("size", ignorenulls=True).over(before),
+                "is_last": F.lead("day").over(calendar).isNull(),
+                # Unlike the gaps between uploads, this also describes a dataset that was uploaded only once.
+                "pace": (F.datediff(F.lit(as_of), F.min("day").over(whole)) + 1) / F.count("*").over(whole),
+            }
+        )
+        .withColumn("changes", F.col("size") != F.col("size_before"))
+        .withColumns(
+            {
+                "growth": F.when(F.col("changes"), F.log1p("size") - F.log1p("size_before")),
+                "stalls": ~F.col("changes") & F.coalesce(F.last("changes", ignorenulls=True).over(before), F.lit(True)),
+                "n_changes": F.count_if("changes").over(whole),
+            }
+        )
+    )
+
+
+def _pooled_habits(days: DataFrame) -> DataFrame:
+    """The habits of each `pool`. The values are rounded, so that their exact quantiles take little memory."""
+
+    def pooled(value: Column, decimals: int, otherwise: float | None) -> Column:
+        deciles = F.percentile(F.round(value, decimals), [0.1, 0.5, 0.9])
+        known = F.when(F.count("*") >= MIN_POOL_DAYS, deciles)
+        usual, spread = F.coalesce(known[1], F.lit(otherwise)), (known[2] - known[0]) * _PER_DECILE_RANGE
+        return F.struct(usual.alias("usual"), spread.alias("spread"))
 
+    return days.groupBy("pool").agg(
+        pooled(F.when(F.col("is_last"), F.col("pace")), 1, None).alias("pooled_gap"),
+        pooled(F.col("n_uploads"), 0, 1.0).alias("pooled_n_uploads"),
+        pooled(F.col("growth"), 3, 0.0).alias("pooled_growth"),
+        F.count_if(F.col("stalls") & (F.col("n_changes") > 0)).alias("pooled_stalls"),
+        F.count_if("changes").alias("pooled_changes"),
+    )
+
+
+def _with_own_habits(days: DataFrame) -> DataFrame:
+    """Add the dataset's habit of each measure to `own`. The day's own value has no part in it."""
+    calendar = asset_calendar()
+
+    def values(first: int, last: int) -> Column:
+        span = calendar.rowsBetween(first, last)
+        return F.struct(*(F.collect_list(name).over(span).alias(name) for name in _MEASURES))
+
+    def habit(name: str) -> Column:
+        earlier, later = F.col("earlier")[name], F.col("later")[name]
+        return let(F.when(F.size(earlier) >= MIN_OWN_VALUES, earlier).otherwise(F.concat(earlier, later)), _habit)
 
-def _score(measure: str, value: Column, least_spread: Column) -> Column:
-    """How far a value is above the dataset's median of a measure. `least_spread` is leeway for regular ones."""
-    spread = F.greatest(F.col(f"{measure}_deviation") * _MAD_TO_DEVIATION, least_spread)
-    return (value - F.col(f"usual_{measure}")) / spread
+    neighbours = days.withColumns({"earlier": values(-HABIT_DAYS, -1), "later": values(1, HABIT_DAYS)})
+    return neighbours.withColumn("own", once(F.struct(*(habit(name).alias(name) for name in _MEASURES))))
+
+
+def _with_stalls(days: DataFrame) -> DataFrame:
+    """Add the upload days for which the size has stood still, and the odds of a change before it began to."""
+    calendar, whole = asset_calendar(), Window.partitionBy("uid")
+    counted = days.withColumns(
+        {
+            "changes_so_far": F.count_if("changes").over(calendar),
+            "earlier_stalls": F.greatest(F.count_if("stalls").over(calendar) - 1, F.lit(0)),
+            "n_stalls": F.count_if("stalls").over(whole),
+        }
+    )
+
+    def chance(n_stalls: Column, n_changes: Column, prior: Column | float) -> Column:
+        return (n_stalls + _PRIOR_DAYS * prior) / (n_stalls + n_changes + _PRIOR_DAYS)
+
+    others = (F.col(f"pooled_{name}") - F.col(f"n_{name}") for name in ("stalls", "changes"))
+    own_chance = chance(F.col("earlier_stalls"), F.col("changes_so_far"), chance(*others, _STALL_CHANCE))
+    stretch = Window.partitionBy("uid", "changes_so_far")
+    return counted.withColumns(
+        {
+            # A dataset whose size never changes is refreshed in place, and has no empty uploads.
+            "odds_of_change": F.when(F.col("n_changes") > 0, 1 / own_chance - 1),
+            "days_unchanged": F.count_if(~F.col("changes")).over(stretch.orderBy("day")),
+            "stretch_days": F.count_if(~F.col("changes")).over(stretch),
+        }
+    )
+
+
+def _usual(measure: str) -> Column:
+    return F.coalesce(F.col("own")[measure]["usual"], F.col(f"pooled_{measure}")["usual"])
+
+
+def _score(measure: str, value: Column, least_spread: Column, direction: int = 1) -> Column:
+    """How far a value lies beyond the habit, in spreads. `least_spread` is leeway for very regular datasets."""
+
+    def beyond(habit: Column) -> Column:
+        return direction * (value - habit["usual"]) / F.greatest(habit["spread"], least_spread)
+
+    own, pooled = F.col("own")[measure], F.col(f"pooled_{measure}")
+    return F.least(beyond(own), F.when(own["n"] < MIN_OWN_VALUES, beyond(pooled)))
 
 
 def _finding(pattern: str, observed: Column, expected: Column, score: Column, day: Column | None = None) -> Column:
@@ -40,7 +183,7 @@ def _finding(pattern: str, observed: Column, expected: Column, score: Column, da
 
 
 def _rhythm_findings(as_of: date) -> list[Column]:
-    gap, usual_gap, n_uploads, usual_uploads = map(F.col, ("gap", "usual_gap", "n_uploads", "usual_n_uploads"))
+    gap, usual_gap, n_uploads, usual_uploads = F.col("gap"), _usual("gap"), F.col("n_uploads"), _usual("n_uploads")
     leeway = F.greatest(usual_gap / 4, F.lit(1.0))
     silence = F.when(F.col("is_last"), F.datediff(F.lit(as_of), "day"))
     return [
@@ -51,47 +194,20 @@ def _rhythm_findings(as_of: date) -> list[Column]:
 
 
 def _size_findings() -> list[Column]:
-    size, size_before, changing_share = map(F.col, ("size", "size_before", "changing_share"))
-    usual_size = F.expm1(F.log1p(size_before) + F.col("usual_growth"))
-    one_row = F.try_divide(F.lit(1), size_before + 1.0)
-    growth_score = _score("growth", F.col("growth"), F.greatest(F.lit(MIN_GROWTH_SPREAD), one_row))
-    odds_of_change = F.when(size == size_before, F.try_divide(changing_share, 1 - changing_share))
+    size, size_before, growth, odds = map(F.col, ("size", "size_before", "growth", "odds_of_change"))
+    usual_size = F.expm1(F.log1p(size_before) + _usual("growth"))
+    leeway = F.greatest(F.lit(MIN_GROWTH_SPREAD), F.try_divide(F.lit(1), size_before + 1.0))
+    days_unchanged = F.when(~F.col("changes"), F.col("days_unchanged"))
+    ends_stretch = days_unchanged == F.col("stretch_days")
+    frozen_days = F.when(ends_stretch & (days_unchanged >= MIN_FROZEN_DAYS), days_unchanged)
     return [
-        _finding("size_jump", size, usual_size, growth_score),
-        _finding("size_fall", size, usual_size, -growth_score),
-        _finding("empty_upload", size, usual_size, odds_of_change),
+        _finding("size_jump", size, usual_size, _score("growth", F.when(growth > 0, growth), leeway)),
+        _finding("size_fall", size, usual_size, _score("growth", F.when(growth < 0, growth), leeway, direction=-1)),
+        _finding("empty_upload", size, usual_size, days_unchanged * odds),
+        _finding("frozen_size", frozen_days, F.try_divide(F.lit(1), odds), frozen_days * odds),
     ]
 
 
-def _with_habits(days: DataFrame) -> DataFrame:
-    """Add each upload day's `gap` and `growth`, and the dataset's median and deviation of every measure."""
-    calendar, whole = asset_calendar(), Window.partitionBy("uid")
-    size_before = F.last("size", ignorenulls=True).over(calendar.rowsBetween(Window.unboundedPreceding, -1))
-    measures = ("gap", "n_uploads", "growth")
-    return (
-        days.withColumns(
-            {
-                "gap": F.datediff("day", F.lag("day").over(calendar)),
-                "size_before": size_before,
-                "is_last": F.lead("day").over(calendar).isNull(),
-                "n_days": F.count("*").over(whole),
-            }
-        )
-        .where(F.col("n_days") >= MIN_UPLOAD_DAYS)
-        .withColumn("growth", F.log1p("size") - F.log1p("size_before"))
-        .withColumns({f"usual_{name}": F.median(name).over(whole) for name in measures})
-        .withColumns(
-            {
-                "changing_share": F.avg((F.col("size") != F.col("size_before")).cast("int")).over(whole),
-                **{
-                    f"{name}_deviation": F.median(F.abs(F.col(name) - F.col(f"usual_{name}"))).over(whole)
-                    for name in measures
-                },
-            }
-        )
-    )
-
-
 def unusual_update_patterns(assets: DataFrame, uploads: DataFrame, as_of: date) -> DataFrame:
     """One row per asset, day and `pattern`, with what was `observed` and `expected`, and a `score`.
 
@@ -99,17 +215,14 @@ def unusual_update_patterns(assets: DataFrame, uploads: DataFrame, as_of: date)
     * "gone_silent": so are the days since the last upload; the row is dated `as_of`.
     * "upload_storm": the day has far more uploads than usual.
     * "size_jump" and "size_fall": the day's closing size is far from the usual growth.
-    * "empty_upload": the size did not change, though it nearly always does. The upload reset the freshness
-      clock and brought nothing.
+    * "empty_upload": the size did not change, though it usually does. The upload reset the freshness clock and
+      brought nothing.
+    * "frozen_size": the last of several such upload days in a row; `observed` is their number.
 
-    Habits are medians and median absolute deviations, which the departures themselves hardly move. The
-    score is in robust standard deviations; for an empty upload it is the odds that a day changes the size.
+    Habits are medians, and the score is in robust standard deviations. For an unchanged size it is the odds of a
+    change, as they stood before the size stopped changing, times the upload days since.
     """
-    days = (
-        without_redeliveries(uploads.where(upload_day() <= as_of))
-        .groupBy("uid", upload_day())
-        .agg(F.count("*").alias("n_uploads"), closing_size())
-    )
-    findings = F.array(*_rhythm_findings(as_of), *_size_findings())
-    found = _with_habits(days).select("uid", F.inline(findings)).where(F.isnotnull("pattern"))
-    return assets.select("uid", "agency").join(found, "uid")
+    days = materialize(_measured_days(assets, uploads, as_of))
+    pooled = lookup(days, materialize(_pooled_habits(days)), on=["pool"], spread_by=["uid"], how="inner")
+    findings = F.inline(F.array(*_rhythm_findings(as_of), *_size_findings()))
+    return _with_own_habits(_with_stalls(pooled)).select("uid", "agency", findings).where(F.isnotnull("pattern"))

@@ -16,11 +16,12 @@ from pyspark.sql import SparkSession
 from shelflife.sources.output import OutputFolder
 from shelflife.sources.scratch import new_folder
 
-# The days that queries use when they are given none: for the current pull, the raw exports and the end of
-# the change feed. They are fixed so that results can be compared over time; the command line passes today.
+# The days that queries use when they are given none: for the current pull, the raw exports, and the ends of the change
+# feed and of the later uploads. They are fixed so that results can be compared; the command line passes today.
 REPORT_DAY = date(2024, 6, 30)
 EXPORT_DAY = date(2024, 6, 26)
 FEED_END_DAY = date(2024, 7, 14)
+LOG_END_DAY = date(2024, 8, 4)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> OutputFolder:

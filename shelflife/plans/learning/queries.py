@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife import Catalog, Pull
 from shelflife.learning import anomalies, peers, risk, suggestions
@@ -14,12 +15,12 @@ from shelflife.operators.pulls import complete_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_scorecard
 from shelflife.periods import month_start
-from shelflife.plans import REPORT_DAY
+from shelflife.plans import LOG_END_DAY, REPORT_DAY
 
 
 def late_release_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The chance of coming late, for the plans of the last three months, of this one and of the future."""
-    releases = earliest_releases(Catalog(spark, data_dir).tracker, texts=True)
+    releases = earliest_releases(Catalog(spark, data_dir).tracker, texts=["dataset"])
     return risk.late_release_risk(releases, train_before=month_start(as_of, -3), as_of=as_of)
 
 
@@ -50,3 +51,13 @@ def unusual_update_patterns(spark: SparkSession, data_dir: str, as_of: date = RE
     """The silences, storms, size jumps and empty uploads that depart from a dataset's own habits."""
     catalog = Catalog(spark, data_dir)
     return anomalies.unusual_update_patterns(counted_assets(catalog.inventory), catalog.uploads, as_of)
+
+
+def later_update_patterns(
+    spark: SparkSession, data_dir: str, as_of: date = LOG_END_DAY, since: date = REPORT_DAY
+) -> DataFrame:
+    """The same departures in the uploads after the last report, judged by the habits of the whole log before."""
+    catalog = Catalog(spark, data_dir)
+    uploads = catalog.uploads.unionByName(catalog.table("later_updates"))
+    found = anomalies.unusual_update_patterns(counted_assets(catalog.inventory), uploads, as_of)
+    return found.where(F.col("day") > since)

@@ -44,6 +44,8 @@ _TRACKER = {
     "url1": _TEXT,
 }
 
+_UPLOADS = {"update_id": _LONG, "uid": _TEXT, "updated_at": _MOMENT, "received_at": _MOMENT, "row_count": _LONG}
+
 INVENTORY_COLUMNS = tuple(_INVENTORY)
 TRACKER_COLUMNS = tuple(_TRACKER)
 
@@ -64,7 +66,7 @@ SCHEMAS = {
     "inventory_changes": _schema(
         change_id=_LONG, changed_at=_MOMENT, received_at=_MOMENT, is_deleted=_FLAG, **_INVENTORY
     ),
-    "asset_updates": _schema(
-        update_id=_LONG, uid=_TEXT, updated_at=_MOMENT, received_at=_MOMENT, row_count=_LONG
-    ),
+    "asset_updates": _schema(**_UPLOADS),
+    "typed_inventory": _schema(**_INVENTORY),
+    "later_updates": _schema(**_UPLOADS),
 }
