@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,26 @@ _ISO_FORM = rf"\A(?:{YEAR})-\d\d-\d\d(?:[Tt ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?\z"
 _SLASH_FORM = rf"\A(\d\d?)/(\d\d?)/({YEAR})\z"
 _NAMED_FORM = rf"(?i)\A(?:{_MONTH_NAME}) (\d\d?), ({YEAR})\z"
 
+# What the letters of a date format stand for. A zone is accepted and dropped, never applied.
+_FORMAT_FIELDS = {
+    "yyyy": f"(?<year>{YEAR})",
+    "MMMM": f"(?<month>{'|'.join(MONTHS)})",
+    "MMM": f"(?<month>{'|'.join(month[:3] for month in MONTHS)})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "HH": r"(?<hour>\d\d)",
+    "H": r"(?<hour>\d\d?)",
+    "hh": r"(?<hour>0[1-9]|1[0-2])",
+    "h": r"(?<hour>0?[1-9]|1[0-2])",
+    "mm": r"(?<minute>\d\d)",
+    "ss": r"(?<second>[0-5]\d)",
+    "SSS": r"(?<fraction>\d{1,6})",
+    "a": "(?<half>[ap])m",
+    "XXX": r"(?:z|[+-]\d\d:\d\d)",
+}
+
 
 def month_number(name: Column) -> Column:
     """1 to 12 for text that starts with the first three letters of an English month, else 0."""
@@ -27,12 +50,44 @@ def month_number(name: Column) -> Column:
     return F.find_in_set(F.lower(F.substring(name, 1, 3)), short_names)
 
 
-def read_moment(text: Column) -> Column:
+def _format_pattern(date_format: str) -> str:
+    """The regular expression for a format that is made of `_FORMAT_FIELDS`, 'quoted text' and punctuation."""
+
+    def translate(token: re.Match) -> str:
+        if token["letter"] and token[0] not in _FORMAT_FIELDS:
+            raise ValueError(f"The date format {date_format!r} has the unknown field {token[0]!r}.")
+        return _FORMAT_FIELDS.get(token[0]) or re.escape(token["quoted"] or token[0])
+
+    pattern = re.sub(r"'(?P<quoted>[^']+)'|(?P<letter>[A-Za-z])(?P=letter)*|.", translate, date_format)
+    if any(pattern.count(f"<{name}>") != 1 for name in ("year", "month", "day")):
+        raise ValueError(f"The date format {date_format!r} needs one year, one month and one day.")
+    return rf"(?i)\A{pattern}\z"
+
+
+def _in_format_as_iso(text: Column, date_format: str) -> Column:
+    """The text rewritten for Spark's cast if it has the format, else null."""
+    pattern = _format_pattern(date_format)
+
+    def field(name: str) -> Column:
+        return F.regexp_replace(text, pattern, f"${{{name}}}") if f"<{name}>" in pattern else F.lit("0")
+
+    month = month_number(field("month")) if "MMM" in date_format else field("month")
+    hour = field("hour")
+    if "<half>" in pattern:
+        hour = hour.cast("int") % 12 + F.when(F.lower(field("half")) == "p", 12).otherwise(0)
+    parts = (field("year"), month, field("day"), hour, field("minute"), field("second"), field("fraction"))
+    return F.when(text.rlike(pattern), F.format_string("%s-%s-%s %s:%s:%s.%s", *parts))
+
+
+def read_moment(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Read date text as a timestamp without a zone; missing and unreadable text gives null.
 
     Accepted, whatever the outer spaces and the letter case, are `2021-03-05` with an optional time and
     fraction, `3/5/2021`, `March 5, 2021` and `Mar 5, 2021`. The patterns check the form, since Spark's
     cast alone would also take `2021` or a zone; the cast then checks that the moment exists.
+
+    Args:
+        extra_formats: Further forms to accept, such as `dd MMM yyyy`; the first that a text has decides.
     """
     text = F.trim(text)
     named_as_iso = F.concat_ws(
@@ -46,17 +101,17 @@ def read_moment(text: Column) -> Column:
         .when(text.rlike(_SLASH_FORM), F.regexp_replace(text, _SLASH_FORM, "$3-$1-$2"))
         .when(text.rlike(_NAMED_FORM), named_as_iso)
     )
-    return as_iso.try_cast("timestamp_ntz")
+    return F.coalesce(as_iso, *(_in_format_as_iso(text, form) for form in extra_formats)).try_cast("timestamp_ntz")
 
 
-def read_day(text: Column) -> Column:
+def read_day(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The day of `read_moment`."""
-    return read_moment(text).cast("date")
+    return read_moment(text, extra_formats).cast("date")
 
 
-def is_unreadable(text: Column) -> Column:
+def is_unreadable(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Whether something is written that is not a date. Missing text is no fault."""
-    return ~is_blank(text) & read_moment(text).isNull()
+    return ~is_blank(text) & read_moment(text, extra_formats).isNull()
 
 
 def date_state(text: Column) -> Column:

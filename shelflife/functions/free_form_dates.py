@@ -17,30 +17,46 @@ _DAY = r"(?<d>\d\d?)"
 _GAP = r"[-/.,\s]{1,3}"
 _OPTIONAL_GAP = r"[-/.,\s]{0,3}"
 
-# The forms that are looked for anywhere in the text, most precise first. The first that is found decides,
-# so an impossible day such as 2/30/2021 is not passed off as a month or a year.
+# A date in digits has one kind of separator, and is not a piece of a longer code such as a telephone number.
+_SEPARATOR, _SAME_SEPARATOR = r"(?<s> ?[-/.] ?| )", r"\k<s>"
+_CODE_START, _CODE_END = r"(?<![a-z#])(?<!\w[-/.])", r"(?![a-z]|[-/.]\d)"
+
+# A plain number is a date only if it stands alone or follows one of these words.
+_DATE_WORDS = (
+    "about", "around", "autumn", "circa", "date", "dated", "during", "early", "fall", "from", "fy", "in", "late", "mid",
+    "on", "published", "released", "since", "spring", "summer", "winter", "year",
+)
+_ANNOUNCED = rf"(?:\A[ (\[~]*(?=\d+[ )\].?]*\z)|\b(?:{'|'.join(_DATE_WORDS)})[-:, ]{{0,2}})"
+
+# The forms that are looked for anywhere in the text: those that name a month first, since digits beside them are
+# likely something else. The first that is found decides, so an impossible day such as 2/30/2021 is not passed
+# off as a month or a year.
 _FORMS = (
-    ("day", _YEAR + _GAP + _MONTH + _GAP + _DAY),
-    ("day", _MONTH + _GAP + _DAY + _GAP + _ANY_YEAR),
     ("day", _MONTH_NAME + _OPTIONAL_GAP + _DAY + _GAP + _ANY_YEAR),
     ("day", _DAY + _OPTIONAL_GAP + _MONTH_NAME + _OPTIONAL_GAP + _ANY_YEAR),
     ("day", _YEAR + _OPTIONAL_GAP + _MONTH_NAME + _OPTIONAL_GAP + _DAY),
-    ("day", _YEAR + r"(?<m>\d\d)(?<d>\d\d)"),
     ("month", _MONTH_NAME + _OPTIONAL_GAP + _YEAR),
+    ("day", _CODE_START + _YEAR + _SEPARATOR + _MONTH + _SAME_SEPARATOR + _DAY + _CODE_END),
+    ("day", _CODE_START + _MONTH + _SEPARATOR + _DAY + _SAME_SEPARATOR + _ANY_YEAR + _CODE_END),
+    ("day", _ANNOUNCED + _YEAR + r"(?<m>\d\d)(?<d>\d\d)" + _CODE_END),
     ("month", _YEAR + _OPTIONAL_GAP + _MONTH_NAME),
     ("quarter", _QUARTER + _OPTIONAL_GAP + _YEAR),
     ("quarter", _YEAR + _OPTIONAL_GAP + _QUARTER),
-    ("month", _MONTH + "[-/.]" + _YEAR),
-    ("month", _YEAR + "[-/.]" + _MONTH),
-    ("year", _YEAR),
+    ("month", _CODE_START + _MONTH + "[-/.]" + _YEAR + _CODE_END),
+    ("month", _CODE_START + _YEAR + "[-/.]" + _MONTH + _CODE_END),
+    ("year", _ANNOUNCED + _YEAR + _CODE_END),
 )
 
+# As in C's strptime, the two-digit years 69 to 99 are of the last century.
+LATEST_SHORT_YEAR = 2068
+
 # Applied in order to the lower-cased text before the forms are looked for.
 _CLEANUPS = (
     (r"(?U)\s+", " "),
     (r"(?<![\d-])([12])-(\d{3})(?![\d-])", "$1$2"),  # A stray hyphen in the year: 2-021.
     (r"t?(?<!\d)\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[+-]\d\d:?\d\d)?", " "),  # A time of day and its offset.
     (r"(?<=\d)(?:st|nd|rd|th)\b| of\b", ""),  # "5th of March".
+    (r"\b(?:v|ver|version|rev|revision|build)\.? ?\d+(?:\.\d+)+", " "),  # A version number.
 )
 
 
@@ -65,12 +81,12 @@ def _assemble(parts: Column, latest_year: int) -> Column:
     return F.when(found.isNotNull(), F.struct(found.alias("day"), precision.alias("precision")))
 
 
-def recover_date(text: Column, latest_year: int) -> Column:
+def recover_date(text: Column, latest_year: int = LATEST_SHORT_YEAR) -> Column:
     """A struct of the `day` that the text names and its `precision`, or null if it names none.
 
     Words around the date, weekdays, ordinals, times and zones are ignored. Numeric dates are month first
     unless only the other reading exists. A month, quarter or year stands for its first day, and a two-digit
-    year for the last such year up to `latest_year`.
+    year for the last such year up to `latest_year`. Numbers of rooms, tickets, telephones and versions are no dates.
     """
     cleaned = F.lower(text)
     for pattern, replacement in _CLEANUPS:

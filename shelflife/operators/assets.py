@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def made_public_text(policy: Policy = PRODUCTION) -> Column:
     return replace_values(F.col("update_datemadepublic"), policy.date_repairs)
 
 
+def _made_public(policy: Policy) -> Column:
+    text = made_public_text(policy)
+    return F.coalesce(read_day(text), recover_date(text)["day"]) if policy.free_form_made_public else read_day(text)
+
+
 def is_candidate(policy: Policy = PRODUCTION) -> Column:
     """Whether the inventory entry is of a type that may count as a dataset."""
     return F.isnotnull("type") & F.col("type").isin(*policy.asset_types)
@@ -74,10 +79,13 @@ def mark_counted(entries: DataFrame, parent_ids: DataFrame, policy: Policy = PRO
     )
 
 
-def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION, keep: Sequence[str] = ()) -> DataFrame:
     """Every asset once, cleaned and marked by `mark_counted`.
 
     `agency` is the name to report under and `listed_agency` the raw one. Unreadable dates are null.
+
+    Args:
+        keep: Further columns of the inventory to return as they are.
     """
     return mark_counted(inventory, published_parent_ids(inventory, policy), policy).select(
         *scope_of(inventory),
@@ -87,8 +95,8 @@ def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFr
         "name",
         "url",
         F.col("type").alias("asset_type"),
-        read_day(made_public_text(policy)).alias("made_public"),
-        read_day(F.col("last_data_updated_date")).alias("last_updated"),
+        _made_public(policy).alias("made_public"),
+        read_day(F.col("last_data_updated_date"), policy.date_formats).alias("last_updated"),
         "row_count",
         F.col("update_automation").alias("automation"),
         F.col("update_updatefrequency").alias("frequency"),
@@ -96,6 +104,7 @@ def classify_assets(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFr
         "parent_uid",
         "is_candidate",
         "is_counted",
+        *keep,
     )
 
 
@@ -116,7 +125,7 @@ def inventory_dates(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFr
     )
 
 
-def recovered_dates(inventory: DataFrame, as_of: date) -> DataFrame:
+def recovered_dates(inventory: DataFrame) -> DataFrame:
     """Every entry's date made public, read as leniently as is safe.
 
     `state` is "readable" for the standard forms, "recovered" where only `recover_date` finds a date, and
@@ -132,7 +141,7 @@ def recovered_dates(inventory: DataFrame, as_of: date) -> DataFrame:
     )
     return (
         inventory.withColumn("standard", read_day(text))
-        .withColumn("recovered", F.when(needs_search, recover_date(text, latest_year=as_of.year + 1)))
+        .withColumn("recovered", F.when(needs_search, recover_date(text)))
         .select(
             "uid",
             text.alias("date_text"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,23 +52,27 @@ def charged_agency() -> Column:
     return F.coalesce(F.when(is_released(), F.col("listed_agency")), "planned_by")
 
 
-def earliest_releases(tracker: DataFrame, policy: Policy = PRODUCTION, *, texts: bool = False) -> DataFrame:
+def earliest_releases(
+    tracker: DataFrame, policy: Policy = PRODUCTION, *, texts: bool | Collection[str] = False
+) -> DataFrame:
     """The live tracker rows: the earliest release of each asset, and every row without an asset id.
 
     The tracker's agency becomes `planned_by`. `delay_days` is the time from deadline to release, and
     `on_time` says whether that is within the grace period.
 
     Args:
-        texts: Also return `dataset`, `description` and `link`. They are most of the tracker's bytes and
-            break ties last, so leaving them out of the scan and the shuffle changes no other column.
+        texts: Also return `dataset`, `description` and `link`, or only as far as the named ones. They are most of
+            the tracker's bytes and break ties last, so leaving the later ones out changes no other column.
     """
-    text_columns = _TEXTS if texts else {}
+    names = list(_TEXTS.values())
+    n_texts = len(names) if texts is True else max((names.index(name) + 1 for name in texts or ()), default=0)
+    text_columns = dict(list(_TEXTS.items())[:n_texts])
     live = tracker.where(is_live(policy)).select(
         *scope_of(tracker),
         "u_id",
         F.col("agency").alias("planned_by"),
         "release_status",
-        *(read_moment(F.col(raw)).alias(name) for raw, name in DATE_COLUMNS.items()),
+        *(read_moment(F.col(raw), policy.date_formats).alias(name) for raw, name in DATE_COLUMNS.items()),
         *(F.col(raw).alias(name) for raw, name in text_columns.items()),
     )
     order = [F.asc_nulls_last(name) for name in (*_PRECEDENCE, *text_columns.values())]
@@ -77,7 +82,7 @@ def earliest_releases(tracker: DataFrame, policy: Policy = PRODUCTION, *, texts:
         first_row(live.where(F.isnotnull("u_id")), key_of(live, "u_id"), order).withColumn("has_id", F.lit(True)),
         live.where(F.isnull("u_id")).withColumn("has_id", F.lit(False)),
     )
-    if texts:
+    if "link" in releases.columns:
         releases = releases.withColumn("link", first_link(F.col("link")))
     return releases.withColumn("delay_days", elapsed_days(F.col("plan_at"), F.col("released_at"))).withColumn(
         "on_time", (F.col("delay_days") < policy.grace_days).eqNullSafe(True)

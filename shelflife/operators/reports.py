@@ -154,7 +154,7 @@ def source_recency(inventory: DataFrame, as_of: date, policy: Policy = PRODUCTIO
     """When the reports were made, and when each source that the inventory lists was last updated."""
     sources = inventory.where(F.col("uid").isin(*policy.source_labels)).select(
         replace_values(F.col("uid"), policy.source_labels).alias("source"),
-        read_day(F.col("last_data_updated_date")).alias("updated_on"),
+        read_day(F.col("last_data_updated_date"), policy.date_formats).alias("updated_on"),
     )
     reports = inventory.sparkSession.range(1, numPartitions=1).select(
         F.lit(REPORTS_SOURCE).alias("source"), F.lit(as_of).alias("updated_on")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import is_unreadable
+from shelflife.functions.text import is_blank
 from shelflife.operators.assets import mark_counted, published_parent_ids
 from shelflife.operators.pulls import is_complete, key_of, scope_of, without_copies
 from shelflife.operators.releases import DATE_COLUMNS, is_live
@@ -17,6 +18,8 @@ from shelflife.policy import PRODUCTION, Policy
 from shelflife.scaling.joins import union_all
 from shelflife.sources.scratch import materialize
 
+UPDATE_TEXT = "last_data_updated_date"
+
 _GATE_COUNTS = {
     "n_assets": "asset",
     "n_plans": "plan",
@@ -25,25 +28,27 @@ _GATE_COUNTS = {
 }
 
 
-def _inventory_rejects(inventory: DataFrame, policy: Policy) -> DataFrame:
-    """Unreadable dates are rare, so they are found first, and only their assets' parents are looked up."""
-    text = F.col("last_data_updated_date")
-    suspects = materialize(
-        inventory.where(is_unreadable(text)).select(*key_of(inventory, "uid"), "type", "parent_uid", text)
-    )
-    return mark_counted(suspects, published_parent_ids(inventory, policy, of=suspects), policy).select(
-        *scope_of(inventory),
+def _as_rejects(marked_assets: DataFrame) -> DataFrame:
+    return marked_assets.select(
+        *scope_of(marked_assets),
         F.lit("inventory").alias("source"),
         "uid",
-        F.lit("last_data_updated_date").alias("column_name"),
-        text.alias("bad_text"),
+        F.lit(UPDATE_TEXT).alias("column_name"),
+        F.col(UPDATE_TEXT).alias("bad_text"),
         F.col("is_counted").alias("blocking"),
     )
 
 
+def _inventory_rejects(inventory: DataFrame, policy: Policy) -> DataFrame:
+    """Unreadable dates are rare, so they are found first, and only their assets' parents are looked up."""
+    unreadable = inventory.where(is_unreadable(F.col(UPDATE_TEXT), policy.date_formats))
+    suspects = materialize(unreadable.select(*key_of(inventory, "uid"), "type", "parent_uid", UPDATE_TEXT))
+    return _as_rejects(mark_counted(suspects, published_parent_ids(inventory, policy, of=suspects), policy))
+
+
 def _tracker_rejects(tracker: DataFrame, policy: Policy) -> DataFrame:
     dates = tracker.unpivot([*key_of(tracker, "u_id"), "release_status"], [*DATE_COLUMNS], "column_name", "bad_text")
-    return dates.where(is_unreadable(F.col("bad_text"))).select(
+    return dates.where(is_unreadable(F.col("bad_text"), policy.date_formats)).select(
         *scope_of(tracker),
         F.lit("tracker").alias("source"),
         F.col("u_id").alias("uid"),
@@ -61,6 +66,12 @@ def date_rejects(inventory: DataFrame, tracker: DataFrame, policy: Policy = PROD
     return _inventory_rejects(inventory, policy).unionByName(_tracker_rejects(tracker, policy))
 
 
+def classified_date_rejects(assets: DataFrame, tracker: DataFrame, policy: Policy = PRODUCTION) -> DataFrame:
+    """The `date_rejects` of a pull whose assets are classified already and have kept their `UPDATE_TEXT`."""
+    unreadable = assets.where(F.isnull("last_updated") & ~is_blank(F.col(UPDATE_TEXT)))
+    return _as_rejects(unreadable).unionByName(_tracker_rejects(tracker, policy))
+
+
 def snapshot_gate(
     manifests: DataFrame, inventories: DataFrame, trackers: DataFrame, policy: Policy = PRODUCTION
 ) -> DataFrame:

@@ -19,9 +19,14 @@ def read_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory_dates(Catalog(spark, data_dir).inventory)
 
 
-def read_free_form_dates(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+def read_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's date made public, recovered also from typos, prose, odd orders and partial dates."""
-    return recovered_dates(Catalog(spark, data_dir).inventory, as_of)
+    return recovered_dates(Catalog(spark, data_dir).inventory)
+
+
+def read_typed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date made public that each asset's owner typed freely, recovered in the same way."""
+    return recovered_dates(Catalog(spark, data_dir).table("typed_inventory"))
 
 
 def value_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 
 # Release statuses as the tracker spells them.
 RELEASED = "Released"
@@ -18,6 +20,15 @@ WHOLE_CATALOG = "Citywide"
 # Mistyped dates made public whose meaning is known.
 DATE_REPAIRS = {"August 9, 2-019": "August 9, 2019"}
 
+# Forms in which other systems commonly write dates. They are accepted only if a policy lists them.
+COMMON_DATE_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm",
+    "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "yyyy/MM/dd",
+    "MM/dd/yyyy hh:mm:ss a",
+    "dd MMM yyyy",
+)
+
 # The inventory's own entries for the two source tables, and their names in the recency report.
 SOURCE_LABELS = {"meta-inv1": "2. Published Asset Inventory", "meta-trk1": "3. Open Plan Tracker"}
 
@@ -69,6 +80,8 @@ class Policy:
         grace_days: A release is on time if it comes fewer than this many days after its deadline.
         window_days: Compliance covers the deadlines of this many days up to the report day.
         date_repairs: Whole-value corrections to the date made public.
+        date_formats: Further forms in which dates of last update, deadlines and releases may be written.
+        free_form_made_public: Whether the date made public is recovered from whatever text was typed.
         source_labels: Inventory ids of the source tables, and how the recency report names them.
     """
 
@@ -82,8 +95,21 @@ class Policy:
     grace_days: int = 14
     window_days: int = 365
     date_repairs: Mapping[str, str] = field(default_factory=DATE_REPAIRS.copy)
+    date_formats: tuple[str, ...] = ()
+    free_form_made_public: bool = False
     source_labels: Mapping[str, str] = field(default_factory=SOURCE_LABELS.copy)
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of all fields."""
+        return sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:12]
+
+    @property
+    def label(self) -> str:
+        """What an edition records of its rules: the name, and the fingerprint unless they are that standard set."""
+        is_standard = self.name in POLICIES and POLICIES[self.name].fingerprint == self.fingerprint
+        return self.name if is_standard else f"{self.name}+{self.fingerprint}"
+
 
 PRODUCTION = Policy(
     name="prod",

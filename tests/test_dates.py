@@ -9,6 +9,7 @@ from shelflife import periods
 from shelflife.functions.dates import date_state, elapsed_days, read_moment
 from shelflife.functions.free_form_dates import recover_date
 from shelflife.plans.quality.queries import read_dates, read_free_form_dates
+from shelflife.policy import COMMON_DATE_FORMATS
 from tests.support import assert_rows, frame, write_tables
 
 READABLE = {
@@ -39,6 +40,27 @@ def test_strict_reading(spark):
     assert_rows(texts.select("text", read_moment(F.col("text")), date_state(F.col("text"))), expected)
 
 
+def test_further_formats_are_read_as_strictly_and_zones_are_dropped(spark):
+    morning, day = datetime(2024, 6, 9, 8, 15), datetime(2024, 6, 9)
+    expected = {
+        **READABLE,
+        **dict.fromkeys(["2024-06-09T08:15", " 2024-06-09t08:15:00z ", "2024-06-09T08:15:00+14:30"], morning),
+        **dict.fromkeys(["2024/06/09", "09 JUN 2024", "06/09/2024 12:00:00 am"], day),
+        "06/09/2024 08:15:00 PM": datetime(2024, 6, 9, 20, 15),
+        "06/09/2024 12:15:00 PM": datetime(2024, 6, 9, 12, 15),
+        **dict.fromkeys(["2024/6/9", "9 Jun 2024", "09 June 2024", "2024/02/30", "9999/12/31", "2024-06-09T24:00"]),
+        **dict.fromkeys(["06/09/2024 13:15:00 PM", "2024-06-09T08:15:60Z", "2024-06-09T08:15:00+0400", None]),
+    }
+    texts = frame(spark, [(text,) for text in expected], "text string")
+    assert dict(texts.select("text", read_moment(F.col("text"), COMMON_DATE_FORMATS)).collect()) == expected
+
+
+@pytest.mark.parametrize("date_format", ["yyyy-MM", "yy-MM-dd", "yyyy-MM-ddTHH"])
+def test_an_unusable_format_is_refused(spark, date_format):
+    with pytest.raises(ValueError, match="date format"):
+        read_moment(F.col("text"), [date_format])
+
+
 def test_elapsed_days_are_floored(spark):
     start, tick = datetime(2023, 9, 25, 12), timedelta(microseconds=1)
     gaps = [timedelta(days) + nudge * tick for days in (-13.75, -1, -0.5, 0, 13.75, 14, 80_000) for nudge in (-1, 0, 1)]
@@ -73,7 +95,12 @@ def test_lenient_reading_of_prose_typos_and_partial_dates(spark):
         "Q3 2019": (date(2019, 7, 1), "quarter"),
         "2019Q4": (date(2019, 10, 1), "quarter"),
         "some time in 2015": (date(2015, 1, 1), "year"),
-        "mayor's office, 2015": (date(2015, 1, 1), "year"),
+        "by the mayor's office since 2015": (date(2015, 1, 1), "year"),
+        " 2015 ": (date(2015, 1, 1), "year"),
+        "May 5 2021 10.30.15": (date(2021, 5, 5), "day"),
+        "March 2021, rev 1.2.10": (date(2021, 3, 1), "month"),
+        **dict.fromkeys(["v1.2.10", "Room 1900", "ticket #1987", "call 212-555-2020", "call 555-12-2020", "1.2/2020"]),
+        **dict.fromkeys(["mayor's office, 2015", "order 20210305", "10.1.2.10", "31st April 2023"]),
         **dict.fromkeys([None, "", "TBD", "2/30/2021", "13/13/2021", "9999-12-31", "0000-00-00", "May 4", "120155"]),
     }
     assert _recovered(spark, expected) == expected
