@@ -13,6 +13,7 @@ from shelflife.functions.measures import total
 from shelflife.operators.assets import is_view
 from shelflife.scaling.ordering import with_preceding
 from shelflife.sources.catalog import literal_table
+from shelflife.sources.scratch import materialize
 
 
 def quantity_by_agency(assets: DataFrame) -> DataFrame:
@@ -32,8 +33,10 @@ def quantity_by_agency(assets: DataFrame) -> DataFrame:
 
 def published_parents(assets: DataFrame) -> DataFrame:
     """Each published parent among classified assets, with the children that are left out because of it."""
+    needed = ("uid", "parent_uid", "derived_view", "row_count", "is_counted")
+    assets = materialize(assets.where("is_candidate").select(*needed))
     families = (
-        assets.where(F.col("is_candidate") & ~F.col("is_counted"))
+        assets.where(~F.col("is_counted"))
         .groupBy(F.col("parent_uid").alias("uid"))
         .agg(
             F.count_if(is_view()).alias("n_views"),
