@@ -19,8 +19,8 @@ from shelflife.operators.reports import agency_scorecard
 from shelflife.plans.directory import all_queries
 from shelflife.policy import POLICIES, PRODUCTION
 from shelflife.session import build_session
-from shelflife.sources.catalog import MissingColumns
 from shelflife.sources.formats import FILE_FORMATS
+from shelflife.sources.readers import LAYOUTS, MissingColumns, TextLayout, WrongLayout
 from shelflife.sources.scratch import scratch_space
 from shelflife.streaming import inventory, uploads, watches
 from shelflife.streaming.ingest import start_export_ingest
@@ -44,6 +44,8 @@ STREAMS = {
 
 _OPTIONS = {
     "--input": {"required": True, "help": "folder of input tables"},
+    "--json-layout": {"choices": LAYOUTS, "default": TextLayout.json, "help": "what holds one JSON record or array"},
+    "--csv-layout": {"choices": LAYOUTS, "default": TextLayout.csv, "help": "lines, if no CSV value has a line break"},
     "--output": {"required": True, "help": "folder of output tables"},
     "--save-to": {"help": "output folder to store the result in, instead of printing its first rows"},
     "--work-dir": {"help": "where a query that writes tables keeps them, so that it can resume"},
@@ -52,6 +54,8 @@ _OPTIONS = {
     "--rules": {"choices": list(POLICIES), "default": PRODUCTION.name, "help": "the set of reporting rules"},
     "--overrides": {"type": Path, "help": "JSON file with fields of the policy to change"},
     "--target": {"help": "subfolder to publish to (default: the name of the rules)"},
+    "--keep-editions": {"type": int, "default": publish.KEPT_EDITIONS, "help": "editions of the reports to keep"},
+    "--keep-days": {"type": int, "default": archive.KEPT_DAYS, "help": "days for which every pull is kept"},
     "--snapshot-id": {"type": int, "help": "id of the new snapshot (default: the next one)"},
     "--redo": {"type": int, "nargs": "+", "default": (), "help": "snapshots to work out again"},
     "--every": {"default": "1 hour", "help": "time between batches (default: 1 hour)"},
@@ -70,9 +74,13 @@ class Commands:
     def spark(self) -> SparkSession:
         return SparkSession.getActiveSession() or build_session()
 
+    @property
+    def layout(self) -> TextLayout:
+        return TextLayout(self.args.json_layout, self.args.csv_layout)
+
     @property
     def catalog(self) -> Catalog:
-        return Catalog(self.spark, self.args.input)
+        return Catalog(self.spark, self.args.input, layout=self.layout)
 
     @property
     def output(self) -> OutputFolder:
@@ -93,7 +101,13 @@ class Commands:
     def publish(self) -> None:
         """Validate the current pull and publish the five report tables."""
         args = self.args
-        publish.run_reports(self.spark, args.input, args.output, self.as_of, args.format, self.policy, args.target)
+        publish.run_reports(
+            self.spark, args.input, args.output, self.as_of, args.format, self.policy, args.target, self.layout
+        )
+
+    def publish_archive(self) -> None:
+        """Publish each good pull of an archive in turn, keeping only the newest editions."""
+        publish.publish_archive(self.catalog, self.output, self.args.keep_editions, self.args.format, self.policy)
 
     def sheets(self) -> None:
         """Validate the current pull and export the five reports as the display's CSV sheets."""
@@ -101,13 +115,21 @@ class Commands:
 
     def refresh(self) -> None:
         """Follow an archive, and republish the reports when it has a newer valid pull."""
-        stream = start_report_refresh(self.catalog, self.output, self.policy, self.args.format, self.args.every)
-        stream.awaitTermination()
+        options = (self.args.format, self.args.every, self.args.keep_editions)
+        start_report_refresh(self.catalog, self.output, self.policy, *options).awaitTermination()
 
     def ingest(self) -> None:
         """Load a raw pull into typed tables and a quarantine."""
         ingest.ingest_pull(self.catalog, self.output)
 
+    def ingest_records(self) -> None:
+        """Load the raw inventory records, repeated assets included, into a typed table and a quarantine."""
+        ingest.ingest_inventory(self.catalog.table("inventory_export"), self.output)
+
+    def replay_quarantine(self) -> None:
+        """Move the quarantined records that can be mended to the typed table of records."""
+        ingest.replay_quarantine(self.catalog.inventory, self.output)
+
     def publish_exports(self) -> None:
         """Load a raw pull and publish its reports."""
         ingest.reports_from_exports(self.catalog, self.output, self.as_of, self.args.format, self.policy)
@@ -116,6 +138,13 @@ class Commands:
         """Add the current pull to an archive, and print its snapshot id."""
         print(archive.archive_pull(self.catalog, self.output, self.as_of, self.args.snapshot_id))
 
+    def thin_archive(self) -> None:
+        """Take old pulls out of an archive, and print the folders that can then be removed, in a safe order."""
+        with scratch_space(self.spark):
+            _, leftovers = archive.thin_archive(self.output, self.as_of, self.args.keep_days, self.policy)
+        for folder in leftovers:
+            print(folder)
+
     def backfill(self) -> None:
         """Store the scorecard of every good pull in an archive."""
         history.backfill_scorecards(self.catalog, self.output, self.policy, self.args.redo)
@@ -142,6 +171,11 @@ class Commands:
         start = STREAMS[self.args.name]
         start(self.catalog, self.output, every=self.args.every, **self._options_for(start)).awaitTermination()
 
+    def compact(self) -> None:
+        """Write a stopped stream's table in one piece at its fixed place, where other tools can read it."""
+        with self.output.next_edition() as draft:
+            draft.compact(self.args.name)
+
     def query(self) -> None:
         """Run a named query."""
         query = all_queries()[self.args.name]
@@ -184,19 +218,25 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    folders, rules, schedule = ("--input", "--output"), ("--rules", "--overrides"), ("--every", "--once")
+    folders = ("--input", "--json-layout", "--csv-layout", "--output")
+    rules, schedule = ("--rules", "--overrides"), ("--every", "--once")
     add(Commands.publish, *folders, "--as-of", "--format", *rules, "--target")
+    add(Commands.publish_archive, *folders, "--format", *rules, "--keep-editions")
     add(Commands.sheets, *folders, "--as-of", *rules)
-    add(Commands.refresh, *folders, "--format", *rules, *schedule)
+    add(Commands.refresh, *folders, "--format", *rules, *schedule, "--keep-editions")
     add(Commands.ingest, *folders)
+    add(Commands.ingest_records, *folders)
+    add(Commands.replay_quarantine, *folders)
     add(Commands.publish_exports, *folders, "--as-of", "--format", *rules)
     add(Commands.archive, *folders, "--as-of", "--snapshot-id")
+    add(Commands.thin_archive, "--output", "--as-of", "--keep-days", *rules)
     add(Commands.backfill, *folders, *rules, "--redo")
     add(Commands.asset_history, *folders)
     add(Commands.date_rejects, *folders, *rules)
     add(Commands.merge_changes, *folders)
     add(Commands.upsert_scorecard, *folders, "--as-of", *rules)
     add(Commands.stream, *folders, "--as-of", *rules, *schedule).add_argument("name", choices=list(STREAMS))
+    add(Commands.compact, "--output").add_argument("name", help="the table")
     query = add(Commands.query, "--input", "--save-to", "--format", "--work-dir", "--as-of", *rules)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the command queries")
     add(Commands.queries)
@@ -210,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(Commands(args))
-    except (FileNotFoundError, MissingColumns) as fault:
+    except (FileNotFoundError, MissingColumns, WrongLayout) as fault:
         logger.error("%s", fault)
         return EXIT_BAD_INPUT
     except publish.PullRefused as refusal:

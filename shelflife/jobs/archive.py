@@ -6,24 +6,31 @@ complete. The archive can be read as a `Catalog`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import totals
-from shelflife.operators.pulls import COMPLETE, collect_pulls, without_copies
+from shelflife.operators.pulls import COMPLETE, complete_pulls, without_copies
+from shelflife.policy import PRODUCTION, Policy
+from shelflife.pull import judged_pulls
 from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
-from shelflife.sources.catalog import Catalog, literal_table
+from shelflife.sources.catalog import EXPIRED_PULLS, Catalog, literal_table
 from shelflife.sources.files import SharedPath
 from shelflife.sources.output import OutputFolder
 from shelflife.sources.schemas import SCHEMAS
+from shelflife.sources.scratch import materialize
 
 ARCHIVE_TABLES = ("pull_manifests", "inventory_snapshots", "tracker_snapshots")
 
+# Thinning keeps every pull of this many days.
+KEPT_DAYS = 30
+
 
 def _manifest_log(archive: OutputFolder) -> str:
     return f"{archive.root}/pull_manifests.parquet"
@@ -36,12 +43,27 @@ def _announced(archive: OutputFolder) -> DataFrame:
     return literal_table(spark, [], schema)
 
 
-def _announce(archive: OutputFolder, manifests: DataFrame) -> None:
-    manifests.dropDuplicates(["snapshot_id"]).write.parquet(_manifest_log(archive), mode="append")
+def _manifest_folder(archive: OutputFolder, snapshot_id: int) -> str:
+    return f"{_manifest_log(archive)}/snapshot_id={snapshot_id}"
+
+
+def _announce(archive: OutputFolder, manifests: DataFrame, ids: Iterable[int]) -> None:
+    """Add the manifests of these snapshots to the log, each in a folder of its own."""
+    for folder in (_manifest_folder(archive, snapshot_id) for snapshot_id in ids):
+        # A stopped run may have left the folder empty; it then stays that run's.
+        with suppress(FileExistsError):
+            archive.claim(folder)
+    manifests.dropDuplicates(["snapshot_id"]).write.parquet(_manifest_log(archive), "append", "snapshot_id")
 
 
 def _ids(rows: DataFrame) -> set[int]:
-    return {pull.snapshot_id for pull in collect_pulls(rows)}
+    """The snapshots among the rows. Each is a folder that this job must name, so it holds their ids."""
+    return {row.snapshot_id for row in rows.select("snapshot_id").distinct().collect()}
+
+
+def _expired_ids(archive: OutputFolder) -> set[int]:
+    edition = archive.current()
+    return _ids(edition.read(EXPIRED_PULLS)) if EXPIRED_PULLS in edition else set()
 
 
 def _stored_ids(archive: OutputFolder) -> set[int]:
@@ -67,11 +89,14 @@ def import_snapshots(source: Catalog, archive: OutputFolder) -> set[int]:
     tables = (source.manifests, source.inventory_snapshots, source.tracker_snapshots)
     ids = _ids(union_all(*(table.select("snapshot_id") for table in tables)))
     # Rows that were copied before their manifest came may have been incomplete, and are copied again.
-    newly_announced = _ids(source.manifests) - _ids(_announced(archive))
-    if missing := sorted(ids - _stored_ids(archive) | newly_announced):
+    unknown = source.manifests.join(_announced(archive), "snapshot_id", "left_anti")
+    new_manifests = Catalog(archive.spark, archive.root).unexpired(unknown)
+    newly_announced = _ids(new_manifests)
+    missing = sorted(ids - _stored_ids(archive) | newly_announced)
+    if missing or not archive.current().tables:
         _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
-    if newly_announced:
-        _announce(archive, source.manifests.where(F.col("snapshot_id").isin(*newly_announced)))
+    if newly_announced or not SharedPath(archive.spark, _manifest_log(archive)).exists():
+        _announce(archive, new_manifests, newly_announced)
     return ids
 
 
@@ -82,28 +107,87 @@ def archive_pull(source: Catalog, archive: OutputFolder, as_of: date, snapshot_i
     it follows the archive's last manifest; pass `snapshot_id` to make such a run repeatable after it ended.
 
     Raises:
-        ValueError: The id is announced for another day.
+        ValueError: The id is announced for another day, or has expired.
     """
     brings_snapshots = all(name in source for name in ARCHIVE_TABLES)
     imported_ids = import_snapshots(source, archive) if brings_snapshots else set()
-    announced = dict(collect_pulls(_announced(archive), "as_of"))
+    announced, expired_ids = _announced(archive), _expired_ids(archive)
     if snapshot_id is None:
-        snapshot_id = max(imported_ids if brings_snapshots else announced, default=0) + 1
+        snapshot_id = max(imported_ids if brings_snapshots else _ids(announced) | expired_ids, default=0) + 1
+    if snapshot_id in expired_ids:
+        raise ValueError(f"Snapshot {snapshot_id} has already expired.")
 
-    if snapshot_id not in announced:
+    known = announced.where(F.col("snapshot_id") == snapshot_id).first()
+    if known is None:
         store_snapshot(archive, snapshot_id, source.inventory, source.tracker)
         manifest = literal_table(archive.spark, [(snapshot_id, as_of, COMPLETE)], SCHEMAS["pull_manifests"])
-        _announce(archive, manifest.withColumn("received_at", F.localtimestamp()))
-    elif announced[snapshot_id] != as_of:
-        raise ValueError(f"Snapshot {snapshot_id} is already the pull of {announced[snapshot_id]}.")
+        _announce(archive, manifest.withColumn("received_at", F.localtimestamp()), [snapshot_id])
+    elif known.as_of != as_of:
+        raise ValueError(f"Snapshot {snapshot_id} is already the pull of {known.as_of}.")
     return snapshot_id
 
 
-def archive_contents(archive: Catalog) -> DataFrame:
-    """One row per manifest, with the number of rows stored for its snapshot in each table."""
+def snapshot_sizes(archive: Catalog) -> DataFrame:
+    """The number of rows that each table stores of each snapshot that has any."""
     marks = union_all(
         archive.inventory_snapshots.select("snapshot_id", F.lit(1).alias("n_inventory_rows")),
         archive.tracker_snapshots.select("snapshot_id", F.lit(1).alias("n_tracker_rows")),
     )
-    sizes = marks.groupBy("snapshot_id").agg(*totals("n_inventory_rows", "n_tracker_rows"))
-    return archive.manifests.drop("received_at").distinct().join(sizes, "snapshot_id", "left").fillna(0)
+    return marks.groupBy("snapshot_id").agg(*totals("n_inventory_rows", "n_tracker_rows"))
+
+
+def archive_contents(archive: Catalog) -> DataFrame:
+    """One row per manifest, with the number of rows stored for its snapshot in each table."""
+    manifests = archive.manifests.drop("received_at").distinct()
+    return manifests.join(snapshot_sizes(archive), "snapshot_id", "left").fillna(0)
+
+
+def retention_outcomes(archive: Catalog, as_of: date, keep_days: int, policy: Policy = PRODUCTION) -> DataFrame:
+    """Each snapshot's `as_of`, its `n_rows` in both tables, and the `outcome` that thinning has for it.
+
+    It stays as "unannounced" without a manifest, since it may still be written; as "recent" if it is less than
+    `keep_days` old; or as "monthly" if it is the last good one of its month. Any other is "expired".
+    """
+    good = judged_pulls(archive, complete_pulls(archive.manifests), policy).where("is_good")
+    month_ends = good.groupBy(F.trunc("as_of", "month").alias("month")).agg(F.max("snapshot_id").alias("snapshot_id"))
+    outcome = (
+        F.when(F.isnull("as_of"), "unannounced")
+        .when(F.col("as_of") > as_of - timedelta(keep_days), "recent")
+        .when(F.isnotnull("month"), "monthly")
+        .otherwise("expired")
+    )
+    n_rows = F.zeroifnull(F.col("n_inventory_rows") + F.col("n_tracker_rows"))
+    return (
+        archive.manifests.select("snapshot_id", "as_of")
+        .distinct()
+        .join(snapshot_sizes(archive), "snapshot_id", "full")
+        .join(month_ends, "snapshot_id", "left")
+        .select("snapshot_id", "as_of", outcome.alias("outcome"), n_rows.alias("n_rows"))
+    )
+
+
+def thin_archive(
+    archive: OutputFolder, as_of: date, keep_days: int = KEPT_DAYS, policy: Policy = PRODUCTION
+) -> tuple[DataFrame, list[str]]:
+    """Take the expired snapshots out of an archive. The files of all others are left untouched.
+
+    One edition drops their rows and hides their manifests together, so no reader of the archive as a `Catalog` meets
+    a manifest without its rows. Their files are then removed, manifests first, as far as this run wrote them through
+    `archive`. A job never removes what another run wrote, but lists it.
+
+    Returns:
+        The `retention_outcomes`, and the folders that are left to remove, in a safe order.
+    """
+    outcomes = materialize(retention_outcomes(Catalog(archive.spark, archive.root), as_of, keep_days, policy))
+    expired = outcomes.where("outcome = 'expired'").select("snapshot_id")
+    if ids := _ids(expired):
+        with archive.next_edition() as draft:
+            draft.append(EXPIRED_PULLS, expired)
+            for name in ("inventory_snapshots", "tracker_snapshots"):
+                draft.drop_partitions(name, "snapshot_id", ids)
+
+    logged = {f"{_manifest_log(archive)}/{name}" for name in SharedPath(archive.spark, _manifest_log(archive)).names()}
+    manifests = archive.remove_own(sorted(logged & {_manifest_folder(archive, one) for one in _expired_ids(archive)}))
+    row_folders = archive.current().superseded_folders()
+    # While a manifest's file remains, readers that know nothing of editions could still follow it to the rows.
+    return outcomes, manifests + row_folders if manifests else archive.remove_own(row_folders)

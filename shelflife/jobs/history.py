@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflife.operators import history
-from shelflife.operators.pulls import complete_pulls, rows_of_pull
+from shelflife.operators.pulls import PULL_DAYS, complete_days, each_pull, pull_sequence, rows_of_pull
 from shelflife.operators.reports import agency_scorecard
 from shelflife.operators.validation import date_rejects
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.pull import Pull
-from shelflife.sources.catalog import Catalog
+from shelflife.pull import Pull, judged_pulls
+from shelflife.sources.catalog import Catalog, literal_table
 from shelflife.sources.output import Edition, OutputFolder
-from shelflife.sources.scratch import scratch_space
+from shelflife.sources.scratch import materialize, scratch_space
 
 # A backfill saves its progress after this many snapshots, which are worked out together in one plan.
 SNAPSHOTS_PER_STEP = 16
@@ -31,58 +32,73 @@ def record_date_rejects(archive: Catalog, output: OutputFolder, policy: Policy =
     return draft
 
 
+def _rules_fingerprint(rules: DataFrame, policy: Policy) -> str:
+    """A text that changes with any field of the policy and any of its age limits."""
+    hashes = F.xxhash64("frequency_label", policy.limit_column).cast("decimal(38)")
+    return f"{policy.fingerprint}/{rules.where(F.isnotnull(policy.limit_column)).agg(F.sum(hashes)).first()[0]}"
+
+
 def backfill_scorecards(
     archive: Catalog, output: OutputFolder, policy: Policy = PRODUCTION, redo: Collection[int] = ()
 ) -> Edition:
     """Store the scorecard of every good pull in `scorecards`, a folder per snapshot.
 
-    Pulls that an earlier run under the same rules has stored or refused are skipped, unless they are in `redo`.
+    The table `pulls` records what is done and under which rules. Pulls that were stored or refused under the same
+    policy and the same age limits are skipped, unless they are in `redo`; a run with nothing to do writes nothing.
     """
-    pulls = complete_pulls(archive.manifests)
-    edition = output.current()
-    # The day of each pull that is done, or None if it was refused.
-    done = dict(edition.notes["pulls"]) if edition.notes.get("rules") == policy.name else {}
-    pending = [snapshot_id for snapshot_id in pulls if snapshot_id in redo or snapshot_id not in done]
-    steps = [pending[start : start + SNAPSHOTS_PER_STEP] for start in range(0, len(pending), SNAPSHOTS_PER_STEP)]
-
-    # A first run makes the table even if it has nothing to put in it.
-    for step in steps if steps or done else [[]]:
-        days = {snapshot_id: pulls[snapshot_id] for snapshot_id in step}
-        refused = Pull.side_by_side(archive, days, policy).refused_ids()
-        good = {snapshot_id: day for snapshot_id, day in days.items() if snapshot_id not in refused}
-        done |= dict.fromkeys(refused) | {snapshot_id: str(day) for snapshot_id, day in good.items()}
-        with output.next_edition(pulls=sorted(done.items()), rules=policy.name) as edition:
-            scorecards = agency_scorecard(Pull.side_by_side(archive, good, policy).tallies())
-            edition.replace_partitions("scorecards", scorecards, "snapshot_id", step)
+    fingerprint, edition = _rules_fingerprint(archive.rules, policy), output.current()
+    days = complete_days(archive.manifests)
+    if "pulls" in edition:
+        is_done = (F.col("fingerprint") == fingerprint) & ~F.col("snapshot_id").isin(list(redo))
+        days = days.join(edition.read("pulls").where(is_done), "snapshot_id", "left_anti")
+
+    with scratch_space(output.spark):
+        pending = each_pull(materialize(days))
+        # The first run under these rules makes an edition even if it has no pull to put in it.
+        while (step := list(islice(pending, SNAPSHOTS_PER_STEP))) or edition.notes.get("fingerprint") != fingerprint:
+            pulls = pull_sequence(literal_table(output.spark, step, PULL_DAYS))
+            judged = materialize(judged_pulls(archive, pulls, policy))
+            good = Pull.side_by_side(archive, pull_sequence(judged.where("is_good")), policy)
+            with output.next_edition(rules=policy.label, fingerprint=fingerprint) as edition:
+                ids = [snapshot_id for snapshot_id, _ in step]
+                edition.replace_partitions("scorecards", agency_scorecard(good.tallies()), "snapshot_id", ids)
+                edition.upsert("pulls", ["snapshot_id"], judged.withColumn("fingerprint", F.lit(fingerprint)))
     return edition
 
 
 def read_scorecard_history(edition: Edition) -> DataFrame:
-    """The stored scorecards with their changes from pull to pull.
+    """The scorecards that are stored under the edition's rules, with their changes from pull to pull.
 
     The changes are worked out on reading, so that replacing one snapshot cannot leave the next one wrong.
     """
-    pulls = {snapshot_id: date.fromisoformat(day) for snapshot_id, day in edition.notes["pulls"] if day}
-    return history.with_scorecard_changes(edition.read("scorecards"), pulls)
+    good = edition.read("pulls").where(F.col("is_good") & (F.col("fingerprint") == edition.notes["fingerprint"]))
+    return history.with_scorecard_changes(edition.read("scorecards"), pull_sequence(good))
 
 
 def update_asset_history(archive: Catalog, output: OutputFolder) -> Edition:
-    """Bring `asset_versions` up to the archive's newest complete pull.
+    """Bring `asset_versions` up to the archive's newest complete pull; `folded_pulls` lists the pulls in it.
 
     New pulls at the end only write the versions that they close and open. A pull that was announced late,
     and belongs between two that are already folded in, causes a rebuild.
     """
-    pulls = complete_pulls(archive.manifests)
-    edition = output.current()
-    ids, folded = list(pulls), edition.notes.get("snapshot_ids", [])
-    if not folded or ids[: len(folded)] != folded or len(ids) - len(folded) > MAX_PULLS_TO_ADD:
-        with output.next_edition(snapshot_ids=ids) as edition:
-            edition.replace("asset_versions", history.asset_versions(archive.inventory_snapshots, pulls))
+    days, edition = complete_days(archive.manifests), output.current()
+    last_id, new = edition.notes.get("snapshot_id"), []
+    if last_id is not None:
+        unfolded = days.join(edition.read("folded_pulls"), "snapshot_id", "left_anti")
+        new = list(islice(each_pull(unfolded), MAX_PULLS_TO_ADD + 1))
+
+    if last_id is None or len(new) > MAX_PULLS_TO_ADD or any(snapshot_id < last_id for snapshot_id, _ in new):
+        with scratch_space(output.spark):
+            pulls = pull_sequence(days)
+            with output.next_edition(snapshot_id=pulls.last_id) as edition:
+                versions = history.asset_versions(archive.inventory_snapshots, pulls)
+                edition.replace_all({"asset_versions": versions, "folded_pulls": days})
         return edition
 
-    for n_folded, snapshot_id in enumerate(ids[len(folded) :], start=len(folded) + 1):
-        with output.next_edition(snapshot_ids=ids[:n_folded]) as edition:
+    for snapshot_id, as_of in new:
+        with output.next_edition(snapshot_id=snapshot_id) as edition:
             inventory = rows_of_pull(archive.inventory_snapshots, snapshot_id)
-            changes = history.version_changes(edition.read("asset_versions"), inventory, pulls[snapshot_id])
+            changes = history.version_changes(edition.read("asset_versions"), inventory, as_of)
             edition.upsert("asset_versions", ["uid", "version_no"], changes)
+            edition.append("folded_pulls", literal_table(output.spark, [(snapshot_id, as_of)], PULL_DAYS))
     return edition

@@ -26,6 +26,29 @@ def ingest_inventory(export: DataFrame, output: OutputFolder) -> Edition:
     return draft
 
 
+def replay_quarantine(inventory: DataFrame, output: OutputFolder) -> Edition:
+    """Move the records that can be mended from the stored `quarantine` to `inventory_records`.
+
+    Both tables change in one edition, so a record is always in exactly one of them. `replayed_records` keeps the
+    id and the first reason of all that were moved. If none can be, nothing is written.
+
+    Args:
+        inventory: Where a record without a uid looks it up by its url.
+    """
+    output.serve()
+    edition = output.current()
+    with scratch_space(output.spark):
+        quarantine = edition.read("quarantine")
+        mended = materialize(exports.mended_records(quarantine, inventory))
+        if mended.isEmpty():
+            return edition
+        with output.next_edition() as draft:
+            draft.append("replayed_records", quarantine.join(mended, "record_id", "semi").select("record_id", "reason"))
+            typed = draft.read("inventory_records").unionByName(mended)
+            draft.replace_all({"inventory_records": typed, "quarantine": quarantine.join(mended, "record_id", "anti")})
+    return draft
+
+
 def ingest_tracker(pages: DataFrame, output: OutputFolder) -> Edition:
     """Replace `release_tracker` with the entries of the usable pages, and `missing_pages` with the rest."""
     with scratch_space(output.spark), output.next_edition() as draft:

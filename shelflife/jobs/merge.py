@@ -7,14 +7,15 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.jobs.publish import PullRefused, validate
+from shelflife.jobs.publish import PullRefused, validated_assets
 from shelflife.operators.changes import apply_changes, compare_tables
-from shelflife.operators.pulls import complete_pulls
-from shelflife.operators.reports import agency_scorecard
+from shelflife.operators.pulls import complete_days, each_pull
+from shelflife.operators.reports import agency_scorecard, agency_tallies
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.pull import Pull
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Edition, OutputFolder
+from shelflife.sources.scratch import scratch_space
 
 
 def merge_inventory_changes(catalog: Catalog, output: OutputFolder) -> Edition:
@@ -28,11 +29,11 @@ def seed_scorecard(archive: Catalog, output: OutputFolder, policy: Policy = PROD
     """Start the stored `scorecard`, if there is none, from the newest good pull, if there is one."""
     if "scorecard" in output.current():
         return
-    for snapshot_id, as_of in reversed(complete_pulls(archive.manifests).items()):
+    for snapshot_id, as_of in each_pull(complete_days(archive.manifests), newest_first=True):
         pull = Pull.archived(archive, snapshot_id, as_of, policy)
-        with suppress(PullRefused), output.next_edition() as draft:
-            validate(pull)
-            draft.replace("scorecard", agency_scorecard(pull.tallies()).drop("snapshot_id"))
+        with suppress(PullRefused), scratch_space(output.spark), output.next_edition() as draft:
+            tallies = agency_tallies(pull.ledger(assets=validated_assets(pull)))
+            draft.replace("scorecard", agency_scorecard(tallies).drop("snapshot_id"))
             return
 
 

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife.operators import profiling, reports
-from shelflife.operators.pulls import without_copies
+from shelflife.operators.pulls import complete_days, each_pull
+from shelflife.operators.validation import classified_date_rejects
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.pull import Pull
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Edition, OutputFolder
+from shelflife.sources.readers import TextLayout
 from shelflife.sources.scratch import materialize, scratch_space
 
+logger = logging.getLogger(__name__)
+
 REPORT_TABLES = ("citywide", "agency", "datasets", "datasets_not_released", "dates")
 
 # How many of the offending dates a refusal quotes.
 QUOTED_FAULTS = 5
 
+# How many editions of the reports a recurring run keeps, the current one included.
+KEPT_EDITIONS = 3
+
 
 class PullRefused(Exception):
     """A pull has unreadable dates on rows that the reports use. `examples` holds a few of them."""
@@ -31,31 +40,39 @@ class PullRefused(Exception):
         super().__init__(f"Nothing was published, because of unreadable dates such as: {quoted}")
 
 
-def validate(pull: Pull) -> None:
-    """Raise `PullRefused` if the pull has a blocking date."""
-    with scratch_space(pull.inventory.sparkSession):
-        # A sorted limit is one parallel pass; a plain one would probe a clean pull in ever larger waves.
-        examples = pull.blocking_dates().orderBy("source", "uid", "column_name").take(QUOTED_FAULTS)
-    if examples:
+def validated_assets(pull: Pull) -> DataFrame:
+    """The pull's assessed assets as an intermediate table, from which all else is drawn.
+
+    Raises:
+        PullRefused: The pull has a blocking date.
+    """
+    assets = materialize(pull.assets())
+    blocking = classified_date_rejects(assets, pull.tracker, pull.policy).where("blocking")
+    # A sorted limit is one parallel pass; a plain one would probe a clean pull in ever larger waves.
+    if examples := blocking.orderBy("source", "uid", "column_name").take(QUOTED_FAULTS):
         raise PullRefused(examples)
+    return assets
 
 
-def report_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
-    """The `REPORT_TABLES` of a pull, given its ledger with texts."""
-    tallies, detail = reports.agency_tallies(ledger), reports.dataset_detail(ledger, pull.policy)
+def listing_tables(pull: Pull, assets: DataFrame, ledger: DataFrame) -> dict[str, DataFrame]:
+    """The three `REPORT_TABLES` that list datasets and sources, given a pull's assets and its ledger with texts."""
+    detail = reports.dataset_detail(ledger, pull.policy)
     return {
-        "citywide": reports.overall_summary(tallies),
-        "agency": reports.agency_scorecard(tallies),
         "datasets": detail,
         "datasets_not_released": reports.overdue_backlog(detail),
-        "dates": reports.source_recency(pull.inventory, pull.as_of, pull.policy),
+        "dates": reports.source_recency(assets, pull.as_of, pull.policy),
     }
 
 
-def _profile_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
-    counted = ledger.where("is_counted")
+def _figure_tables(ledger: DataFrame) -> dict[str, DataFrame]:
+    tallies = materialize(reports.agency_tallies(ledger))
+    return {"citywide": reports.overall_summary(tallies), "agency": reports.agency_scorecard(tallies)}
+
+
+def _profile_tables(pull: Pull, assets: DataFrame) -> dict[str, DataFrame]:
+    types, counted = assets.select(F.col("asset_type").alias("type")), assets.where("is_counted")
     return {
-        "value_profiles": profiling.value_profiles(without_copies(pull.inventory), counted, pull.tracker),
+        "value_profiles": profiling.value_profiles(types, counted, pull.tracker),
         "unrecognized_frequencies": profiling.unrecognized_frequencies(counted, pull.rules, pull.policy),
     }
 
@@ -63,24 +80,61 @@ def _profile_tables(pull: Pull, ledger: DataFrame) -> dict[str, DataFrame]:
 def publish(pull: Pull, output: OutputFolder, file_format: str = "parquet", **notes: Any) -> Edition:
     """Replace the `REPORT_TABLES`, and two profiles that show whether the rules still fit the data.
 
-    The two sources are joined once, and all tables are drawn from the stored result side by side. Readers
-    go from the tables of the earlier run to these in one step.
+    The inventory is classified once and joined to the tracker once, and all tables are drawn from the stored
+    results side by side. Afterwards `<output>/<table>` holds exactly this run's rows.
 
     Raises:
         PullRefused: The pull has a blocking date. Nothing was written.
     """
-    validate(pull)
-    notes.update(as_of=str(pull.as_of), rules=pull.policy.name)
+    notes.update(as_of=str(pull.as_of), rules=pull.policy.label)
     with scratch_space(output.spark), output.next_edition(**notes) as draft:
-        ledger = materialize(pull.ledger(texts=True).drop("snapshot_id"))
-        writes = (
-            lambda: draft.replace_all(report_tables(pull, ledger), file_format),
-            lambda: draft.replace_all(_profile_tables(pull, ledger), file_format),
-        )
-        run_together(output.spark, writes)
+        assets = validated_assets(pull)
+
+        def write(tables: dict[str, DataFrame]) -> None:
+            draft.replace_all(tables, file_format)
+
+        def write_reports() -> None:
+            ledger = materialize(pull.ledger(texts=True, assets=assets).drop("snapshot_id"))
+            steps = (lambda: write(_figure_tables(ledger)), lambda: write(listing_tables(pull, assets, ledger)))
+            run_together(output.spark, steps)
+
+        run_together(output.spark, (write_reports, lambda: write(_profile_tables(pull, assets))))
     return draft
 
 
+def publish_snapshot(
+    archive: Catalog,
+    snapshot: tuple[int, date],
+    output: OutputFolder,
+    keep_editions: int = KEPT_EDITIONS,
+    file_format: str = "parquet",
+    policy: Policy = PRODUCTION,
+) -> bool:
+    """`publish` one archived pull, given by id and day, and expire older editions. False if it is refused."""
+    snapshot_id, as_of = snapshot
+    try:
+        publish(Pull.archived(archive, snapshot_id, as_of, policy), output, file_format, snapshot_id=snapshot_id)
+    except PullRefused as refusal:
+        logger.warning("Snapshot %s is refused. %s", snapshot_id, refusal)
+        return False
+    if leftovers := output.expire(keep_editions):
+        logger.warning("Earlier runs left %d expired folders in %s; see its status.", len(leftovers), output.root)
+    return True
+
+
+def publish_archive(
+    archive: Catalog,
+    output: OutputFolder,
+    keep_editions: int = KEPT_EDITIONS,
+    file_format: str = "parquet",
+    policy: Policy = PRODUCTION,
+) -> None:
+    """Publish, oldest first, every good pull that is newer than the published one. A rerun goes on where it stopped."""
+    output.serve()
+    for snapshot in each_pull(complete_days(archive.manifests, after=output.current().notes.get("snapshot_id"))):
+        publish_snapshot(archive, snapshot, output, keep_editions, file_format, policy)
+
+
 def run_reports(
     spark: SparkSession,
     input_folder: str,
@@ -89,10 +143,11 @@ def run_reports(
     file_format: str = "parquet",
     policy: Policy = PRODUCTION,
     target: str | None = None,
+    layout: TextLayout = TextLayout(),
 ) -> Edition:
     """`publish` the input folder's current pull to `<output_folder>/<target>`.
 
     The target defaults to the policy's name, so a run under test rules leaves production alone.
     """
-    pull = Pull.current(Catalog(spark, input_folder), as_of, policy)
+    pull = Pull.current(Catalog(spark, input_folder, layout=layout), as_of, policy)
     return publish(pull, OutputFolder(spark, output_folder).child(target or policy.name), file_format)

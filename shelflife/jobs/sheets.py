@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from shelflife.jobs.publish import report_tables, validate
+from shelflife.jobs.publish import listing_tables, validated_assets
 from shelflife.operators import display
 from shelflife.operators.reports import agency_tallies
 from shelflife.pull import Pull
@@ -32,10 +32,10 @@ def export_sheets(pull: Pull, output: OutputFolder) -> Edition:
     Raises:
         PullRefused: The pull has a blocking date. Nothing was written.
     """
-    validate(pull)
     with scratch_space(output.spark):
-        ledger = materialize(pull.ledger(texts=True))
-        tallies = agency_tallies(ledger)
-        sheets = {name: display.as_text(rows) for name, rows in report_tables(pull, ledger).items()}
+        assets = validated_assets(pull)
+        ledger = materialize(pull.ledger(texts=True, assets=assets))
+        tallies = materialize(agency_tallies(ledger))
+        sheets = {name: display.as_text(rows) for name, rows in listing_tables(pull, assets, ledger).items()}
         sheets.update(citywide=display.summary_sheet(tallies), agency=display.scorecard_sheet(tallies))
         return write_sheets(sheets, output)

@@ -12,7 +12,7 @@ from shelflife.functions.text import yes_no
 from shelflife.learning.regression import predict_chance
 from shelflife.operators.freshness import is_automated
 from shelflife.operators.history import in_next_pull
-from shelflife.operators.pulls import PullDays, in_sequence
+from shelflife.operators.pulls import PullSequence, in_sequence
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def late_release_risk(releases: DataFrame, train_before: date, as_of: date, poli
     )
 
 
-def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
+def stale_risk(measurable: DataFrame, pulls: PullSequence) -> DataFrame:
     """The chance `p_stale` that each dataset of the second-newest pull is stale in the newest.
 
     The model learns from all earlier steps between pulls, and knows only the day of the newest, so the
@@ -72,7 +72,7 @@ def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     examples = materialize(
         in_sequence(verdicts, pulls)
         .select(*verdicts.columns, stratum.alias("stratum"), in_next_pull(~F.col("is_fresh")).alias("outcome"))
-        .where(F.col("snapshot_id") < max(pulls, default=None))
+        .where(F.col("snapshot_id") < pulls.last_id)
     ).withColumn("group", F.col("agency"))
 
     log_limit = F.log1p(F.greatest("limit_days", F.lit(0)))
@@ -87,7 +87,7 @@ def stale_risk(measurable: DataFrame, pulls: PullDays) -> DataFrame:
         for name in ("stale", "due")
         for trait, value in traits.items()
     }
-    scored_id = F.lit(max(sorted(pulls)[:-1], default=None))
+    scored_id = F.lit(pulls.second_last_id)
     training = examples.where((F.col("snapshot_id") < scored_id) & F.isnotnull("outcome"))
     return predict_chance(training, examples.where(F.col("snapshot_id") == scored_id), features).select(
         "uid",

@@ -9,9 +9,9 @@ from shelflife.functions.binding import let, once
 from shelflife.functions.csv_text import csv_record
 from shelflife.functions.json_text import json_members, json_record, json_records
 from shelflife.functions.measures import totals
-from shelflife.scaling.joins import first_row, union_all
+from shelflife.scaling.joins import first_row, lookup, union_all
 from shelflife.sources.schemas import INVENTORY_COLUMNS, TRACKER_COLUMNS
-from shelflife.sources.scratch import materialize_observing
+from shelflife.sources.scratch import materialize, materialize_observing
 
 HTTP_OK = 200
 
@@ -48,6 +48,7 @@ def parse_records(export: DataFrame) -> DataFrame:
         .select(
             "record_id",
             "file_name",
+            "file_format",
             *(f"record.{name}" for name in INVENTORY_COLUMNS),
             reason.alias("reason"),
             F.when(reason.isNotNull(), body).alias("body"),
@@ -62,7 +63,21 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rest of `parse_records`, with the raw body so that it can be mended and replayed."""
-    return records.where(F.isnotnull("reason")).select("record_id", "file_name", "reason", "body")
+    return records.where(F.isnotnull("reason")).select("record_id", "file_name", "reason", "body", "file_format")
+
+
+def mended_records(quarantine: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The `rejected_records` that can be saved, in the shape of `accepted_records`.
+
+    A number or flag that cannot be read becomes null. A missing uid becomes that of the only inventory entry with
+    exactly the record's url. Records that cannot be parsed, or still have no uid, are not returned.
+    """
+    readable = quarantine.where(F.col("reason").isin("no_uid", "bad_value"))
+    records = materialize(parse_records(readable).select("record_id", "file_name", *INVENTORY_COLUMNS))
+    urls = inventory.groupBy("url").agg(F.count("*").alias("n"), F.min("uid").alias("only_uid"))
+    matched = lookup(records, urls.where("n = 1 AND url != ''").drop("n"), on=["url"], spread_by=["record_id"])
+    named = matched.withColumn("uid", F.coalesce(F.nullif("uid", F.lit("")), "only_uid"))
+    return named.where(F.isnotnull("uid")).select(*records.columns)
 
 
 def latest_records(accepted: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflife.operators.freshness import measurable_assets
-from shelflife.operators.pulls import PullDays, in_sequence, rows_of_pulls, without_copies
+from shelflife.operators.pulls import PullSequence, in_sequence, rows_of_pulls, without_copies
 from shelflife.sources.schemas import INVENTORY_COLUMNS
 
 ABSENT = "absent"
@@ -27,7 +27,7 @@ VERSIONED_COLUMNS = {
 }
 
 
-def _transitions(states: DataFrame, key: str, pulls: PullDays) -> DataFrame:
+def _transitions(states: DataFrame, key: str, pulls: PullSequence) -> DataFrame:
     """For each pull but the first and each key in it or in the one before: the state `before` and `after`.
 
     A state is null where the pull lacks the key.
@@ -63,7 +63,7 @@ def in_next_pull(value: Column, step: int = 1) -> Column:
     return F.when(is_adjacent, F.lead(value, step).over(_timeline()))
 
 
-def _runs(rows: DataFrame, state: str, pulls: PullDays) -> DataFrame:
+def _runs(rows: DataFrame, state: str, pulls: PullSequence) -> DataFrame:
     """The last row of each unbroken run of pulls in which an asset has the same value in column `state`.
 
     `run_no` counts an asset's runs, `first` is the run's first pull, and `following` is the asset's row in
@@ -85,7 +85,7 @@ def _runs(rows: DataFrame, state: str, pulls: PullDays) -> DataFrame:
     return numbered.where(~F.col("following")[state].eqNullSafe(F.col(state)))
 
 
-def inventory_diff(inventories: DataFrame, pulls: PullDays) -> DataFrame:
+def inventory_diff(inventories: DataFrame, pulls: PullSequence) -> DataFrame:
     """The assets added, removed or changed by each pull, with the names of the columns that changed."""
     compared = sorted(set(INVENTORY_COLUMNS) - {"uid"})
     states = without_copies(inventories).select("snapshot_id", "uid", F.struct(*compared).alias("state"))
@@ -104,7 +104,7 @@ def inventory_diff(inventories: DataFrame, pulls: PullDays) -> DataFrame:
     )
 
 
-def status_flows(releases: DataFrame, pulls: PullDays) -> DataFrame:
+def status_flows(releases: DataFrame, pulls: PullSequence) -> DataFrame:
     """Per pull, how many plans went from each status to each, and how many of them had their deadline put off.
 
     Args:
@@ -130,7 +130,7 @@ def _versioned_state() -> Column:
     return F.struct(*(F.col(raw).alias(name) for raw, name in VERSIONED_COLUMNS.items())).alias("state")
 
 
-def asset_versions(inventories: DataFrame, pulls: PullDays) -> DataFrame:
+def asset_versions(inventories: DataFrame, pulls: PullSequence) -> DataFrame:
     """One row per stretch of pulls in which an asset kept its `VERSIONED_COLUMNS`.
 
     A version is valid from the day of its first pull until that of the pull after its last; the current
@@ -169,12 +169,12 @@ def version_changes(versions: DataFrame, inventory: DataFrame, as_of: date) -> D
     )
 
 
-def assess_each_pull(inventories: DataFrame, rules: DataFrame, pulls: PullDays) -> DataFrame:
+def assess_each_pull(inventories: DataFrame, rules: DataFrame, pulls: PullSequence) -> DataFrame:
     """The measurable assets of each archived pull, assessed on that pull's own day."""
     return measurable_assets(rows_of_pulls(inventories, pulls), rules, F.col("as_of"))
 
 
-def stale_spells(measurable: DataFrame, pulls: PullDays) -> DataFrame:
+def stale_spells(measurable: DataFrame, pulls: PullSequence) -> DataFrame:
     """One row per unbroken run of pulls in which a dataset was stale, and what ended it.
 
     Args:
@@ -203,7 +203,7 @@ def stale_spells(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     )
 
 
-def freshness_movements(measurable: DataFrame, pulls: PullDays) -> DataFrame:
+def freshness_movements(measurable: DataFrame, pulls: PullSequence) -> DataFrame:
     """Per pull, agency and cause: how many fresh datasets the agency gained and lost since the pull before.
 
     Gains less losses are the change in its number of fresh datasets. Only "updated" and "aged" reflect
@@ -234,7 +234,7 @@ def freshness_movements(measurable: DataFrame, pulls: PullDays) -> DataFrame:
     )
 
 
-def with_scorecard_changes(scorecards: DataFrame, pulls: PullDays) -> DataFrame:
+def with_scorecard_changes(scorecards: DataFrame, pulls: PullSequence) -> DataFrame:
     """Add each agency's change in fresh ratio and in overdue releases since the pull before, if it was in it."""
     timeline = Window.partitionBy("agency").orderBy("snapshot_id")
     follows = F.lag("snapshot_id").over(timeline) == F.col("previous_id")

@@ -1,28 +1,42 @@
 """Archived pulls: which are complete, in what order they come, and which rows belong to them.
 
-There is one manifest per pull, so their number grows with time and not with the catalog. Jobs list them
-up front, as a mapping from `snapshot_id` to day; the ids then reach the scans as partition filters.
+There is one manifest per pull, so their number grows with time and not with the catalog. They stay a table, of
+which only the first and the last id are taken out, to reach the scans as a partition filter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.scaling.joins import one_copy
-from shelflife.sources.catalog import literal_table
+from shelflife.scaling.joins import lookup, one_copy
+from shelflife.sources.scratch import materialize_observing
 
 COMPLETE = "complete"
+PULL_DAYS = "snapshot_id long, as_of date"
 
-# Over twenty years of hourly pulls. This bounds the list of pulls, and its broadcast, to some ten megabytes.
-MAX_PULLS = 200_000
+# The sequence is broadcast while it is within this size, which holds over a century of hourly pulls.
+MAX_BROADCAST_BYTES = 32 << 20
 
-PullDays = Mapping[int, date]
+_PULLS_PER_PAGE = 100
 
-_SEQUENCE = "snapshot_id long, as_of date, pull_no int, previous_id long, next_id long, next_as_of date"
+
+@dataclass(frozen=True)
+class PullSequence:
+    """Pulls in the order of their ids, and the ids at both ends; an id is None if there are too few pulls.
+
+    Attributes:
+        table: `snapshot_id`, `as_of`, the number `pull_no`, `previous_id`, `next_id` and `next_as_of`.
+    """
+
+    table: DataFrame
+    first_id: int | None
+    second_last_id: int | None
+    last_id: int | None
 
 
 def is_archived(rows: DataFrame) -> bool:
@@ -45,40 +59,53 @@ def is_complete() -> Column:
     return F.col("pull_status") == COMPLETE
 
 
-def collect_pulls(rows: DataFrame, *columns: str) -> list[Row]:
-    """The distinct `snapshot_id`s of the rows in order, each with further columns that describe its pull.
-
-    Raises:
-        ValueError: There are more than `MAX_PULLS`, so the ids cannot be those of pulls.
-    """
-    pulls = rows.select("snapshot_id", *columns).distinct().orderBy("snapshot_id").take(MAX_PULLS + 1)
-    if len(pulls) > MAX_PULLS:
-        raise ValueError(f"There are more than {MAX_PULLS} snapshot ids.")
-    return pulls
-
-
-def complete_pulls(manifests: DataFrame) -> dict[int, date]:
-    """The day of each complete pull, oldest first."""
-    return dict(collect_pulls(manifests.where(is_complete()), "as_of"))
+def complete_days(manifests: DataFrame, after: int | None = None) -> DataFrame:
+    """The `snapshot_id` and `as_of` of each complete pull, or of those whose id is greater than `after`."""
+    days = manifests.where(is_complete()).select("snapshot_id", "as_of").distinct()
+    return days if after is None else days.where(F.col("snapshot_id") > after)
+
+
+def each_pull(days: DataFrame, newest_first: bool = False) -> Iterator[tuple[int, date]]:
+    """The id and day of each pull in turn, for a job that takes them one by one. They are fetched page by page."""
+    snapshot_id, rest = F.col("snapshot_id"), days
+    while True:
+        page = rest.orderBy("snapshot_id", ascending=not newest_first).take(_PULLS_PER_PAGE)
+        yield from ((pull.snapshot_id, pull.as_of) for pull in page)
+        if len(page) < _PULLS_PER_PAGE:
+            return
+        rest = days.where(snapshot_id < page[-1].snapshot_id if newest_first else snapshot_id > page[-1].snapshot_id)
+
+
+def pull_sequence(days: DataFrame) -> PullSequence:
+    """Put pulls, given by `snapshot_id` and `as_of`, in order. With one short row for each, one task sorts them."""
+    in_order = Window.orderBy("snapshot_id")
+    numbered = days.select(
+        "snapshot_id",
+        "as_of",
+        F.row_number().over(in_order).alias("pull_no"),
+        F.lag("snapshot_id").over(in_order).alias("previous_id"),
+        F.lead("snapshot_id").over(in_order).alias("next_id"),
+        F.lead("as_of").over(in_order).alias("next_as_of"),
+    )
+    table, ends = materialize_observing(
+        numbered, first_id=F.min("snapshot_id"), second_last_id=F.max("previous_id"), last_id=F.max("snapshot_id")
+    )
+    return PullSequence(table, **ends)
 
 
-def pull_sequence(spark: SparkSession, pulls: PullDays) -> DataFrame:
-    """The pulls with their `as_of`, numbered as `pull_no`, with `previous_id`, `next_id` and `next_as_of`."""
-    ids = sorted(pulls)
-    rows = (
-        (this, pulls[this], pull_no, previous, following, pulls.get(following))
-        for pull_no, (previous, this, following) in enumerate(zip([None, *ids], ids, [*ids[1:], None]))
-    )
-    return literal_table(spark, rows, _SEQUENCE)
+def complete_pulls(manifests: DataFrame) -> PullSequence:
+    """The sequence of the complete pulls."""
+    return pull_sequence(complete_days(manifests))
 
 
-def in_sequence(snapshots: DataFrame, pulls: PullDays) -> DataFrame:
-    """The rows of the given pulls, with all columns of their `pull_sequence`."""
-    wanted = snapshots.where(F.col("snapshot_id").isin(list(pulls)))
-    return wanted.join(F.broadcast(pull_sequence(snapshots.sparkSession, pulls)), "snapshot_id")
+def in_sequence(snapshots: DataFrame, pulls: PullSequence) -> DataFrame:
+    """The rows of the given pulls, with all columns of the sequence's table."""
+    in_range = snapshots.where(F.col("snapshot_id").between(pulls.first_id, pulls.last_id))
+    own_id = [name for name in snapshots.columns if name != "snapshot_id"][:1]
+    return lookup(in_range, pulls.table, ["snapshot_id"], own_id, "inner", MAX_BROADCAST_BYTES)
 
 
-def rows_of_pulls(snapshots: DataFrame, pulls: PullDays) -> DataFrame:
+def rows_of_pulls(snapshots: DataFrame, pulls: PullSequence) -> DataFrame:
     """The archived rows of the given pulls, each with its pull's `as_of`."""
     return in_sequence(snapshots, pulls).select("as_of", *snapshots.columns)
 

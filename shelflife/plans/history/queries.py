@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife import Catalog, Pull
 from shelflife.jobs import archive, merge
 from shelflife.jobs import history as stored
 from shelflife.operators import history, validation
 from shelflife.operators.profiling import column_profile
-from shelflife.operators.pulls import complete_pulls
+from shelflife.operators.pulls import complete_pulls, pull_sequence
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_scorecard, overall_summary
 from shelflife.plans import REPORT_DAY, output_folder
+from shelflife.pull import judged_pulls
 
 
 def archive_current_pull(
@@ -26,6 +28,18 @@ def archive_current_pull(
     return archive.archive_contents(Catalog(spark, output.root))
 
 
+def thin_pull_archive(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Archive the pulls, keep only the recent ones and each month's last good one, and say what each has lost."""
+    output = output_folder(spark, output_dir)
+    archive.import_snapshots(Catalog(spark, data_dir), output)
+    outcomes, _ = archive.thin_archive(output, as_of)
+    thinned = outcomes.join(archive.snapshot_sizes(Catalog(spark, output.root)), "snapshot_id", "left").fillna(0)
+    n_removed = F.col("n_rows") - F.col("n_inventory_rows") - F.col("n_tracker_rows")
+    return thinned.withColumn("n_removed", n_removed).drop("n_rows")
+
+
 def date_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every unreadable date in the archive, and whether it blocks its pull."""
     return stored.record_date_rejects(Catalog(spark, data_dir), output_folder(spark, output_dir)).read("date_rejects")
@@ -51,9 +65,7 @@ def backfill_scorecards(spark: SparkSession, data_dir: str, output_dir: str | No
 def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row of every good pull, whose ratios cannot be had from the agencies' scorecards."""
     catalog = Catalog(spark, data_dir)
-    pulls = complete_pulls(catalog.manifests)
-    refused = Pull.side_by_side(catalog, pulls).refused_ids()
-    good = {snapshot_id: day for snapshot_id, day in pulls.items() if snapshot_id not in refused}
+    good = pull_sequence(judged_pulls(catalog, complete_pulls(catalog.manifests)).where("is_good"))
     return overall_summary(Pull.side_by_side(catalog, good).tallies())
 
 

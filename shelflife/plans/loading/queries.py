@@ -9,6 +9,7 @@ from shelflife import Catalog
 from shelflife.jobs import ingest, merge
 from shelflife.operators.exports import schema_drift
 from shelflife.plans import output_folder
+from shelflife.scaling.joins import union_all
 
 
 def _ingest_format(spark: SparkSession, data_dir: str, output_dir: str | None, file_format: str) -> DataFrame:
@@ -30,7 +31,19 @@ def ingest_inventory_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 def export_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the whole export, and return the records that had to be set aside, with reason and raw body."""
     export = Catalog(spark, data_dir).table("inventory_export")
-    return ingest.ingest_inventory(export, output_folder(spark, output_dir)).read("quarantine")
+    return ingest.ingest_inventory(export, output_folder(spark, output_dir)).read("quarantine").drop("file_format")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the export, move the quarantined records that can be mended to the typed table, and say how each fared."""
+    catalog, output = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    if "quarantine" not in output.current():
+        ingest.ingest_inventory(catalog.table("inventory_export"), output)
+    edition = ingest.replay_quarantine(catalog.inventory, output)
+    ever_held = (edition.read(name) for name in ("quarantine", "replayed_records") if name in edition)
+    records = union_all(*ever_held).join(edition.read("inventory_records"), "record_id", "left")
+    outcome = F.when(F.isnull("uid"), "held").otherwise("replayed").alias("outcome")
+    return records.select("record_id", "reason", outcome, "uid", "row_count", "derived_view")
 
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife import DEV, Catalog, Pull
+from shelflife import DEV, PRODUCTION, Catalog, Pull
 from shelflife.jobs import ingest, sheets
-from shelflife.jobs.publish import REPORT_TABLES, PullRefused, run_reports
+from shelflife.jobs.publish import KEPT_EDITIONS, REPORT_TABLES, PullRefused, publish, publish_archive, run_reports
 from shelflife.operators import display, reports
 from shelflife.plans import EXPORT_DAY, REPORT_DAY, output_folder
+from shelflife.policy import COMMON_DATE_FORMATS
 from shelflife.scaling.joins import union_all
 from shelflife.sources.catalog import literal_table
 from shelflife.sources.output import Edition
@@ -22,6 +24,7 @@ from shelflife.streaming.refresh import start_report_refresh
 logger = logging.getLogger(__name__)
 
 _RECEIPT = "table_name string, published boolean, n_rows long"
+_SERVED = "place string, snapshot_id long, table_name string, as_of date, n_rows long"
 _SCORECARD = "agency string, n_datasets long, total_rows long, fresh_ratio double, on_time_ratio double, n_overdue long"
 
 
@@ -61,6 +64,47 @@ def publish_dev_reports(
     return _published_scorecard(spark, edition)
 
 
+def publish_with_date_forms(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DAY,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = COMMON_DATE_FORMATS,
+) -> DataFrame:
+    """Publish from the owners' own listing, whose dates come in more forms, and return its datasets unless refused."""
+    catalog = Catalog(spark, data_dir)
+    policy = replace(PRODUCTION, date_formats=tuple(date_formats), free_form_made_public=True)
+    pull = Pull(catalog.table("typed_inventory"), catalog.tracker, catalog.rules, as_of, policy)
+    edition = _unless_refused(lambda: publish(pull, output_folder(spark, output_dir).child(policy.name)))
+    return edition.read("datasets") if edition else reports.dataset_detail(pull.ledger(texts=True)).where(F.lit(False))
+
+
+def serve_current_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_editions: int = KEPT_EDITIONS
+) -> DataFrame:
+    """Publish every good pull in turn, and count the rows of the editions that are kept and of the fixed places."""
+    output = output_folder(spark, output_dir)
+    publish_archive(Catalog(spark, data_dir), output, keep_editions)
+    newest = output.current()
+    if not newest.number:
+        return literal_table(spark, [], _SERVED)
+
+    kept = map(output.edition, range(max(newest.number - keep_editions, 0) + 1, newest.number + 1))
+    tables = [("edition", edition, name, edition.read(name)) for edition in kept for name in REPORT_TABLES]
+    tables += [("current", newest, name, spark.read.parquet(f"{output.root}/{name}")) for name in REPORT_TABLES]
+    counts = (
+        rows.agg(
+            F.lit(place).alias("place"),
+            F.lit(edition.notes["snapshot_id"]).cast("long").alias("snapshot_id"),
+            F.lit(name).alias("table_name"),
+            F.lit(edition.notes["as_of"]).cast("date").alias("as_of"),
+            F.count("*").alias("n_rows"),
+        )
+        for place, edition, name, rows in tables
+    )
+    return union_all(*counts)
+
+
 def reports_from_exports(
     spark: SparkSession, data_dir: str, as_of: date = EXPORT_DAY, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.freshness import assess_assets
-from shelflife.operators.pulls import PullDays, collect_pulls, rows_of_pull, rows_of_pulls
+from shelflife.operators.assets import classify_assets
+from shelflife.operators.freshness import with_freshness
+from shelflife.operators.pulls import PullSequence, rows_of_pull, rows_of_pulls
 from shelflife.operators.releases import earliest_releases
 from shelflife.operators.reports import agency_tallies, build_ledger
-from shelflife.operators.validation import date_rejects
+from shelflife.operators.validation import UPDATE_TEXT, date_rejects
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.sources.catalog import Catalog
-from shelflife.sources.scratch import scratch_space
 
 
 @dataclass(frozen=True)
@@ -44,15 +44,24 @@ class Pull:
         return cls(inventory, tracker, catalog.rules, as_of, policy)
 
     @classmethod
-    def side_by_side(cls, catalog: Catalog, days: PullDays, policy: Policy = PRODUCTION) -> Pull:
-        """Several snapshots, given with their days, in one plan. Results carry `snapshot_id` and `as_of`."""
-        inventory = rows_of_pulls(catalog.inventory_snapshots, days)
-        tracker = rows_of_pulls(catalog.tracker_snapshots, days)
+    def side_by_side(cls, catalog: Catalog, pulls: PullSequence, policy: Policy = PRODUCTION) -> Pull:
+        """Several snapshots in one plan. Results carry `snapshot_id` and `as_of`."""
+        inventory = rows_of_pulls(catalog.inventory_snapshots, pulls)
+        tracker = rows_of_pulls(catalog.tracker_snapshots, pulls)
         return cls(inventory, tracker, catalog.rules, F.col("as_of"), policy)
 
-    def ledger(self, *, texts: bool = False) -> DataFrame:
-        """The datasets paired with their due releases; the per-dataset reports need `texts`."""
-        assets = assess_assets(self.inventory, self.rules, self.as_of, self.policy)
+    def assets(self) -> DataFrame:
+        """Every inventory entry, classified and assessed, with its date of last update also as it was written."""
+        classified = classify_assets(self.inventory, self.policy, keep=[UPDATE_TEXT])
+        return with_freshness(classified, self.rules, self.as_of, self.policy)
+
+    def ledger(self, *, texts: bool = False, assets: DataFrame | None = None) -> DataFrame:
+        """The datasets paired with their due releases; the per-dataset reports need `texts`.
+
+        Args:
+            assets: A stored copy of `assets()` to use in its place.
+        """
+        assets = (self.assets() if assets is None else assets).drop(UPDATE_TEXT)
         releases = earliest_releases(self.tracker, self.policy, texts=texts)
         return build_ledger(assets, releases, self.as_of, self.policy)
 
@@ -64,7 +73,9 @@ class Pull:
         """The unreadable dates that forbid publishing from this pull."""
         return date_rejects(self.inventory, self.tracker, self.policy).where("blocking")
 
-    def refused_ids(self) -> set[int]:
-        """Of archived snapshots, those that have a blocking date."""
-        with scratch_space(self.inventory.sparkSession):
-            return {pull.snapshot_id for pull in collect_pulls(self.blocking_dates())}
+
+def judged_pulls(catalog: Catalog, pulls: PullSequence, policy: Policy = PRODUCTION) -> DataFrame:
+    """The `snapshot_id` and `as_of` of archived pulls, and whether each `is_good`, having no blocking date."""
+    refused = Pull.side_by_side(catalog, pulls, policy).blocking_dates().groupBy("snapshot_id").count()
+    judged = pulls.table.join(refused, "snapshot_id", "left")
+    return judged.select("snapshot_id", "as_of", F.isnull("count").alias("is_good"))

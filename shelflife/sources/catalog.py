@@ -3,70 +3,22 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from shelflife.policy import STANDARD_CADENCE_RULES
 from shelflife.sources.files import SharedPath
-from shelflife.sources.formats import FILE_FORMATS, read_options
+from shelflife.sources.formats import FILE_FORMATS
 from shelflife.sources.output import Edition, OutputFolder
+from shelflife.sources.readers import TextLayout, check_columns, read_table
 from shelflife.sources.schemas import SCHEMAS
 
-
-class MissingColumns(ValueError):
-    """An input lacks columns of its declared schema."""
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
-    """The rows, and the columns that the first file has in its footer or among its partition folders."""
-    rows = spark.read.schema(schema).parquet(path)
-    files = rows._jdf.inputFiles()
-    if not files:
-        return rows, schema.names
-    first_file = unquote(files[0])
-    return rows, SharedPath(spark, first_file).parquet_columns() + re.findall(r"/(\w+)=", first_file)
-
-
-def _read_json(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
-    """The rows as text, and the columns that occur as a key. Exports leave nulls out, so all lines are searched."""
-    lines, line = spark.read.text(path), F.col("value")
-    n_arrays, has_records, *has_key = lines.agg(
-        F.count_if(line.startswith("[")),
-        F.bool_or(line.contains("{")),
-        *(F.bool_or(line.contains(f'"{name}"')) for name in schema.names),
-    ).first()
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    one_array_per_file = n_arrays > 0 and n_arrays == len(lines._jdf.inputFiles())
-    rows = spark.read.load(path, "json", as_text, multiLine=one_array_per_file, **read_options("json"))
-    return rows, [name for name, found in zip(schema.names, has_key) if found or not has_records]
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read a file or folder into `schema`, by column name. Extra columns are ignored.
-
-    JSON (a record per line, or an array per file) and CSV (with a header) are read as text and then cast, so
-    numbers and flags may be native or quoted, and nested JSON keeps its written order. A damaged record
-    fails the read; raw exports that may hold some belong in `shelflife.jobs.ingest`.
-
-    Raises:
-        MissingColumns: A declared column is absent. Spark alone would fill it with nulls.
-    """
-    if file_format == "parquet":
-        rows, present = _read_parquet(spark, path, schema)
-    elif file_format == "json":
-        rows, present = _read_json(spark, path, schema)
-    else:
-        rows = spark.read.load(path, file_format, enforceSchema=False, **read_options(file_format))
-        present = rows.columns
-    if missing := [name for name in schema.names if name not in present]:
-        raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+# The table in which an archive lists the snapshots that it has given up.
+EXPIRED_PULLS = "expired_pulls"
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -90,12 +42,21 @@ class Catalog:
 
     Args:
         max_files_per_batch: Makes streams work off a backlog in batches of at most this many files.
+        layout: How records lie in its JSON and CSV files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_files_per_batch: int | None = None,
+        layout: TextLayout = TextLayout(),
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.max_files_per_batch = max_files_per_batch
+        self.layout = layout
+        self._checked_files: dict[str, set[str]] = {}
 
     @cached_property
     def _edition(self) -> Edition:
@@ -115,10 +76,12 @@ class Catalog:
         file_format = self._file_format(name)
         if file_format is None:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
-        return read_table(self.spark, f"{self.folder}/{name}.{file_format}", SCHEMAS[name], file_format)
+        return read_table(self.spark, f"{self.folder}/{name}.{file_format}", SCHEMAS[name], file_format, self.layout)
 
     def stream(self, name: str) -> DataFrame:
         """Follow `<name>.parquet` as a stream: what it holds now, and the files that are added later."""
+        self._checked_files.setdefault(name, set())
+        self.check_streams()
         path = f"{self.folder}/{name}.parquet"
         if SharedPath(self.spark, path).is_file():
             # The file source takes a folder or a pattern, but not the plain path of a file.
@@ -129,9 +92,23 @@ class Catalog:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(path)
 
+    def check_streams(self) -> None:
+        """Raise `MissingColumns` if a file that has come for any of this catalog's streams lacks a column."""
+        for name, checked in list(self._checked_files.items()):
+            path = f"{self.folder}/{name}.parquet"
+            files = set(self.spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+            check_columns(self.spark, path, sorted(files - checked), SCHEMAS[name])
+            self._checked_files[name] = files
+
+    def unexpired(self, manifests: DataFrame) -> DataFrame:
+        """The manifests, but for those of snapshots that thinning has taken out of this archive."""
+        if EXPIRED_PULLS not in self._edition:
+            return manifests
+        return manifests.join(self._edition.read(EXPIRED_PULLS), "snapshot_id", "left_anti")
+
     def refreshed(self) -> Catalog:
         """The same folder as it is now. A catalog keeps the file listings it has taken."""
-        return Catalog(self.spark, self.folder, self.max_files_per_batch)
+        return Catalog(self.spark, self.folder, self.max_files_per_batch, self.layout)
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -151,7 +128,7 @@ class Catalog:
     @cached_property
     def manifests(self) -> DataFrame:
         """Announcements of archived pulls; rows with one `snapshot_id` are copies."""
-        return self.table("pull_manifests")
+        return self.unexpired(self.table("pull_manifests"))
 
     @cached_property
     def inventory_snapshots(self) -> DataFrame:

@@ -44,6 +44,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give the file or folder another, free path on the same file system."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self._path.toString()} cannot be moved to {target._path.toString()}")
+
     def create(self, text: str) -> None:
         """Make a new file that appears with all its content or not at all.
 
@@ -60,12 +65,22 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
 
 
-class ScratchPath(SharedPath):
-    """A new, randomly named folder below `parent`: the only kind of path that the library removes."""
+class NewPath(SharedPath):
+    """A path that was free when this run chose to write there: the only kind of path that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.location = f"{parent.rstrip('/')}/shelflife-{uuid4().hex}"
-        super().__init__(spark, self.location)
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.location = location
+        if self.exists():
+            raise FileExistsError(location)
+
+    def remove(self, child: str | None = None) -> None:
+        """Remove all that was written there, or just one file or folder directly in it."""
+        self._fs.delete(self._path.suffix(f"/{child}") if child else self._path, True)
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+
+class ScratchPath(NewPath):
+    """A new, randomly named folder below `parent`."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/shelflife-{uuid4().hex}")

@@ -1,15 +1,18 @@
 """Output folders whose tables change together or not at all.
 
-Spark's overwrite mode first deletes and then writes, one table at a time: a reader can meet an empty
-table, or tables of two different runs. Here every write goes to a new folder, and a small JSON file,
-created last, names the folders that make up the current *edition*:
+Spark's overwrite mode first deletes and then writes, one table at a time: a reader can meet an empty table, or
+tables of two different runs. Here every write goes to a new hidden folder, and a small JSON file, created last,
+names the folders that make up the current *edition*. Each table that was written whole is then moved to its
+fixed place, where any reader finds exactly its current rows:
 
+    <root>/<table>/part-*.parquet
     <root>/_editions/0000000002.json
-    <root>/<table>/write_id=0000000002-<unique>/part-*.parquet
+    <root>/_store/<table>/write_id=0000000001-<unique>/part-*.parquet
 
-A job that stops halfway leaves only folders that no edition names. Nothing is ever overwritten or deleted.
-`Edition.superseded_folders` lists what may be expired once its readers are done; the records in `_editions`
-must stay. One job at a time may write to a root.
+A table that consists of several writes, as those of streams do, has no fixed place and is read through `Edition`.
+A job that stops halfway leaves only folders that no edition names. Nothing is overwritten, and a run removes only
+what it wrote itself (`OutputFolder.expire`); `Edition.superseded_folders` lists what else may go. The records in
+`_editions` must stay. One job at a time may write to a root.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 from shelflife.session import run_together
-from shelflife.sources.files import SharedPath
+from shelflife.sources.files import NewPath, SharedPath
 from shelflife.sources.formats import read_options, write_options
 
 # So that a stream's small writes do not pile up, every 16 are folded into one, every 16 of those into one,
@@ -37,12 +40,18 @@ from shelflife.sources.formats import read_options, write_options
 WRITES_PER_FOLD = 16
 MAX_PATCH_SHARE = 0.2
 
+# A sorted table has Parquet pages of this many rows, which is what a lookup of one value reads from each file.
+SORTED_PAGE_ROWS = 200
+
 _WRITE, _REMOVED = "write_id", "_removed"
 
+# The file that says which write a table's fixed place holds.
+_SERVED = "_write_id"
+
 
 @dataclass
 class _Table:
-    """Where a table's rows are, as folders below `<root>/<table>`."""
+    """Where a table's rows are, as folders below `<root>/_store/<table>`."""
 
     schema: dict
     file_format: str = "parquet"
@@ -50,6 +59,11 @@ class _Table:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     n_additions: int = 0
+    sorted_by: str | None = None
+
+    @property
+    def is_whole(self) -> bool:
+        return len(self.parts) == 1 and not self.n_additions and "/" not in self.parts[0]
 
 
 @dataclass
@@ -68,16 +82,20 @@ class Edition:
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
         table = self.tables[name]
-        return [self._path(name, part) for part in table.parts + table.patches]
+        return self._locate(name, table.parts + table.patches)
 
     def superseded_folders(self) -> list[str]:
         """The folders that earlier editions and stopped jobs have left, and that this edition does not use."""
         superseded = []
         for name, table in self.tables.items():
-            in_use = {part.partition("/")[0] for part in table.parts + table.patches}
+            in_use = {*table.parts, *table.patches}
+            partly_in_use = {part.partition("/")[0] for part in in_use} - in_use
             written = SharedPath(self.spark, self._path(name)).names()
-            finished = (part for part in written if f"{_WRITE}=" < part < f"{_WRITE}={self.number + 1:010d}")
-            superseded += [self._path(name, part) for part in finished if part not in in_use]
+            finished = {part for part in written if f"{_WRITE}=" < part < f"{_WRITE}={self.number + 1:010d}"}
+            for part in partly_in_use:
+                leaves = SharedPath(self.spark, self._path(name, part)).names()
+                finished |= {f"{part}/{leaf}" for leaf in leaves if "=" in leaf}
+            superseded += [self._path(name, part) for part in finished - in_use - partly_in_use]
         return sorted(superseded)
 
     def read(self, name: str) -> DataFrame:
@@ -98,7 +116,28 @@ class Edition:
         return rows.drop(_WRITE)
 
     def _path(self, name: str, part: str = "") -> str:
-        return f"{self.root}/{name}/{part}"
+        return f"{self.root}/_store/{name}/{part}"
+
+    def _served_part(self, name: str) -> str | None:
+        """The write that lies at a table's fixed place just now."""
+        label = SharedPath(self.spark, f"{self.root}/{name}/{_SERVED}")
+        return label.read_text() if label.exists() else None
+
+    def _locate(self, name: str, parts: Iterable[str]) -> list[str]:
+        served = self._served_part(name)
+        return [f"{self.root}/{name}" if part == served else self._path(name, part) for part in parts]
+
+    def _serve(self) -> None:
+        """Put each whole table at its fixed place, and what lay there back in the store."""
+        for name, table in self.tables.items():
+            served, wanted = self._served_part(name), table.parts[0] if table.is_whole else None
+            if served == wanted:
+                continue
+            place = SharedPath(self.spark, f"{self.root}/{name}")
+            if served:
+                place.move_to(SharedPath(self.spark, self._path(name, served)))
+            if wanted:
+                SharedPath(self.spark, self._path(name, wanted)).move_to(place)
 
     def _load(self, name: str, parts: Sequence[str], **extra_columns: DataType) -> DataFrame:
         table = self.tables[name]
@@ -106,9 +145,9 @@ class Edition:
         for column, data_type in extra_columns.items():
             schema.add(column, data_type)
         options = read_options(table.file_format, line_separator="\n")
-        if parts:
+        if _WRITE in extra_columns or any("/" in part for part in parts):
             options["basePath"] = self._path(name)
-        paths = [self._path(name, part) for part in parts]
+        paths = self._locate(name, parts)
         return self.spark.read.load(paths, table.file_format, schema, **options).select(*schema.names)
 
 
@@ -116,16 +155,29 @@ class Edition:
 class Draft(Edition):
     """The next edition while it is written. It reads its own writes; nobody else sees them yet."""
 
+    _own_paths: dict[str, NewPath] = field(default_factory=dict, compare=False, repr=False)
     _write_numbers: Iterator[int] = field(default_factory=count, compare=False, repr=False)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Make sure that a table exists, empty if it is new."""
         self.tables.setdefault(name, _Table(schema.jsonValue()))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Make `rows` the whole table."""
-        self.tables[name] = _Table(rows.schema.jsonValue(), file_format)
-        self.tables[name].parts.append(self._write(name, rows))
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", sorted_by: str | None = None) -> None:
+        """Make `rows` the whole table. With `sorted_by`, this and all later writes sort each file by that column.
+
+        Raises:
+            FileExistsError: Something that no job has put there lies at the table's fixed place.
+        """
+        if not self._served_part(name) and SharedPath(self.spark, f"{self.root}/{name}").exists():
+            raise FileExistsError(f"{self.root}/{name} is in the way of the table of that name")
+        self.tables[name] = _Table(rows.schema.jsonValue(), file_format, sorted_by=sorted_by)
+        part = self._write(name, rows)
+        SharedPath(self.spark, self._path(name, f"{part}/{_SERVED}")).create(part)
+        self.tables[name].parts.append(part)
+
+    def compact(self, name: str) -> None:
+        """Write a table anew in one piece, which also gives it a fixed place."""
+        self.replace(name, self.read(name), self.tables[name].file_format, self.tables[name].sorted_by)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """`replace` several tables side by side."""
@@ -142,12 +194,18 @@ class Draft(Edition):
         if not values:
             return
         table = self.tables[name]
-        written = self._write(name, rows.where(F.col(column).isin(*values)), partition_by=column)
-        leaves = [f"{column}={value}" for value in values]
+        in_range = rows.where(F.col(column).between(min(values), max(values)))
+        is_wanted = F.array_contains(F.from_json(F.lit(json.dumps(list(values))), "array<long>"), F.col(column))
+        is_unbroken = len(set(values)) == max(values) - min(values) + 1
+        written = self._write(name, in_range if is_unbroken else in_range.where(is_wanted), partition_by=column)
+        self.drop_partitions(name, column, values)
+        leaves = SharedPath(self.spark, self._path(name, written)).names()
+        table.parts += sorted(f"{written}/{leaf}" for leaf in leaves if leaf.startswith(f"{column}="))
+
+    def drop_partitions(self, name: str, column: str, values: Iterable[int]) -> None:
+        """Take the folders of these values out of a table. Their files become superseded."""
+        leaves, table = {f"{column}={value}" for value in values}, self.tables[name]
         table.parts = [part for part in table.parts if part.rpartition("/")[2] not in leaves]
-        for part in (f"{written}/{leaf}" for leaf in leaves):
-            if SharedPath(self.spark, self._path(name, part)).exists():
-                table.parts.append(part)
 
     def upsert(self, name: str, key: list[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Remove the stored rows whose key is in `rows` or `removed`, then add `rows`.
@@ -167,7 +225,7 @@ class Draft(Edition):
         self._add(name, table.patches, patch, fold=self._newest_patches)
         just_folded = table.n_additions % WRITES_PER_FOLD == 0
         if just_folded and self._size(name, table.patches) >= MAX_PATCH_SHARE * self._size(name, table.parts):
-            self.replace(name, self.read(name), table.file_format)
+            self.compact(name)
 
     def _add(self, name: str, parts: list[str], rows: DataFrame, fold: Callable[[str, list[str]], DataFrame]) -> None:
         parts.append(self._write(name, rows))
@@ -178,14 +236,18 @@ class Draft(Edition):
             n_writes //= WRITES_PER_FOLD
 
     def _size(self, name: str, parts: Iterable[str]) -> int:
-        return sum(SharedPath(self.spark, self._path(name, part)).size() for part in parts)
+        return sum(SharedPath(self.spark, folder).size() for folder in self._locate(name, parts))
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write to a new folder, whose name sorts after those of all earlier writes."""
         table = self.tables[name]
         part = f"{_WRITE}={self.number:010d}-{next(self._write_numbers):04d}-{uuid4().hex[:12]}"
-        options = write_options(table.file_format)
-        rows.write.save(self._path(name, part), table.file_format, partitionBy=partition_by, **options)
+        folder, options = self._path(name, part), write_options(table.file_format)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+            options = {**options, "parquet.page.row.count.limit": SORTED_PAGE_ROWS}
+        self._own_paths[folder] = NewPath(self.spark, folder)
+        rows.write.save(folder, table.file_format, partitionBy=partition_by, **options)
         return part
 
 
@@ -195,6 +257,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._own_paths: dict[str, NewPath] = {}
 
     def child(self, name: str) -> OutputFolder:
         """An independent output folder below this one."""
@@ -204,8 +267,11 @@ class OutputFolder:
         """The newest complete edition. Read tables that must agree from the same one."""
         # Records are numbered without gaps, so the last is found without listing what may be millions.
         beyond = next(number for number in (2**power for power in count()) if not self._record(number).exists())
-        number = bisect_left(range(1, beyond), True, key=lambda number: not self._record(number).exists())
-        if number == 0:
+        return self.edition(bisect_left(range(1, beyond), True, key=lambda number: not self._record(number).exists()))
+
+    def edition(self, number: int) -> Edition:
+        """An edition by its number, from 1. Before the first there is one without tables."""
+        if number < 1:
             return Edition(self.spark, self.root)
         record = json.loads(self._record(number).read_text())
         tables = {name: _Table(**table) for name, table in record["tables"].items()}
@@ -219,10 +285,38 @@ class OutputFolder:
     def next_edition(self, **notes: Any) -> Iterator[Draft]:
         """Start from the current tables and notes, and publish the draft if the block ends without error."""
         current = self.current()
-        draft = Draft(self.spark, self.root, current.number + 1, current.notes | notes, current.tables)
+        draft = Draft(self.spark, self.root, current.number + 1, current.notes | notes, current.tables, self._own_paths)
         yield draft
         tables = {name: asdict(table) for name, table in sorted(draft.tables.items())}
         self._record(draft.number).create(json.dumps({"notes": draft.notes, "tables": tables}))
+        draft._serve()
+
+    def serve(self) -> None:
+        """Bring the fixed places up to the current edition, in case a job was stopped while it moved the tables."""
+        self.current()._serve()
+
+    def claim(self, folder: str) -> None:
+        """Note that this run is about to make a folder that is no table, so that it may `remove_own` it later."""
+        self._own_paths[folder] = NewPath(self.spark, folder)
+
+    def remove_own(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of the folders that were written through this very object, and return the others."""
+        others = []
+        for folder in folders:
+            parent, _, leaf = folder.rpartition("/")
+            if folder in self._own_paths:
+                self._own_paths.pop(folder).remove()
+            elif parent in self._own_paths:
+                self._own_paths[parent].remove(leaf)
+            else:
+                others.append(folder)
+        return others
+
+    def expire(self, keep_editions: int) -> list[str]:
+        """Remove what this run wrote for editions older than the newest few. Returns what other runs left of them."""
+        if keep_editions < 1:
+            raise ValueError("The current edition must be kept.")
+        return self.remove_own(self.edition(self.current().number - keep_editions + 1).superseded_folders())
 
     def _record(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_editions/{number:010d}.json")

@@ -30,7 +30,7 @@ def start_export_ingest(catalog: Catalog, output: OutputFolder, every: str | Non
     def append(records: DataFrame, draft: Draft) -> None:
         run_together(output.spark, (partial(draft.append, name, select(records)) for name, select in _TABLES.items()))
 
-    return start_editions(export, output, append, every, prepare=parse_records)
+    return start_editions(catalog, export, output, append, every, prepare=parse_records)
 
 
 def read_load_summary(edition: Edition) -> DataFrame:

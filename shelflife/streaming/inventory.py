@@ -16,12 +16,12 @@ from shelflife.functions.measures import totals
 from shelflife.operators.changes import last_changes
 from shelflife.operators.freshness import ASSET_COUNTS, assess_assets, asset_counts
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.scaling.joins import lookup, union_all
+from shelflife.scaling.joins import union_all
 from shelflife.session import run_together
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Draft, OutputFolder
 from shelflife.sources.schemas import INVENTORY_COLUMNS
-from shelflife.sources.scratch import materialize
+from shelflife.streaming.families import MEMBER_COLUMNS, change_families, store_families
 from shelflife.streaming.runner import start_editions
 
 INVENTORY = "asset_inventory"
@@ -45,19 +45,8 @@ def start_inventory_upserts(catalog: Catalog, output: OutputFolder, every: str |
     """Keep `asset_inventory` current, starting from the catalog's. A batch writes only what it touches."""
     with output.next_edition() as first:
         _seed_inventory(catalog.inventory, first)
-    return start_editions(last_changes(catalog.stream("inventory_changes")), output, _update_inventory, every)
-
-
-def _touched_families(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored assets that a batch touches, their children, and their old and new parents and siblings.
-
-    Whether an asset counts depends only on its parent and its siblings. So every asset whose verdict the
-    batch can alter is here with all that decides it; any other is assessed alike before and after.
-    """
-    touched = union_all(winners, stored.join(winners, "uid", "left_semi"))
-    ids = materialize(touched.select(F.explode(F.array("uid", "parent_uid")).alias("uid")).dropna().distinct())
-    children = lookup(stored, ids.toDF("parent_uid"), on=["parent_uid"], spread_by=["uid"], how="inner")
-    return stored.join(ids, "uid", "left_semi").unionByName(children.join(ids, "uid", "left_anti"))
+    winners = last_changes(catalog.stream("inventory_changes"))
+    return start_editions(catalog, winners, output, _update_inventory, every)
 
 
 def start_agency_figures(
@@ -69,27 +58,28 @@ def start_agency_figures(
 ) -> StreamingQuery:
     """Keep `asset_inventory` current, and with it each agency's `ASSET_COUNTS` in `agency_figures`.
 
-    A batch recounts only the families that it touches, and adds the difference to the stored figures. They
-    are counted in full at every start, which is also how a new `as_of` or new rules take effect.
+    A batch reads and recounts only the families that it touches, and adds the difference to the stored figures.
+    They are counted in full at every start, which is also how a new `as_of` or new rules take effect.
     """
 
     def figures(entries: DataFrame) -> DataFrame:
-        counted = assess_assets(entries, catalog.rules, as_of, policy).where("is_counted")
+        unneeded = {name: F.lit(None).cast("string") for name in INVENTORY_COLUMNS if name not in MEMBER_COLUMNS}
+        counted = assess_assets(entries.withColumns(unneeded), catalog.rules, as_of, policy).where("is_counted")
         return counted.groupBy("agency").agg(*asset_counts())
 
-    def update_figures(winners: DataFrame, stored: DataFrame, draft: Draft) -> None:
-        before = materialize(_touched_families(stored, winners))
-        after = materialize(before.join(winners, "uid", "left_anti").unionByName(_changed_rows(winners)))
+    def update_figures(winners: DataFrame, draft: Draft) -> None:
+        before, after = change_families(winners.select("uid"), _changed_rows(winners), draft)
         taken_back = figures(before).withColumns({name: -F.col(name) for name in ASSET_COUNTS})
         summed = union_all(draft.read(FIGURES), taken_back, figures(after)).groupBy("agency")
         draft.replace(FIGURES, summed.agg(*totals(*ASSET_COUNTS)).where("n_datasets > 0"))
 
     def update(winners: DataFrame, draft: Draft) -> None:
-        stored = draft.read(INVENTORY)
-        steps = (lambda: update_figures(winners, stored, draft), lambda: _update_inventory(winners, draft))
-        run_together(output.spark, steps)
+        run_together(output.spark, (lambda: update_figures(winners, draft), lambda: _update_inventory(winners, draft)))
 
-    with output.next_edition(as_of=str(as_of), rules=policy.name) as first:
+    with output.next_edition(as_of=str(as_of), rules=policy.label) as first:
         _seed_inventory(catalog.inventory, first)
-        first.replace(FIGURES, figures(first.read(INVENTORY)))
-    return start_editions(last_changes(catalog.stream("inventory_changes")), output, update, every)
+        stored = first.read(INVENTORY)
+        steps = (lambda: first.replace(FIGURES, figures(stored)), lambda: store_families(stored, first))
+        run_together(output.spark, steps)
+    winners = last_changes(catalog.stream("inventory_changes"))
+    return start_editions(catalog, winners, output, update, every)

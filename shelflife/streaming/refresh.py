@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.jobs.publish import PullRefused, publish
-from shelflife.operators.pulls import complete_pulls
+from shelflife.jobs.publish import KEPT_EDITIONS, publish_snapshot
+from shelflife.operators.pulls import complete_days, each_pull
 from shelflife.policy import PRODUCTION, Policy
-from shelflife.pull import Pull
 from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import OutputFolder
 from shelflife.streaming.runner import start_batches
 
-logger = logging.getLogger(__name__)
-
 
 def start_report_refresh(
     archive: Catalog,
@@ -24,24 +19,21 @@ def start_report_refresh(
     policy: Policy = PRODUCTION,
     file_format: str = "parquet",
     every: str | None = None,
+    keep_editions: int = KEPT_EDITIONS,
 ) -> StreamingQuery:
     """Follow the manifests, and keep the five report tables on the newest good snapshot.
 
     The reports are recomputed whole: verdicts change with the day alone, and one new parent withdraws old
     datasets. The edition records its `snapshot_id`, so repeated, late and replayed manifests do nothing.
+    Of the editions that the stream has published since its start, only the newest `keep_editions` stay stored.
     """
 
     def publish_newest(batch: DataFrame, _batch_id: int) -> None:
-        published_id = output.current().notes.get("snapshot_id")
         snapshots = archive.refreshed()
-        for snapshot_id, as_of in reversed(complete_pulls(batch).items()):
-            if published_id is not None and snapshot_id <= published_id:
-                return
-            try:
-                pull = Pull.archived(snapshots, snapshot_id, as_of, policy)
-                publish(pull, output, file_format, snapshot_id=snapshot_id)
+        newer = complete_days(snapshots.unexpired(batch), after=output.current().notes.get("snapshot_id"))
+        for snapshot in each_pull(newer, newest_first=True):
+            if publish_snapshot(snapshots, snapshot, output, keep_editions, file_format, policy):
                 return
-            except PullRefused as refusal:
-                logger.warning("Snapshot %s is refused. %s", snapshot_id, refusal)
 
-    return start_batches(archive.stream("pull_manifests"), output, publish_newest, every)
+    output.serve()
+    return start_batches(archive, archive.stream("pull_manifests"), output, publish_newest, every)

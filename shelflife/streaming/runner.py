@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelflife.sources.catalog import Catalog
 from shelflife.sources.output import Draft, OutputFolder
 from shelflife.sources.scratch import materialize, scratch_space
 
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream removes what it wrote for editions that lie this many batches back, and looks for them as often.
+KEPT_BATCHES = 32
+
 _settings_lock = Lock()
 
 
@@ -39,16 +43,26 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def start_batches(
-    stream: DataFrame, output: OutputFolder, handle: Callable[[DataFrame, int], None], every: str | None
+    source: Catalog,
+    stream: DataFrame,
+    output: OutputFolder,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
 ) -> StreamingQuery:
     """Call `handle` with each batch's new or updated rows. The checkpoint is kept in the output folder.
 
     Args:
+        source: The catalog that the stream comes from. A new file that lacks a column stops the stream.
         every: An interval such as "1 hour", or None to work off what has arrived and stop.
     """
+
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+        source.check_streams()
+        handle(batch, batch_id)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(check_and_handle)
         .option("checkpointLocation", f"{output.root}/_checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -57,6 +71,7 @@ def start_batches(
 
 
 def start_editions(
+    source: Catalog,
     stream: DataFrame,
     output: OutputFolder,
     apply_batch: Callable[[DataFrame, Draft], None],
@@ -85,5 +100,7 @@ def start_editions(
         with scratch_space(output.spark), output.next_edition(stream_id=stream_id, batch_id=batch_id) as draft:
             # Stateful streams switch adaptive execution off in their session; the caller's has it.
             apply_batch(materialize(prepare(batch), reader=output.spark), draft)
+        if draft.number % KEPT_BATCHES == 0:
+            output.expire(KEPT_BATCHES)
 
-    return start_batches(stream, output, handle, every)
+    return start_batches(source, stream, output, handle, every)

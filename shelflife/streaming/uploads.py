@@ -110,7 +110,8 @@ def start_daily_uploads(
         )
         run_together(output.spark, writes)
 
-    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=without_redeliveries)
+    uploads = catalog.stream("asset_updates")
+    return start_editions(catalog, uploads, output, update, every, prepare=without_redeliveries)
 
 
 def _missed_deadlines(calendars: DataFrame, limits: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def start_missed_updates(
     def update(batch: DataFrame, draft: Draft) -> None:
         draft.upsert(UPDATE_ALERTS, ["uid"], _missed_deadlines(batch, draft.read("limits")))
 
-    return start_editions(calendars, output, update, every)
+    return start_editions(catalog, calendars, output, update, every)
 
 
 def read_alerts(edition: Edition, as_of: date) -> DataFrame:
@@ -216,4 +217,5 @@ def start_update_bursts(catalog: Catalog, output: OutputFolder, every: str | Non
         )
         run_together(output.spark, writes)
 
-    return start_editions(catalog.stream("asset_updates"), output, update, every, prepare=without_redeliveries)
+    uploads = catalog.stream("asset_updates")
+    return start_editions(catalog, uploads, output, update, every, prepare=without_redeliveries)

@@ -61,7 +61,7 @@ def start_vocabulary_alerts(catalog: Catalog, output: OutputFolder, every: str |
         mentioned = lookup(draft.read("sightings"), new.select(*_LABEL).distinct(), _LABEL, ["change_id"], "inner")
         draft.upsert(VOCABULARY_ALERTS, _LABEL, _alerts(mentioned))
 
-    return start_editions(used, output, update, every, prepare=lambda batch: batch.distinct())
+    return start_editions(catalog, used, output, update, every, prepare=lambda batch: batch.distinct())
 
 
 def _assess_arrivals(plans: DataFrame, policy: Policy) -> DataFrame:
@@ -107,4 +107,4 @@ def start_release_arrivals(
         .groupBy(F.col("uid").alias("u_id"))
         .agg(F.min("changed_at").alias("arrived_at"))
     )
-    return start_editions(first_seen, output, update, every)
+    return start_editions(catalog, first_seen, output, update, every)

@@ -42,11 +42,20 @@ def test_archive_then_refresh(example_dir, tmp_path, output):
     assert_rows(output.read("agency"), SCORECARD)
 
 
+def test_thinning_prints_what_may_be_removed(example_dir, output, capsys):
+    for day in ("2024-01-01", "2024-01-02"):
+        main(["archive", "--input", example_dir, "--output", output.root, "--as-of", day])
+    capsys.readouterr()
+    assert main(["thin-archive", "--output", output.root, *DAY, "--keep-days", "7"]) == 0
+    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()] == ["snapshot_id=1"] * 3
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [
         ("sheets", "datasets"),
         ("ingest", "quarantine"),
+        ("ingest-records", "inventory_records"),
         ("publish-exports", "prod/agency"),
         ("backfill", "scorecards"),
         ("asset-history", "asset_versions"),

@@ -1,22 +1,23 @@
 """What the batch jobs leave behind: after a run, a rerun, a refusal and a stop halfway."""
 
 import csv
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelflife import DEV, Catalog, Pull
+from shelflife import DEV, PRODUCTION, Catalog, Pull
 from shelflife.jobs import archive, history, ingest, merge, sheets
 from shelflife.jobs.publish import REPORT_TABLES, PullRefused, run_reports
 from shelflife.plans.history.queries import upsert_scorecard
-from shelflife.plans.publishing.queries import publish_dev_reports, publish_reports
+from shelflife.plans.publishing.queries import publish_dev_reports, publish_reports, publish_with_date_forms
 from shelflife.sources.formats import FILE_FORMATS
 from shelflife.sources.output import Draft
 from tests.awkward import awkward_tables
 from tests.example import AS_OF, DEV_SCORECARD, INVENTORY, SCORECARD, TRACKER
-from tests.support import assert_as_defined, assert_rows, stopping_at, write_table, write_tables
+from tests.support import assert_as_defined, assert_rows, files_in, stopping_at, write_table, write_tables
 
 DEFINED_BY = {
     "citywide": "overall_summary",
@@ -29,10 +30,6 @@ DEFINED_BY = {
 }
 
 
-def _files(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_a_run_publishes_every_table(spark, awkward_dir, output, file_format):
     run_reports(spark, awkward_dir, output.root, AS_OF, file_format)
@@ -48,17 +45,18 @@ def test_a_stopped_run_changes_nothing_and_a_rerun_everything(spark, example_dir
         run_reports(spark, awkward_dir, output.root, AS_OF)
     assert production.current() == earlier
     assert_rows(production.read("agency"), SCORECARD)
+    assert_rows(spark.read.parquet(f"{production.root}/agency"), SCORECARD)
 
     run_reports(spark, awkward_dir, output.root, AS_OF)
     for table in REPORT_TABLES:
-        assert_as_defined(production.read(table), DEFINED_BY[table], awkward_dir)
+        assert_as_defined(spark.read.parquet(f"{production.root}/{table}"), DEFINED_BY[table], awkward_dir)
 
 
 def test_a_dev_run_leaves_production_alone(spark, example_dir, output):
     run_reports(spark, example_dir, output.root, AS_OF)
-    production = _files(f"{output.root}/prod")
+    production = files_in(f"{output.root}/prod")
     run_reports(spark, example_dir, output.root, AS_OF, policy=DEV)
-    assert _files(f"{output.root}/prod") == production
+    assert files_in(f"{output.root}/prod") == production
     assert_rows(output.child("dev").read("agency"), DEV_SCORECARD)
 
 
@@ -85,14 +83,39 @@ def test_junk_dates_on_excluded_rows_do_not_refuse_the_run(spark, tmp_path, outp
     assert_rows(run_reports(spark, data_dir, output.root, AS_OF).read("agency"), SCORECARD)
 
 
+def test_further_date_forms_are_published_only_if_they_are_listed(spark, tmp_path, output):
+    asset = {"uid": "a", "type": "dataset", "update_updatefrequency": "Daily", "update_datemadepublic": "3rd May '21"}
+    plan = {"u_id": "a", "release_status": "Released", "latest_plan_date": "01 jun 2024"}
+    data_dir = write_tables(
+        tmp_path / "input",
+        typed_inventory=[asset | {"last_data_updated_date": "2024-06-28T23:15:00-04:00"}],
+        release_tracker=[plan | {"release_date": "06/14/2024 11:59:00 PM"}],
+    )
+    refused = publish_with_date_forms(spark, data_dir, AS_OF, output.root, date_formats=())
+    assert refused.isEmpty() and not Path(output.root).exists()
+
+    datasets = publish_with_date_forms(spark, data_dir, AS_OF, output.root)
+    assert datasets.dtypes == refused.dtypes
+    assert_rows(
+        datasets.select("made_public", "last_updated", "updated_on_time", "release_date", "released_on_time"),
+        [(date(2021, 5, 3), date(2024, 6, 28), "No", date(2024, 6, 14), "Yes")],
+    )
+    assert output.child("prod").current().notes["rules"].startswith("prod+")
+
+
+def test_the_owners_listing_is_published_with_the_common_date_forms(spark, medium_dir):
+    datasets = publish_with_date_forms(spark, medium_dir).where("row_count IS NOT NULL")
+    n_rows, n_made_public, n_updated = datasets.agg(*map(F.count, ("*", "made_public", "last_updated"))).first()
+    assert min(n_made_public, n_updated) > 0.85 * n_rows > 0
+
+
 def test_sheets_read_in_any_csv_reader_with_the_exact_headers(spark, example_dir, output):
     pull = Pull.current(Catalog(spark, example_dir), AS_OF)
-    sheets.export_sheets(pull, output)
-    edition = sheets.export_sheets(pull, output)
+    for _ in range(2):
+        sheets.export_sheets(pull, output)
 
     def sheet(name):
-        (folder,) = edition.folders(name)
-        files = [list(csv.reader(path.read_text().splitlines())) for path in Path(folder).glob("*.csv")]
+        files = [list(csv.reader(path.read_text().splitlines())) for path in Path(output.root, name).glob("*.csv")]
         (header,) = {"|".join(lines[0]) for lines in files}
         return header, sorted(line for lines in files for line in lines[1:])
 
@@ -121,7 +144,7 @@ def test_sheets_read_in_any_csv_reader_with_the_exact_headers(spark, example_dir
 def test_a_raw_pull_is_accounted_for_in_full_however_often_it_is_loaded(spark, awkward_dir, output):
     ingest.ingest_pull(Catalog(spark, awkward_dir), output)
     edition = ingest.ingest_pull(Catalog(spark, awkward_dir), output)
-    assert_as_defined(edition.read("quarantine"), "export_quarantine", awkward_dir)
+    assert_as_defined(edition.read("quarantine").drop("file_format"), "export_quarantine", awkward_dir)
     assert_as_defined(edition.read("release_tracker"), "ingest_tracker_pages", awkward_dir)
     inventory = Catalog(spark, output.root).inventory
     assert inventory.count() == inventory.select("uid").distinct().count() > 0
@@ -141,12 +164,12 @@ def test_pages_without_a_usable_answer_are_listed(spark, tmp_path, output):
 
 
 def test_a_stopped_merge_leaves_the_earlier_inventory(spark, awkward_dir, small_dir, output):
-    inputs = _files(awkward_dir)
+    inputs = files_in(awkward_dir)
     merge.merge_inventory_changes(Catalog(spark, awkward_dir), output)
     with stopping_at(Draft, "_write"):
         merge.merge_inventory_changes(Catalog(spark, small_dir), output)
     assert_as_defined(output.read("asset_inventory"), "merge_inventory_changes", awkward_dir)
-    assert _files(awkward_dir) == inputs
+    assert files_in(awkward_dir) == inputs
 
 
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, output):
@@ -178,13 +201,13 @@ def test_a_snapshot_is_announced_only_when_stored_and_only_once(spark, awkward_d
     with stopping_at(Draft, "replace_partitions", lambda *args: (args[1], args[-1]) == ("tracker_snapshots", [10])):
         archive.archive_pull(source, output, AS_OF)
     assert Catalog(spark, output.root).manifests.where("snapshot_id = 10").isEmpty()
-    older_files = _files(f"{output.root}/inventory_snapshots") | _files(f"{output.root}/tracker_snapshots")
+    older_files = files_in(f"{output.root}/_store")
 
     assert archive.archive_pull(source, output, AS_OF) == 10
-    all_files = _files(output.root)
-    assert older_files.items() <= all_files.items()
+    all_files = files_in(output.root)
+    assert older_files and older_files.items() <= all_files.items()
     assert archive.archive_pull(source, output, AS_OF) == 10
-    assert _files(output.root) == all_files
+    assert files_in(output.root) == all_files
 
     stored = Catalog(spark, output.root)
     assert_as_defined(archive.archive_contents(stored), "archive_current_pull", awkward_dir)
@@ -230,6 +253,29 @@ def test_a_backfill_resumes_and_can_redo_one_snapshot(spark, awkward_dir, output
     assert_as_defined(history.read_scorecard_history(redone), "backfill_scorecards", awkward_dir)
 
 
+def test_a_backfill_notices_a_changed_policy_and_changed_limits(spark, tmp_path, output):
+    data_dir = write_tables(
+        tmp_path / "input",
+        pull_manifests=[{"snapshot_id": 1, "as_of": AS_OF, "pull_status": "complete"}],
+        inventory_snapshots=[row | {"snapshot_id": 1} for row in INVENTORY],
+        tracker_snapshots=[row | {"snapshot_id": 1} for row in TRACKER],
+    )
+
+    def ratios(policy):
+        edition = history.backfill_scorecards(Catalog(spark, data_dir), output, policy)
+        return history.read_scorecard_history(edition).agg(F.avg("on_time_ratio"), F.avg("fresh_ratio")).first()
+
+    lenient = replace(PRODUCTION, grace_days=90)
+    (on_time, fresh), (later_on_time, later_fresh) = ratios(PRODUCTION), ratios(lenient)
+    assert later_on_time > on_time and later_fresh == pytest.approx(fresh) and fresh < 1
+    files = files_in(output.root)
+    history.backfill_scorecards(Catalog(spark, data_dir), output, lenient)
+    assert files_in(output.root) == files
+
+    write_table(Path(data_dir), "cadence_rules", [{"frequency_label": "Weekly", "prod_limit_hours": 10**6}])
+    assert ratios(lenient)[1] == 1
+
+
 def test_the_asset_history_grows_pull_by_pull_as_a_rebuild_would(spark, tmp_path, output):
     tables = awkward_tables(seed=2)
     manifests = {row["snapshot_id"]: row for row in tables["pull_manifests"]}

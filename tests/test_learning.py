@@ -82,7 +82,7 @@ def _assessed(spark, data_dir):
 
 def test_stale_risk_beats_the_rate_by_frequency_and_verdict(spark, large_dir):
     assessed, pulls = _assessed(spark, large_dir)
-    ids = sorted(pulls)
+    ids = sorted(pull.snapshot_id for pull in pulls.table.collect())
     states = {row[:2]: row[2:] for row in assessed.select("snapshot_id", "uid", "cadence", "is_fresh").collect()}
     outcomes = {
         (ids[ids.index(pull) - 1], uid): not is_fresh for (pull, uid), (_, is_fresh) in states.items() if pull > ids[0]
@@ -103,7 +103,7 @@ def test_stale_risk_beats_the_rate_by_frequency_and_verdict(spark, large_dir):
 
 def test_stale_risk_knows_nothing_of_the_newest_pull_but_its_day(spark, medium_dir):
     assessed, pulls = _assessed(spark, medium_dir)
-    blind = assessed.where(F.col("snapshot_id") < max(pulls))
+    blind = assessed.where(F.col("snapshot_id") < pulls.last_id)
     scores = [risk.stale_risk(rows, pulls).drop("stale_next") for rows in (assessed, blind)]
     assert Counter(scores[0].collect()) == Counter(scores[1].collect())
 
@@ -179,6 +179,18 @@ def test_few_distinct_agencies_get_a_group_each(spark, ratios):
     assert_rows(groups, [(card[0], sorted(set(ratios)).index(card[3]) + 1, 0.0) for card in cards])
 
 
+def _departures(spark, tmp_path, logs, frequency=None):
+    """The patterns in made-up logs, which give each asset's uploads as days and sizes."""
+    entries = [(uid, datetime(*day.timetuple()[:3], 9), size) for uid, log in logs.items() for day, size in log]
+    uploads = [
+        {"update_id": number, "uid": uid, "updated_at": moment, "row_count": size}
+        for number, (uid, moment, size) in enumerate(entries)
+    ]
+    assets = [{"uid": uid, "type": "dataset", "update_updatefrequency": frequency} for uid in logs]
+    data_dir = write_tables(tmp_path, asset_inventory=assets, asset_updates=uploads + uploads[:1] * 20)
+    return queries.unusual_update_patterns(spark, data_dir)
+
+
 def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
     days = [REPORT_DAY - timedelta(2 * back) for back in reversed(range(30))]
     steady = [(day, 10_000 + 10 * step) for step, day in enumerate(days)]
@@ -186,7 +198,7 @@ def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
         "steady": steady,
         "never_changing": [(day, 500) for day in days],
         "without_sizes": [(day, None) for day in days],
-        "too_short_to_assess": [(days[0], 10), (days[1], 10_000), (days[20], 5)],
+        "slower_than_the_others": steady[1::14],
         "long_silence": steady[:5] + steady[15:],
         "gone_silent": steady[:15],
         "upload_storm": steady + steady[15:16] * 9,
@@ -194,14 +206,35 @@ def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
         "size_fall": steady[:15] + [(day, size // 3) for day, size in steady[15:]],
         "empty_upload": [*steady[:15], (days[15], steady[14][1]), *steady[16:]],
     }
-    entries = [(uid, datetime(*day.timetuple()[:3], 9), size) for uid, log in logs.items() for day, size in log]
-    uploads = [
-        {"update_id": number, "uid": uid, "updated_at": moment, "row_count": size}
-        for number, (uid, moment, size) in enumerate(entries)
-    ]
-    assets = [{"uid": uid, "type": "dataset"} for uid in logs]
-    data_dir = write_tables(tmp_path, asset_inventory=assets, asset_updates=uploads + uploads[:1] * 20)
     assert_rows(
-        queries.unusual_update_patterns(spark, data_dir).select("uid", "pattern", "day"),
+        _departures(spark, tmp_path, logs).select("uid", "pattern", "day"),
         [(uid, uid, REPORT_DAY if uid == "gone_silent" else days[15]) for uid in list(logs)[4:]],
     )
+
+
+@pytest.mark.parametrize("n_steady", [2, 40])
+def test_datasets_with_three_uploads_are_judged_too(spark, tmp_path, n_steady):
+    days = [REPORT_DAY - timedelta(back) for back in (65, 35, 5)]
+    sizes = {f"steady {number}": (1000, 1010 + number, 1020 + 2 * number) for number in range(n_steady)}
+    sizes |= {"size_fall": (1000, 1010, 300), "empty_upload": (1000, 1010, 1010), "static": (7, 7, 7)}
+    logs = {uid: list(zip(days, own)) for uid, own in sizes.items()}
+    assert_rows(
+        _departures(spark, tmp_path, logs, "Monthly").select("uid", "pattern", "day"),
+        [(uid, uid, days[2]) for uid in ("size_fall", "empty_upload")],
+    )
+
+
+def test_a_long_freeze_does_not_become_the_norm(spark, tmp_path):
+    days = [REPORT_DAY - timedelta(back) for back in reversed(range(91))]
+    logs = {str(n): [(day, 1000 + min(step, 90 - n)) for step, day in enumerate(days)] for n in (0, 10, 30, 80)}
+    found = _departures(spark, tmp_path, logs).collect()
+    assert Counter(row.uid for row in found if row.pattern != "frozen_size") == {"10": 10, "30": 30, "80": 80}
+    frozen = {(row.uid, row.day, row.observed) for row in found if row.pattern == "frozen_size"}
+    assert frozen == {(str(n), REPORT_DAY, n) for n in (10, 30, 80)}
+
+
+def test_the_later_uploads_show_every_kind_of_departure_in_a_minority_of_days(spark, medium_dir):
+    found = queries.later_update_patterns(spark, medium_dir).collect()
+    assert {"long_silence", "size_fall", "size_jump", "empty_upload", "frozen_size"} <= {row.pattern for row in found}
+    assert min(row.day for row in found) > REPORT_DAY
+    assert len(found) < 0.25 * Catalog(spark, medium_dir).table("later_updates").count()

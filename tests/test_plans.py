@@ -1,16 +1,22 @@
 """Properties of the physical plans that small inputs would never reveal."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife import Catalog, Pull
 from shelflife.jobs.archive import archive_pull
+from shelflife.jobs.publish import publish
 from shelflife.operators.exports import accepted_records, parse_records
-from shelflife.plans.quantity.queries import counted_assets
+from shelflife.operators.pulls import in_sequence, pull_sequence
+from shelflife.plans.learning.queries import late_release_risk
+from shelflife.plans.quantity.queries import counted_assets, published_parents
 from shelflife.plans.reports.queries import agency_scorecard, source_recency
+from shelflife.streaming import families
 from tests.example import AS_OF
-from tests.support import physical_plan, settings
+from tests.support import assert_rows, before_each_write, physical_plan, records_read, settings
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +56,51 @@ def test_one_snapshot_of_the_archive_is_read_alone(spark, example_dir, output):
     assert partition_filters and all("= 2" in condition for condition in partition_filters)
 
 
+def test_years_of_hourly_pulls_are_planned_at_once_and_still_prune(spark, example_dir, output):
+    for _ in range(2):
+        archive_pull(Catalog(spark, example_dir), output, AS_OF)
+    snapshots = Catalog(spark, output.root).inventory_snapshots
+    pulls = pull_sequence(spark.range(2, 250_002).select(F.col("id").alias("snapshot_id"), F.lit(AS_OF).alias("as_of")))
+    start = time.perf_counter()
+    plan = physical_plan(in_sequence(snapshots, pulls))
+    assert time.perf_counter() - start < 3 and len(plan) < 5000
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2\)[^]]*<= 250001\)", plan)
+    assert_rows(in_sequence(snapshots, pulls).select("snapshot_id", "next_id").distinct(), [(2, 3)])
+
+
+def _all_plans(run):
+    """The plans of everything that a query or job writes, and of the DataFrame that it returns."""
+    plans = []
+    with before_each_write(lambda rows: plans.append(physical_plan(rows))):
+        plans.append(physical_plan(run()))
+    return "\n".join(plans)
+
+
+def test_a_publication_and_the_list_of_parents_classify_the_inventory_once(cluster, small_dir, output):
+    pull = Pull.current(Catalog(cluster, small_dir), AS_OF)
+    for run in (lambda: publish(pull, output).read("agency"), lambda: published_parents(cluster, small_dir)):
+        assert 0 < _all_plans(run).count("asset_inventory.parquet") <= 4
+
+
+def test_the_risk_model_reads_no_description(spark, small_dir):
+    columns = " ".join(re.findall(r"ReadSchema: (\S+)", _all_plans(lambda: late_release_risk(spark, small_dir))))
+    assert "dataset:" in columns and not re.search("dataset_description|url1", columns)
+
+
+def test_ten_changes_read_a_small_part_of_the_families(spark, large_dir, output, monkeypatch):
+    inventory = Catalog(spark, large_dir).inventory
+    chosen = inventory.where("parent_uid IS NULL").orderBy(F.xxhash64("uid")).limit(10)
+    changed = spark.createDataFrame(chosen.toArrow())
+    with output.next_edition() as draft:
+        families.store_families(inventory, draft)
+        with records_read(spark) as n_read:
+            around, _ = families.change_families(changed.select("uid"), changed, draft)
+        assert 10 <= around.count() <= n_read() < inventory.count() / 5
+
+        monkeypatch.setattr(families, "MAX_FILTER_IDS", 5)
+        assert_rows(families.change_families(changed.select("uid"), changed, draft)[0], around.collect())
+
+
 def test_raw_records_are_parsed_once(spark, small_dir):
     accepted = accepted_records(parse_records(Catalog(spark, small_dir).table("inventory_export")))
     assert physical_plan(accepted).count("from_json") == 1

@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 
 from shelflife import Catalog
 from shelflife.sources import output as output_module
-from shelflife.sources.catalog import MissingColumns, standard_cadence_rules
+from shelflife.sources.catalog import standard_cadence_rules
 from shelflife.sources.formats import FILE_FORMATS, write_options
+from shelflife.sources.readers import MissingColumns, TextLayout
 from shelflife.sources.schemas import INVENTORY_COLUMNS
 from shelflife.sources.scratch import materialize, scratch_space, shared_folder
 from tests.support import assert_rows, frame
@@ -62,8 +63,9 @@ def test_json_values_may_be_quoted_nested_or_left_out(spark, tmp_path, layout):
         '{"uid": "c", "row_count": 7, "derived_view": false}',
     ]
     (tmp_path / "asset_inventory.json").write_text(layout.format(*lines))
+    declared = TextLayout(json="file" if "\n," in layout else "lines")
     assert_rows(
-        Catalog(spark, tmp_path).inventory.select("uid", "row_count", "derived_view", "url"),
+        Catalog(spark, tmp_path, layout=declared).inventory.select("uid", "row_count", "derived_view", "url"),
         [("a", None, None, None), ("b", 5_000_000_000, True, '{"z":1,"a":2}'), ("c", 7, False, None)],
     )
 
