@@ -81,9 +81,8 @@ def json_members(text: Column) -> Column:
 
 
 def json_objects(text: Column) -> Column:
-    """One complete JSON object, or one array of only objects, as an array of `json_members`; else null."""
-    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    return _parse_objects(as_array, "map<string,string>", _unmarked_members)
+    """One complete JSON array that holds only objects, as an array of `json_members`; else null."""
+    return _parse_objects(text, "map<string,string>", _unmarked_members)
 
 
 def json_record(text: Column, keys: Sequence[str]) -> Column:

@@ -9,11 +9,11 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelflife.functions.json_text import json_objects
+from shelflife.functions.json_text import json_objects, json_records
 from shelflife.scaling.joins import union_all
 from shelflife.sources.files import SharedPath
 from shelflife.sources.formats import read_options
@@ -102,21 +102,22 @@ def check_columns(
 
 def _read_json(spark: SparkSession, path: str, schema: StructType, layout: str) -> DataFrame:
     """The values as text. Exports leave nulls out, so a column is missing only if no record has its key."""
-    text = F.regexp_replace("value", "^\ufeff", "")
+    text = F.regexp_replace("value", r"\A[\s\ufeff]+", "")
+    values = spark.read.text(path, wholetext=layout == "file").where(text != "")
+    as_array = F.when(text.startswith("["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     fault = F.concat(F.col("_metadata.file_path"), F.lit(f' is damaged, or its JSON layout is not "{layout}"'))
-    records = (
-        spark.read.text(path, wholetext=layout == "file")
-        .where(text.rlike(r"\S"))
-        .select(F.explode(F.coalesce(json_objects(text), F.raise_error(fault))).alias("record"))
-    )
+
+    def records(parsed: Column) -> DataFrame:
+        return values.select(F.explode(F.coalesce(parsed, F.raise_error(fault))).alias("record"))
 
     def unseen(rows: DataFrame, names: Sequence[str]) -> list[str]:
         seen = rows.agg(*(F.bool_or(F.map_contains_key("record", name)) for name in names)).first()
         return [name for name, is_seen in zip(names, seen) if is_seen is False]
 
-    if rare := unseen(records.limit(_KEY_PROBE_RECORDS), schema.names):
-        _require(path, unseen(records, rare))
-    return records.select(*(F.col("record")[name].alias(name) for name in schema.names))
+    members = records(json_objects(as_array))
+    if rare := unseen(members.limit(_KEY_PROBE_RECORDS), schema.names):
+        _require(path, unseen(members, rare))
+    return records(json_records(as_array, schema.names)).select("record.*")
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType, layout: str) -> DataFrame:

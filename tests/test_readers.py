@@ -38,7 +38,7 @@ def _add_file(folder, name, rows, part, without=()):
     [
         ("lines", ["\n".join(PAGES), ""]),
         ("lines", ["\r\n\n".join(PAGES[:2]), "\n".join(map(json.dumps, RECORDS[200:]))]),
-        ("file", [json.dumps(RECORDS[:200], indent=1), "﻿" + PAGES[2], ""]),
+        ("file", [json.dumps(RECORDS[:200], indent=1), "\ufeff" + PAGES[2], ""]),
     ],
 )
 def test_json_is_read_in_full_whatever_files_lie_beside_it(spark, tmp_path, layout, files):
