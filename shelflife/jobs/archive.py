@@ -7,7 +7,6 @@ complete. The archive can be read as a `Catalog`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
 
@@ -31,9 +30,11 @@ ARCHIVE_TABLES = ("pull_manifests", "inventory_snapshots", "tracker_snapshots")
 # Thinning keeps every pull of this many days.
 KEPT_DAYS = 30
 
+_LOG = "pull_manifests.parquet"
+
 
 def _manifest_log(archive: OutputFolder) -> str:
-    return f"{archive.root}/pull_manifests.parquet"
+    return f"{archive.root}/{_LOG}"
 
 
 def _announced(archive: OutputFolder) -> DataFrame:
@@ -43,17 +44,15 @@ def _announced(archive: OutputFolder) -> DataFrame:
     return literal_table(spark, [], schema)
 
 
-def _manifest_folder(archive: OutputFolder, snapshot_id: int) -> str:
-    return f"{_manifest_log(archive)}/snapshot_id={snapshot_id}"
+def _announce(archive: OutputFolder, manifests: DataFrame) -> None:
+    """Add manifests to the log, each in a folder of its own so that it can expire alone."""
+    manifests.dropDuplicates(["snapshot_id"]).write.parquet(archive.new_folder(_LOG), partitionBy="snapshot_id")
 
 
-def _announce(archive: OutputFolder, manifests: DataFrame, ids: Iterable[int]) -> None:
-    """Add the manifests of these snapshots to the log, each in a folder of its own."""
-    for folder in (_manifest_folder(archive, snapshot_id) for snapshot_id in ids):
-        # A stopped run may have left the folder empty; it then stays that run's.
-        with suppress(FileExistsError):
-            archive.claim(folder)
-    manifests.dropDuplicates(["snapshot_id"]).write.parquet(_manifest_log(archive), "append", "snapshot_id")
+def _manifest_folders(archive: OutputFolder, ids: Iterable[int]) -> list[str]:
+    leaves, log = {f"snapshot_id={snapshot_id}" for snapshot_id in ids}, _manifest_log(archive)
+    writes = (f"{log}/{name}" for name in SharedPath(archive.spark, log).names())
+    return sorted(f"{one}/{leaf}" for one in writes for leaf in leaves & {*SharedPath(archive.spark, one).names()})
 
 
 def _ids(rows: DataFrame) -> set[int]:
@@ -96,7 +95,7 @@ def import_snapshots(source: Catalog, archive: OutputFolder) -> set[int]:
     if missing or not archive.current().tables:
         _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
     if newly_announced or not SharedPath(archive.spark, _manifest_log(archive)).exists():
-        _announce(archive, new_manifests, newly_announced)
+        _announce(archive, new_manifests)
     return ids
 
 
@@ -121,7 +120,7 @@ def archive_pull(source: Catalog, archive: OutputFolder, as_of: date, snapshot_i
     if known is None:
         store_snapshot(archive, snapshot_id, source.inventory, source.tracker)
         manifest = literal_table(archive.spark, [(snapshot_id, as_of, COMPLETE)], SCHEMAS["pull_manifests"])
-        _announce(archive, manifest.withColumn("received_at", F.localtimestamp()), [snapshot_id])
+        _announce(archive, manifest.withColumn("received_at", F.localtimestamp()))
     elif known.as_of != as_of:
         raise ValueError(f"Snapshot {snapshot_id} is already the pull of {known.as_of}.")
     return snapshot_id
@@ -186,8 +185,7 @@ def thin_archive(
             for name in ("inventory_snapshots", "tracker_snapshots"):
                 draft.drop_partitions(name, "snapshot_id", ids)
 
-    logged = {f"{_manifest_log(archive)}/{name}" for name in SharedPath(archive.spark, _manifest_log(archive)).names()}
-    manifests = archive.remove_own(sorted(logged & {_manifest_folder(archive, one) for one in _expired_ids(archive)}))
+    manifests = archive.remove_own(_manifest_folders(archive, _expired_ids(archive)))
     row_folders = archive.current().superseded_folders()
     # While a manifest's file remains, readers that know nothing of editions could still follow it to the rows.
     return outcomes, manifests + row_folders if manifests else archive.remove_own(row_folders)

@@ -66,21 +66,21 @@ class SharedPath:
 
 
 class NewPath(SharedPath):
-    """A path that was free when this run chose to write there: the only kind of path that the library removes."""
+    """A new folder below `parent` with a random name: the only kind of path that the library removes."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        self.location = location
-        if self.exists():
-            raise FileExistsError(location)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = prefix + uuid4().hex
+        self.location = f"{parent.rstrip('/')}/{self.name}"
+        super().__init__(spark, self.location)
 
     def remove(self, child: str | None = None) -> None:
-        """Remove all that was written there, or just one file or folder directly in it."""
-        self._fs.delete(self._path.suffix(f"/{child}") if child else self._path, True)
+        """Remove all that this run has written there, or just one of the `names` in it."""
+        if child is None or child in self.names():
+            self._fs.delete(self._path.suffix(f"/{child}") if child else self._path, True)
 
 
 class ScratchPath(NewPath):
-    """A new, randomly named folder below `parent`."""
+    """A new folder for intermediate tables."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/shelflife-{uuid4().hex}")
+        super().__init__(spark, parent, "shelflife-")

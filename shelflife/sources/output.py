@@ -25,7 +25,6 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import count
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -194,10 +193,8 @@ class Draft(Edition):
         if not values:
             return
         table = self.tables[name]
-        in_range = rows.where(F.col(column).between(min(values), max(values)))
-        is_wanted = F.array_contains(F.from_json(F.lit(json.dumps(list(values))), "array<long>"), F.col(column))
-        is_unbroken = len(set(values)) == max(values) - min(values) + 1
-        written = self._write(name, in_range if is_unbroken else in_range.where(is_wanted), partition_by=column)
+        wanted = rows.where(f"`{column}` IN ({', '.join(f'{value:d}' for value in values)})")
+        written = self._write(name, wanted, partition_by=column)
         self.drop_partitions(name, column, values)
         leaves = SharedPath(self.spark, self._path(name, written)).names()
         table.parts += sorted(f"{written}/{leaf}" for leaf in leaves if leaf.startswith(f"{column}="))
@@ -241,14 +238,14 @@ class Draft(Edition):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write to a new folder, whose name sorts after those of all earlier writes."""
         table = self.tables[name]
-        part = f"{_WRITE}={self.number:010d}-{next(self._write_numbers):04d}-{uuid4().hex[:12]}"
-        folder, options = self._path(name, part), write_options(table.file_format)
+        folder = NewPath(self.spark, self._path(name), f"{_WRITE}={self.number:010d}-{next(self._write_numbers):04d}-")
+        self._own_paths[folder.location] = folder
+        options = write_options(table.file_format)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.sorted_by)
             options = {**options, "parquet.page.row.count.limit": SORTED_PAGE_ROWS}
-        self._own_paths[folder] = NewPath(self.spark, folder)
-        rows.write.save(folder, table.file_format, partitionBy=partition_by, **options)
-        return part
+        rows.write.save(folder.location, table.file_format, partitionBy=partition_by, **options)
+        return folder.name
 
 
 class OutputFolder:
@@ -295,9 +292,11 @@ class OutputFolder:
         """Bring the fixed places up to the current edition, in case a job was stopped while it moved the tables."""
         self.current()._serve()
 
-    def claim(self, folder: str) -> None:
-        """Note that this run is about to make a folder that is no table, so that it may `remove_own` it later."""
-        self._own_paths[folder] = NewPath(self.spark, folder)
+    def new_folder(self, parent: str) -> str:
+        """An unused path in the subfolder `parent`, for files that are no table. This run may `remove_own` it."""
+        folder = NewPath(self.spark, f"{self.root}/{parent}", f"{_WRITE}=w")
+        self._own_paths[folder.location] = folder
+        return folder.location
 
     def remove_own(self, folders: Iterable[str]) -> list[str]:
         """Remove those of the folders that were written through this very object, and return the others."""
