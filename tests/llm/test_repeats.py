@@ -76,7 +76,7 @@ def test_the_edges_of_the_rule(spark):
     _assert_as_brute_force(result, texts, 200)
     lose_the_executor(spark)
     remaining = {row.doc_id: row.text for row in result.collect() if row.spans}
-    assert remaining == {1: "<>", 2: "()", 9: "", 10: "", 11: "", 12: "�", 13: "�"}
+    assert remaining == {1: "<>", 2: "()", 9: "", 10: "", 11: "", 12: "\ufffd", 13: "\ufffd"}
 
 
 def test_a_passage_in_most_documents_is_spread_over_shards(cluster):

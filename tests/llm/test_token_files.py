@@ -19,7 +19,7 @@ def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_KNOWN_BYTES", 50_000)
     random = Random(1)
     # Made-up strings of the characters at which the tokenizer's splitting is delicate.
-    pieces = [*"  \n\n\t\ras1.!'é—字😀\0\x1c\x85\xa0 　", "ll", "<|endoftext|>"]
+    pieces = [*"  \n\n\t\ras1.!'é—字😀\0\x1c\x85\xa0\u2003\u3000", "ll", "<|endoftext|>"]
     encoder = encoding.TextEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=0)
     texts = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(6000)]
     found = [ids for first in range(0, 6000, 1000) for ids in encoder.encode(pa.array(texts)[first : first + 1000])]
