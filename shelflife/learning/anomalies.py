@@ -1,7 +1,7 @@
 """Upload days that depart from a dataset's own habits.
 
 A day is judged by the days before it, so that a lasting fault cannot make itself the norm. The first few days have
-too little before them and are judged by all the dataset's other days. If there are too few of those as well, a day
+too little before them and are judged by the days after them as well. If there are too few of those also, a day
 must also depart from the pooled habits of the datasets with the same update frequency. Every dataset is judged.
 """
 
@@ -18,7 +18,7 @@ from shelflife.scaling.joins import lookup
 from shelflife.sources.scratch import materialize
 
 # Habits are those of the nearest upload days, up to this many; they stand on their own from the second number on.
-HABIT_DAYS = 30
+HABIT_DAYS = 20
 MIN_OWN_VALUES = 5
 
 # A pool with fewer upload days says nothing. Datasets are then expected to upload once a day and keep their size.
@@ -126,35 +126,34 @@ def _with_own_habits(days: DataFrame) -> DataFrame:
         earlier, later = F.col("earlier")[name], F.col("later")[name]
         return let(F.when(F.size(earlier) >= MIN_OWN_VALUES, earlier).otherwise(F.concat(earlier, later)), _habit)
 
-    neighbours = days.withColumns({"earlier": values(-HABIT_DAYS, -1), "later": values(1, HABIT_DAYS)})
+    neighbours = days.withColumns({"earlier": values(-HABIT_DAYS, -1), "later": values(1, MIN_OWN_VALUES)})
     return neighbours.withColumn("own", once(F.struct(*(habit(name).alias(name) for name in _MEASURES))))
 
 
 def _with_stalls(days: DataFrame) -> DataFrame:
-    """Add the upload days for which the size has stood still, and the odds of a change before it began to."""
-    calendar, whole = asset_calendar(), Window.partitionBy("uid")
+    """Add the upload days for which the size has stood still, and the odds of a change outside that stretch."""
+    calendar, whole, stretch = asset_calendar(), Window.partitionBy("uid"), Window.partitionBy("uid", "changes_so_far")
+    n_unchanged = F.count_if(~F.col("changes"))
     counted = days.withColumns(
         {
             "changes_so_far": F.count_if("changes").over(calendar),
-            "earlier_stalls": F.greatest(F.count_if("stalls").over(calendar) - 1, F.lit(0)),
+            "unchanged_so_far": n_unchanged.over(calendar),
+            "n_unchanged": n_unchanged.over(whole),
             "n_stalls": F.count_if("stalls").over(whole),
         }
+    ).withColumns(
+        {"days_unchanged": n_unchanged.over(stretch.orderBy("day")), "stretch_days": n_unchanged.over(stretch)}
     )
 
-    def chance(n_stalls: Column, n_changes: Column, prior: Column | float) -> Column:
-        return (n_stalls + _PRIOR_DAYS * prior) / (n_stalls + n_changes + _PRIOR_DAYS)
+    def chance(n_same: Column, n_changes: Column, prior: Column | float) -> Column:
+        return (n_same + _PRIOR_DAYS * prior) / (n_same + n_changes + _PRIOR_DAYS)
 
-    others = (F.col(f"pooled_{name}") - F.col(f"n_{name}") for name in ("stalls", "changes"))
-    own_chance = chance(F.col("earlier_stalls"), F.col("changes_so_far"), chance(*others, _STALL_CHANCE))
-    stretch = Window.partitionBy("uid", "changes_so_far")
-    return counted.withColumns(
-        {
-            # A dataset whose size never changes is refreshed in place, and has no empty uploads.
-            "odds_of_change": F.when(F.col("n_changes") > 0, 1 / own_chance - 1),
-            "days_unchanged": F.count_if(~F.col("changes")).over(stretch.orderBy("day")),
-            "stretch_days": F.count_if(~F.col("changes")).over(stretch),
-        }
-    )
+    of_others = chance(*(F.col(f"pooled_{name}") - F.col(f"n_{name}") for name in ("stalls", "changes")), _STALL_CHANCE)
+    before = chance(F.col("unchanged_so_far") - F.col("days_unchanged"), F.col("changes_so_far"), of_others)
+    elsewhere = chance(F.col("n_unchanged") - F.col("stretch_days"), F.col("n_changes"), of_others)
+    own_chance = F.when(F.col("changes_so_far") >= MIN_OWN_VALUES, before).otherwise(elsewhere)
+    # A dataset whose size never changes is refreshed in place, and has no empty uploads.
+    return counted.withColumn("odds_of_change", F.when(F.col("n_changes") > 0, 1 / own_chance - 1))
 
 
 def _usual(measure: str) -> Column:

@@ -197,6 +197,7 @@ def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
     logs = {
         "steady": steady,
         "never_changing": [(day, 500) for day in days],
+        "growing_slowly": [(day, 500 + (step + 3) // 7) for step, day in enumerate(days)],
         "without_sizes": [(day, None) for day in days],
         "slower_than_the_others": steady[1::14],
         "long_silence": steady[:5] + steady[15:],
@@ -208,7 +209,7 @@ def test_each_planted_departure_is_found_and_nothing_else(spark, tmp_path):
     }
     assert_rows(
         _departures(spark, tmp_path, logs).select("uid", "pattern", "day"),
-        [(uid, uid, REPORT_DAY if uid == "gone_silent" else days[15]) for uid in list(logs)[4:]],
+        [(uid, uid, REPORT_DAY if uid == "gone_silent" else days[15]) for uid in list(logs)[5:]],
     )
 
 
