@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -47,7 +48,8 @@ def test_thinning_prints_what_may_be_removed(example_dir, output, capsys):
         main(["archive", "--input", example_dir, "--output", output.root, "--as-of", day])
     capsys.readouterr()
     assert main(["thin-archive", "--output", output.root, *DAY, "--keep-days", "7"]) == 0
-    assert [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()] == ["snapshot_id=1"] * 3
+    listed = {path for folder in capsys.readouterr().out.splitlines() for path in Path(folder).rglob("part-*")}
+    assert listed == set(Path(output.root).rglob("snapshot_id=1/part-*")) != set()
 
 
 @pytest.mark.parametrize(
