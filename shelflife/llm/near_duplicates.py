@@ -41,6 +41,14 @@ def _is_similar(n_shared: Column | np.ndarray, total_size: Column | np.ndarray,
     return 100 * n_shared >= percent * (total_size - n_shared)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """An intermediate table that is always joined by a shuffle.
+
+    Exploded keys and shingles are far larger than the optimizer estimates, and it would broadcast them.
+    """
+    return materialize(rows).hint("merge")
+
+
 def _sketches(texts: DataFrame, shingle_words: int, banding: TensoredBanding) -> DataFrame:
     """Each document's `n_shingles`, a 128-bit `digest` of its set (null if that is empty) and its `halves`."""
 
@@ -75,7 +83,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     `centrality` says how common these are. It is greatest for the text that a family's members are edits of.
     """
     halves = sketches.select("doc_id", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
+    shared = _stored(halves.groupBy("half").count().where(F.col("count") > 1))
     return (
         halves.join(shared, "half")
         .groupBy("doc_id")
@@ -90,7 +98,7 @@ def _circles(candidates: DataFrame) -> DataFrame:
     pairs = first_halves.withColumn("second", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
     entries = pairs.select(F.xxhash64("first", "second").alias("key"), "doc_id", "centrality")
     buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("centrality", "doc_id")).alias("top"))
-    hubs = materialize(buckets.where("n > 1").select("key", F.col("top.doc_id").alias("hub"), "top.centrality"))
+    hubs = _stored(buckets.where("n > 1").select("key", F.col("top.doc_id").alias("hub"), "top.centrality"))
     return entries.drop("centrality").join(hubs, "key").where("doc_id != hub").drop("key").distinct()
 
 
@@ -106,29 +114,31 @@ def _compare_with_hubs(circles: DataFrame, sets: DataFrame, percent: int) -> Dat
     return compared.withColumn("label", F.coalesce(best["hub"], "doc_id")).drop("centrality")
 
 
-def _undecided(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members that could be linked to one with another label in their circle.
-
-    Such a link can rest only on shingles that occur under several labels. Counting these gives an exact bound,
-    which rules out texts that merely quote a common passage and copies whose edits are their own.
-    """
-    mixed_circles = materialize(
-        members.groupBy("hub")
-        .agg((F.min("label") < F.max("label")).alias("is_mixed"), F.min("n_shingles").alias("least_size"))
-        .where("is_mixed")
+def _contested(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of circles with several labels, each with its set and the `least_size` of any set in them."""
+    circles = members.groupBy("hub").agg(
+        (F.min("label") < F.max("label")).alias("is_mixed"), F.min("n_shingles").alias("least_size")
     )
-    contested = materialize(
-        members.join(mixed_circles, "hub")
+    return (
+        members.join(materialize(circles.where("is_mixed")), "hub")
         .groupBy("doc_id", "label", "n_shingles")
         .agg(F.min("least_size").alias("least_size"))
         .join(sets, "doc_id")
     )
+
+
+def _could_link(contested: DataFrame, percent: int) -> DataFrame:
+    """The `doc_id` of each contested member that could be linked to one with another label.
+
+    Such a link can rest only on shingles that occur under several labels. Counting these gives an exact bound,
+    which rules out texts that merely quote a common passage and copies whose edits are their own.
+    """
     uses = contested.select("doc_id", "label", F.explode("shingles").alias("shingle"))
     spread = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    counts = uses.join(materialize(spread.where("is_shared")), "shingle", "left_semi").groupBy("doc_id").count()
+    counts = uses.join(_stored(spread.where("is_shared")), "shingle", "left_semi").groupBy("doc_id").count()
     most_shared = F.col("count")
-    could_link = _is_similar(most_shared, F.col("n_shingles") + F.greatest("least_size", most_shared), percent)
-    return members.join(contested.join(counts, "doc_id").where(could_link), "doc_id", "left_semi")
+    is_possible = _is_similar(most_shared, F.col("n_shingles") + F.greatest("least_size", most_shared), percent)
+    return contested.join(counts, "doc_id").where(is_possible).select("doc_id")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -211,12 +221,15 @@ def near_duplicate_groups(
     distinct = materialize(first_row(sketches.where("n_shingles > 0"), ["digest"], [F.asc("doc_id")]))
 
     candidates = materialize(_candidates(distinct))
-    sets = materialize(_full_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words))
+    sets = _stored(_full_sets(texts.join(candidates.hint("merge"), "doc_id", "left_semi"), shingle_words))
     members = materialize(_compare_with_hubs(_circles(candidates), sets, percent))
     links = members.where("linked").select(F.col("doc_id").alias("node"), F.col("hub").alias("target"))
-    undecided, seen = materialize_observing(_undecided(members, sets, percent), n_members=F.count("*"))
-    if seen["n_members"]:
-        links = links.unionByName(_links_within_tiles(_tiles(undecided), sets, percent))
+    contested = materialize(_contested(members, sets))
+    undecided = materialize(members.join(_could_link(contested, percent), "doc_id", "left_semi"))
+    tiles, seen = materialize_observing(_tiles(undecided), n_rows=F.count("*"))
+    if seen["n_rows"]:
+        tiled_sets = contested.select("doc_id", "shingles").hint("merge")
+        links = links.unionByName(_links_within_tiles(tiles, tiled_sets, percent))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     groups = distinct.join(components, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("id"))
