@@ -6,6 +6,7 @@
 3. Each member is compared with its hub. That settles a family of near copies with one comparison per copy.
 4. Members of a circle may still be linked to each other and not to the hub. Those that have enough shingles
    in common with others to be so are compared in bounded tiles, which return only the links that join groups.
+   If they are many, step 3 is first repeated with hubs that are chosen by their full sets.
 
 No bucket is capped and none is expanded into pairs. Each join on a key that can be hot has a stored table on its
 other side, so that Spark's adaptive execution can split it.
@@ -13,6 +14,7 @@ other side, so that Spark's adaptive execution can split it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,13 +28,16 @@ from shelflife.llm.batches import in_steps
 from shelflife.llm.corpus import document_texts, one_row_per_id
 from shelflife.llm.minhash import TensoredBanding, intersection_sizes, shingle_sets
 from shelflife.scaling.graphs import connected_components
-from shelflife.scaling.joins import first_row, lookup
+from shelflife.scaling.joins import first_row, lookup, union_all
 from shelflife.sources.scratch import materialize, materialize_observing
 
 # One side of a tile holds about this many sets or shingles, whichever is reached first.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
 
+# If members would each be sent to more tiles than this, better hubs are tried first.
+MAX_TILES_PER_MEMBER = 4
+
 _STEP_BYTES = 2 << 20
 
 
@@ -93,25 +98,25 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 
 
 def _circles(candidates: DataFrame) -> DataFrame:
-    """Each `doc_id` with the `hub` of every bucket that it is in, and the hub's `centrality`."""
+    """Each `doc_id`, as its own `label`, with the `hub` of every bucket that it is in and the hub's `centrality`."""
     first_halves = candidates.select("*", F.posexplode("halves").alias("place", "first"))
     pairs = first_halves.withColumn("second", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
     entries = pairs.select(F.xxhash64("first", "second").alias("key"), "doc_id", "centrality")
     buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("centrality", "doc_id")).alias("top"))
     hubs = _stored(buckets.where("n > 1").select("key", F.col("top.doc_id").alias("hub"), "top.centrality"))
-    return entries.drop("centrality").join(hubs, "key").where("doc_id != hub").drop("key").distinct()
+    return entries.drop("centrality").join(hubs, "key").drop("key").withColumn("label", F.col("doc_id"))
 
 
 def _compare_with_hubs(circles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add whether a member is `linked` to the hub, and its `label`: its most central linked hub, or itself."""
+    """Add whether each member is `linked` to the hub. One that is takes its most central such hub as its `label`."""
     hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     n_shingles = F.size("shingles").cast("long")
     n_shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     linked = _is_similar(n_shared, n_shingles + F.size("hub_shingles"), percent)
-    compared = circles.join(sets, "doc_id").join(hub_sets, "hub")
-    compared = compared.select("doc_id", "hub", "centrality", n_shingles.alias("n_shingles"), linked.alias("linked"))
+    pairs = circles.where("doc_id != hub").distinct().join(sets, "doc_id").join(hub_sets, "hub")
+    compared = pairs.select(*circles.columns, n_shingles.alias("n_shingles"), linked.alias("linked"))
     best = F.max(F.when(F.col("linked"), F.struct("centrality", "hub"))).over(Window.partitionBy("doc_id"))
-    return compared.withColumn("label", F.coalesce(best["hub"], "doc_id")).drop("centrality")
+    return compared.withColumn("label", F.coalesce(best["hub"], "label")).drop("centrality")
 
 
 def _contested(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -131,14 +136,16 @@ def _could_link(contested: DataFrame, percent: int) -> DataFrame:
     """The `doc_id` of each contested member that could be linked to one with another label.
 
     Such a link can rest only on shingles that occur under several labels. Counting these gives an exact bound,
-    which rules out texts that merely quote a common passage and copies whose edits are their own.
+    which rules out texts that merely quote a common passage and copies whose edits are their own. The new
+    `centrality` is in proportion to the cosine between a member's set and the sum of all sets.
     """
     uses = contested.select("doc_id", "label", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    counts = uses.join(_stored(spread.where("is_shared")), "shingle", "left_semi").groupBy("doc_id").count()
-    most_shared = F.col("count")
+    is_shared = (F.min("label") < F.max("label")).alias("is_shared")
+    shared = _stored(uses.groupBy("shingle").agg(is_shared, F.count("*").alias("n")).where("is_shared"))
+    counts = uses.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.sum("n").alias("n"))
+    most_shared, centrality = F.col("n_shared"), (F.col("n") / F.sqrt("n_shingles")).alias("centrality")
     is_possible = _is_similar(most_shared, F.col("n_shingles") + F.greatest("least_size", most_shared), percent)
-    return contested.join(counts, "doc_id").where(is_possible).select("doc_id")
+    return contested.join(counts, "doc_id").where(is_possible).select("doc_id", centrality)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -197,6 +204,29 @@ def _links_within_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> Data
     return tiles.join(sets, "doc_id").groupBy("hub", "low", "high").applyInArrow(compare, "node long, target long")
 
 
+def _links(circles: DataFrame, sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """Tables of `node` and `target` that together connect all linked documents of each circle."""
+    n_tiled_before = math.inf
+    while True:
+        members = materialize(_compare_with_hubs(circles, sets, percent))
+        yield members.where("linked").select(F.col("doc_id").alias("node"), F.col("hub").alias("target"))
+
+        contested = materialize(_contested(members, sets))
+        sets = contested.select("doc_id", "shingles").hint("merge")
+        undecided = materialize(members.join(_could_link(contested, percent), "doc_id"))
+        tiles, seen = materialize_observing(
+            _tiles(undecided), n_tiled=F.count("*"), n_members=F.count_if(F.col("partner") == 0)
+        )
+        if not MAX_TILES_PER_MEMBER * seen["n_members"] < seen["n_tiled"] <= n_tiled_before / 2:
+            break
+        n_tiled_before = seen["n_tiled"]
+        hubs = materialize(undecided.groupBy("hub").agg(F.max(F.struct("centrality", "doc_id")).alias("top")))
+        new_hub = F.col("top.doc_id").alias("hub")
+        circles = undecided.join(hubs, "hub").select("doc_id", "label", new_hub, "top.centrality")
+    if seen["n_tiled"]:
+        yield _links_within_tiles(tiles, sets, percent)
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, shingle_words: int = 5, banding: TensoredBanding | None = None
 ) -> DataFrame:
@@ -222,14 +252,7 @@ def near_duplicate_groups(
 
     candidates = materialize(_candidates(distinct))
     sets = _stored(_full_sets(texts.join(candidates.hint("merge"), "doc_id", "left_semi"), shingle_words))
-    members = materialize(_compare_with_hubs(_circles(candidates), sets, percent))
-    links = members.where("linked").select(F.col("doc_id").alias("node"), F.col("hub").alias("target"))
-    contested = materialize(_contested(members, sets))
-    undecided = materialize(members.join(_could_link(contested, percent), "doc_id", "left_semi"))
-    tiles, seen = materialize_observing(_tiles(undecided), n_rows=F.count("*"))
-    if seen["n_rows"]:
-        tiled_sets = contested.select("doc_id", "shingles").hint("merge")
-        links = links.unionByName(_links_within_tiles(tiles, tiled_sets, percent))
+    links = union_all(*_links(_circles(candidates), sets, percent))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     groups = distinct.join(components, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("id"))
