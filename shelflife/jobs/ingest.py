@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflife.jobs.publish import publish
 from shelflife.operators import exports
@@ -17,8 +18,13 @@ from shelflife.sources.scratch import materialize, scratch_space
 
 
 def ingest_inventory(export: DataFrame, output: OutputFolder) -> Edition:
-    """Replace `inventory_records` and `quarantine` with the accepted and the rejected raw records."""
+    """Replace `inventory_records` and `quarantine` with the accepted and the rejected raw records.
+
+    That undoes any earlier `replay_quarantine`, so its log is emptied.
+    """
     with scratch_space(output.spark), output.next_edition() as draft:
+        if "replayed_records" in draft:
+            draft.replace("replayed_records", draft.read("replayed_records").where(F.lit(False)))
         records = materialize(exports.parse_records(export))
         draft.replace_all(
             {"inventory_records": exports.accepted_records(records), "quarantine": exports.rejected_records(records)}

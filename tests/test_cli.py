@@ -36,10 +36,11 @@ def test_a_missing_table_has_its_own_exit_status(tmp_path, output):
     assert main(["publish", "--input", str(tmp_path), "--output", output.root]) == EXIT_BAD_INPUT
 
 
-def test_archive_then_refresh(example_dir, tmp_path, output):
+@pytest.mark.parametrize("command", [["refresh", "--once"], ["publish-archive"]])
+def test_archive_then_publish_from_it(example_dir, tmp_path, output, command):
     archive = str(tmp_path / "archive")
     main(["archive", "--input", example_dir, "--output", archive, *DAY])
-    main(["refresh", "--input", archive, "--output", output.root, "--once"])
+    main([*command, "--input", archive, "--output", output.root, "--keep-editions", "1"])
     assert_rows(output.read("agency"), SCORECARD)
 
 
@@ -78,6 +79,16 @@ def test_each_stream_catches_up_and_stops(small_dir, output, name):
     assert output.current().notes["batch_id"] == 0
 
 
+def test_a_streams_table_is_compacted_for_other_tools_and_its_quarantine_replayed(spark, small_dir, output):
+    folders = ["--input", small_dir, "--output", output.root]
+    main(["stream", "export-ingest", *folders, "--once"])
+    held = output.read("quarantine").collect()
+    assert main(["compact", "quarantine", "--output", output.root]) == 0
+    assert_rows(spark.read.parquet(f"{output.root}/quarantine"), held)
+    assert main(["replay-quarantine", *folders]) == 0
+    assert spark.read.parquet(f"{output.root}/quarantine").count() < len(held)
+
+
 def test_a_query_is_printed_for_today_by_default(spark, example_dir, capsys):
     main(["query", "source_recency", "--input", example_dir])
     assert str(date.today()) in capsys.readouterr().out
