@@ -114,10 +114,10 @@ def is_unreadable(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     return ~is_blank(text) & read_moment(text, extra_formats).isNull()
 
 
-def date_state(text: Column) -> Column:
+def date_state(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Classify date text as "missing", "readable" or "unreadable"."""
     return (
-        F.when(read_moment(text).isNotNull(), "readable")
+        F.when(read_moment(text, extra_formats).isNotNull(), "readable")
         .when(is_blank(text), "missing")
         .otherwise("unreadable")
     )

@@ -120,8 +120,8 @@ def inventory_dates(inventory: DataFrame, policy: Policy = PRODUCTION) -> DataFr
         "uid",
         read_day(made_public).alias("made_public"),
         date_state(made_public).alias("made_public_state"),
-        read_moment(last_updated).alias("last_updated_at"),
-        date_state(last_updated).alias("last_updated_state"),
+        read_moment(last_updated, policy.date_formats).alias("last_updated_at"),
+        date_state(last_updated, policy.date_formats).alias("last_updated_state"),
     )
 
 
