@@ -17,9 +17,6 @@ from tests import example
 from tests.awkward import awkward_tables
 from tests.support import AS_ON_A_CLUSTER, settings, write_tables
 
-# Tests run thousands of small plans once each, which the optimizing compiler only slows down.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def session() -> Iterator[SparkSession]:
@@ -27,7 +24,6 @@ def session() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
