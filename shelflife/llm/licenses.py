@@ -2,15 +2,19 @@
 
 The coefficient is twice the shared bigrams over the sum of both numbers of bigrams. It can reach a threshold `t`
 only if neither set is more than `(2 - t) / t` times as large as the other, so a passage is joined just to the
-templates of a fitting size. Only DataFrame functions are used, and no text is shuffled.
+templates of a fitting size. It also needs `t / (2 - t)` of its bigrams to occur in some template, which rules out
+ordinary prose before the join. Only DataFrame functions are used, and no text is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.binding import let, once
+from shelflife.llm.bit_filters import membership_test
 from shelflife.llm.corpus import document_texts, whole_text
 from shelflife.llm.license_templates import standard_templates
 from shelflife.scaling.joins import lookup
@@ -22,10 +26,14 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _SIZE_CLASSES_PER_DOUBLING = 4
 
+# The templates' bigrams are summed up in a bit filter of 2**13 words, whatever their number.
+_FILTER_WORD_BITS = 13
+
 # What differs between copies of one license: the copyright statement up to its full stop, and web addresses.
-_VARIABLE_PARTS = r"(?:copyright|©|\(c\))[ ©]*+(?:\(c\) *+)?\d{4}[^.\n]*+|https?://\S++"
+_VARIABLE_PARTS = r"(?:copyright|©|\(c\))[ ©]*+(?:\(c\) *+)?\d{4}[^.\n]*+|https?://\S*[^\s.!?]"
 # A paragraph ends at a line that is blank but for comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
+_SENTENCE_BREAK = r"(?:[.!?]\s|\n)\s*+"
 
 
 def _normalized(text: Column) -> Column:
@@ -56,18 +64,34 @@ def _template_index(templates: DataFrame, percent: int) -> DataFrame:
     return materialize(bounded.withColumn("size_class", F.explode(classes)))
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The `bigrams` of each document's whole text, paragraphs and lines, numbered as `passage`."""
+def _passages(texts: DataFrame, may_be_known: Callable[[Column], Column], percent: int) -> DataFrame:
+    """The `bigrams` of each numbered `passage` that has enough of them in the templates to match one."""
+
+    def known_share_reaches(bigrams: Column, numerator: int, denominator: int) -> Column:
+        n_known = F.size(F.filter(bigrams, may_be_known)).cast("long")
+        return denominator * n_known >= numerator * F.size(bigrams).cast("long")
+
+    def if_legal_wording(sentence: Column) -> Column:
+        return F.when(let(_bigrams(sentence), lambda bigrams: known_share_reaches(bigrams, percent, 200)), sentence)
+
+    def alone_and_in_runs(sentences: Column) -> Column:
+        runs = F.split(F.array_join(sentences, " ", null_replacement="\n"), r" ?\n\s*+")
+        return F.concat(F.array_compact(sentences), runs)
 
     def parts(text: Column) -> Column:
-        return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")))
+        wording = let(F.transform(F.split(text, _SENTENCE_BREAK), if_legal_wording), alone_and_in_runs)
+        return F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"), wording))
 
     passages = texts.select("doc_id", F.posexplode(let(_normalized(F.col("text")), parts)).alias("passage", "text"))
-    return passages.select("doc_id", "passage", once(_bigrams(F.col("text"))).alias("bigrams"))
+    hashed = passages.select("doc_id", "passage", once(_bigrams(F.col("text"))).alias("bigrams"))
+    return hashed.where(known_share_reaches(F.col("bigrams"), percent, 200 - percent))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent: int = 80) -> DataFrame:
-    """The licenses that each document declares in a line, a paragraph or its whole text.
+    """The licenses that each document declares in any passage.
+
+    The passages are the whole text, its paragraphs, lines and sentences, and each unbroken run of sentences in the
+    templates' wording (half of `percent` of their bigrams), such as a license of many paragraphs above a program.
 
     Case, punctuation, spacing, copyright statements and web addresses are ignored. A passage counts for the license
     of its most similar template, if the coefficient is at least `percent`; a tie goes to the longer template, then
@@ -87,9 +111,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
     if templates is None:
         templates = literal_table(docs.sparkSession, standard_templates(), "license string, text string")
     texts, size = document_texts(docs), F.size("bigrams")
+    index = _template_index(templates, percent)
+    may_be_known = membership_test(index.select(F.explode("known").alias("bigram")), "bigram", _FILTER_WORD_BITS)
     candidates = lookup(
-        _passages(texts).withColumn("size_class", _size_class(size)),
-        _template_index(templates, percent),
+        _passages(texts, may_be_known, percent).withColumn("size_class", _size_class(size)),
+        index,
         on=["size_class"],
         spread_by=["doc_id", "passage"],
         how="inner",

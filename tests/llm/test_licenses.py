@@ -1,8 +1,10 @@
 """License scans on known notices, and against a comparison with every template. The documents are made up."""
 
+import re
 from fractions import Fraction
 from itertools import pairwise
 from random import Random
+from textwrap import fill, indent
 
 import pytest
 
@@ -38,6 +40,23 @@ def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
     assert_rows(found.select("doc_id", "licenses"), [(key, names) for key, (_, names) in enumerate(cases)])
 
 
+def test_a_notice_is_found_among_the_sentences_of_a_long_line(spark):
+    templates = standard_templates()
+    lines = (f"{prose(key, 80)} {' '.join(text.split())}. {prose(-key, 80)}" for key, (_, text) in enumerate(templates))
+    found = scan_licenses(documents(spark, enumerate(lines))).select("doc_id", "license", "dice")
+    assert_rows(found, [(key, name, 1.0) for key, (name, _) in enumerate(templates)])
+
+
+def test_a_wrapped_license_of_many_paragraphs_is_found_inside_a_long_text(spark):
+    def as_comment(text):
+        paragraphs = re.split(r"\n\n|\n(?=\d)", text.replace("the copyright holder nor", "Made Up Ltd nor"))
+        return "\n *\n".join(indent(fill(paragraph, 60, break_on_hyphens=False), " * ") for paragraph in paragraphs)
+
+    texts = (f"{prose(1, 900)}\n/*\n{as_comment(text)}\n */\n{prose(2, 900)}" for text in LICENSE_TEXTS.values())
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses")
+    assert_rows(found, [(key, [name]) for key, name in enumerate(LICENSE_TEXTS)])
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_the_size_bounds_lose_no_match(cluster, percent):
     random, words = Random(percent), prose(1, 60).rstrip(".").split(" ")
