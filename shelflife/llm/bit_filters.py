@@ -1,7 +1,7 @@
-"""Filters of a fixed size that sum up any number of 64-bit hashes, in DataFrame functions.
+"""Bloom filters of a fixed size that sum up any number of 64-bit hashes, in DataFrame functions.
 
-A hash's first bits choose a word, and its last six a bit in that word. A filter lets all of its own hashes through,
-and others as often as its bits are set, so it saves work ahead of an exact comparison and loses nothing.
+A hash's first bits choose a word, and its last twelve two bits in that word. A filter lets all of its own hashes
+through, and others as often as both bits are set, so it saves work ahead of an exact comparison and loses nothing.
 """
 
 from __future__ import annotations
@@ -11,23 +11,39 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter that is broadcast has at most 2**20 words, and one that is a constant of the plan has 2**13.
+_BROADCAST_WORD_BITS, _CONSTANT_WORD_BITS = 20, 13
+
 
 def _word(hashed: Column, word_bits: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - word_bits).cast("int")
 
 
-def _bit(hashed: Column) -> Column:
-    return hashed.bitwiseAND(63).cast("int")
+def _places(hashed: Column) -> list[Column]:
+    return [part.bitwiseAND(63).cast("int") for part in (hashed, F.shiftright(hashed, 6))]
+
+
+def _holds(bits: Column, hashed: Column) -> Column:
+    first, second = (F.getbit(bits, place) == 1 for place in _places(hashed))
+    return first & second
 
 
 def _filled_words(members: DataFrame, hashed: Column, word_bits: int) -> DataFrame:
     """The `bits` of each `word` that has any: at most `2**word_bits` rows."""
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(hashed))
-    return members.groupBy(_word(hashed, word_bits).alias("word")).agg(F.bit_or(flag).alias("bits"))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in _places(hashed))
+    return members.groupBy(_word(hashed, word_bits).alias("word")).agg(F.bit_or(first.bitwiseOR(second)).alias("bits"))
+
+
+def likely_among(rows: DataFrame, members: DataFrame, hashed: Column) -> DataFrame:
+    """All `rows` for which `hashed` is as for one of the `members`, and few others. The rows are not shuffled."""
+    words = F.broadcast(_filled_words(members, hashed, _BROADCAST_WORD_BITS))
+    in_word = _word(hashed, _BROADCAST_WORD_BITS) == F.col("word")
+    return rows.join(words, in_word & _holds(F.col("bits"), hashed), "left_semi")
 
 
-def membership_test(members: DataFrame, column: str, word_bits: int) -> Callable[[Column], Column]:
-    """Whether a hash may be in a column of `members`. The filter becomes a constant of the plan, so keep it small."""
-    filled = dict(_filled_words(members, F.col(column), word_bits).collect())
-    words = F.split(F.lit(",".join(str(filled.get(word, 0)) for word in range(2**word_bits))), ",").cast("array<long>")
-    return lambda hashed: F.getbit(words[_word(hashed, word_bits)], _bit(hashed)) == 1
+def membership_test(members: DataFrame, hashed: Column) -> Callable[[Column], Column]:
+    """A test of whether a value may be `hashed` of one of the `members`. Unlike a join, it works inside arrays."""
+    filled = dict(_filled_words(members, hashed, _CONSTANT_WORD_BITS).collect())
+    listed = ",".join(str(filled.get(word, 0)) for word in range(2**_CONSTANT_WORD_BITS))
+    words = F.split(F.lit(listed), ",").cast("array<long>")
+    return lambda value: _holds(words[_word(value, _CONSTANT_WORD_BITS)], value)

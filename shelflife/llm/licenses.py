@@ -2,8 +2,9 @@
 
 The coefficient is twice the shared bigrams over the sum of both numbers of bigrams. It can reach a threshold `t`
 only if neither set is more than `(2 - t) / t` times as large as the other, so a passage is joined just to the
-templates of a fitting size. It also needs `t / (2 - t)` of its bigrams to occur in some template, which rules out
-ordinary prose before the join. Only DataFrame functions are used, and no text is shuffled.
+templates of a fitting size. Each set must also share `t / (2 - t)` of its bigrams with the other, which rules out
+most documents in one pass, and ordinary prose in the rest before the join. None of these bounds loses a match.
+Only DataFrame functions are used, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _SIZE_CLASSES_PER_DOUBLING = 4
 
-# The templates' bigrams are summed up in a bit filter of 2**13 words, whatever their number.
-_FILTER_WORD_BITS = 13
-
 # What differs between copies of one license: the copyright statement up to its full stop, and web addresses.
 _VARIABLE_PARTS = r"(?:copyright|©|\(c\))[ ©]*+(?:\(c\) *+)?\d{4}[^.\n]*+|https?://\S*[^\s.!?]"
 # A paragraph ends at a line that is blank but for comment marks.
@@ -40,13 +38,23 @@ def _normalized(text: Column) -> Column:
     return F.replace(F.regexp_replace(F.lower(text), _VARIABLE_PARTS, " "), F.lit("licence"), F.lit("license"))
 
 
-def _bigrams(normalized: Column) -> Column:
-    """The hashes of the distinct pairs of neighbouring words; a word is a run of letters and digits."""
+def _word_pairs(normalized: Column, combine: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """Every two neighbouring words, combined; a word is a run of letters and digits."""
 
     def pairs(found: Column) -> Column:
-        return F.transform(F.slice(found, 2, F.size(found)), lambda word, place: F.xxhash64(found[place], word))
+        return F.transform(F.slice(found, 2, F.size(found)), lambda word, place: combine(found[place], word))
+
+    return let(F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+
+
+def _bigrams(normalized: Column) -> Column:
+    """The hashes of the distinct pairs of neighbouring words."""
+    return F.array_distinct(_word_pairs(normalized))
 
-    return F.array_distinct(let(F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
+
+def _least_shared(n_bigrams: Column, percent: int) -> Column:
+    """How many of its bigrams a set shares with any that it matches."""
+    return F.ceil(n_bigrams.cast("long") * percent / (200 - percent))
 
 
 def _size_class(n_bigrams: Column) -> Column:
@@ -58,21 +66,40 @@ def _template_index(templates: DataFrame, percent: int) -> DataFrame:
     hashed = templates.select("license", _bigrams(_normalized(whole_text())).alias("known"))
     size = F.size("known").cast("long")
     bounded = hashed.where(F.isnotnull("license") & (size > 0)).distinct().withColumns(
-        {"min_size": F.ceil(size * percent / (200 - percent)), "max_size": F.floor(size * (200 - percent) / percent)}
+        {"min_size": _least_shared(size, percent), "max_size": F.floor(size * (200 - percent) / percent)}
     )
     classes = F.sequence(_size_class(F.col("min_size")), _size_class(F.col("max_size")))
     return materialize(bounded.withColumn("size_class", F.explode(classes)))
 
 
+def _with_any_marker(texts: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
+    """The texts that may hold a *marker*: of each template's bigrams, one more than a match can lack.
+
+    Those of the longest words are chosen, since they are the rarest in other text.
+    """
+
+    def longest_first(first: Column, second: Column) -> Column:
+        return F.struct(-F.length(F.concat(first, second)), F.xxhash64(first, second).alias("bigram"))
+
+    def leading(bigrams: Column) -> Column:
+        return F.slice(bigrams, 1, (F.size(bigrams) - _least_shared(F.size(bigrams), percent) + 1).cast("int"))
+
+    ranked = F.array_distinct(F.sort_array(_word_pairs(_normalized(whole_text()), longest_first))["bigram"])
+    may_be_marker = membership_test(templates.select(F.explode(let(ranked, leading)).alias("marker")), F.col("marker"))
+    return texts.where(F.exists(_word_pairs(_normalized(F.col("text"))), may_be_marker))
+
+
 def _passages(texts: DataFrame, may_be_known: Callable[[Column], Column], percent: int) -> DataFrame:
     """The `bigrams` of each numbered `passage` that has enough of them in the templates to match one."""
 
-    def known_share_reaches(bigrams: Column, numerator: int, denominator: int) -> Column:
-        n_known = F.size(F.filter(bigrams, may_be_known)).cast("long")
-        return denominator * n_known >= numerator * F.size(bigrams).cast("long")
+    def n_known(bigrams: Column) -> Column:
+        return F.size(F.filter(bigrams, may_be_known)).cast("long")
+
+    def is_familiar(bigrams: Column) -> Column:
+        return 200 * n_known(bigrams) >= percent * F.size(bigrams).cast("long")
 
     def if_legal_wording(sentence: Column) -> Column:
-        return F.when(let(_bigrams(sentence), lambda bigrams: known_share_reaches(bigrams, percent, 200)), sentence)
+        return F.when(let(_bigrams(sentence), is_familiar), sentence)
 
     def alone_and_in_runs(sentences: Column) -> Column:
         runs = F.split(F.array_join(sentences, " ", null_replacement="\n"), r" ?\n\s*+")
@@ -84,7 +111,7 @@ def _passages(texts: DataFrame, may_be_known: Callable[[Column], Column], percen
 
     passages = texts.select("doc_id", F.posexplode(let(_normalized(F.col("text")), parts)).alias("passage", "text"))
     hashed = passages.select("doc_id", "passage", once(_bigrams(F.col("text"))).alias("bigrams"))
-    return hashed.where(known_share_reaches(F.col("bigrams"), percent, 200 - percent))
+    return hashed.where(n_known(F.col("bigrams")) >= _least_shared(F.size("bigrams"), percent))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent: int = 80) -> DataFrame:
@@ -112,9 +139,10 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, percent:
         templates = literal_table(docs.sparkSession, standard_templates(), "license string, text string")
     texts, size = document_texts(docs), F.size("bigrams")
     index = _template_index(templates, percent)
-    may_be_known = membership_test(index.select(F.explode("known").alias("bigram")), "bigram", _FILTER_WORD_BITS)
+    may_be_known = membership_test(index.select(F.explode("known").alias("bigram")), F.col("bigram"))
+    passages = _passages(_with_any_marker(texts, templates, percent), may_be_known, percent)
     candidates = lookup(
-        _passages(texts, may_be_known, percent).withColumn("size_class", _size_class(size)),
+        passages.withColumn("size_class", _size_class(size)),
         index,
         on=["size_class"],
         spread_by=["doc_id", "passage"],
