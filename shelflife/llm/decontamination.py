@@ -2,7 +2,8 @@
 
 A *seed* is the hash of the tokens under the ones of a fixed mask; tokens under its zeros are ignored. The seeds of
 the documents are joined with those of the benchmark, and the tokens around each hit are then compared one by one.
-Only DataFrame functions are used.
+Filters of a fixed size keep the seeds and the texts without a hit out of the shuffles. Only DataFrame functions
+are used.
 """
 
 from __future__ import annotations
@@ -15,15 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.binding import once
+from shelflife.llm.bit_filters import likely_among
 from shelflife.llm.corpus import document_texts, one_row_per_id, whole_text
 from shelflife.sources.scratch import materialize
 
 # A token is a run of letters and digits, or one character of the scripts that are written without spaces.
 _TOKEN = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]+|[\u3040-\u9fff]"
 
-# The benchmark's seeds are summed up in a bit filter of at most 2**20 words, whatever their number.
-_FILTER_WORD_BITS = 20
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -64,19 +63,11 @@ def _seeds(rows: DataFrame, key: str, found: Column, masks: tuple[str, ...]) ->
     return places.select(key, "place", F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed IS NOT NULL")
 
 
-def _likely_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All `seeds` that are `wanted`, and few others. The filter has a fixed size, so it is safe to broadcast."""
-    word, bit = F.shiftrightunsigned("seed", 64 - _FILTER_WORD_BITS), F.col("seed").bitwiseAND(63).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bit_filter = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
-    return seeds.join(F.broadcast(bit_filter), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
-
-
 def _regions(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """For each document with hits, its `regions`: the stretch around the hits of one item at one alignment."""
     item_seeds = _seeds(items, "item", F.col("item_tokens"), seeds.masks).withColumnRenamed("place", "item_place")
     doc_seeds = _seeds(texts, "doc_id", tokens(F.col("text")), seeds.masks)
-    hits = _likely_among(doc_seeds, item_seeds).join(item_seeds, "seed")
+    hits = likely_among(doc_seeds, item_seeds, F.col("seed")).join(item_seeds, "seed")
     alignments = hits.groupBy("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.min("item_place").alias("first_hit"), F.max("item_place").alias("last_hit")
     )
@@ -93,8 +84,11 @@ def _regions(texts: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFram
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     distinct = benchmark.groupBy(tokens(whole_text()).alias("item_tokens")).agg(F.min("item_id").alias("item_id"))
     items = materialize(distinct.withColumn("item", F.xxhash64("item_tokens")))
+    regions = materialize(_regions(texts, items, seeds))
     excerpts = (
-        texts.join(_regions(texts, items, seeds), "doc_id")
+        likely_among(texts, regions, F.xxhash64("doc_id"))
+        # Lists of regions compress so well that their stored size is no ground for a broadcast.
+        .join(regions.hint("merge"), "doc_id")
         .select("doc_id", "regions", once(tokens(F.col("text"))).alias("tokens"))
         .select("doc_id", "tokens", F.inline("regions"))
         .withColumn("tokens", F.slice("tokens", F.col("doc_start") + 1, F.col("size")))
