@@ -21,6 +21,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def depth(self) -> int:
+        """How many names lead from the file system's root to this path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflife.functions.json_text import json_objects, json_records
 from shelflife.scaling.joins import union_all
@@ -88,14 +87,27 @@ def _absent_on_executors(spark: SparkSession, path: str, schema: StructType, fil
     return [name for name in schema.names if surplus[name]]
 
 
+def _absent_from_footers(spark: SparkSession, path: str, files: Sequence[str], schema: StructType) -> list[str]:
+    """The columns that any of a few Parquet files lacks. Only folders below `path` can stand for a column."""
+    spelling = str if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else str.lower
+    table_depth = SharedPath(spark, path).depth()
+
+    def columns_of(location: str) -> set[str]:
+        file = SharedPath(spark, location)
+        folders = location.split("/")[-file.depth() :][table_depth:-1]
+        partitions = (folder.partition("=")[0] for folder in folders if "=" in folder)
+        return set(map(spelling, [*file.parquet_columns(), *partitions]))
+
+    present = [columns_of(unquote(file)) for file in files]
+    return [name for name in schema.names if any(spelling(name) not in columns for columns in present)]
+
+
 def check_columns(
     spark: SparkSession, path: str, files: Sequence[str], schema: StructType, file_format: str = "parquet"
 ) -> None:
     """Raise `MissingColumns` unless each of these Parquet or ORC files below `path` has every column."""
     if file_format == "parquet" and len(files) <= MAX_DIRECT_FOOTERS:
-        paths = map(unquote, files)
-        present = [{*SharedPath(spark, file).parquet_columns(), *re.findall(r"/(\w+)=", file)} for file in paths]
-        _require(path, [name for name in schema.names if any(name not in columns for columns in present)])
+        _require(path, _absent_from_footers(spark, path, files, schema))
     else:
         _require(path, _absent_on_executors(spark, path, schema, file_format))
 
@@ -131,23 +143,34 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType, layout: str) -
     return rows
 
 
+def _typed(path: str, field: StructField) -> Column:
+    """A text column in its declared type. With ANSI mode off, a plain cast would turn a bad value into null."""
+    text = F.col(field.name)
+    if field.dataType == StringType():
+        return text
+    fault = F.concat(F.lit(f"{path} has a {field.name} that is no {field.dataType.simpleString()}: "), text)
+    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), F.raise_error(fault))).alias(field.name)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", layout: TextLayout = TextLayout()
 ) -> DataFrame:
     """Read a file or folder into `schema`, by column name. Extra columns are ignored.
 
     JSON and CSV (with a header) are read as text and then cast, so numbers and flags may be native or quoted, and
-    nested JSON keeps its written order. A damaged record, content that does not fit the `layout`, or a CSV header
-    that differs from the others fails the read; raw exports that may hold such belong in `shelflife.jobs.ingest`.
+    nested JSON keeps its written order. A damaged record, a value of the wrong type, content that does not fit the
+    `layout`, or a CSV header that differs from the others fails the read; raw exports that may hold such belong in
+    `shelflife.jobs.ingest`.
 
     Raises:
         MissingColumns: A declared column is absent, even from one file of many. Spark alone would fill it with nulls.
     """
     if file_format == "json":
-        rows = _read_json(spark, path, schema, layout.json)
+        texts = _read_json(spark, path, schema, layout.json)
     elif file_format == "csv":
-        rows = _read_csv(spark, path, schema, layout.csv)
+        texts = _read_csv(spark, path, schema, layout.csv)
     else:
         rows = spark.read.load(path, file_format, schema)
         check_columns(spark, path, rows._jdf.inputFiles(), schema, file_format)
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+        return rows.select(*schema.names)
+    return texts.select(*(_typed(path, field) for field in schema))

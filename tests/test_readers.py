@@ -77,6 +77,41 @@ def test_a_column_that_one_file_of_two_lacks_is_missing(spark, tmp_path, monkeyp
         Catalog(spark, tmp_path).table("inventory_changes")
 
 
+@pytest.mark.parametrize("direct_footers", [0, 32])
+def test_only_a_folder_below_the_table_stands_for_a_column(spark, tmp_path, monkeypatch, direct_footers):
+    monkeypatch.setattr(readers, "MAX_DIRECT_FOOTERS", direct_footers)
+    folder = tmp_path / "type=raw"
+    folder.mkdir()
+    _add_file(folder, "asset_inventory", RECORDS, 0, without=["type"])
+    with pytest.raises(MissingColumns, match="columns type$"):
+        Catalog(spark, folder).table("asset_inventory")
+
+    maps = pa.Table.from_pylist([{"uid": "a", "type": "map"}], to_arrow_schema(SCHEMAS["asset_inventory"]))
+    pq.write_to_dataset(maps, tmp_path / "asset_inventory.parquet", partition_cols=["type"])
+    assert_rows(Catalog(spark, tmp_path).inventory.select("uid", "type"), [("a", "map")])
+
+
+@pytest.mark.parametrize("direct_footers", [0, 32])
+def test_the_case_of_a_column_counts_only_if_the_session_says_so(spark, tmp_path, monkeypatch, direct_footers):
+    monkeypatch.setattr(readers, "MAX_DIRECT_FOOTERS", direct_footers)
+    maps = pa.Table.from_pylist([{"uid": "a", "type": "map"}], to_arrow_schema(SCHEMAS["asset_inventory"]))
+    pq.write_table(maps.rename_columns({"type": "Type"}), tmp_path / "asset_inventory.parquet")
+    assert_rows(Catalog(spark, tmp_path).inventory.select("uid", "type"), [("a", "map")])
+    with settings(spark, {"spark.sql.caseSensitive": "true"}), pytest.raises(MissingColumns, match="columns type$"):
+        Catalog(spark, tmp_path).table("asset_inventory")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("number", ["many", "1.9"])
+def test_a_bad_number_fails_the_read_in_either_sql_mode(spark, tmp_path, ansi, number):
+    (tmp_path / "cadence_rules.csv").write_text(f"{RULES_HEADER}Daily,{number},2\n")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match=f"prod_limit_hours that is no int: {number}"):
+            Catalog(spark, tmp_path).rules.collect()
+        with pytest.raises(Exception, match=f"row_count that is no bigint: {number}"):
+            _json_inventory(spark, tmp_path, [json.dumps(RECORDS[0] | {"row_count": number})]).collect()
+
+
 def test_many_files_are_checked_from_their_footers(spark, tmp_path):
     for part in range(readers.MAX_DIRECT_FOOTERS + 1):
         _add_file(tmp_path, "release_tracker", [dict.fromkeys(SCHEMAS["release_tracker"].names, "x")] * 50, part)
