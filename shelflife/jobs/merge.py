@@ -38,19 +38,14 @@ def seed_scorecard(archive: Catalog, output: OutputFolder, policy: Policy = PROD
 
 
 def upsert_scorecard(scorecard: DataFrame, output: OutputFolder) -> Edition:
-    """Make the stored `scorecard` equal to the given one, writing only the agencies that differ.
+    """Make the stored `scorecard` equal to the given one, by inserting, updating and deleting agencies.
 
+    The merged table has just a row per agency and is written whole, so that it stays at its fixed place.
     `scorecard_changes` is the log of this merge; the logs of earlier ones stay in their own editions.
     """
-    kind = F.col("change_kind")
     with output.next_edition() as draft:
         draft.declare("scorecard", scorecard.schema)
         draft.replace("scorecard_changes", compare_tables(draft.read("scorecard"), scorecard, "agency"))
         log = draft.read("scorecard_changes")
-        draft.upsert(
-            "scorecard",
-            ["agency"],
-            rows=log.where(kind.isin("inserted", "updated")).drop("change_kind"),
-            removed=log.where(kind == "deleted"),
-        )
+        draft.replace("scorecard", log.where(F.col("change_kind") != "deleted").drop("change_kind"))
     return draft

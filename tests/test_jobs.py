@@ -180,20 +180,22 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, outp
 
 
 def test_the_stored_scorecard_ends_up_as_todays(spark, awkward_dir, output):
-    with stopping_at(Draft, "upsert"):
+    with stopping_at(Draft, "replace", lambda draft, name, _: name == "scorecard" and "scorecard_changes" in draft):
         upsert_scorecard(spark, awkward_dir, AS_OF, output.root)
     assert "scorecard_changes" not in output.current()
     assert output.read("scorecard").count() > 0
 
     assert_as_defined(upsert_scorecard(spark, awkward_dir, AS_OF, output.root), "upsert_scorecard", awkward_dir)
     assert_as_defined(output.read("scorecard"), "agency_scorecard", awkward_dir)
+    assert_as_defined(spark.read.parquet(f"{output.root}/scorecard"), "agency_scorecard", awkward_dir)
     again = upsert_scorecard(spark, awkward_dir, AS_OF, output.root)
     assert_rows(again.select("change_kind").distinct(), [("unchanged",)])
 
     renamed = output.read("scorecard").withColumn("agency", F.concat("agency", F.lit("!")))
+    wanted = renamed.collect()
     edition = merge.upsert_scorecard(renamed, output)
     assert_rows(edition.read("scorecard_changes").select("change_kind").distinct(), [("inserted",), ("deleted",)])
-    assert_rows(edition.read("scorecard"), renamed.collect())
+    assert_rows(edition.read("scorecard"), wanted)
 
 
 def test_a_snapshot_is_announced_only_when_stored_and_only_once(spark, awkward_dir, output):
