@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.binding import once
+from shelflife.functions.binding import let, once
 from shelflife.llm.corpus import one_row_per_id, spare_name
 from shelflife.scaling.joins import first_row, union_all
 from shelflife.scaling.ordering import with_preceding
@@ -23,13 +23,28 @@ ACTIONS = ("block", "allow", "remove")
 # Scheme, user and port are optional and skipped; the groups are the host and the path.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#\\]*@)?(\[[^\]/]*\]|[^/?#:\\\s]*)(?::\d*)?([^?#\s]*)"
 
+# A percent sign that does not start the code of a letter, a digit or one of -._~ (RFC 3986, section 2.3).
+_KEPT_PERCENT = r"(?i)%(?!2[DE]|3\d|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 
 def _labels(url: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
 
 
 def _segments(url: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), r"[/\\]"), "")
+    """The path as a server reads it: needless percent codes decoded, and the segments `.` and `..` resolved."""
+    shielded = F.regexp_replace(F.regexp_replace(F.regexp_extract(url, _URL, 2), _KEPT_PERCENT, "%25"), r"\+", "%2B")
+    written = F.array_remove(F.array_remove(F.split(F.url_decode(shielded), r"[/\\]"), ""), ".")
+
+    def step(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    def resolved(segments: Column) -> Column:
+        root = F.array().cast("array<string>")
+        return F.when(F.array_contains(segments, ".."), F.aggregate(segments, root, step)).otherwise(segments)
+
+    return let(written, resolved)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -89,7 +104,7 @@ def _deciding_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals, deepest = materialize_observing(
         validity_intervals(entries),
         labels=F.max(F.size(_labels(F.col("pattern")))),
-        segments=F.max(F.size(_segments(F.col("pattern")))),
+        segments=F.max(F.regexp_count("pattern", F.lit("/"))),
     )
     probes = _covering_patterns(captures, deepest["labels"] or 1, deepest["segments"] or 0)
     listed = materialize(intervals.select("pattern").distinct())
@@ -108,8 +123,8 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge every capture by the `validity_intervals` that held at its fetch time.
 
     The pattern with the longest domain decides, then the one with the longest path. Hosts are compared without case,
-    port or final dot; paths by whole segments, with case. Rows without a `page_id` are left out, and rows that
-    share one are one capture. Input columns with the added names are replaced.
+    port or final dot; paths by whole segments, with case, such that `/x/../%61` is `/a`. Rows without a `page_id` are
+    left out, and rows that share one are one capture. Input columns with the added names are replaced.
 
     Args:
         captures: `page_id`, `url`, `fetched_at` and any other columns.

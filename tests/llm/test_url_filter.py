@@ -64,6 +64,18 @@ def test_urls_of_every_shape_and_odd_rows(spark):
     assert_rows(judged.where("kept").select("verdict").distinct(), [("allowed",), ("unlisted",)])
 
 
+def test_other_spellings_of_a_path_do_not_get_past_the_list(spark):
+    patterns = ("a.example/bad", "a.example/x/../%7Eme", "a.example/c++", "a.example/%%32E/deep")
+    entries = [(pattern, "block", None, _day(1), None) for pattern in patterns]
+    blocked = ["/./bad", "/x/y/../../bad/z", "/../../bad", "/%62%61d", "/x/%2e%2E/bad", "/~me", "/c++", "/bad/100%"]
+    blocked += ["/%%32E/deep", f"{'/x/..' * 20_000}/bad"]
+    unlisted = ["/bad/..", "/bad/../good", "/.../bad", "/bad%2Fx", "/%2562ad", "/%42ad", "/c%20%20", "/%zz%e9é%"]
+    rows = [(key, f"http://a.example{path}", _day(1)) for key, path in enumerate(blocked + unlisted)]
+    judged = with_url_verdicts(frame(spark, rows, CAPTURES), frame(spark, entries, ENTRIES))
+    expected = [(url, "blocked" if key < len(blocked) else "unlisted") for key, url, _ in rows]
+    assert_rows(judged.select("url", "verdict"), expected)
+
+
 def test_long_histories_and_a_hot_host_equal_brute_force(cluster):
     random = Random(1)
     hosts, paths = ["a.example", "x.a.example", "y.x.a.example", "b.example"], ["", "/p", "/p/q", "/r"]
