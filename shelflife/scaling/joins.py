@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 # Several salts per shuffle partition, so that hashing them leaves no partition much fuller than the rest.
 SALTS_PER_PARTITION = 8
 
-_SALT = "_salt"
-
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Append frames by column name; a column that a frame lacks is null in its rows."""
@@ -38,9 +37,11 @@ def salted_join(
     """
     n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_key = reduce(and_, map(F.isnotnull, on))
-    salted = rows.where(has_key).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
-    copies = salted.select(*on, _SALT).distinct().join(table, list(on))
-    joined = salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    taken = {name.lower() for name in [*rows.columns, *table.columns]}
+    salt = next(name for name in map("_salt_{}".format, count()) if name not in taken)
+    salted = rows.where(has_key).withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    copies = salted.select(*on, salt).distinct().join(table, list(on))
+    joined = salted.join(copies, [*on, salt], how).drop(salt)
     return union_all(joined, rows.where(~has_key)) if how == "left" else joined
 
 
