@@ -76,8 +76,13 @@ def shard_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, bits_per_
     return materialize(union_all(*settled).distinct().select(shard, "prefix", "depth", "n_docs", "n_bytes", oversized))
 
 
-def with_shard(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add or replace `shard`, where the directory puts each row's `doc_id`; null without an id or such a shard."""
+def with_shard(rows: DataFrame, directory: DataFrame, together: bool = False) -> DataFrame:
+    """Add or replace `shard`, where the directory puts each row's `doc_id`; null without an id or such a shard.
+
+    Args:
+        together: Also bring each shard's rows into one partition, by the same shuffle that joins them to a directory
+            of any size. This is for rows with unique ids, which hashing spreads evenly.
+    """
     # Addresses are spread evenly, so only a few shards share a prefix of the least depth.
     least_depth = directory.agg(F.min("depth")).first()[0] or 0
     slot, entries = spare_name(rows, "slot"), spare_name(rows, "entries")
@@ -85,7 +90,11 @@ def with_shard(rows: DataFrame, directory: DataFrame) -> DataFrame:
         F.collect_list(F.struct("prefix", "shard")).alias(entries)
     )
     own_address = F.when(F.isnotnull("doc_id"), address(F.col("doc_id")))
-    located = lookup(rows.withColumn(slot, F.substring(own_address, 1, least_depth)), slots, [slot], ["doc_id"])
+    slotted = rows.withColumn(slot, F.substring(own_address, 1, least_depth))
+    if together:
+        located = slotted.repartition(slot).join(slots.hint("shuffle_hash"), slot, "left")
+    else:
+        located = lookup(slotted, slots, [slot], ["doc_id"])
     own_entry = F.get(F.filter(entries, lambda entry: own_address.startswith(entry["prefix"])), 0)
     return located.withColumn("shard", own_entry["shard"]).drop(slot, entries)
 
@@ -97,10 +106,8 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES)
         The stored documents with their `shard`, and the stored `shard_directory`.
     """
     directory = shard_directory(docs, max_bytes)
-    sharded = with_shard(one_row_per_id(docs), directory)
-    sharded.repartition("shard").sortWithinPartitions("shard", "doc_id").write.parquet(
-        f"{folder}/shards", partitionBy="shard"
-    )
+    sharded = with_shard(one_row_per_id(docs), directory, together=True)
+    sharded.sortWithinPartitions("shard", "doc_id").write.parquet(f"{folder}/shards", partitionBy="shard")
     directory.write.parquet(f"{folder}/directory")
     spark = docs.sparkSession
     return (

@@ -18,7 +18,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that operators give their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "count", "kept", "shard", "topic", "n_tokens", "sampled", "row", "entry", "data", "seed", "label", "turns", "first",
-    "_place_0", "_draw_0", "_lines_0", "_slot_0", "_entry_0", "a.b",
+    "_place_0", "_draw_0", "_lines_0", "_slot_0", "_entry_0", "_salt_0", "a.b",
 )
 
 

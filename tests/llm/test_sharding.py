@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflife.llm import queries
 from shelflife.llm.sharding import address, shard_directory, with_shard, write_shards
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, sample_texts
-from tests.support import assert_rows
+from tests.support import assert_rows, before_each_write, physical_plan
 
 pytestmark = pytest.mark.usefixtures("native")
 
@@ -40,6 +40,21 @@ def test_each_shard_is_one_file_with_what_the_directory_says(cluster, tmp_path):
     assert_rows(with_shard(stored.select("doc_id"), directory), stored.select("doc_id", "shard").collect())
 
 
+def test_the_texts_are_shuffled_once_even_if_the_directory_cannot_be_broadcast(cluster, tmp_path):
+    writes = []
+    with before_each_write(lambda rows: writes.append((rows.columns, physical_plan(rows)))):
+        write_shards(documents(cluster, TEXTS), str(tmp_path), max_bytes=4000)
+    [plan] = [plan for columns, plan in writes if "text" in columns]
+    # The other shuffle is the directory's.
+    assert plan.count("Exchange") == 2, plan
+
+
+def test_other_columns_survive_the_join_with_a_large_directory(cluster):
+    docs = odd_documents(cluster)
+    located = with_shard(docs, shard_directory(docs))
+    assert_rows(located.drop("shard"), docs.drop("shard").collect())
+
+
 def test_a_new_document_changes_only_the_shard_that_it_falls_in(spark):
     before, after = (shard_directory(documents(spark, TEXTS | new), 4000) for new in ({}, {999: "x" * 3999}))
     [changed] = before.subtract(after).collect()
