@@ -2,23 +2,27 @@
 
 Tokens are counted per *cell*, a combination of one value of each dimension. Iterative proportional fitting (raking)
 then finds a factor for each value, such that keeping each cell with the product of its factors meets all targets.
-Documents are drawn with these probabilities by a hash of their id. The texts are read twice and never shuffled.
+Documents are drawn with these probabilities by a hash of their id. While the cells can be broadcast, the texts are
+read twice and never shuffled; with more cells than that, the documents get their probabilities by a salted join.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.binding import let, once
 from shelflife.llm.corpus import one_row_per_id, spare_name, whole_text, words
-from shelflife.sources.scratch import materialize_observing
+from shelflife.scaling.joins import lookup
+from shelflife.sources.scratch import materialize, materialize_observing
 
 Weights = Mapping[str | None, float]
 
@@ -27,6 +31,10 @@ DIMENSIONS = ("source", "lang", "topic")
 _MAX_PASSES, _TOLERANCE = 1000, 1e-7
 _MIN_TOPIC_WORD_BYTES = 6
 
+# Cells of up to this size in all are raked in NumPy, which saves many small jobs. Spark gives the same result.
+MAX_NUMPY_BYTES = 32 * 2**20
+_BYTES_PER_CELL = 32
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -36,22 +44,21 @@ class Mixture:
         targets: For any of the `DIMENSIONS`, the relative weight of each value. The key None stands for null and
             all values that are not named, together; without it they are left out of the mix.
         exponent: A dimension without targets gets each value's share of the tokens to this power, which evens
-            them out. Values below `min_share` are pooled with null, and the pool keeps the share that it has.
+            them out. Every value has a target of its own, however rare it is, and so has null.
         keep_share: The size of the sample, as a share of all tokens.
         topic_column: Where the topics are. By default documents are put in `n_topics` classes by vocabulary.
     """
 
     targets: Mapping[str, Weights] = field(default_factory=dict)
     exponent: float = 0.5
-    min_share: float = 0.005
     keep_share: float = 0.5
     topic_column: str | None = None
     n_topics: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.keep_share <= 1 and 0 < self.min_share <= 1):
-            raise ValueError("keep_share and min_share must be above 0 and at most 1")
+        if not 0 < self.keep_share <= 1:
+            raise ValueError("keep_share must be above 0 and at most 1")
         for name, weights in self.targets.items():
             if name not in DIMENSIONS or min(weights.values(), default=0) < 0 or not any(weights.values()):
                 raise ValueError(f"Targets are for {DIMENSIONS}, with weights that are not negative and not all zero.")
@@ -77,6 +84,11 @@ def _within_supply(weights: np.ndarray, supply: np.ndarray, total: float) -> np.
         is_short |= wanted > supply
 
 
+def _warn_if_missed(gap: float) -> None:
+    if gap > 0.001:
+        warnings.warn(f"The targets cannot all be met; one is missed by {gap:.1%} of the sample.", stacklevel=3)
+
+
 def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], weights: Sequence[np.ndarray], total: float) -> np.ndarray:
     """The probability for each cell with which a sample of `total` tokens meets the weights of every dimension.
 
@@ -96,6 +108,9 @@ def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], weights: Sequence[np.n
         for code, weight in zip(codes, weights)
     ]
     log_factors = np.where(is_wanted, np.log(total / supply.sum()), -np.inf)
+    # A value of the first dimension that must give all it has starts there; passes would only creep towards it.
+    code, wanted = margins[0]
+    log_factors[is_wanted & ((wanted > 0) & (wanted >= np.bincount(code, supply, len(wanted))))[code]] = np.inf
     for _ in range(_MAX_PASSES):
         gap = 0.0
         for code, wanted in reversed(margins):
@@ -105,41 +120,109 @@ def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], weights: Sequence[np.n
             log_factors += np.log(np.divide(wanted, reached, out=np.ones(len(wanted)), where=is_open))[code]
         if gap < _TOLERANCE:
             break
-    if gap > 0.001:
-        warnings.warn(f"The targets cannot all be met; one is missed by {gap:.1%} of the sample.", stacklevel=2)
+    _warn_if_missed(gap)
     return np.exp(np.minimum(log_factors, 0))
 
 
-def _evened_targets(cells: DataFrame, dimension: str, n_tokens: int, mixture: Mixture) -> Weights:
-    """Targets for a dimension that has none. At most 1 / `min_share` values are large enough to be named."""
-    totals = cells.groupBy(dimension).agg((F.sum("n_tokens") / max(n_tokens, 1)).alias("share"))
-    shares = dict(sorted(totals.where(F.isnotnull(dimension) & (F.col("share") >= mixture.min_share)).collect()))
-    named_share, powers = sum(shares.values()), sum(share**mixture.exponent for share in shares.values())
-    weights = {value: named_share * share**mixture.exponent / powers for value, share in shares.items()}
-    return {**weights, None: max(0.0, 1 - named_share)}
+def _cell_of(profile: Column, mixture: Mixture) -> Column:
+    """For each dimension, a key that is never null: "=" and the value, or "" for null and what targets do not name."""
 
+    def key(name: str) -> Column:
+        value = profile[name]
+        if name in mixture.targets:
+            value = F.when(value.isin([str(named) for named in mixture.targets[name] if named is not None]), value)
+        return F.coalesce(F.concat(F.lit("="), value), F.lit("")).alias(name)
 
-def _cell_codes(profile: Column, targets: Mapping[str, Weights]) -> Column:
-    """For each dimension, the place of the profile's value among the named ones, from 1; 0 for any other."""
+    return F.struct(*map(key, DIMENSIONS))
 
-    def code(name: str) -> Column:
-        named = F.lit([value for value in targets[name] if value is not None]).cast("array<string>")
-        return F.coalesce(F.array_position(named, profile[name]), F.lit(0)).alias(name)
 
-    return F.struct(*map(code, DIMENSIONS))
+def _weights(cells: DataFrame, name: str, n_tokens: int, mixture: Mixture) -> DataFrame:
+    """The relative `weight` of each key that the cells have in one dimension."""
+    totals = cells.groupBy(name).agg((F.sum("n_tokens") / n_tokens).alias("share"))
+    if name not in mixture.targets:
+        # A value without tokens takes none, whatever its weight; only zero would shut its documents out.
+        share = F.col("share")
+        return totals.select(name, F.when(share > 0, share**mixture.exponent).otherwise(1.0).alias("weight"))
+    targets = mixture.targets[name]
+    keys = ["" if value is None else f"={value}" for value in targets]
+    given = cells.sparkSession.createDataFrame(pa.table({name: keys, "weight": list(map(float, targets.values()))}))
+    return totals.join(given, name, "left").select(name, F.zeroifnull("weight").alias("weight"))
 
 
-def _calibrate(cells: DataFrame, targets: Mapping[str, Weights], total: float) -> DataFrame:
-    """The `probability` of each `cell`. Unnamed values are pooled, so the targets bound the number of cells."""
-    pooled = cells.groupBy(_cell_codes(F.struct(*DIMENSIONS), targets).alias("cell")).agg(F.sum("n_tokens").alias("n"))
-    table = pooled.select("cell.*", "n").toArrow().sort_by([(name, "ascending") for name in DIMENSIONS])
-    weights = [
-        np.array([targets[name].get(None, 0), *(w for value, w in targets[name].items() if value is not None)], float)
-        for name in DIMENSIONS
-    ]
-    probabilities = rake(table["n"].to_numpy(), [table[name].to_numpy() for name in DIMENSIONS], weights, total)
-    fitted = cells.sparkSession.createDataFrame(table.append_column("probability", pa.array(probabilities)))
-    return fitted.select(F.struct(*DIMENSIONS).alias("cell"), "probability")
+def _rake_in_numpy(cells: DataFrame, weights: Mapping[str, DataFrame], total: float) -> DataFrame:
+    """The cells with the `probability` that `rake` gives them."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in DIMENSIONS])
+    values = {name: weights[name].toArrow().sort_by(name) for name in DIMENSIONS}
+    codes = [pc.index_in(table[name], values[name][name]).to_numpy() for name in DIMENSIONS]
+    fitted = rake(table["n_tokens"].to_numpy(), codes, [value["weight"].to_numpy() for value in values.values()], total)
+    return cells.sparkSession.createDataFrame(table.append_column("probability", pa.array(fitted)))
+
+
+def _attach(cells: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Join the cells to a stored table with one row for each key of a dimension."""
+    return lookup(cells, values, on=[name], spread_by=DIMENSIONS, how="inner")
+
+
+def _wanted_tokens(cells: DataFrame, name: str, total: float) -> DataFrame:
+    """`_within_supply` for stored cells: the tokens wanted of each key of a dimension, and whether that is all."""
+    supply, weight = F.col("supply"), F.col("weight")
+    sums = F.sum(supply).alias("supply"), F.max(f"{name}_weight").alias("weight")
+    values = materialize(cells.groupBy(name).agg(*sums))
+    scale, n_short = 0.0, None
+    while True:
+        is_short = (supply == 0) | (weight * scale > supply)
+        count, given, open_weight = values.agg(
+            F.count_if(is_short), F.sum(F.when(is_short, supply)), F.sum(F.when(~is_short, weight))
+        ).first()
+        if count == n_short or not open_weight:
+            wanted = F.least(weight * scale, supply)
+            gives_all = (wanted > 0) & (wanted >= supply)
+            return values.select(name, wanted.alias(f"{name}_wanted"), gives_all.alias(f"{name}_gives_all"))
+        scale, n_short = max(scale, (total - (given or 0)) / open_weight), count
+
+
+def _rake_in_spark(cells: DataFrame, weights: Mapping[str, DataFrame], total: float) -> DataFrame:
+    """The cells with their `probability`, by the steps of `rake` on stored tables. Only sums are collected."""
+    for name in DIMENSIONS:
+        values = materialize(weights[name].withColumnRenamed("weight", f"{name}_weight"))
+        cells = materialize(_attach(cells, values, name))
+    is_wanted = F.least(*(f"{name}_weight" for name in DIMENSIONS)) > 0
+    cells = cells.withColumn("supply", F.when(is_wanted, F.col("n_tokens")).otherwise(0))
+    supply = cells.agg(F.sum("supply")).first()[0]
+    total = min(total, supply)
+    if total == 0:
+        return cells.withColumn("probability", F.lit(0.0))
+    for name in DIMENSIONS:
+        cells = materialize(_attach(cells, _wanted_tokens(cells, name, total), name))
+
+    start = F.when(~is_wanted, -math.inf).when(F.col(f"{DIMENSIONS[0]}_gives_all"), math.inf)
+    fixed = [*DIMENSIONS, "supply", *(f"{name}_wanted" for name in DIMENSIONS)]
+    cells = cells.select(*fixed, start.otherwise(math.log(total / supply)).alias("log_factor"))
+    probability = F.exp(F.least("log_factor", F.lit(0.0)))
+    wanted, reached = F.col("wanted"), F.col("reached")
+    corrected = F.col("log_factor") + F.when((wanted > 0) & (reached > 0), F.log(wanted / reached)).otherwise(0.0)
+    for _ in range(_MAX_PASSES):
+        gap = 0.0
+        for name in reversed(DIMENSIONS):
+            sums = F.max(f"{name}_wanted").alias("wanted"), F.sum(F.col("supply") * probability).alias("reached")
+            margin, seen = materialize_observing(cells.groupBy(name).agg(*sums), gap=F.max(F.abs(reached - wanted)))
+            gap = max(gap, seen["gap"] / total)
+            cells = materialize(_attach(cells, margin, name).select(*fixed, corrected.alias("log_factor")))
+        if gap < _TOLERANCE:
+            break
+    _warn_if_missed(gap)
+    return cells.withColumn("probability", probability)
+
+
+def _calibrate(counted: DataFrame, mixture: Mixture) -> DataFrame:
+    """The `probability` of each cell, given its keys and `n_tokens`. There may be any number of cells."""
+    n_bytes = sum(map(F.octet_length, DIMENSIONS), F.lit(_BYTES_PER_CELL))
+    cells, seen = materialize_observing(counted, n_tokens=F.sum("n_tokens"), n_bytes=F.sum(n_bytes))
+    if not seen["n_tokens"]:
+        return cells.withColumn("probability", F.lit(0.0))
+    weights = {name: _weights(cells, name, seen["n_tokens"], mixture) for name in DIMENSIONS}
+    fit = _rake_in_numpy if seen["n_bytes"] <= MAX_NUMPY_BYTES else _rake_in_spark
+    return fit(cells, weights, mixture.keep_share * seen["n_tokens"])
 
 
 def _drawn(docs: DataFrame, mixture: Mixture, column: str) -> DataFrame:
@@ -153,33 +236,30 @@ def _drawn(docs: DataFrame, mixture: Mixture, column: str) -> DataFrame:
 
     profile = F.col(column)
     profiled = one_row_per_id(docs).withColumn(column, once(let(words(whole_text()), profile_of)))
-    counted = profiled.select(f"{column}.*").groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens"))
-    cells, seen = materialize_observing(counted, n_tokens=F.zeroifnull(F.sum("n_tokens")))
-    targets = {
-        name: mixture.targets.get(name) or _evened_targets(cells, name, seen["n_tokens"], mixture)
-        for name in DIMENSIONS
-    }
-    fit = spare_name(profiled, "fit")
-    fitted = _calibrate(cells, targets, mixture.keep_share * seen["n_tokens"]).select(F.struct("*").alias(fit))
-
-    probability = F.col(fit)["probability"]
+    cell, fit = spare_name(profiled, "cell"), spare_name(profiled, "fit")
+    keyed = profiled.withColumn(cell, _cell_of(profile, mixture))
+    tokens = keyed.select(f"{cell}.*", f"{column}.n_tokens")
+    cells = _calibrate(tokens.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")), mixture)
+    fitted = materialize(cells.select(F.struct(*DIMENSIONS).alias(cell), F.col("probability").alias(fit)))
+
+    probability = F.col(fit)
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(f"mix {mixture.seed}")), 11) / float(2**53)
     draw = F.struct(
         *(profile[name].alias(name) for name in ("topic", "n_tokens")),
         probability.alias("probability"),
         (chance < probability).alias("sampled"),
     )
-    matched = profiled.join(F.broadcast(fitted), _cell_codes(profile, targets) == F.col(fit)["cell"])
-    return matched.withColumn(column, draw).drop(fit)
+    matched = lookup(keyed, fitted, on=[cell], spread_by=["doc_id"], how="inner")
+    return matched.withColumn(column, draw).drop(cell, fit)
 
 
 def with_sampling(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Add each document's `topic`, `n_tokens` (its words), calibrated `probability` and whether it is `sampled`.
 
     No document is drawn twice, and the draw depends only on the id, the seed and the probability. A null source,
-    language or topic belongs to the pool of unnamed values. A null or empty text has no tokens; if no text has
-    any, nothing is sampled. Rows without an id are left out, and rows that share one are one document. Input
-    columns with the four added names are replaced.
+    language or topic is a value like any other, or one of the unnamed ones where there are targets. A null or empty
+    text has no tokens; if no text has any, nothing is sampled. Rows without an id are left out, and rows that share
+    one are one document. Input columns with the four added names are replaced.
     """
     draw = spare_name(docs, "draw")
     names = ("topic", "n_tokens", "probability", "sampled")

@@ -6,13 +6,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelflife.llm import queries
+from shelflife.llm import mixing, queries
 from shelflife.llm.mixing import Mixture, rake, sample_mixture, with_sampling
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents
 from tests.support import assert_rows, frame, physical_plan
 
 CODES = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 EVEN = [np.ones(2), np.ones(2)]
+LABELLED = "doc_id long, text string, lang string, source string"
 
 
 def _shares(rows, dimension, weight):
@@ -77,6 +78,41 @@ def test_without_targets_the_shares_are_evened_out_and_no_text_is_shuffled(spark
             assert reached[value] == pytest.approx(root / sum(roots.values()), abs=0.002)
 
 
+def _one_hot_source(spark):
+    """A made-up corpus: one source has a third of the tokens, and 200 have a three-hundredth each."""
+    sources = ["hot"] * 100 + [f"small{number}" for number in range(200)]
+    return frame(spark, [(doc_id, "a b c", "en", source) for doc_id, source in enumerate(sources)], LABELLED)
+
+
+@pytest.mark.parametrize("in_numpy", [True, False])
+def test_each_of_many_small_sources_has_its_own_target(spark, monkeypatch, in_numpy):
+    if not in_numpy:
+        monkeypatch.setattr(mixing, "MAX_NUMPY_BYTES", 0)
+    reached = _shares(with_sampling(_one_hot_source(spark)).collect(), "source", "probability")
+    assert reached.pop("hot") == pytest.approx(10 / 210)
+    assert list(reached.values()) == pytest.approx([1 / 210] * 200)
+
+
+def test_a_rare_language_is_raised_to_its_own_target(spark):
+    docs = frame(spark, [(1, "a " * 996, "en", "web"), (2, "a " * 4, "cy", "web")], LABELLED)
+    reached = _shares(with_sampling(docs, Mixture(keep_share=0.05)).collect(), "lang", "probability")
+    assert reached["cy"] == pytest.approx(2 / (2 + 996**0.5))
+
+
+def test_spark_and_numpy_rake_to_the_same_probabilities(cluster, monkeypatch):
+    sizes = {
+        ("en", "web"): 800, ("de", "web"): 401, ("en", None): 400, ("de", None): 200, ("en", ""): 1,
+        ("fr", "web"): 50, ("en", "blank"): 0,
+    }
+    docs = frame(cluster, [(key, "a " * n, *cell) for key, (cell, n) in enumerate(sizes.items())], LABELLED)
+    mixture = Mixture({"lang": {"en": 1, "de": 1}}, keep_share=0.2)
+    expected = with_sampling(docs, mixture).collect()
+    assert [row.probability for row in sorted(expected)[4:6]] == [1, 0]
+    monkeypatch.setattr(mixing, "MAX_NUMPY_BYTES", 0)
+    monkeypatch.delattr(mixing, "rake")
+    assert_rows(with_sampling(docs, mixture), expected)
+
+
 def test_odd_rows_are_drawn_once_and_keep_their_columns(spark):
     everything = sample_mixture(odd_documents(spark), Mixture(keep_share=1))
     assert everything.dtypes == odd_documents(spark).dtypes
