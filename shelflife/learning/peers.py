@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelflife.learning.layout import dealt_out
 from shelflife.sources.catalog import literal_table
 from shelflife.sources.scratch import materialize_observing
 
 SEED = 20
-AGENCIES_PER_PARTITION = 500_000
 
 
 def _features() -> dict[str, Column]:
@@ -23,14 +23,18 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _mean(value: Column) -> Column:
+    """The mean by a sum of decimals, which is the same in whatever order the tasks' parts are added."""
+    return F.sum(value.cast("decimal(38, 24)")).cast("double") / F.count(value)
+
+
 def _standardized(agencies: DataFrame, names: list[str]) -> DataFrame:
     """Each agency's `point`: its features less their mean, over their standard deviation."""
-    moments = agencies.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in names)
-    ).first()
-    scaled = (
-        (F.col(name) - mean) / spread if varies else F.lit(0.0) for name, (mean, spread, varies) in zip(names, moments)
-    )
+    extents = agencies.agg(*(F.struct(_mean(F.col(name)), F.max(name) - F.min(name)) for name in names)).first()
+    # In units of its range, even a feature that hardly varies has squares that decimals can hold.
+    centred = [(F.col(name) - mean) / width if width else F.lit(0.0) for name, (mean, width) in zip(names, extents)]
+    spreads = agencies.agg(*(F.sqrt(_mean(value * value)) for value in centred)).first()
+    scaled = (value / (spread or 1.0) for value, spread in zip(centred, spreads))
     return agencies.select("agency", F.array(*scaled).alias("point"))
 
 
@@ -38,7 +42,7 @@ def _describe(points: DataFrame, n_dimensions: int) -> list[Row]:
     """One row per cluster, in the order of their least agencies."""
     clusters = points.groupBy("cluster").agg(
         F.min("agency").alias("least_agency"),
-        F.array(*(F.avg(F.col("point")[axis]) for axis in range(n_dimensions))).alias("mean"),
+        F.array(*(_mean(F.col("point")[axis]) for axis in range(n_dimensions))).alias("mean"),
         F.when(F.min("point") < F.max("point"), F.max("point")).alias("separable_point"),
     )
     return sorted(clusters.collect(), key=lambda cluster: cluster.least_agency)
@@ -53,8 +57,8 @@ def peer_groups(scorecard: DataFrame, n_groups: int = 5) -> DataFrame:
     names = list(_features())
     agencies, seen = materialize_observing(scorecard.withColumns(_features()).dropna(subset=names), n=F.count("*"))
     # The seed repeats the starting centres only if the rows are laid out the same way each time.
-    agencies = agencies.repartition(seen["n"] // AGENCIES_PER_PARTITION + 1, "agency").sortWithinPartitions("agency")
-    points = _standardized(agencies, names).withColumn("features", array_to_vector(F.col("point")))
+    points = dealt_out(_standardized(agencies, names), ["agency"], seen["n"])
+    points = points.withColumn("features", array_to_vector(F.col("point")))
     if points.select("point").distinct().count() > n_groups:
         k_means = KMeans(k=n_groups, seed=SEED, maxIter=200, tol=1e-3, predictionCol="cluster")
         points = k_means.fit(points).transform(points)

@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total
+from shelflife.learning.layout import dealt_out
 from shelflife.scaling.joins import lookup
 from shelflife.sources.scratch import materialize
 
 # A group's own record outweighs that of its stratum once it has more examples than this.
 PRIOR_WEIGHT = 10
 
+# Spark ML adds up its tasks' sums as they arrive, which moves a weight's last bits. These decimals go well beyond the
+# fit's tolerance, and stop well before that noise.
+_WEIGHT_DECIMALS = 7
+
 
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
@@ -24,20 +29,14 @@ def _log_odds(chance: Column) -> Column:
 def _fit(cells: DataFrame, inputs: list[Column], n_examples: int) -> list[float]:
     """The intercept and the inputs' weights, under a standard normal prior that fades as examples grow.
 
-    To two decimals the inputs have a bounded number of combinations, however large the catalog. They are
-    counted in parallel, and the fit's many passes run over those counts in a fixed order.
+    Examples with equal inputs are counted, and the fit's many passes run over those counts in parallel.
     """
-    combination = F.array(*(F.round(value, 2) for value in inputs)).alias("combination")
-    examples = (
-        cells.groupBy(F.col("outcome").cast("double").alias("label"), combination)
-        .agg(total("count").alias("count"))
-        .repartition(1)
-        .sortWithinPartitions("label", "combination")
-        .withColumn("features", array_to_vector(F.col("combination")))
-    )
+    label, combination = F.col("outcome").cast("double").alias("label"), F.array(*inputs).alias("combination")
+    counted = cells.groupBy(label, combination).agg(total("count").alias("count"))
+    examples = dealt_out(counted, ["label", "combination"], n_examples)
     regression = LogisticRegression(weightCol="count", regParam=1 / n_examples, standardization=False, tol=1e-4)
-    model = regression.fit(examples)
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("combination"))))
+    return [round(weight, _WEIGHT_DECIMALS) for weight in [model.intercept, *model.coefficients.toArray().tolist()]]
 
 
 def predict_chance(training: DataFrame, cases: DataFrame, features: Mapping[str, Column]) -> DataFrame:

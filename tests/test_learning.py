@@ -6,10 +6,12 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shelflife import Catalog
-from shelflife.learning import peers, risk, suggestions
+from shelflife.learning import peers, regression, risk, suggestions
 from shelflife.operators.assets import counted_assets
 from shelflife.operators.history import assess_each_pull
 from shelflife.operators.pulls import complete_pulls
@@ -179,6 +181,37 @@ def test_few_distinct_agencies_get_a_group_each(spark, ratios):
     assert_rows(groups, [(card[0], sorted(set(ratios)).index(card[3]) + 1, 0.0) for card in cards])
 
 
+def _watch_fits(monkeypatch, estimator):
+    """Gives a list that gets, for each fit, the number of partitions that hold training rows."""
+    fit, counts = estimator.fit, []
+
+    def watched(self, rows):
+        counts.append(len(set(rows.select(F.spark_partition_id()).collect())))
+        return fit(self, rows)
+
+    monkeypatch.setattr(estimator, "fit", watched)
+    return counts
+
+
+def test_the_regression_sees_small_differences_and_fits_in_several_tasks(spark, monkeypatch):
+    n_tasks = _watch_fits(monkeypatch, LogisticRegression)
+    counts = [(True, 0.004, 9 * 10**5), (False, 0.004, 10**5), (True, -0.004, 10**5), (False, -0.004, 9 * 10**5)]
+    cells = frame(spark, counts, "outcome boolean, x double, count long")
+    intercept, weight = regression._fit(cells, [F.col("x")], 2 * 10**6)
+    chance = 1 / (1 + np.exp(-intercept - 0.004 * weight))
+    # At the optimum the pull of the data equals that of the standard normal prior.
+    assert weight == pytest.approx(2 * 10**6 * 0.004 * (0.9 - chance), rel=0.01)
+    assert min(n_tasks) > 1
+
+
+def test_peer_groups_are_fitted_in_several_tasks_whatever_the_layout(spark, monkeypatch):
+    n_tasks = _watch_fits(monkeypatch, KMeans)
+    cards = frame(spark, [(f"agency {n}", n, n**3, n % 7 / 7, n % 3 / 3) for n in range(40)], SCORECARD)
+    first, second = (sorted(peers.peer_groups(cards.repartition(n)).collect()) for n in (1, 5))
+    assert first == second
+    assert min(n_tasks) > 1
+
+
 def _departures(spark, tmp_path, logs, frequency=None):
     """The patterns in made-up logs, which give each asset's uploads as days and sizes."""
     entries = [(uid, datetime(*day.timetuple()[:3], 9), size) for uid, log in logs.items() for day, size in log]
