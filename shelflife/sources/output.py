@@ -39,9 +39,6 @@ from shelflife.sources.formats import read_options, write_options
 WRITES_PER_FOLD = 16
 MAX_PATCH_SHARE = 0.2
 
-# A sorted table has Parquet pages of this many rows, which is what a lookup of one value reads from each file.
-SORTED_PAGE_ROWS = 200
-
 _WRITE, _REMOVED = "write_id", "_removed"
 
 # The file that says which write a table's fixed place holds.
@@ -58,7 +55,6 @@ class _Table:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     n_additions: int = 0
-    sorted_by: str | None = None
 
     @property
     def is_whole(self) -> bool:
@@ -107,6 +103,11 @@ class Edition:
         patched = self._newest_patches(name, table.patches).where(~F.col(_REMOVED)).drop(_REMOVED)
         return patched.unionByName(untouched)
 
+    def read_partitions(self, name: str, column: str, values: Iterable[int]) -> DataFrame:
+        """The rows that `Draft.replace_partitions` stored for these values. No other folder is listed."""
+        leaves = {f"{column}={value}" for value in values}
+        return self._load(name, [part for part in self.tables[name].parts if part.rpartition("/")[2] in leaves])
+
     def _newest_patches(self, name: str, patches: Sequence[str]) -> DataFrame:
         rows = self._load(name, patches, **{_REMOVED: BooleanType(), _WRITE: StringType()})
         if len(patches) > 1:
@@ -161,22 +162,22 @@ class Draft(Edition):
         """Make sure that a table exists, empty if it is new."""
         self.tables.setdefault(name, _Table(schema.jsonValue()))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet", sorted_by: str | None = None) -> None:
-        """Make `rows` the whole table. With `sorted_by`, this and all later writes sort each file by that column.
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Make `rows` the whole table.
 
         Raises:
             FileExistsError: Something that no job has put there lies at the table's fixed place.
         """
         if not self._served_part(name) and SharedPath(self.spark, f"{self.root}/{name}").exists():
             raise FileExistsError(f"{self.root}/{name} is in the way of the table of that name")
-        self.tables[name] = _Table(rows.schema.jsonValue(), file_format, sorted_by=sorted_by)
+        self.tables[name] = _Table(rows.schema.jsonValue(), file_format)
         part = self._write(name, rows)
         SharedPath(self.spark, self._path(name, f"{part}/{_SERVED}")).create(part)
         self.tables[name].parts.append(part)
 
     def compact(self, name: str) -> None:
         """Write a table anew in one piece, which also gives it a fixed place."""
-        self.replace(name, self.read(name), self.tables[name].file_format, self.tables[name].sorted_by)
+        self.replace(name, self.read(name), self.tables[name].file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """`replace` several tables side by side."""
@@ -241,9 +242,6 @@ class Draft(Edition):
         folder = NewPath(self.spark, self._path(name), f"{_WRITE}={self.number:010d}-{next(self._write_numbers):04d}-")
         self._own_paths[folder.location] = folder
         options = write_options(table.file_format)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-            options = {**options, "parquet.page.row.count.limit": SORTED_PAGE_ROWS}
         rows.write.save(folder.location, table.file_format, partitionBy=partition_by, **options)
         return folder.name
 
@@ -271,6 +269,9 @@ class OutputFolder:
         if number < 1:
             return Edition(self.spark, self.root)
         record = json.loads(self._record(number).read_text())
+        for table in record["tables"].values():
+            # Older records name a sort order, which reading does not need.
+            table.pop("sorted_by", None)
         tables = {name: _Table(**table) for name, table in record["tables"].items()}
         return Edition(self.spark, self.root, number, record["notes"], tables)
 

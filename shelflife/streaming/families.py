@@ -1,15 +1,15 @@
 """Finding the assets around a few changed ones without reading the whole inventory.
 
 Whether an asset counts depends only on its parent and its siblings. The table `families` files each asset under its
-own id and under its parent's, sorted by that `family_id`, so that Parquet's page statistics lead straight to it.
+own id and under its parent's, partitioned by a hash bucket of that `family_id`. A batch reads and rewrites only the
+buckets that it touches.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.scaling.joins import lookup, one_copy, union_all
@@ -24,11 +24,11 @@ MEMBER_COLUMNS = (
     "type", "row_count", "derived_view", "parent_uid",
 )
 
-# Up to this many ids go into the scan as a filter. More would touch most pages anyway, and are joined.
-MAX_FILTER_IDS = 1000
+# The number of buckets is set whenever a whole inventory is filed, and kept in the edition's notes.
+MIN_BUCKETS = 256
+ASSETS_PER_BUCKET = 100_000
 
-# Parquet skips pages by each value of a list of up to ten, but only by the range of a longer one.
-_IDS_PER_LIST = 10
+_BUCKET, _N_BUCKETS = "bucket", "n_family_buckets"
 
 
 def _filed(assets: DataFrame) -> DataFrame:
@@ -36,19 +36,32 @@ def _filed(assets: DataFrame) -> DataFrame:
     return assets.select(F.explode(family_ids).alias("family_id"), *MEMBER_COLUMNS)
 
 
-def _filed_under(families: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows whose `family_id` is among `ids`."""
-    ids = ids.select("family_id").distinct()
-    few = [row.family_id for row in ids.orderBy("family_id").take(MAX_FILTER_IDS + 1)]
-    if len(few) > MAX_FILTER_IDS:
-        return lookup(families, materialize(ids), on=["family_id"], spread_by=["uid"], how="inner")
-    lists = (F.col("family_id").isin(few[first : first + _IDS_PER_LIST]) for first in range(0, len(few), _IDS_PER_LIST))
-    return families.where(reduce(or_, lists, F.lit(False)))
+def _bucket(draft: Draft) -> Column:
+    return F.pmod(F.xxhash64("family_id"), F.lit(draft.notes[_N_BUCKETS]))
+
+
+def _stored(buckets: Sequence[int], draft: Draft) -> DataFrame:
+    return draft.read_partitions(FAMILIES, _BUCKET, buckets).drop(_BUCKET)
+
+
+def _store(entries: DataFrame, buckets: Sequence[int], draft: Draft) -> None:
+    # Rebalancing gives a bucket few files, yet splits that of a very large family over several tasks.
+    bucketed = entries.withColumn(_BUCKET, _bucket(draft)).hint("rebalance", _BUCKET)
+    draft.replace_partitions(FAMILIES, bucketed, _BUCKET, buckets)
+
+
+def _filed_under(ids: DataFrame, draft: Draft) -> tuple[DataFrame, list[int]]:
+    """The stored rows whose `family_id` is among `ids`, and the buckets of these ids."""
+    ids = materialize(ids.select("family_id").distinct())
+    buckets = [bucket for (bucket,) in ids.select(_bucket(draft)).distinct().collect()]
+    return lookup(_stored(buckets, draft), ids, on=["family_id"], spread_by=["uid"], how="inner"), buckets
 
 
 def store_families(inventory: DataFrame, draft: Draft) -> None:
-    """File a whole inventory."""
-    draft.replace(FAMILIES, _filed(inventory), sorted_by="family_id")
+    """File a whole inventory, in place of whatever was filed before."""
+    draft.notes[_N_BUCKETS] = max(MIN_BUCKETS, inventory.count() // ASSETS_PER_BUCKET + 1)
+    draft.tables.pop(FAMILIES, None)
+    _store(_filed(inventory), range(draft.notes[_N_BUCKETS]), draft)
 
 
 def change_families(changed_ids: DataFrame, new_rows: DataFrame, draft: Draft) -> tuple[DataFrame, DataFrame]:
@@ -61,11 +74,10 @@ def change_families(changed_ids: DataFrame, new_rows: DataFrame, draft: Draft) -
         changed_ids: The `uid` of each changed or deleted asset.
         new_rows: The inventory rows of those that are not deleted.
     """
-    families = draft.read(FAMILIES)
-    old_rows = _filed_under(families, changed_ids.select(F.col("uid").alias("family_id"))).where("family_id = uid")
-    old_entries, new_entries = materialize(_filed(old_rows)), _filed(new_rows)
-    around = _filed_under(families, union_all(old_entries, new_entries))
+    own_families, _ = _filed_under(changed_ids.select(F.col("uid").alias("family_id")), draft)
+    old_entries, new_entries = _filed(own_families.where("family_id = uid")), _filed(new_rows)
+    around, buckets = _filed_under(union_all(old_entries, new_entries), draft)
     before = materialize(one_copy(around.select(*MEMBER_COLUMNS), ["uid"]))
     after = materialize(before.join(changed_ids, "uid", "left_anti").unionByName(new_rows.select(*MEMBER_COLUMNS)))
-    draft.upsert(FAMILIES, ["family_id", "uid"], new_entries, removed=old_entries)
+    _store(new_entries.unionByName(_stored(buckets, draft).join(changed_ids, "uid", "left_anti")), buckets, draft)
     return before, after

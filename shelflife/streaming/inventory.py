@@ -58,7 +58,7 @@ def start_agency_figures(
 ) -> StreamingQuery:
     """Keep `asset_inventory` current, and with it each agency's `ASSET_COUNTS` in `agency_figures`.
 
-    A batch reads and recounts only the families that it touches, and adds the difference to the stored figures.
+    A batch recounts only the families that it touches, and adds the difference to the stored figures.
     They are counted in full at every start, which is also how a new `as_of` or new rules take effect.
     """
 

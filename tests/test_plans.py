@@ -16,7 +16,7 @@ from shelflife.plans.quantity.queries import counted_assets, published_parents
 from shelflife.plans.reports.queries import agency_scorecard, source_recency
 from shelflife.streaming import families
 from tests.example import AS_OF
-from tests.support import assert_rows, before_each_write, physical_plan, records_read, settings
+from tests.support import AS_ON_A_CLUSTER, assert_rows, before_each_write, physical_plan, records_read, settings
 
 
 @pytest.fixture(autouse=True)
@@ -87,7 +87,7 @@ def test_the_risk_model_reads_no_description(spark, small_dir):
     assert "dataset:" in columns and not re.search("dataset_description|url1", columns)
 
 
-def test_ten_changes_read_a_small_part_of_the_families(spark, large_dir, output, monkeypatch):
+def test_ten_changes_read_a_small_part_of_the_families(spark, large_dir, output):
     inventory = Catalog(spark, large_dir).inventory
     chosen = inventory.where("parent_uid IS NULL").orderBy(F.xxhash64("uid")).limit(10)
     changed = spark.createDataFrame(chosen.toArrow())
@@ -97,8 +97,25 @@ def test_ten_changes_read_a_small_part_of_the_families(spark, large_dir, output,
             around, _ = families.change_families(changed.select("uid"), changed, draft)
         assert 10 <= around.count() <= n_read() < inventory.count() / 5
 
-        monkeypatch.setattr(families, "MAX_FILTER_IDS", 5)
-        assert_rows(families.change_families(changed.select("uid"), changed, draft)[0], around.collect())
+        with settings(spark, AS_ON_A_CLUSTER):
+            assert_rows(families.change_families(changed.select("uid"), changed, draft)[0], around.collect())
+
+
+def test_changed_families_are_rewritten_as_plain_parquet_and_the_others_stay(spark, output):
+    def assets(*rows):
+        blanks = {name: F.lit(None).cast("string") for name in families.MEMBER_COLUMNS if not name.endswith("uid")}
+        return spark.createDataFrame(list(rows), "uid string, parent_uid string").withColumns(blanks)
+
+    with output.next_edition() as draft:
+        families.store_families(assets(("a", None), ("moved", "a"), ("gone", "a"), ("apart", None)), draft)
+    earlier = output.current().folders(families.FAMILIES)
+    with output.next_edition() as draft:
+        families.change_families(assets(("moved", "b"), ("gone", None)).select("uid"), assets(("moved", "b")), draft)
+        families.change_families(assets().select("uid"), assets(), draft)
+    folders = output.current().folders(families.FAMILIES)
+    filed = [("a", "a"), ("apart", "apart"), ("b", "moved"), ("moved", "moved")]
+    assert_rows(spark.read.parquet(*folders).select("family_id", "uid"), filed)
+    assert_rows(spark.read.parquet(*set(folders) & set(earlier)).select("uid"), [("apart",)])
 
 
 def test_raw_records_are_parsed_once(spark, small_dir):

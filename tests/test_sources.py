@@ -145,6 +145,14 @@ def test_upserts_and_appends_stay_right_while_they_are_folded(spark, output, mon
         assert all(len(output.current().folders(name)) <= 4 for name in ("keyed", "log"))
 
 
+def test_an_edition_whose_record_names_a_sort_order_is_read(spark, output):
+    with output.next_edition() as draft:
+        draft.replace("t", frame(spark, [(1, "a")], PAIRS))
+    record = output._record(1).read_text()
+    output._record(2).create(record.replace('"file_format"', '"sorted_by": "key", "file_format"'))
+    assert_rows(output.read("t"), [(1, "a")])
+
+
 def test_one_partition_is_replaced_alone(spark, output):
     with output.next_edition() as draft:
         draft.replace_partitions("t", frame(spark, [(1, "a"), (2, "b"), (3, "c")], PAIRS), "key", [1, 2, 3])
