@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.binding import let, once
-from shelflife.operators.uploads import asset_calendar, closing_size, upload_day, without_redeliveries
+from shelflife.operators.uploads import (
+    asset_calendar,
+    closing_size,
+    last_sized_upload,
+    upload_day,
+    without_redeliveries,
+)
 from shelflife.scaling.joins import lookup
 from shelflife.sources.scratch import materialize
 
@@ -33,6 +39,9 @@ MIN_GROWTH_SPREAD = 0.05
 # So many upload days in a row with one size are also reported as one frozen stretch.
 MIN_FROZEN_DAYS = 3
 
+# One task works through the days of about this many uploads, however long the log is.
+UPLOADS_PER_TASK = 250_000
+
 # The chance that a size stops changing starts from this guess, and a pool's chance counts as so many own days.
 _STALL_CHANCE = 0.02
 _PRIOR_DAYS = 2
@@ -62,6 +71,28 @@ def _habit(values: Column) -> Column:
     return let(_median(values), around)
 
 
+def _daily_uploads(uploads: DataFrame) -> DataFrame:
+    """Each asset's `n_uploads` and closing `size` per day, partitioned by `uid` for the windows that follow.
+
+    The number of tasks follows the number of rows. Adaptive execution goes by compressed bytes, and would give a
+    task far more days than it can sort in memory. Days are first summed up in parts, which spreads a live feed.
+    """
+    n_tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, uploads.count() // UPLOADS_PER_TASK + 1)
+    parts = (
+        without_redeliveries(uploads)
+        .withColumns({"day": upload_day(), "part": F.pmod(F.xxhash64("update_id"), F.lit(n_tasks))})
+        .repartition(n_tasks, "uid", "day", "part")
+        .groupBy("uid", "day", "part")
+        .agg(F.count("*").alias("n_uploads"), last_sized_upload().alias("closing"))
+    )
+    return (
+        parts.select("uid", "day", "n_uploads", "closing.*")
+        .repartition(n_tasks, "uid")
+        .groupBy("uid", "day")
+        .agg(F.sum("n_uploads").alias("n_uploads"), closing_size())
+    )
+
+
 def _measured_days(assets: DataFrame, uploads: DataFrame, as_of: date) -> DataFrame:
     """One row per dataset and upload day, with the `_MEASURES`; `growth` is null unless the size `changes`.
 
@@ -69,12 +100,8 @@ def _measured_days(assets: DataFrame, uploads: DataFrame, as_of: date) -> DataFr
     """
     calendar, whole = asset_calendar(), Window.partitionBy("uid")
     before = calendar.rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        without_redeliveries(uploads.where(upload_day() <= as_of))
-        .groupBy("uid", upload_day())
-        .agg(F.count("*").alias("n_uploads"), closing_size())
-        .join(assets.select("uid", "agency", F.coalesce("frequency", F.lit("")).alias("pool")), "uid")
-    )
+    datasets = assets.select("uid", "agency", F.coalesce("frequency", F.lit("")).alias("pool"))
+    days = _daily_uploads(uploads.where(upload_day() <= as_of)).join(datasets, "uid")
     return (
         days.withColumns(
             {
@@ -91,8 +118,12 @@ def _measured_days(assets: DataFrame, uploads: DataFrame, as_of: date) -> DataFr
                 "growth": F.when(F.col("changes"), F.log1p("size") - F.log1p("size_before")),
                 "stalls": ~F.col("changes") & F.coalesce(F.last("changes", ignorenulls=True).over(before), F.lit(True)),
                 "n_changes": F.count_if("changes").over(whole),
+                "n_unchanged": F.count_if(~F.col("changes")).over(whole),
+                "changes_so_far": F.count_if("changes").over(calendar),
+                "unchanged_so_far": F.count_if(~F.col("changes")).over(calendar),
             }
         )
+        .withColumn("n_stalls", F.count_if("stalls").over(whole))
     )
 
 
@@ -127,24 +158,21 @@ def _with_own_habits(days: DataFrame) -> DataFrame:
         return let(F.when(F.size(earlier) >= MIN_OWN_VALUES, earlier).otherwise(F.concat(earlier, later)), _habit)
 
     neighbours = days.withColumns({"earlier": values(-HABIT_DAYS, -1), "later": values(1, MIN_OWN_VALUES)})
-    return neighbours.withColumn("own", once(F.struct(*(habit(name).alias(name) for name in _MEASURES))))
-
-
-def _with_stalls(days: DataFrame) -> DataFrame:
-    """Add the upload days for which the size has stood still, and the odds of a change outside that stretch."""
-    calendar, whole, stretch = asset_calendar(), Window.partitionBy("uid"), Window.partitionBy("uid", "changes_so_far")
-    n_unchanged = F.count_if(~F.col("changes"))
-    counted = days.withColumns(
-        {
-            "changes_so_far": F.count_if("changes").over(calendar),
-            "unchanged_so_far": n_unchanged.over(calendar),
-            "n_unchanged": n_unchanged.over(whole),
-            "n_stalls": F.count_if("stalls").over(whole),
-        }
-    ).withColumns(
+    own = once(F.struct(*(habit(name).alias(name) for name in _MEASURES)))
+    return neighbours.withColumn("own", own).drop("earlier", "later")
+
+
+def _with_stretches(days: DataFrame) -> DataFrame:
+    """Add the upload days for which the size has stood still, so far and by the end of that stretch."""
+    stretch, n_unchanged = Window.partitionBy("uid", "changes_so_far"), F.count_if(~F.col("changes"))
+    return days.withColumns(
         {"days_unchanged": n_unchanged.over(stretch.orderBy("day")), "stretch_days": n_unchanged.over(stretch)}
     )
 
+
+def _with_odds_of_change(days: DataFrame) -> DataFrame:
+    """Add the odds that the size changes, outside the day's own stretch."""
+
     def chance(n_same: Column, n_changes: Column, prior: Column | float) -> Column:
         return (n_same + _PRIOR_DAYS * prior) / (n_same + n_changes + _PRIOR_DAYS)
 
@@ -153,7 +181,7 @@ def _with_stalls(days: DataFrame) -> DataFrame:
     elsewhere = chance(F.col("n_unchanged") - F.col("stretch_days"), F.col("n_changes"), of_others)
     own_chance = F.when(F.col("changes_so_far") >= MIN_OWN_VALUES, before).otherwise(elsewhere)
     # A dataset whose size never changes is refreshed in place, and has no empty uploads.
-    return counted.withColumn("odds_of_change", F.when(F.col("n_changes") > 0, 1 / own_chance - 1))
+    return days.withColumn("odds_of_change", F.when(F.col("n_changes") > 0, 1 / own_chance - 1))
 
 
 def _usual(measure: str) -> Column:
@@ -221,7 +249,7 @@ def unusual_update_patterns(assets: DataFrame, uploads: DataFrame, as_of: date)
     Habits are medians, and the score is in robust standard deviations. For an unchanged size it is the odds of a
     change, as they stood before the size stopped changing, times the upload days since.
     """
-    days = materialize(_measured_days(assets, uploads, as_of))
+    days = materialize(_with_stretches(_with_own_habits(_measured_days(assets, uploads, as_of))))
     pooled = lookup(days, materialize(_pooled_habits(days)), on=["pool"], spread_by=["uid"], how="inner")
     findings = F.inline(F.array(*_rhythm_findings(as_of), *_size_findings()))
-    return _with_own_habits(_with_stalls(pooled)).select("uid", "agency", findings).where(F.isnotnull("pattern"))
+    return _with_odds_of_change(pooled).select("uid", "agency", findings).where(F.isnotnull("pattern"))

@@ -45,10 +45,14 @@ def upload_days(uploads: DataFrame) -> DataFrame:
     return uploads.select("uid", upload_day()).distinct()
 
 
+def last_sized_upload() -> Column:
+    """Aggregate: `updated_at`, `update_id` and `row_count` of the last upload that has a size, as a struct."""
+    return F.max(F.when(F.isnotnull("row_count"), F.struct("updated_at", "update_id", "row_count")))
+
+
 def closing_size() -> Column:
     """Aggregate: the `row_count` of the last upload that has one."""
-    sized = F.when(F.isnotnull("row_count"), F.struct("updated_at", "update_id", "row_count"))
-    return F.max(sized)["row_count"].alias("size")
+    return last_sized_upload()["row_count"].alias("size")
 
 
 def upload_calendars(uploads: DataFrame) -> DataFrame:

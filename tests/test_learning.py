@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shelflife import Catalog
-from shelflife.learning import peers, regression, risk, suggestions
+from shelflife.learning import anomalies, peers, regression, risk, suggestions
 from shelflife.operators.assets import counted_assets
 from shelflife.operators.history import assess_each_pull
 from shelflife.operators.pulls import complete_pulls
@@ -19,7 +19,7 @@ from shelflife.operators.releases import earliest_releases
 from shelflife.plans import REPORT_DAY
 from shelflife.plans.learning import queries
 from shelflife.plans.reports.queries import agency_scorecard
-from tests.support import assert_rows, connect, frame, write_tables
+from tests.support import assert_rows, before_each_write, connect, frame, physical_plan, write_tables
 
 ALL = [
     queries.late_release_risk,
@@ -267,6 +267,31 @@ def test_a_long_freeze_does_not_become_the_norm(spark, tmp_path):
     assert frozen == {(str(n), REPORT_DAY, n) for n in (10, 30, 80)}
 
 
+def _days_per_task(run):
+    """A query's result, and the number of upload days in each task that went along the datasets' calendars."""
+    n_days = []
+
+    def count(rows):
+        if "windowspecdefinition(uid" in physical_plan(rows):
+            n_days.extend(Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values())
+
+    with before_each_write(count):
+        return run(), n_days
+
+
+@pytest.mark.parametrize("n_datasets", [100, 800])
+def test_more_datasets_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, n_datasets):
+    monkeypatch.setattr(anomalies, "UPLOADS_PER_TASK", 200)
+    steady = [(REPORT_DAY - timedelta(back), 1000 - back) for back in reversed(range(6))]
+    logs = {f"steady {number}": steady for number in range(n_datasets)}
+    logs["feed"] = steady + [(REPORT_DAY, size) for size in [*range(2501, 3001), None]]
+    found, n_days = _days_per_task(lambda: _departures(spark, tmp_path, logs))
+    assert sum(n_days) == 6 * len(logs) and max(n_days) <= 400
+    assert "Sort" not in physical_plan(found)
+    expected = [("feed", "upload_storm", 502.0), ("feed", "size_jump", 3000.0)]
+    assert_rows(found.select("uid", "pattern", "observed"), expected)
+
+
 def test_the_later_uploads_show_every_kind_of_departure_in_a_minority_of_days(spark, medium_dir):
     found = queries.later_update_patterns(spark, medium_dir).collect()
     assert {"long_silence", "size_fall", "size_jump", "empty_upload", "frozen_size"} <= {row.pattern for row in found}
