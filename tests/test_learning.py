@@ -297,3 +297,22 @@ def test_the_later_uploads_show_every_kind_of_departure_in_a_minority_of_days(sp
     assert {"long_silence", "size_fall", "size_jump", "empty_upload", "frozen_size"} <= {row.pattern for row in found}
     assert min(row.day for row in found) > REPORT_DAY
     assert len(found) < 0.25 * Catalog(spark, medium_dir).table("later_updates").count()
+
+
+def test_the_later_uploads_count_towards_the_number_of_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(anomalies, "UPLOADS_PER_TASK", 200)
+    uids = ["size_fall", *(f"steady {number}" for number in range(500))]
+    moments = [datetime(*REPORT_DAY.timetuple()[:3], 9) + timedelta(ahead) for ahead in range(10)]
+    entries = [(uid, moment, 1000 + step) for step, moment in enumerate(moments) for uid in uids]
+    uploads = [
+        {"update_id": number, "uid": uid, "updated_at": moment, "row_count": size}
+        for number, (uid, moment, size) in enumerate(entries)
+    ]
+    uploads[0]["row_count"] = 3000
+    assets = [{"uid": uid, "type": "dataset"} for uid in uids]
+    earlier, later = uploads[: len(uids)], uploads[len(uids) :]
+    data_dir = write_tables(tmp_path, asset_inventory=assets, asset_updates=earlier, later_updates=later)
+    found, n_days = _days_per_task(lambda: queries.later_update_patterns(spark, data_dir, moments[-1].date()))
+    assert sum(n_days) == len(uploads) and max(n_days) <= 400
+    assert "Sort" not in physical_plan(found)
+    assert_rows(found.select("uid", "pattern", "day"), [("size_fall", "size_fall", moments[1].date())])
