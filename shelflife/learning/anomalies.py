@@ -20,7 +20,7 @@ from shelflife.operators.uploads import (
     upload_day,
     without_redeliveries,
 )
-from shelflife.scaling.joins import lookup
+from shelflife.scaling.joins import lookup, one_copy
 from shelflife.sources.scratch import materialize
 
 # Habits are those of the nearest upload days, up to this many; they stand on their own from the second number on.
@@ -71,6 +71,17 @@ def _habit(values: Column) -> Column:
     return let(_median(values), around)
 
 
+def _in_parts(uploads: DataFrame, n_parts: int) -> DataFrame:
+    """The log in even partitions, numbered by `part`, with the copies of an upload in the same one.
+
+    The tasks that read the log sort nothing, since one split of a file may hold many millions of rows. An upload's
+    copies are then thinned out to one per split, so that a much repeated upload does not swamp its part.
+    """
+    spread = uploads.withColumn("split", F.spark_partition_id()).repartition(n_parts, "update_id", "split")
+    part = F.pmod(F.xxhash64("update_id"), F.lit(n_parts)).cast("int")
+    return one_copy(spread, ["update_id", "split"]).withColumn("part", part).repartitionById(n_parts, "part")
+
+
 def _daily_uploads(uploads: DataFrame) -> DataFrame:
     """Each asset's `n_uploads` and closing `size` per day, partitioned by `uid` for the windows that follow.
 
@@ -79,10 +90,8 @@ def _daily_uploads(uploads: DataFrame) -> DataFrame:
     """
     n_tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, uploads.count() // UPLOADS_PER_TASK + 1)
     parts = (
-        without_redeliveries(uploads)
-        .withColumns({"day": upload_day(), "part": F.pmod(F.xxhash64("update_id"), F.lit(n_tasks))})
-        .repartition(n_tasks, "uid", "day", "part")
-        .groupBy("uid", "day", "part")
+        without_redeliveries(_in_parts(uploads, n_tasks), within=["part"])
+        .groupBy("uid", upload_day(), "part")
         .agg(F.count("*").alias("n_uploads"), last_sized_upload().alias("closing"))
     )
     return (

@@ -25,9 +25,9 @@ NOT_YET_LISTED = "Not yet listed"
 MIN_GROWTH_POINTS = 3
 
 
-def without_redeliveries(uploads: DataFrame) -> DataFrame:
-    """Each upload once."""
-    return one_copy(uploads, ["update_id"])
+def without_redeliveries(uploads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each upload once. A log that is partitioned by `within`, columns on which copies agree, needs no shuffle."""
+    return one_copy(uploads, ["update_id", *within])
 
 
 def upload_day() -> Column:

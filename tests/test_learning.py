@@ -19,6 +19,7 @@ from shelflife.operators.releases import earliest_releases
 from shelflife.plans import REPORT_DAY
 from shelflife.plans.learning import queries
 from shelflife.plans.reports.queries import agency_scorecard
+from shelflife.scaling import joins
 from tests.support import assert_rows, before_each_write, connect, frame, physical_plan, write_tables
 
 ALL = [
@@ -316,3 +317,23 @@ def test_the_later_uploads_count_towards_the_number_of_tasks(spark, tmp_path, mo
     assert sum(n_days) == len(uploads) and max(n_days) <= 400
     assert "Sort" not in physical_plan(found)
     assert_rows(found.select("uid", "pattern", "day"), [("size_fall", "size_fall", moments[1].date())])
+
+
+@pytest.mark.parametrize(("n_splits", "copy_every"), [(1, 100), (100, 3)])
+def test_no_task_sorts_a_whole_split_or_all_copies_of_an_upload(spark, monkeypatch, n_splits, copy_every):
+    n_sorted, top_rows = [], joins.top_rows
+
+    def watched(rows, *args):
+        n_sorted.extend(Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect()).values())
+        return top_rows(rows, *args)
+
+    monkeypatch.setattr(joins, "top_rows", watched)
+    monkeypatch.setattr(anomalies, "UPLOADS_PER_TASK", 200)
+    ids = spark.range(6000, numPartitions=n_splits).selectExpr(f"IF(id % {copy_every} = 0, 0, id) AS update_id")
+    log = ids.selectExpr(
+        "*", "string(update_id % 7) AS uid", f"TIMESTAMP_NTZ '{REPORT_DAY}' AS updated_at", "update_id AS row_count"
+    )
+    distinct = [number for number in range(6000) if number == 0 or number % copy_every]
+    sizes = {str(uid): [number for number in distinct if number % 7 == uid] for uid in range(7)}
+    assert_rows(anomalies._daily_uploads(log), [(uid, REPORT_DAY, len(own), max(own)) for uid, own in sizes.items()])
+    assert max(n_sorted) <= 400
