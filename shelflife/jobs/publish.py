@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.jobs.splitting import PULLS_PER_SPLIT, split_by_pull
 from shelflife.operators import profiling, reports
 from shelflife.operators.pulls import complete_days, each_pull
 from shelflife.operators.validation import classified_date_rejects
@@ -131,8 +133,12 @@ def publish_archive(
 ) -> None:
     """Publish, oldest first, every good pull that is newer than the published one. A rerun goes on where it stopped."""
     output.serve()
-    for snapshot in each_pull(complete_days(archive.manifests, after=output.current().notes.get("snapshot_id"))):
-        publish_snapshot(archive, snapshot, output, keep_editions, file_format, policy)
+    pending = each_pull(complete_days(archive.manifests, after=output.current().notes.get("snapshot_id")))
+    while step := list(islice(pending, PULLS_PER_SPLIT)):
+        with scratch_space(output.spark):
+            pulls = split_by_pull(archive, [snapshot_id for snapshot_id, _ in step])
+            for snapshot in step:
+                publish_snapshot(pulls, snapshot, output, keep_editions, file_format, policy)
 
 
 def run_reports(
