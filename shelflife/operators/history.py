snapshot_diff: shuffle the archived rows once, by asset

Symptom: Comparing the pulls shuffled 492 MB for 30 MB of input.
Evidence: Every whole row travelled twice, by asset and pull to remove copies (238 MB) and by asset to compare (254 MB), and each reading task first sorted its whole split (185 MB).
Fix: The rows of complete pulls are shuffled once by asset, and both steps share that shuffle and one sort. A pass over the ids sizes the tasks and finds much repeated rows, which still lose their copies before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 360 s, shuffle 5.72 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 638 -> 71 MB; at 6 GB of input CPU 1818 -> 1220 s, shuffle 34.83 -> 4.69 GB, spill 3.05 -> 4.33 GB, read 1.91 -> 2.19 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 1208 -> 1376 MB; with hot keys, at 1 GB of input CPU 502 -> 400 s, shuffle 5.55 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.38 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 638 -> 71 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflife.operators.freshness import measurable_assets
-from shelflife.operators.pulls import PullSequence, in_sequence, rows_of_pulls, without_copies
+from shelflife.operators.pulls import PullSequence, by_asset, in_sequence, rows_of_pulls, without_copies
 from shelflife.sources.schemas import INVENTORY_COLUMNS
 
 ABSENT = "absent"
@@ -88,7 +88,8 @@ def _runs(rows: DataFrame, state: str, pulls: PullSequence) -> DataFrame:
 def inventory_diff(inventories: DataFrame, pulls: PullSequence) -> DataFrame:
     """The assets added, removed or changed by each pull, with the names of the columns that changed."""
     compared = sorted(set(INVENTORY_COLUMNS) - {"uid"})
-    states = without_copies(inventories).select("snapshot_id", "uid", F.struct(*compared).alias("state"))
+    rows = by_asset(rows_of_pulls(inventories, pulls).drop("as_of"))
+    states = without_copies(rows).select("snapshot_id", "uid", F.struct(*compared).alias("state"))
     before, after = F.col("before"), F.col("after")
     differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in compared))
     return (

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.scaling.joins import lookup, one_copy
+from shelflife.scaling.joins import lookup, one_copy, union_all
 from shelflife.sources.scratch import materialize_observing
 
 COMPLETE = "complete"
@@ -22,7 +22,12 @@ PULL_DAYS = "snapshot_id long, as_of date"
 # The sequence is broadcast while it is within this size, which holds over a century of hourly pulls.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# At a few hundred bytes for an inventory row, a task of `by_asset` sorts between about 4 and 64 MB.
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 150_000
+
 _PULLS_PER_PAGE = 100
+_COMMONEST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -118,3 +123,20 @@ def rows_of_pull(snapshots: DataFrame, snapshot_id: int) -> DataFrame:
 def without_copies(inventory: DataFrame) -> DataFrame:
     """One row per asset and pull. Only the archive has copies, which retried writes leave there."""
     return one_copy(inventory, key_of(inventory, "uid")) if is_archived(inventory) else inventory
+
+
+def by_asset(inventories: DataFrame) -> DataFrame:
+    """Archived rows in tasks of a bounded size, with all pulls of an asset in the same one.
+
+    `without_copies` and windows over an asset then need no shuffle of their own, and the tasks that read the table
+    need not sort it. A first pass, over the ids alone, sizes the tasks and finds the rows that are repeated often
+    enough to swamp one. Only those lose their copies here, so no result depends on the estimate.
+    """
+    row_key = F.xxhash64(*key_of(inventories, "uid"))
+    sketch = F.call_function("approx_top_k", row_key, F.lit(_COMMONEST_ROWS))
+    n_rows, commonest = inventories.agg(F.count("*"), sketch).first()
+    is_hot = row_key.isin([key for key, n_copies in commonest if n_copies > MIN_TASK_ROWS])
+    thinned = union_all(inventories.where(~is_hot), without_copies(inventories.where(is_hot)))
+    n_cores = inventories.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_rows // MAX_TASK_ROWS + 1, min(n_rows // MIN_TASK_ROWS, n_cores))
+    return thinned.repartition(n_tasks, "uid")

@@ -1,13 +1,17 @@
 """What the jobs over archived pulls read and shuffle, and that odd rows come through. All rows are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife import Catalog, Pull
 from shelflife.jobs import publish
 from shelflife.jobs.archive import archive_pull
 from shelflife.jobs.splitting import split_by_pull
+from shelflife.operators import pulls
+from shelflife.plans.history.queries import snapshot_diff
 from shelflife.sources.scratch import new_folder
 from tests.example import AS_OF, INVENTORY, TRACKER
 from tests.support import assert_rows, before_each_write, files_in, physical_plan, settings, write_tables
@@ -74,3 +78,44 @@ def test_an_archive_with_a_folder_for_each_pull_is_not_copied(spark, example_dir
     archive_pull(Catalog(spark, example_dir), output, AS_OF)
     stored = Catalog(spark, output.root)
     assert split_by_pull(stored, [1]) is stored
+
+
+def _shuffles_by_asset(plan):
+    """The key columns of each shuffle whose key starts with the asset's id."""
+    return [re.findall(r"(\w+)#", key) for key in re.findall(r"Exchange hashpartitioning\((uid#[^)]*)\)", plan)]
+
+
+def test_the_differences_between_pulls_take_one_shuffle_and_one_sort(cluster, large_dir):
+    plan = physical_plan(snapshot_diff(cluster, large_dir))
+    assert _shuffles_by_asset(plan) == [["uid"]]
+    assert plan.count("Sort [uid#") == 1
+
+
+@pytest.mark.parametrize("n_copies", [2, 20_000])
+def test_the_differences_keep_null_ids_and_ignore_copies_and_failed_pulls(cluster, tmp_path, n_copies):
+    repeated = [(1, "a", None), (2, None, "y")] * n_copies
+    others = [(2, "a", ""), (3, "a", "failed"), (5, "a", ""), (1, None, "x"), (None, "b", "x")]
+    folder = write_tables(
+        tmp_path,
+        pull_manifests=_manifests(1, 2, 2, 4, 5) + _manifests(3, status="failed"),
+        inventory_snapshots=_assets(*repeated, *others),
+    )
+    assert_rows(
+        snapshot_diff(cluster, folder),
+        [
+            (2, "a", 1, "changed", "name"),
+            (2, None, 1, "changed", "name"),
+            (4, "a", 2, "removed", None),
+            (4, None, 2, "removed", None),
+            (5, "a", 4, "added", None),
+        ],
+    )
+
+
+def test_tasks_by_asset_follow_the_number_of_rows_and_a_much_repeated_row_swamps_none(spark, monkeypatch):
+    monkeypatch.setattr(pulls, "MIN_TASK_ROWS", 500)
+    monkeypatch.setattr(pulls, "MAX_TASK_ROWS", 2000)
+    uid = F.when(F.col("id") % 5 > 0, F.col("id").cast("string"))
+    rows = pulls.by_asset(spark.range(50_000).select(F.lit(1).alias("snapshot_id"), uid.alias("uid")))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_001 and max(sizes) <= 2000
