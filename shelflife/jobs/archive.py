@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import totals
-from shelflife.operators.pulls import COMPLETE, complete_pulls, without_copies
+from shelflife.operators.pulls import COMPLETE, by_asset, complete_pulls, without_copies
 from shelflife.policy import PRODUCTION, Policy
 from shelflife.pull import judged_pulls
 from shelflife.scaling.joins import union_all
@@ -93,7 +93,8 @@ def import_snapshots(source: Catalog, archive: OutputFolder) -> set[int]:
     newly_announced = _ids(new_manifests)
     missing = sorted(ids - _stored_ids(archive) | newly_announced)
     if missing or not archive.current().tables:
-        _store(archive, missing, without_copies(source.inventory_snapshots), source.tracker_snapshots)
+        inventories = by_asset(source.inventory_snapshots.where(F.col("snapshot_id").isin(missing)))
+        _store(archive, missing, without_copies(inventories), source.tracker_snapshots)
     if newly_announced or not SharedPath(archive.spark, _manifest_log(archive)).exists():
         _announce(archive, new_manifests)
     return ids

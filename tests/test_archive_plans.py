@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflife import Catalog, Pull
 from shelflife.jobs import publish
-from shelflife.jobs.archive import archive_pull
+from shelflife.jobs.archive import archive_pull, import_snapshots
 from shelflife.jobs.splitting import split_by_pull
 from shelflife.operators import pulls
 from shelflife.plans.history.queries import snapshot_diff
@@ -119,3 +119,26 @@ def test_tasks_by_asset_follow_the_number_of_rows_and_a_much_repeated_row_swamps
     rows = pulls.by_asset(spark.range(50_000).select(F.lit(1).alias("snapshot_id"), uid.alias("uid")))
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_001 and max(sizes) <= 2000
+
+
+def test_an_import_shuffles_by_asset_alone_and_sorts_only_afterwards(cluster, large_dir, output):
+    source = Catalog(cluster, large_dir)
+    [plan] = _write_plans(cluster, lambda: import_snapshots(source, output), "inventory_snapshots")
+    assert _shuffles_by_asset(plan) == [["uid"]]
+    assert "Sort" not in plan.partition("Exchange")[2]
+
+
+def test_an_import_stores_one_row_per_asset_and_pull_and_every_tracker_row(cluster, tmp_path, output):
+    assets = [(1, "a", "x"), (2, "a", "x"), (1, None, None), (2, "", "")]
+    conflicting = [(2, "b", "one"), (2, "b", "other")]
+    folder = write_tables(
+        tmp_path / "input",
+        pull_manifests=_manifests(1, 1, 3),
+        inventory_snapshots=_assets(*assets * 2, *conflicting, *[(1, None, None)] * 20_000),
+        tracker_snapshots=[{"snapshot_id": 1}] * 2,
+    )
+    assert import_snapshots(Catalog(cluster, folder), output) == {1, 2, 3}
+    stored = Catalog(cluster, output.root)
+    rows = stored.inventory_snapshots.select("snapshot_id", "uid", "name")
+    assert_rows(rows.replace("other", "one"), [*assets, conflicting[0]])
+    assert stored.tracker_snapshots.count() == 2
